@@ -1,4 +1,4 @@
-"""Calling NumPy on blocks: bounded groups of rows that Spark has packed into array columns."""
+"""Calling NumPy on blocks: groups of rows that Spark has formed and bounded in size."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -10,6 +10,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 
+def per_group(function: Callable, result_type: str) -> Callable[..., Column]:
+    """An aggregate that passes a bounded group's columns to `function` as NumPy vectors.
+
+    Nulls arrive as NaN, and the result is a struct, given as a dictionary.
+    """
+
+    def on_group(*columns: pa.Array) -> dict:
+        return function(*(column.to_numpy(zero_copy_only=False) for column in columns))
+
+    return F.arrow_udf(on_group, result_type)
+
+
 def packed(columns: Sequence[str], where: Column | None = None) -> Column:
     """Aggregate: some numeric columns of a group as one flat array, row after row in any order."""
     row = F.array(*columns).cast("array<double>")

@@ -30,16 +30,15 @@ def most_lags(n: int) -> int:
     return math.ceil(12 * (n / 100) ** 0.25)
 
 
-def summarise(numbered_residuals: np.ndarray, first_row: int, n: int) -> dict:
-    """Reduce one segment, given as (row number, residual) pairs, from its `first_row` on.
+def summarise(row_no: np.ndarray, residuals: np.ndarray, first_row: int, n: int) -> dict:
+    """Reduce one segment of a series of `n` residuals, from its `first_row` on.
 
     The rows before that are warm-up. `head` keeps the start of the series, which only the
     regressions with fewer lags can use.
     """
     lags = most_lags(n)
-    row_no, residuals = numbered_residuals.reshape(-1, 2).T
     residuals = residuals[np.argsort(row_no)]
-    start = max(first_row - lags - 1 - int(row_no.min()), 0)
+    start = max(first_row - lags - 1 - row_no.min(), 0)
     factor = np.zeros((lags + 2, lags + 2))
     for begin in range(start, len(residuals) - lags - 1, ROWS_AT_ONCE):
         piece = residuals[begin : begin + ROWS_AT_ONCE + lags + 1]

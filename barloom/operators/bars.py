@@ -28,15 +28,16 @@ def price_scan(
     return bars
 
 
-def current_bars(bars: DataFrame, *more: Column) -> DataFrame:
-    """The latest fetched version of every bar, with any `more` aggregates of its versions.
+def current_bars(bars: DataFrame) -> DataFrame:
+    """The latest fetched version of every bar that has a symbol and a time.
 
     An aggregate, unlike a ranking window, folds copies of a bar together before the shuffle, and
     lets Spark prune the measures that are not used.
     """
     values = [name for name in bars.columns if name not in (*BAR_KEY, "fetch_id")]
     latest = [F.max_by(name, "fetch_id").alias(name) for name in values]
-    return bars.groupBy(BAR_KEY).agg(*latest, F.max("fetch_id").alias("fetch_id"), *more)
+    versions = bars.where(HAS_BAR_KEY).groupBy(BAR_KEY)
+    return versions.agg(*latest, F.max("fetch_id").alias("fetch_id"))
 
 
 def newer_bars(offered: DataFrame, stored: DataFrame) -> DataFrame:

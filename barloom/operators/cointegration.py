@@ -5,11 +5,12 @@ Spark's own aggregates. Step two tests the residuals for a unit root. The order
 matters. The operators take *legs*: series with `price` and a nullable `partner_price`.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions import unit_root
-from barloom.functions.blocks import merge_blocks, packed, per_block
+from barloom.functions.blocks import merge_blocks, per_block, per_group
 from barloom.functions.columns import TOLERANCE, for_ranking, named
 from barloom.operators.series import Segments, Series
 from barloom.sources.folders import materialize
@@ -23,6 +24,10 @@ TOO_FEW_ROWS = 20
 PERFECT_FIT = 0.99999851
 
 LINE_COLUMNS = ("n", "slope", "intercept", "r_squared")
+SUMMARY_TYPE = f"""struct<
+    line: struct<n: bigint, slope: double, intercept: double, r_squared: double>,
+    lagged: {unit_root.SUMMARY_TYPE}>"""
+# How many bytes of one pair's summaries a task merges at a time.
 MERGE_BYTES = 64 * 2**20
 
 
@@ -74,25 +79,17 @@ def cointegration_test(legs: Series) -> DataFrame:
     The lag count is chosen by Akaike's criterion. Each segment of residuals is reduced to a small
     triangular matrix, so that no task holds a long pair whole.
     """
-    most_lags = unit_root.most_lags(legs.most_rows())
-    blocks = (
+    most_lags = unit_root.most_lags(legs.most_rows)
+    summary = per_group(_summarise, SUMMARY_TYPE)("row_no", "warm_up", "residual", *LINE_COLUMNS)
+    parts = (
         with_residuals(legs, lookback=most_lags + 1)
-        .rows.groupBy(*legs.keys, "segment")
-        .agg(
-            F.first(F.struct(*LINE_COLUMNS)).alias("line"),
-            F.min(F.when(~F.col("warm_up"), F.col("row_no"))).alias("first_row"),
-            packed(["row_no", "residual"], where=_is_testable()).alias("residuals"),
-        )
-    )
-    summary_type = f"struct<line: {blocks.schema['line'].dataType.simpleString()}, lagged: {unit_root.SUMMARY_TYPE}>"
-    summary = per_block(_summarise, summary_type)("line", "residuals", "first_row")
-    summaries = merge_blocks(
-        blocks.select(*legs.keys, F.zeroifnull("segment").alias("block"), summary.alias("summary")),
-        legs.keys,
-        _merge,
-        legs.most_segments(),
-        fan_in=max(2, MERGE_BYTES // (8 * (most_lags + 2) ** 2)),
+        .rows.withColumn("residual", F.when(_is_testable(), F.col("residual")))
+        .groupBy(*legs.keys, "segment")
+        .agg(summary.alias("summary"))
+        .withColumn("block", F.zeroifnull("segment"))
     )
+    fan_in = max(2, MERGE_BYTES // (8 * (most_lags + 2) ** 2))
+    summaries = merge_blocks(parts, legs.keys, _merge, legs.most_segments, fan_in)
     test = per_block(_solve, unit_root.RESULT_TYPE)("summary")
     return (
         summaries.select(*legs.keys, "summary.line", test.alias("test"))
@@ -102,9 +99,12 @@ def cointegration_test(legs: Series) -> DataFrame:
     )
 
 
-def _summarise(line: dict, residuals, first_row: int) -> dict:
-    lagged = unit_root.summarise(residuals, first_row, line["n"]) if len(residuals) else None
-    return {"line": line, "lagged": lagged}
+def _summarise(row_no: np.ndarray, warm_up: np.ndarray, residuals: np.ndarray, *line) -> dict:
+    line = {name: None if np.isnan(same[0]) else same[0] for name, same in zip(LINE_COLUMNS, line)}
+    if not np.isfinite(residuals).all():
+        return {"line": line, "lagged": None}
+    first_row = row_no[~warm_up].min()
+    return {"line": line, "lagged": unit_root.summarise(row_no, residuals, first_row, line["n"])}
 
 
 def _merge(summaries: list[dict]) -> dict:

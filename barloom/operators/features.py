@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import all_finite
+from barloom.operators.indicators import with_lag_min_fill
 from barloom.operators.series import Series
 from barloom.settings import Split
 from barloom.sources.tables import PRICE_MEASURES
@@ -36,14 +37,9 @@ def feature_table(bars: Series, split: Split = Split()) -> Series:
     first row takes the smallest of the other labels, and has none if it is the only row.
     """
     segments = complete_bars(bars).segmented(lookback=1)
-    rows = (
-        segments.with_columns({"lagged": segments.previous("adj_close")})
-        .with_overall({"n": F.count("*"), "lowest": F.min("lagged")})
-        .own_rows()
-    )
-    label = F.coalesce("lagged", "lowest").alias("label")
+    rows = with_lag_min_fill(segments, "adj_close", "label", n=F.count("*")).own_rows()
     part = chronological_split(F.col("row_no"), F.col("n"), split).alias("split")
-    return bars.with_rows(rows.select(*bars.keys, "ts", *FEATURES, label, part))
+    return bars.with_rows(rows.select(*bars.keys, "ts", *FEATURES, "label", part))
 
 
 def next_bar_features(bars: Series, split: Split = Split()) -> Series:

@@ -91,11 +91,9 @@ def with_trailing_scores(segments: Segments, values: Sequence[str], size: Size)
 
 
 def _moments_over(value: str, frame: WindowSpec) -> Column:
-    n, mean, variance, low, high = (
-        aggregate(value).over(frame) for aggregate in (F.count, F.avg, F.var_pop, F.min, F.max)
-    )
+    n, mean, variance, high = (f(value).over(frame) for f in (F.count, F.avg, F.var_pop, F.max))
     # Rounding can put the mean of equal values just beside them.
-    return moments(n, F.greatest(low, F.least(mean, high)), variance)
+    return moments(n, F.when(variance == 0, high).otherwise(mean), variance)
 
 
 def exponential_lookback(span: Size) -> Size:
@@ -138,6 +136,24 @@ def with_exponential_mean(
     )
 
 
+def first_difference(segments: Segments, value: Column) -> Column:
+    """The change of `value` since the row before, null on the first. Needs a lookback of 1."""
+    return value - segments.previous(value)
+
+
+def with_lag_min_fill(segments: Segments, value: str, name: str, **overall: Column) -> Segments:
+    """Add the previous `value`, or on the first row the smallest of all the previous values.
+
+    Needs a lookback of 1. Any `overall` aggregates of the series are added in the same pass.
+    """
+    return (
+        segments.with_columns({name: segments.previous(value)})
+        .with_overall({"lowest": F.min(name), **overall})
+        .with_columns({name: F.coalesce(name, "lowest")})
+        .drop("lowest")
+    )
+
+
 def window_sweep(prices: Series, sizes: Sequence[int]) -> DataFrame:
     """The price as `actual`, beside one trailing mean `window_<size>` per size."""
     means = {f"window_{size}": size for size in sizes}

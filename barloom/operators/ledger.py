@@ -9,29 +9,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import RANKING_PLACES
-from barloom.operators.panel import Panel, Track
+from barloom.operators.panel import Panel, Rule, Track
 from barloom.settings import Money
 
 # An account worth no more than this, up or down, has no return.
 EMPTY_ACCOUNT = 1e-6
 
 
-def with_shares(panel: Panel, money: Money) -> Panel:
-    """Add the `shares` held after each row, and the `shares_before` and `price_before` it."""
-    order_size = F.lit(money.order_size).cast("long")
-    panel = panel.with_fields(shares=lambda track: track["signal"] * order_size)
-    return panel.with_previous(shares_before="shares", price_before="price")
+def _shares(signal: Column, money: Money) -> Column:
+    return signal * F.lit(money.order_size).cast("long")
 
 
-def with_spending(panel: Panel, money: Money) -> Panel:
-    """Add shares, and what all trades so far have `spent` on balance."""
-    return with_shares(panel, money).with_running_sum(
-        spent=lambda track: F.zeroifnull(_traded(track) * track["price"])
-    )
+def _with_spending(panel: Panel, money: Money) -> Panel:
+    """Add the signal and price of the row before, and what all trades so far have `spent`."""
 
+    def cost(track: Track) -> Column:
+        traded = _shares(track["signal"] - track["signal_before"], money)
+        return F.zeroifnull(traded * track["price"])
 
-def _traded(track: Track) -> Column:
-    return track["shares"] - track["shares_before"]
+    panel = panel.with_previous(signal_before="signal", price_before="price")
+    return panel.with_running_sum(spent=cost)
 
 
 def portfolio_ledger(panel: Panel, money: Money = Money()) -> DataFrame:
@@ -40,21 +37,22 @@ def portfolio_ledger(panel: Panel, money: Money = Money()) -> DataFrame:
     Adds `shares`, `traded`, `holdings`, `cash`, `total`, the `gain` since the row before, and
     that gain as `returns`.
     """
-    cash = F.lit(money.capital) - F.col("spent")
-    holdings = F.col("shares") * F.col("price")
-    gain = F.col("shares_before") * (F.col("price") - F.col("price_before"))
-    total_before = cash + holdings - gain
-    return with_spending(panel, money).stacked().withColumns(
-        {
-            "traded": F.col("shares") - F.col("shares_before"),
-            "holdings": holdings,
-            "cash": cash,
-            "total": cash + holdings,
-            "gain": gain,
-            # Adding zero turns the negative zero of a flat account into a plain one.
-            "returns": F.when(F.abs(total_before) > EMPTY_ACCOUNT, gain / total_before + 0.0),
-        }
-    )
+    shares, shares_before = (_shares(F.col(name), money) for name in ("signal", "signal_before"))
+    holdings, cash = shares * F.col("price"), F.lit(money.capital) - F.col("spent")
+    columns = {
+        "shares": shares,
+        "shares_before": shares_before,
+        "traded": shares - shares_before,
+        "holdings": holdings,
+        "cash": cash,
+        "total": cash + holdings,
+        "gain": shares_before * (F.col("price") - F.col("price_before")),
+    }
+    total_before = F.col("total") - F.col("gain")
+    # Adding zero turns the negative zero of a flat account into a plain one.
+    returns = F.when(F.abs(total_before) > EMPTY_ACCOUNT, F.col("gain") / total_before + 0.0)
+    rows = _with_spending(panel, money).stacked()
+    return rows.withColumns(columns).withColumn("returns", returns)
 
 
 def trade_events(ledger: DataFrame) -> DataFrame:
@@ -67,20 +65,19 @@ def round_trips(panel: Panel, money: Money = Money()) -> DataFrame:
     """One row per stretch of holding shares. One that is still open is valued at the last price."""
 
     def entry(track: Track) -> Column:
-        opens = (track["shares"] != 0) & (F.zeroifnull(track["shares_before"]) == 0)
-        return F.when(opens, F.col("ts"))
+        return F.when(track["signal"] > F.zeroifnull(track["signal_before"]), F.col("ts"))
 
-    rows = with_shares(panel, money).with_running_max(entry_ts=entry).stacked()
+    rows = panel.with_previous(signal_before="signal").with_running_max(entry_ts=entry).stacked()
     entry_price, exit_price = F.min_by("price", "ts"), F.max_by("price", "ts")
     return (
-        rows.where("shares != 0 OR shares_before != 0")
+        rows.where("signal = 1 OR signal_before = 1")
         .groupBy(*panel.segments.keys, "strategy", "entry_ts")
         .agg(
             entry_price.alias("entry_price"),
-            F.max(F.when(F.col("shares") == 0, F.col("ts"))).alias("exit_ts"),
+            F.max(F.when(F.col("signal") == 0, F.col("ts"))).alias("exit_ts"),
             exit_price.alias("exit_price"),
-            F.count_if(F.col("shares") != 0).alias("rows_held"),
-            (F.min_by("shares", "ts") * (exit_price - entry_price)).alias("profit"),
+            F.sum("signal").alias("rows_held"),
+            (F.max(F.lit(money.order_size)) * (exit_price - entry_price)).alias("profit"),
         )
     )
 
@@ -90,13 +87,13 @@ def max_drawdown(panel: Panel, money: Money = Money()) -> DataFrame:
     unit = 10.0**RANKING_PLACES
 
     def profit(track: Track) -> Column:
-        return track["shares"] * track["price"] - track["spent"]
+        return _shares(track["signal"], money) * track["price"] - track["spent"]
 
-    def at_peak(name: str):
+    def at_peak(name: str) -> Rule:
         return lambda track: F.when(track["drawdown"] == 0, F.col(name))
 
     rows = (
-        with_spending(panel, money)
+        _with_spending(panel, money)
         .with_running_max(peak=profit)
         .with_fields(drawdown=lambda track: F.rint((track["peak"] - profit(track)) * unit) / unit)
         .with_running_max(peak_ts=at_peak("ts"), peak_row=at_peak("row_no"))

@@ -70,9 +70,11 @@ class Panel:
         return rows.withColumns(dict(panel.tracks[0])).where("signal IS NOT NULL")
 
     def _extended(self, add: Callable, rules: Mapping[str, Rule]) -> Panel:
-        columns, tracks = {}, []
-        for index, track in enumerate(self.tracks):
-            names = {field: f"track_{index}_{field}" for field in rules}
-            columns |= {names[field]: rule(track) for field, rule in rules.items()}
-            tracks.append({**track, **{field: F.col(name) for field, name in names.items()}})
+        """Add a column per rule and track. Tracks whose expressions are equal share one."""
+        columns, names, tracks = {}, {}, [dict(track) for track in self.tracks]
+        for field, rule in rules.items():
+            for index, track in enumerate(self.tracks):
+                expression = rule(track)
+                name = names.setdefault(repr(expression), f"track_{index}_{field}")
+                columns[name], tracks[index][field] = expression, F.col(name)
         return Panel(add(self.segments, columns), tracks)

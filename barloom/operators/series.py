@@ -36,7 +36,7 @@ class Series:
     rows: DataFrame
     keys: tuple[str, ...]
     order: str
-    oversized: DataFrame | None
+    oversized: skew.HotKeys | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = ("symbol",), order: str = "ts") -> Series:
@@ -55,37 +55,27 @@ class Series:
         return self.with_rows(self.rows.where(condition))
 
     @property
-    def hot_keys(self) -> DataFrame | None:
-        """The oversized series in the form that `barloom.operators.skew` salts by."""
-        return None if self.oversized is None else self.oversized.drop("slot_origin", "slot_width")
-
     def most_segments(self) -> int:
         """An upper bound on the segments of any one series."""
-        return 1 if self.oversized is None else self.oversized.agg(F.max("parts")).first()[0]
+        return 1 if self.oversized is None else self.oversized.most_parts
 
+    @property
     def most_rows(self) -> int:
         """An upper bound on the rows of any one series."""
-        return self.most_segments() * segment_rows(self.rows.sparkSession)
+        return self.most_segments * segment_rows(self.rows.sparkSession)
 
     def lookup(self, table: DataFrame, how: str = "inner") -> Series:
         """Join a table of at most one row per series, without gathering a long series."""
         on = [key for key in self.keys if key in table.columns]
-        joined = skew.salted_join(self.rows, table, on, self.hot_keys, [self.order], how)
+        joined = skew.salted_join(self.rows, table, on, self.oversized, [self.order], how)
         return self.with_rows(joined)
 
     def fan_out(self, table: DataFrame, *more_keys: str) -> Series:
         """One copy of a series per row of `table` that matches on all their common columns."""
         on = [name for name in table.columns if name in self.rows.columns]
-        joined = skew.fan_out_join(self.rows, table, on, self.hot_keys, [self.order])
+        joined = skew.fan_out_join(self.rows, table, on, self.oversized, [self.order])
         return self.with_rows(joined, *more_keys)
 
-    def by_size(self) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of the series that fit in one segment, and those of the others, if any."""
-        if self.oversized is None:
-            return self.rows, None
-        on = slots.division_keys(self.oversized)
-        return self.rows.join(self.oversized, on, "anti"), self.rows.join(self.oversized, on, "semi")
-
     def segmented(self, lookback: int | Column = 0) -> Segments:
         """Cut the series so that every row finds `lookback` earlier rows in its own segment.
 

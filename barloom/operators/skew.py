@@ -1,38 +1,68 @@
 """Finding hot keys, and salting the joins that meet them."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.sources.folders import materialize
 
 BROADCAST_KEYS = 10_000
+FILTER_KEYS = 100
 # How many lookup rows of one key a task may multiply its share of the rows by.
 FAN_OUT = 256
 
 
-def key_table(keys: DataFrame) -> DataFrame | None:
-    """Compute a narrow table of exceptional keys for joining to large tables; None if empty.
-
-    It is broadcast only if it proves to hold at most `BROADCAST_KEYS` rows. A longer one is
-    stored instead, and joins with it are left to Spark's adaptive skew handling.
-    """
-    found = keys.limit(BROADCAST_KEYS + 1).toArrow()
-    if found.num_rows == 0:
-        return None
-    if found.num_rows > BROADCAST_KEYS:
-        return materialize(keys)
-    return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema))
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys with more than `limit` rows, and into how many `parts` each should be cut."""
-    parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("parts"))
-    return key_table(parts.where("parts > 1"))
-
-
-def scatter(rows: DataFrame, hot: DataFrame | None, by: Sequence[str], salt: str) -> DataFrame:
+@dataclass(frozen=True)
+class HotKeys:
+    """Keys with too many rows for one task. `table` says into how many `parts` to cut each."""
+
+    table: DataFrame
+    keys: list[str]
+    most_parts: int
+    may_be_hot: Column
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+        """Compute a narrow table of `keys` and `parts`, keeping the keys of several parts.
+
+        The result is broadcast only if it proves to hold at most `BROADCAST_KEYS` rows. A longer
+        one is stored instead, and joins with it are left to Spark's adaptive skew handling.
+        """
+        table = table.where("parts > 1")
+        found, may_be_hot = table.limit(BROADCAST_KEYS + 1).toArrow(), F.lit(True)
+        if found.num_rows == 0:
+            return None
+        if found.num_rows > BROADCAST_KEYS:
+            table = materialize(table)
+            return cls(table, list(keys), table.agg(F.max("parts")).first()[0], may_be_hot)
+        names = found[keys[0]].unique().to_pylist()
+        if len(names) <= FILTER_KEYS and isinstance(names[0], (str, int)):
+            may_be_hot = F.col(keys[0]).isin(names)
+        table = F.broadcast(table.sparkSession.createDataFrame(found, table.schema))
+        return cls(table, list(keys), max(found["parts"].to_pylist()), may_be_hot)
+
+    @classmethod
+    def counted(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> HotKeys | None:
+        """The keys with more than `limit` rows."""
+        return cls.of(rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("parts")), keys)
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows of hot keys. A few keys also make a filter, which reaches the scan."""
+        return rows.where(self.may_be_hot).join(self.table, self.keys, "left_semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.table, self.keys, "left_anti")
+
+    def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add columns of the table, which are null for the keys that are not hot."""
+        return rows.join(self.table.select(*self.keys, *columns), self.keys, "left")
+
+
+def scatter(rows: DataFrame, hot: HotKeys | None, by: Sequence[str], salt: str) -> DataFrame:
     """Give each row one of its key's parts, as the column `salt`.
 
     The part is a hash of the columns `by`, so a retried task makes the same choice.
@@ -40,7 +70,7 @@ def scatter(rows: DataFrame, hot: DataFrame | None, by: Sequence[str], salt: str
     return _with_parts(rows, hot).withColumn(salt, F.pmod(F.xxhash64(*by), "parts")).drop("parts")
 
 
-def replicate(rows: DataFrame, hot: DataFrame | None, salt: str) -> DataFrame:
+def replicate(rows: DataFrame, hot: HotKeys | None, salt: str) -> DataFrame:
     """Repeat each row for every part of its key, to meet rows that were scattered."""
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     return _with_parts(rows, hot).withColumn(salt, every_part).drop("parts")
@@ -50,7 +80,7 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    hot: DataFrame | None,
+    hot: HotKeys | None,
     by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
@@ -62,13 +92,13 @@ def salted_join(
 
 
 def fan_out_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: DataFrame | None, by: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys | None, by: Sequence[str]
 ) -> DataFrame:
     """An inner `salted_join` in which a key may also have very many rows in the lookup.
 
     Adaptive execution cannot see that skew, because it lies in the output of the join.
     """
-    popular = hot_keys(lookup, on, FAN_OUT)
+    popular = HotKeys.counted(lookup, on, FAN_OUT)
     if popular is None:
         return salted_join(rows, lookup, on, hot, by)
     rows = replicate(rows, popular, "share")
@@ -76,8 +106,7 @@ def fan_out_join(
     return salted_join(rows, lookup, [*on, "share"], hot, by).drop("share")
 
 
-def _with_parts(rows: DataFrame, hot: DataFrame | None) -> DataFrame:
+def _with_parts(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
     if hot is None:
         return rows.withColumn("parts", F.lit(1).cast("long"))
-    keys = [name for name in hot.columns if name != "parts"]
-    return rows.join(hot, keys, "left").fillna({"parts": 1})
+    return hot.attach(rows, "parts").fillna({"parts": 1})

@@ -11,37 +11,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from barloom.operators.skew import key_table
+from barloom.functions.columns import named
+from barloom.operators.skew import HotKeys
 from barloom.settings import segment_rows
 from barloom.sources.folders import materialize
 
 SLOTS_PER_SEGMENT = 16
-DIVISION_COLUMNS = ("parts", "slot_origin", "slot_width")
 
 
-def find_oversized(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame | None:
-    """The series longer than a segment, with the `DIVISION_COLUMNS` that say how to cut them."""
-    return _divide_crowded(_census(rows, keys, order))
-
-
-def division_keys(division: DataFrame) -> list[str]:
-    return [name for name in division.columns if name not in DIVISION_COLUMNS]
+def find_oversized(rows: DataFrame, keys: Sequence[str], order: str) -> HotKeys | None:
+    """The series longer than a segment, each with the origin and width of its slots."""
+    return _divide_crowded(_census(rows, keys, order), keys)
 
 
 def assign_segments(
-    rows: DataFrame, keys: Sequence[str], order: str, oversized: DataFrame, lookback: Column
+    rows: DataFrame, keys: Sequence[str], order: str, oversized: HotKeys, lookback: Column
 ) -> DataFrame:
     """Add `segment` and its `first_row`, and copy rows as `warm_up` to the segments after them.
 
     Only the oversized series are counted. The others keep a null segment that starts at row 0.
     """
     divisions = [oversized]
-    long_rows = rows.join(oversized, division_keys(oversized), "left_semi")
+    long_rows = oversized.only(rows)
     reach = F.max(lookback).cast("long").alias("lookback")
     while True:
         slotted, slots = _assign_slots(long_rows, divisions, order)
         census = materialize(_census(slotted, [*keys, *slots], order, reach))
-        crowded = _divide_crowded(census.drop("lookback"))
+        crowded = _divide_crowded(census, [*keys, *slots])
         if crowded is None:
             break
         divisions.append(crowded)
@@ -70,27 +66,24 @@ def _census(rows: DataFrame, groups: Sequence[str], order: str, *more: Column) -
     return census.withColumns({bound: _as_number(census, bound) for bound in ("low", "high")})
 
 
-def _divide_crowded(census: DataFrame) -> DataFrame | None:
+def _divide_crowded(census: DataFrame, groups: Sequence[str]) -> HotKeys | None:
     """How to divide each group that is larger than a segment and spans more than one point."""
     parts = F.ceil(F.col("size") / segment_rows(census.sparkSession))
     width = (F.col("high") - F.col("low")) / (parts * SLOTS_PER_SEGMENT)
-    return key_table(
-        census.withColumns({"parts": parts, "slot_origin": F.col("low"), "slot_width": width})
-        .where("parts > 1 AND slot_width > 0")
-        .drop("size", "low", "high")
-    )
+    division = {"parts": parts, "slot_origin": F.col("low"), "slot_width": width}
+    return HotKeys.of(census.select(*groups, *named(division)).where("slot_width > 0"), groups)
 
 
 def _assign_slots(
-    rows: DataFrame, divisions: Sequence[DataFrame], order: str
+    rows: DataFrame, divisions: Sequence[HotKeys], order: str
 ) -> tuple[DataFrame, list[str]]:
     """The rows with one slot number per level of division, and the names of those columns."""
     slot = F.floor((_as_number(rows, order) - F.col("slot_origin")) / F.col("slot_width"))
     slot = F.when(F.col("slot_width").isNotNull(), slot).otherwise(0)
     names = [f"slot_{level}" for level in range(len(divisions))]
     for name, division in zip(names, divisions):
-        rows = rows.join(division, division_keys(division), "left")
-        rows = rows.withColumn(name, slot).drop(*DIVISION_COLUMNS)
+        rows = division.attach(rows, "slot_origin", "slot_width")
+        rows = rows.withColumn(name, slot).drop("slot_origin", "slot_width")
     return rows, names
 
 

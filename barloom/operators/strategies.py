@@ -72,34 +72,32 @@ def panel_over(
 ) -> Panel:
     """`strategy_panel` for series that are already segmented. Indicators are computed once."""
     require(set(strategies) <= set(ALL_STRATEGIES), f"strategies are {', '.join(ALL_STRATEGIES)}")
-    if "mac" in strategies or "dmac" in strategies:
-        means = {"long_mean": windows.long, "short_mean": windows.short}
-        segments = indicators.with_trailing_means(segments, "price", means)
-    if "emac" in strategies:
-        segments = indicators.with_exponential_mean(
-            segments, "price", windows.long, "ewm", known_ewm
-        )
     scored = ["price"] if "mr" in strategies else []
     if "pt" in strategies:
         spread = F.expr("CASE WHEN cointegrated THEN partner_price - price END")
         segments = segments.with_columns({"spread": spread})
         scored.append("spread")
+    if "emac" in strategies:
+        segments = indicators.with_exponential_mean(
+            segments, "price", windows.long, "ewm", known_ewm
+        )
+    means = {"short_avg": windows.short} if "dmac" in strategies else {}
+    if "mr" not in strategies:
+        means["price_avg"] = windows.long
+    if "mac" in strategies or "dmac" in strategies:
+        segments = indicators.with_trailing_means(segments, "price", means)
     if scored:
         segments = indicators.with_trailing_scores(segments, scored, windows.long)
 
-    panel = Panel(segments, [_track(code) for code in strategies])
-    panel = panel.with_fields(signal=lambda track: track["signal"])
-    panel = panel.with_fields(
-        position=lambda track: track["signal"] - segments.previous(track["signal"])
-    )
-    tracks = [
-        cointegration_gate(track, on_fail) if code == "pt" else track
-        for code, track in zip(strategies, panel.tracks)
-    ]
-    return Panel(panel.segments, tracks)
+    def position(track: Track) -> Column:
+        change = indicators.first_difference(segments, track["signal"])
+        return F.coalesce(track["position"], change) if "position" in track else change
+
+    panel = Panel(segments, [_track(code, on_fail) for code in strategies])
+    return panel.with_fields(signal=lambda track: track["signal"]).with_fields(position=position)
 
 
-def _track(code: str) -> Track:
+def _track(code: str, on_fail: str) -> Track:
     def crossing(fast: str, slow: str, **lines: str) -> Track:
         shown = {field: F.col(name) for field, name in lines.items()}
         return {**shown, "signal": crossover_signal(F.col(fast), F.col(slow))}
@@ -115,15 +113,15 @@ def _track(code: str) -> Track:
 
     match code:
         case "mac":
-            fields = crossing("price", "long_mean", avg="long_mean")
+            fields = crossing("price", "price_avg", avg="price_avg")
         case "dmac":
-            fields = crossing("short_mean", "long_mean", avg="short_mean", lavg="long_mean")
+            fields = crossing("short_avg", "price_avg", avg="short_avg", lavg="price_avg")
         case "emac":
             fields = crossing("price", "ewm", avg="ewm")
         case "mr":
             fields = deviating("price")
         case "pt":
-            fields = deviating("spread")
+            fields = cointegration_gate(deviating("spread"), on_fail)
     return {"strategy": F.lit(code), "price": F.col("price"), **fields}
 
 
@@ -139,7 +137,7 @@ def cointegration_gate(track: Track, on_fail: str = "hold") -> Track:
     fallback = held if on_fail == "hold" else {"signal": 0}
     passed = F.col("cointegrated")
     gated = {
-        field: F.when(passed, track[field]).when(~passed, value)
+        field: F.when(passed, track.get(field)).when(~passed, value)
         for field, value in fallback.items()
     }
     return {**track, **gated}

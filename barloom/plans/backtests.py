@@ -69,6 +69,38 @@ def trade_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events(_five_accounts(spark, data_dir))
 
 
+def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last, highest and lowest value and the Sharpe ratio of every symbol's five accounts."""
+    return reports.backtest_report(_five_accounts(spark, data_dir))
+
+
+def equity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last, highest and lowest value of each one-symbol account."""
+    return reports.backtest_report(_four_accounts(spark, data_dir)).drop("sharpe")
+
+
+def sharpe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each one-symbol account's Sharpe ratio, with the mean and deviation of returns behind it."""
+    behind = {"mean_return": F.avg("returns"), "std_return": F.stddev_samp("returns")}
+    report = reports.backtest_report(_four_accounts(spark, data_dir), **behind)
+    return report.select(*ACCOUNT, *behind, "sharpe")
+
+
+def _winners(spark: SparkSession, data_dir: str, flag: str) -> DataFrame:
+    report = read_comparison(spark, data_dir).report()
+    return report.where(flag).select(*ACCOUNT, "final_value", "sharpe")
+
+
+def best_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's strategy with the highest final value, the one that enhancement reruns."""
+    return _winners(spark, data_dir, "best_by_value")
+
+
+def best_by_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's strategy with the highest Sharpe ratio, if any has one."""
+    return _winners(spark, data_dir, "best_by_sharpe")
+
+
 def dual_ma_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dual moving average alone would have made for every symbol."""
     panel = strategy_panel(read_prices(spark, data_dir), ["dmac"])
@@ -119,10 +151,25 @@ def next_bar_fill_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.backtest_report(accounts, same_bar_value=money.capital + undelayed_gain)
 
 
-def backtest_supplied_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest users' own strategies from their calls, and report on them like the built-in five."""
+def _supplied_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = read_table(spark, data_dir, "supplied_signals")
-    accounts = ledger.portfolio_ledger(supplied_panel(read_prices(spark, data_dir), calls))
+    return ledger.portfolio_ledger(supplied_panel(read_prices(spark, data_dir), calls))
+
+
+def position_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align users' own calls to the prices, and value the shares that they hold on every bar."""
+    accounts = _supplied_accounts(spark, data_dir)
+    return accounts.select(*ACCOUNT, "ts", "price", "signal", "shares", "holdings")
+
+
+def running_cash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of users' own strategies on every bar, and the cash that they leave."""
+    return _supplied_accounts(spark, data_dir).select(*ACCOUNT, "ts", "price", "traded", "cash")
+
+
+def backtest_supplied_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest users' own strategies from their calls, and report like the built-in five."""
+    accounts = _supplied_accounts(spark, data_dir)
     return reports.backtest_report(accounts, trades=reports.trade_count())
 
 

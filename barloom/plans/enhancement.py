@@ -70,6 +70,17 @@ def enhanced_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir).ledger()
 
 
+def enhanced_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of the winner's two accounts, one row per arm."""
+    return comparison.enhanced_backtest(enhanced_ledger(spark, data_dir))
+
+
+def enhancement_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the verdict per symbol, with the enhanced account's final value and Sharpe ratio."""
+    verdicts = comparison.enhancement_verdict(enhanced_backtest(spark, data_dir))
+    return verdicts.select("symbol", "strategy", "enhanced_value", "enhanced_sharpe", "verdict")
+
+
 def enhance_winner(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rerun each symbol's winner on predicted prices, value it both ways, and give the verdict.
 

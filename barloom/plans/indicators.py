@@ -1,9 +1,12 @@
 """Jobs that smooth and score prices."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barloom.functions import columns
 from barloom.operators import indicators
 from barloom.operators.bars import measure_series
+from barloom.operators.series import Series
 from barloom.plans.market_data import read_bars, read_prices
 from barloom.settings import SWEEP_SIZES, Windows
 from barloom.sources.tables import MEASURES
@@ -11,15 +14,44 @@ from barloom.sources.tables import MEASURES
 EWM_SPANS = (90, 180, 365)
 
 
+def _measures(spark: SparkSession, data_dir: str) -> Series:
+    return measure_series(read_bars(spark, data_dir), MEASURES, "value")
+
+
 def window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth every symbol's price with five window sizes side by side, to choose one."""
     return indicators.window_sweep(read_prices(spark, data_dir), SWEEP_SIZES)
 
 
+def crossover_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the price is above each of the five swept means: the signal each size would give."""
+    signals = {
+        f"above_{size}": columns.crossover_signal(F.col("actual"), F.col(f"window_{size}"))
+        for size in SWEEP_SIZES
+    }
+    return window_sweep(spark, data_dir).select("symbol", "ts", *columns.named(signals))
+
+
+def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trailing mean of all six measures over the long window."""
+    return indicators.rolling_mean(_measures(spark, data_dir), "value", Windows().long)
+
+
+def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trailing sample deviation of every price over the long window."""
+    scored = indicators.rolling_zscore(read_prices(spark, data_dir), "price", Windows().long)
+    return scored.drop("avg", "z_score")
+
+
 def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing mean, deviation and z-score of all six measures, to spot unusual bars."""
-    values = measure_series(read_bars(spark, data_dir), MEASURES, "value")
-    return indicators.rolling_zscore(values, "value", Windows().long)
+    return indicators.rolling_zscore(_measures(spark, data_dir), "value", Windows().long)
+
+
+def threshold_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the values of all six measures that stand a deviation or more above their mean."""
+    scores = rolling_zscore(spark, data_dir).select("symbol", "measure", "ts", "z_score")
+    return scores.withColumn("signal", columns.threshold_signal(F.col("z_score")))
 
 
 def ewm_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +62,18 @@ def ewm_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price's change and simple return against the bar before."""
     return indicators.period_returns(read_prices(spark, data_dir))
+
+
+def first_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change of all six measures since the last bar that had them."""
+    segments = _measures(spark, data_dir).segmented(lookback=1)
+    change = indicators.first_difference(segments, F.col("value"))
+    rows = segments.with_columns({"change": change}).own_rows()
+    return rows.select("symbol", "measure", "ts", "value", "change")
+
+
+def lag_min_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each price beside the one before it. The first takes the lowest of those lagged prices."""
+    segments = read_prices(spark, data_dir).segmented(lookback=1)
+    rows = indicators.with_lag_min_fill(segments, "price", "lagged").own_rows()
+    return rows.select("symbol", "ts", "price", "lagged")

@@ -118,7 +118,7 @@ def _started_history(folder: Folder, raw_bars: DataFrame) -> KeyedTable:
 def _merge_feed(folder: Folder, history: KeyedTable, feed: DataFrame) -> None:
     quarantine = KeyedTable(folder / "quarantine", SCHEMAS["bar_feed"], ["fetch_id"])
     quarantine.add_missing(feed.where(f"NOT ({HAS_BAR_KEY})").dropDuplicates(["fetch_id"]))
-    changes = newer_bars(current_bars(feed.where(HAS_BAR_KEY)), history.read())
+    changes = newer_bars(current_bars(feed), history.read())
     was_there = F.col("replaces.outcome").isin("kept", "updated")
     outcome = F.when(was_there, "updated").otherwise("inserted")
     history.add(changes.withColumns({"outcome": outcome, "merge_no": F.lit(history.next_version())}))

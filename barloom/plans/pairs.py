@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators import bars, cointegration
+from barloom.operators import bars, cointegration, pairs
 from barloom.operators.clusters import connected_clusters
 from barloom.operators.cointegration import for_every_pair, with_verdict
 from barloom.operators.correlation import correlated_partners
 from barloom.operators.ledger import portfolio_ledger
-from barloom.operators.pairs import PAIR, candidate_pairs, leg_coverage, pair_legs, peer_pairs
+from barloom.operators.pairs import PAIR, candidate_pairs, pair_legs
+from barloom.operators.panel import Panel
 from barloom.operators.reports import backtest_report, trade_count
 from barloom.operators.series import Series
 from barloom.operators.strategies import strategy_panel
@@ -25,9 +26,16 @@ def _legs(spark: SparkSession, data_dir: str) -> Series:
     return pair_legs(read_prices(spark, data_dir), _candidates(spark, data_dir))
 
 
+def pair_leg_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner's prices from its primary's first time to its last."""
+    prices = read_prices(spark, data_dir)
+    spans = pairs.primary_spans(prices.rows, _candidates(spark, data_dir))
+    return pairs.pair_leg_scan(prices, spans)
+
+
 def pair_leg_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each partner's series to its primary's span, and show whether the two line up."""
-    return leg_coverage(read_prices(spark, data_dir), _candidates(spark, data_dir))
+    return pairs.leg_coverage(read_prices(spark, data_dir), _candidates(spark, data_dir))
 
 
 def pair_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +83,7 @@ def yearly_cointegration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_pair_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search every peer group for cointegrated partners, and rank each symbol's choices."""
-    peers = peer_pairs(read_table(spark, data_dir, "listings"))
+    peers = pairs.peer_pairs(read_table(spark, data_dir, "listings"))
     tests = cointegration.cointegration_test(pair_legs(read_prices(spark, data_dir), peers))
     return cointegration.rank_partners(tests).select(
         *PAIR, "peer_group_id", "n", "slope", "tau", "p_value", "place"
@@ -99,18 +107,28 @@ def pairs_trading(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Writes `failed_pairs`.
     """
     run = Run(spark, "pairs_trading", out_dir)
-    pairs = candidate_pairs(run.read_table(data_dir, "pairs"))
+    listed = candidate_pairs(run.read_table(data_dir, "pairs"))
     prices = bars.price_series(run.read_table(data_dir, "bars"))
-    legs, tests = with_verdict(pair_legs(prices, pairs))
-    run.stage("failed_pairs", lambda: for_every_pair(pairs, tests).where("NOT cointegrated"))
+    legs, tests = with_verdict(pair_legs(prices, listed))
+    run.stage("failed_pairs", lambda: for_every_pair(listed, tests).where("NOT cointegrated"))
     signals = strategy_panel(legs, ["pt"]).stacked()
     return signals.select(
         *PAIR, "ts", "price", "spread", "avg", "stdev", "z_score", "signal", "position"
     )
 
 
+def _gated_signals(spark: SparkSession, data_dir: str) -> Panel:
+    legs, _ = with_verdict(_legs(spark, data_dir))
+    return strategy_panel(legs, ["pt"], on_fail="flat")
+
+
+def cointegration_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs signal for every candidate pair, held at 0 for those that are not cointegrated."""
+    signals = _gated_signals(spark, data_dir).stacked()
+    return signals.select(*PAIR, "ts", "cointegrated", "price", "signal", "position")
+
+
 def pairs_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest every candidate pair, staying out of those that are not cointegrated."""
-    legs, _ = with_verdict(_legs(spark, data_dir))
-    ledger = portfolio_ledger(strategy_panel(legs, ["pt"], on_fail="flat"))
+    ledger = portfolio_ledger(_gated_signals(spark, data_dir))
     return backtest_report(ledger, [*PAIR, "cointegrated"], trades=trade_count())
