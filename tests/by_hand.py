@@ -124,6 +124,38 @@ def compare(price: pd.Series, partner: pd.Series | None, long=180, short=90, **m
     return report
 
 
+def main_partners(pairs: list[dict], prices: pd.DataFrame) -> dict[str, pd.Series]:
+    """The prices of each symbol's first partner."""
+    series, latest_first = by_symbol(prices), sorted(pairs, key=lambda pair: -pair["pair_id"])
+    return {pair["symbol"]: series.get(pair["pair_symbol"], NO_PRICES) for pair in latest_first}
+
+
+def arm_ledgers(forecast: pd.DataFrame, partners: dict[str, pd.Series]) -> pd.DataFrame:
+    """Every strategy's signals on predicted prices, with an account at each set of prices."""
+    ledgers, actual = [], by_symbol(forecast, "actual")
+    for symbol, predicted in by_symbol(forecast, "predicted").items():
+        for code in STRATEGIES if symbol in partners else STRATEGIES[:4]:
+            rows = signals(code, predicted, 365, 180, partners.get(symbol)).drop(columns="price")
+            for arm, price in {"enhanced": predicted, "plain": actual[symbol]}.items():
+                account = rows.join(ledger(price, rows.signal))
+                ledgers.append(account.assign(symbol=symbol, strategy=code, arm=arm))
+    return pd.concat(ledgers).reset_index()
+
+
+def arm_report(ledgers: pd.DataFrame) -> pd.DataFrame:
+    keys = ["symbol", "strategy", "arm"]
+    return pd.DataFrame(dict(zip(keys, key)) | figures(rows) for key, rows in ledgers.groupby(keys))
+
+
+def verdicts(ledgers: pd.DataFrame) -> pd.DataFrame:
+    names = {"final_value": "value", "max_value": "max", "min_value": "min", "sharpe": "sharpe"}
+    wide = arm_report(ledgers).pivot(index=["symbol", "strategy"], columns="arm")
+    wide.columns = [f"{arm}_{names[figure]}" for figure, arm in wide.columns]
+    is_worse = wide.enhanced_value.round(6) < wide.plain_value.round(6)
+    wide["verdict"] = np.where(is_worse, "non enhanced strategy", "enhanced strategy")
+    return wide.reset_index()
+
+
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
     w1, b1, w2, b2, w3, b3 = np.split(np.asarray(weights), [350, 420, 2870, 2905, 2940])
     return [w1.reshape(5, 70), b1, w2.reshape(70, 35), b2, w3, b3]

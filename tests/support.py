@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -9,9 +10,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.definitions import definition
 from barloom.operators.series import Series
+from barloom.sources.folders import Folder
 from barloom.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -69,6 +72,32 @@ def file_stamps(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
+class Stopped(Exception):
+    """A job was stopped on purpose."""
+
+
+def stopped_before(table: str):
+    """Within this context, a job stops as it is about to write the table with this path ending."""
+    return _stopping(table, written=False)
+
+
+def stopped_after(table: str):
+    return _stopping(table, written=True)
+
+
+def _stopping(table: str, written: bool):
+    publish = Folder.publish
+
+    def publish_or_stop(folder: Folder, name: str, *arguments, **options) -> None:
+        stops = (folder / name).path.endswith(f"/{table}")
+        if written or not stops:
+            publish(folder, name, *arguments, **options)
+        if stops:
+            raise Stopped(table)
+
+    return mock.patch.object(Folder, "publish", publish_or_stop)
+
+
 def days(count: int) -> pd.DatetimeIndex:
     return pd.date_range("2018-01-01", periods=count, unit="us", name="ts")
 
@@ -84,7 +113,8 @@ def price_frame(**prices) -> pd.DataFrame:
 def series(spark: SparkSession, frame: pd.DataFrame, keys=("symbol",)) -> Series:
     """The frame in Spark, in shuffled order and with NaN as null."""
     shuffled = pa.Table.from_pandas(frame.sample(frac=1, random_state=0), preserve_index=False)
-    return Series.of(spark.createDataFrame(shuffled), keys)
+    schema = from_arrow_schema(shuffled.schema, prefer_timestamp_ntz=True)
+    return Series.of(spark.createDataFrame(shuffled, schema), keys)
 
 
 def random_walk(seed: int, count: int, start: float = 50.0) -> np.ndarray:
