@@ -29,15 +29,21 @@ def packed(columns: Sequence[str], where: Column | None = None) -> Column:
 
 
 def per_block(function: Callable, result_type: str | DataType) -> Callable[..., Column]:
-    """An Arrow UDF that calls `function` once per block.
+    """An Arrow UDF that calls `function` once for each row that holds a packed block.
 
     Arrays of doubles arrive as NumPy vectors without a copy, and structs as dictionaries.
     """
+    return per_batch(lambda blocks: [function(*block) for block in blocks], result_type)
+
+
+def per_batch(function: Callable, result_type: str | DataType) -> Callable[..., Column]:
+    """Like `per_block`, but from the argument lists of an Arrow batch to a list of results."""
     spark_type = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
     arrow_type = to_arrow_type(spark_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array([function(*map(_unpack, cells)) for cells in zip(*columns)], arrow_type)
+        blocks = [[_unpack(cell) for cell in cells] for cells in zip(*columns)]
+        return pa.array(function(blocks), arrow_type)
 
     # The result is repeatable; the flag only keeps Spark from copying the call into a filter.
     return F.arrow_udf(on_batch, spark_type).asNondeterministic()

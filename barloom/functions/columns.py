@@ -80,6 +80,17 @@ def for_ranking(value: str | Column) -> Column:
     return F.round(value, RANKING_PLACES)
 
 
+def by_magnitude(value: Column) -> dict[str, Column]:
+    """Three parts that add up to `value`, for running sums that keep their precision.
+
+    The two larger parts are multiples of a power of two, so their sums do not round, and the third
+    is tiny. An absurd value goes into the largest part, to which ordinary prices add nothing.
+    """
+    coarse = F.rint(value / 2.0**24) * 2.0**24
+    middle = F.rint((value - coarse) * 2.0**10) / 2.0**10
+    return {"coarse": coarse, "middle": middle, "fine": value - coarse - middle}
+
+
 def moments(n: Column, mean: Column, variance: Column) -> Column:
     """A sample's size, mean and population variance as one struct."""
     return F.struct(n.alias("n"), mean.alias("mean"), variance.alias("variance"))

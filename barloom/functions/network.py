@@ -2,6 +2,9 @@
 
 A network is a flat vector: for each layer its matrix, one row per input, and then its biases. So a
 layer is simply a matrix with one more row, applied to inputs that end in a constant 1.
+
+Weights may have a leading axis, which makes them a *stack* of independent networks. A batch is so
+small that calling NumPy costs more than the arithmetic, and a stack shares that cost.
 """
 
 import math
@@ -14,7 +17,7 @@ WEIGHT_COUNT = sum((inputs + 1) * units for inputs, units in pairwise(LAYER_SIZE
 
 # Each activation: how it changes the sums in place, and its slope given its own output.
 ACTIVATIONS = {
-    "relu": (lambda x: np.maximum(x, 0, out=x), lambda y: y > 0),
+    "relu": (lambda x: np.maximum(x, np.zeros(x.shape[-2:], x.dtype), out=x), lambda y: y > 0),
     "leaky_relu": (lambda x: np.maximum(x, x / 5, out=x), lambda y: np.maximum(np.sign(y), 0.2)),
     "tanh": (lambda x: np.tanh(x, out=x), lambda y: 1 - y * y),
 }
@@ -29,6 +32,9 @@ LOSSES = {
 OPTIMISERS = {"adam": (0.9, 0.999, True), "rmsprop": (0.0, 0.9, False)}
 LEARNING_RATE = 0.001
 EPSILON = 1e-7
+# Keeps the sums of a dead unit from decaying into subnormal numbers, which are very slow to work
+# on and which single precision reaches within a thousand steps.
+NEGLIGIBLE_GRADIENT = 1e-18
 
 ROWS_AT_ONCE = 512
 
@@ -43,9 +49,12 @@ def initial_weights(random: np.random.Generator) -> np.ndarray:
 
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    shapes = [(inputs + 1, units) for inputs, units in pairwise(LAYER_SIZES)]
-    ends = np.cumsum([math.prod(shape) for shape in shapes])
-    return [part.reshape(shape) for part, shape in zip(np.split(weights, ends), shapes)]
+    layers, begin = [], 0
+    for inputs, units in pairwise(LAYER_SIZES):
+        end = begin + (inputs + 1) * units
+        layers.append(weights[..., begin:end].reshape(*weights.shape[:-1], inputs + 1, units))
+        begin = end
+    return layers
 
 
 class Network:
@@ -53,83 +62,85 @@ class Network:
 
     def __init__(self, weights: np.ndarray, activation: str = "relu"):
         self._activate, self._slope = ACTIVATIONS[activation]
-        self._gradient = np.empty_like(weights)
+        self._stack, self._gradient = weights.shape[:-1], np.empty_like(weights)
         self._layers, self._layer_gradients = _layers(weights), _layers(self._gradient)
         self._buffers: dict[int, list[np.ndarray]] = {}
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """The outputs for any number of rows."""
-        cuts = range(ROWS_AT_ONCE, len(inputs), ROWS_AT_ONCE)
-        return np.concatenate([self.forward(piece) for piece in np.split(inputs, cuts)])
+        """The outputs for any number of rows, which all networks of a stack share."""
+        step = max(ROWS_AT_ONCE // math.prod(self._stack), 32)
+        pieces = np.split(inputs, range(step, len(inputs), step))
+        return np.concatenate([self.forward(piece) for piece in pieces], axis=-1)
 
-    def mean_squared_error(self, examples: np.ndarray) -> float:
-        """The error on rows that end in their label; 0 if there are none."""
+    def mean_squared_error(self, examples: np.ndarray) -> np.ndarray:
+        """Each network's error on rows that end in their label; 0 if there are none."""
         errors = self.predict(examples[:, :-1]) - examples[:, -1]
-        return float(np.square(errors).sum() / max(len(errors), 1))
+        return np.square(errors).sum(axis=-1) / max(len(examples), 1)
 
     def forward(self, inputs: np.ndarray) -> np.ndarray:
         """The outputs for one batch, keeping what each layer received for `backward`."""
-        rows = len(inputs)
+        rows = inputs.shape[-2]
         if rows not in self._buffers:
-            dtype = self._gradient.dtype
-            self._buffers[rows] = [np.ones((size + 1, rows), dtype) for size in LAYER_SIZES[:-1]]
+            shapes = [(*self._stack, size + 1, rows) for size in LAYER_SIZES[:-1]]
+            self._buffers[rows] = [np.ones(shape, self._gradient.dtype) for shape in shapes]
         received = self._buffers[rows]
-        received[0][:-1] = inputs.T
+        received[0][..., :-1, :] = inputs.mT
         for layer, source, target in zip(self._layers, received, received[1:]):
-            self._activate(layer.T.dot(source, out=target[:-1]))
-        return self._layers[-1][:, 0].dot(received[-1])
+            self._activate(np.matmul(layer.mT, source, out=target[..., :-1, :]))
+        return (self._layers[-1].mT @ received[-1])[..., 0, :]
 
     def backward(self, output_slopes: np.ndarray) -> np.ndarray:
         """The gradient of a loss, from its slopes at the outputs of the last `forward`."""
-        received, slopes = self._buffers[len(output_slopes)], output_slopes[np.newaxis]
+        received, slopes = self._buffers[output_slopes.shape[-1]], output_slopes[..., np.newaxis, :]
         for depth in reversed(range(len(received))):
-            received[depth].dot(slopes.T, out=self._layer_gradients[depth])
+            np.matmul(received[depth], slopes.mT, out=self._layer_gradients[depth])
             if depth:
-                slopes = self._layers[depth][:-1].dot(slopes)
-                slopes *= self._slope(received[depth][:-1])
+                matrix = self._layers[depth][..., :-1, :]
+                # Through a single unit the product is an outer one, at which `matmul` is slow.
+                slopes = matrix * slopes if matrix.shape[-1] == 1 else matrix @ slopes
+                slopes *= self._slope(received[depth][..., :-1, :])
         return self._gradient
 
 
 class Optimiser:
-    """Adam (Kingma and Ba, 2015) or RMSprop, working in place on one flat `state`.
+    """Adam (Kingma and Ba, 2015) or RMSprop for a stack of networks.
 
-    The state is the weights, the decaying sums of gradients and of their squares, and the number
-    of steps. As one vector it can be stored in a table and averaged between shards.
+    A network's *state* is its weights, the decaying sums of its gradients and of their squares,
+    and its number of steps. As one vector it can be stored in a table and averaged between shards.
     """
 
-    def __init__(self, state: np.ndarray, name: str = "adam"):
-        self._vectors = state[:-1].reshape(3, WEIGHT_COUNT).copy()
-        self.weights, self._sum, self._squares = self._vectors
-        self._steps = round(float(state[-1]))
+    def __init__(self, states: np.ndarray, name: str = "adam", dtype: type = np.float64):
+        self._vectors = np.stack(np.split(states[:, :-1], 3, axis=1)).astype(dtype)
+        self._steps = states[:, -1:].round()
         self._decay, self._square_decay, self._corrected = OPTIMISERS[name]
+        self.weights = self._vectors[0]
 
     @staticmethod
     def first_state(weights: np.ndarray) -> np.ndarray:
         return np.concatenate([weights, np.zeros(2 * WEIGHT_COUNT + 1)])
 
-    def state(self) -> np.ndarray:
-        return np.append(self._vectors.astype(np.float64), self._steps)
-
-    def step(self, gradient: np.ndarray) -> None:
-        """Move the weights against `gradient`, which is overwritten."""
-        self._steps += 1
-        self._sum *= self._decay
-        self._sum += gradient
-        self._squares *= self._square_decay
-        self._squares += np.square(gradient, out=gradient)
+    def states(self) -> np.ndarray:
+        return np.hstack([*self._vectors, self._steps])
+
+    def step(self, gradients: np.ndarray) -> None:
+        """Move the first networks of the stack against `gradients`, which are overwritten."""
+        weights, sums, squares = self._vectors[:, : len(gradients)]
+        steps = self._steps[: len(gradients)]
+        steps += 1
+        if gradients.dtype == np.float32:
+            gradients += NEGLIGIBLE_GRADIENT
+        sums *= self._decay
+        sums += gradients
+        squares *= self._square_decay
+        squares += np.square(gradients, out=gradients)
 
         # These factors turn the two sums into means, without another pass over them.
         root = math.sqrt(1 - self._square_decay)
         rate = LEARNING_RATE * (1 - self._decay) / root
         if self._corrected:
-            rate *= math.sqrt(1 - self._square_decay**self._steps) / (1 - self._decay**self._steps)
-        change = np.sqrt(self._squares, out=gradient)
+            rate = rate * np.sqrt(1 - self._square_decay**steps) / (1 - self._decay**steps)
+        change = np.sqrt(squares, out=gradients)
         change += EPSILON / root
-        np.divide(self._sum, change, out=change)
-        change *= rate
-        self.weights -= change
-
-        if self._steps % 64 == 0:
-            # The sums of a dead unit decay into subnormal numbers, which are very slow to work on.
-            sums = self._vectors[1:]
-            sums[np.abs(sums) < np.finfo(sums.dtype).tiny * 1e12] = 0
+        np.divide(sums, change, out=change)
+        change *= np.asarray(rate, change.dtype)
+        weights -= change

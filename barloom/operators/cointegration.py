@@ -131,7 +131,7 @@ def with_verdict(legs: Series) -> tuple[Series, DataFrame]:
     The verdict is null where `pair_symbol` is. The legs are stored first, because both the test
     and whatever follows it read them.
     """
-    legs = legs.transform(materialize)
+    legs = legs.stored()
     tests = materialize(cointegration_test(legs))
     rows = legs.lookup(tests.select(*legs.keys, "cointegrated"), "left").rows
     verdict = F.expr("CASE WHEN pair_symbol IS NOT NULL THEN coalesce(cointegrated, false) END")

@@ -16,7 +16,7 @@ from barloom.functions.network import WEIGHT_COUNT, Optimiser
 from barloom.functions.shard_training import DESCENT_TYPE, as_examples, average, full_gradient
 from barloom.operators.scoring import usable_networks
 from barloom.operators.series import Series
-from barloom.operators.training import pack_shards, shard_list
+from barloom.operators.training import pack_shards, shard_list, spread
 from barloom.settings import is_count, require
 from barloom.sources.folders import materialize
 
@@ -52,7 +52,8 @@ def continue_training(
         return outcome
 
     outcome = per_block(descend, OUTCOME_TYPE)("weights", "train", "validation").alias("outcome")
-    outcomes = stage("progress_of_short_series", lambda: whole.join(networks, keys).select(*keys, outcome))
+    short = spread(whole.join(networks, keys), keys)
+    outcomes = stage("progress_of_short_series", lambda: short.select(*keys, outcome))
     if sharded is not None:
         outcomes = outcomes.unionByName(_descend_sharded(sharded, networks, keys, steps, stage))
     return (
@@ -97,9 +98,9 @@ def _first_outcome(weights: np.ndarray) -> dict:
 
 def _next_outcome(outcome: dict, measured: dict, move: bool) -> dict:
     """Record what was measured under the current weights, and take a step if asked to."""
-    optimiser = Optimiser(outcome["state"])
+    optimiser = Optimiser(np.array([outcome["state"]]))
     if move:
-        optimiser.step(measured["gradient"].copy())
+        optimiser.step(np.array([measured["gradient"]]))
     is_first = outcome["mse_before"] is None
     return {
         "train_rows": measured["train_rows"],
@@ -107,5 +108,5 @@ def _next_outcome(outcome: dict, measured: dict, move: bool) -> dict:
         "mse_after": measured["train_mse"],
         "validation_rows": measured["validation_rows"],
         "validation_mse": measured["validation_mse"],
-        "state": optimiser.state(),
+        "state": optimiser.states()[0],
     }

@@ -11,7 +11,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import TOLERANCE, moments, pooled_moments, sample_deviation
+from barloom.functions.columns import (
+    TOLERANCE,
+    by_magnitude,
+    moments,
+    pooled_moments,
+    sample_deviation,
+)
 from barloom.operators.series import Segments, Series
 
 Size = int | Column
@@ -25,11 +31,10 @@ def with_trailing_means(segments: Segments, value: str, sizes: Mapping[str, Size
     """Add one mean of the non-null column `value` per entry of `sizes`, under the entry's name.
 
     A window's sum is the difference of two running sums. A plain running sum would round as it
-    grows, and that noise turns into trades on a flat price. So each value is summed in three
-    parts of different magnitude, of which only the smallest can round. Needs a lookback of the
-    largest size.
+    grows, and that noise turns into trades on a flat price. So the values are summed in parts, see
+    `by_magnitude`. Needs a lookback of the largest size.
     """
-    parts = _by_magnitude(F.col(value))
+    parts = by_magnitude(F.col(value))
     sums = F.struct(*(F.sum(part).over(segments.so_far).alias(part) for part in parts))
     before = {f"{name}_before": segments.previous("sums", size) for name, size in sizes.items()}
 
@@ -50,12 +55,6 @@ def with_trailing_means(segments: Segments, value: str, sizes: Mapping[str, Size
     )
 
 
-def _by_magnitude(value: Column) -> dict[str, Column]:
-    coarse = F.rint(value / 2.0**24) * 2.0**24
-    middle = F.rint((value - coarse) * 2.0**10) / 2.0**10
-    return {"coarse": coarse, "middle": middle, "fine": value - coarse - middle}
-
-
 def with_trailing_scores(segments: Segments, values: Sequence[str], size: Size) -> Segments:
     """Add `<value>_avg`, `<value>_stdev` and `<value>_z` over the last `size` rows.
 

@@ -27,7 +27,7 @@ def _with_spending(panel: Panel, money: Money) -> Panel:
         traded = _shares(track["signal"] - track["signal_before"], money)
         return F.zeroifnull(traded * track["price"])
 
-    panel = panel.with_previous(signal_before="signal", price_before="price")
+    panel = panel.with_previous("signal", "price")
     return panel.with_running_sum(spent=cost)
 
 
@@ -67,7 +67,7 @@ def round_trips(panel: Panel, money: Money = Money()) -> DataFrame:
     def entry(track: Track) -> Column:
         return F.when(track["signal"] > F.zeroifnull(track["signal_before"]), F.col("ts"))
 
-    rows = panel.with_previous(signal_before="signal").with_running_max(entry_ts=entry).stacked()
+    rows = panel.with_previous("signal").with_running_max(entry_ts=entry).stacked()
     entry_price, exit_price = F.min_by("price", "ts"), F.max_by("price", "ts")
     return (
         rows.where("signal = 1 OR signal_before = 1")

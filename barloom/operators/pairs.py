@@ -6,7 +6,9 @@ In a pair, `symbol` is the primary leg, which is traded, and `pair_symbol` is it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import named
 from barloom.operators import skew
+from barloom.operators.as_of import locate
 from barloom.operators.bars import date_bounds
 from barloom.operators.series import Series
 from barloom.sources.folders import materialize
@@ -52,39 +54,53 @@ def pair_legs(prices: Series, pairs: DataFrame, how: str = "left") -> Series:
     return prices.fan_out(pairs, *more_keys).transform(with_partner_price, prices.rows, how)
 
 
-def pair_leg_scan(prices: Series, spans: DataFrame) -> DataFrame:
-    """The partner's prices from `first_ts` to `last_ts` of each pair in `spans`."""
-    by_partner = spans.selectExpr("symbol AS primary", "pair_symbol AS symbol", "first_ts", "last_ts")
-    return (
-        prices.fan_out(by_partner, "primary")
-        .rows.where("ts BETWEEN first_ts AND last_ts")
-        .selectExpr("primary AS symbol", "symbol AS pair_symbol", "ts", "price AS partner_price")
-    )
-
-
 def primary_spans(prices: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose primary has prices, with the bounds and length of that series."""
     bounds = date_bounds(prices).selectExpr("symbol", "first_ts", "last_ts", "n AS primary_rows")
-    return pairs.join(materialize(bounds), "symbol")
+    return materialize(pairs.join(bounds, "symbol"))
+
+
+def pair_leg_scan(prices: Series, pairs: DataFrame) -> DataFrame:
+    """Each partner's prices from the first time of any of its primaries to the last.
+
+    A price appears once, however many pairs share its symbol as their partner.
+    """
+    needed = (
+        primary_spans(prices.rows, pairs)
+        .groupBy(F.col("pair_symbol").alias("symbol"))
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    )
+    rows = prices.lookup(needed).rows.where("ts BETWEEN first_ts AND last_ts")
+    return rows.selectExpr("symbol AS pair_symbol", "ts", "price AS partner_price")
 
 
 def leg_coverage(prices: Series, pairs: DataFrame) -> DataFrame:
-    """Whether the partner, cut to the primary's span, has prices at exactly the same times."""
+    """Whether the partner, cut to the primary's span, has prices at exactly the same times.
+
+    The partner's leg is never built, since that would copy a long and popular partner once per
+    pair. Its figures are differences of running totals at the two ends of the span.
+    """
+    prices = prices.stored()
     spans = primary_spans(prices.rows, pairs)
-    legs = (
-        pair_leg_scan(prices, spans)
-        .join(prices.rows, ["symbol", "ts"], "left")
-        .groupBy(PAIR)
-        .agg(
-            F.count("*").alias("partner_rows"),
-            F.min("ts").alias("partner_first_ts"),
-            F.max("ts").alias("partner_last_ts"),
-            F.avg("partner_price").alias("partner_mean"),
-            F.count("price").alias("common_rows"),
-        )
-    )
+    ends = spans.selectExpr("pair_symbol AS symbol", "explode(array(first_ts, last_ts)) AS ts")
+    located = locate(prices.rows, ends).select("symbol", "ts", F.struct("*"))
+    common = pair_legs(prices, pairs, "inner").rows.groupBy(PAIR).count()
+
+    rows = F.expr("upto.rows - since.rows + int(since.price IS NOT NULL)")
+    parts = F.zip_with("upto.sums", "since.sums", lambda upto, since: upto - since)
+    total = F.aggregate(parts, F.zeroifnull("since.price"), lambda so_far, part: so_far + part)
+    common_rows = F.zeroifnull("count")
+    figures = {
+        "partner_rows": rows,
+        "partner_first_ts": F.when(rows > 0, F.col("since.next_ts")),
+        "partner_last_ts": F.when(rows > 0, F.col("upto.last_ts")),
+        "partner_mean": F.when(rows > 0, total / rows),
+        "common_rows": common_rows,
+        "aligned": (F.col("primary_rows") == common_rows) & (rows == common_rows),
+    }
     return (
-        spans.join(legs, PAIR, "left")
-        .fillna({"partner_rows": 0, "common_rows": 0})
-        .withColumn("aligned", F.expr("primary_rows = common_rows AND partner_rows = common_rows"))
+        spans.join(located.toDF("pair_symbol", "first_ts", "since"), ["pair_symbol", "first_ts"])
+        .join(located.toDF("pair_symbol", "last_ts", "upto"), ["pair_symbol", "last_ts"])
+        .join(common, PAIR, "left")
+        .select(*PAIR, "first_ts", "last_ts", "primary_rows", *named(figures))
     )

@@ -38,12 +38,14 @@ class Panel:
         """Give every track more fields, each computed from that track's own."""
         return self._extended(Segments.with_columns, rules)
 
-    def with_previous(self, **fields: str) -> Panel:
-        """Give every track the values that some of its fields had one row earlier."""
-        previous = self.segments.previous
-        return self.with_fields(
-            **{name: lambda track, of=of: previous(track[of]) for name, of in fields.items()}
-        )
+    def with_previous(self, *fields: str) -> Panel:
+        """Give the tracks `<field>_before`, the value one row earlier, unless they have it."""
+
+        def previous(field: str) -> Rule:
+            return lambda track: self.segments.previous(track[field])
+
+        missing = [field for field in fields if f"{field}_before" not in self.tracks[0]]
+        return self.with_fields(**{f"{field}_before": previous(field) for field in missing})
 
     def with_running_sum(self, **rules: Rule) -> Panel:
         return self._extended(Segments.with_running_sum, rules)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from barloom.functions.columns import named
 from barloom.operators import skew, slots
 from barloom.settings import segment_rows
+from barloom.sources.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,14 @@ class Series:
         """Apply a DataFrame operator that makes no series longer."""
         return self.with_rows(operator(self.rows, *args))
 
+    def stored(self) -> Series:
+        """The same series, computed once into a scratch table, for when they are read again."""
+        return self.transform(materialize)
+
+    def stored_if_long(self) -> Series:
+        """Store costly series only if some must be cut, which takes several passes over them."""
+        return self if self.oversized is None else self.stored()
+
     def where(self, condition: str | Column) -> Series:
         return self.with_rows(self.rows.where(condition))
 
@@ -149,12 +158,31 @@ class Segments:
         return self.rows.where("NOT warm_up")
 
     def with_running_sum(self, values: Mapping[str, Column]) -> Segments:
-        """Drop the warm-up, and add the sum of each non-null value since the series began."""
-        return self._with_running(values, F.sum, lambda own, before: own + F.zeroifnull(before))
+        return self.with_running(sums=values, maxima={})
 
     def with_running_max(self, values: Mapping[str, Column]) -> Segments:
-        """Drop the warm-up, and add the maximum of each value since the series began."""
-        return self._with_running(values, F.max, F.greatest)
+        return self.with_running(sums={}, maxima=values)
+
+    def with_running(self, sums: Mapping[str, Column], maxima: Mapping[str, Column]) -> Segments:
+        """Drop the warm-up, and add sums of non-null values and maxima since the series began."""
+        kinds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+        aggregates = {name: kinds[name](value) for name, value in {**sums, **maxima}.items()}
+        local = self.with_rows(self.own_rows()).with_columns(
+            {name: aggregate.over(self.so_far) for name, aggregate in aggregates.items()}
+        )
+        if not self.is_split:
+            return local
+        in_order = Window.partitionBy(*self.keys).orderBy("segment")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            self._split_rows()
+            .groupBy(*self.keys, "segment")
+            .agg(*named(aggregates))
+            .withColumns({name: kind(name).over(earlier) for name, kind in kinds.items()})
+        )
+        combined = {name: F.col(name) + F.zeroifnull(f"outside.{name}") for name in sums}
+        combined |= {name: F.greatest(name, f"outside.{name}") for name in maxima}
+        return local._combined_with(carried, combined)
 
     def with_overall(self, aggregates: Mapping[str, Column]) -> Segments:
         """Add aggregates of the whole series to each of its rows."""
@@ -168,39 +196,16 @@ class Segments:
             .agg(F.max("segment").alias("segment"), *named(aggregates))
             .withColumn("segment", F.explode(F.sequence(F.lit(0), "segment")))
         )
-        is_whole = F.col("segment").isNull()
-        return local._combined_with(overall, lambda own, all_: F.when(is_whole, own).otherwise(all_))
-
-    def _with_running(
-        self, values: Mapping[str, Column], aggregate: Callable, combine: Callable
-    ) -> Segments:
-        local = self.with_rows(self.own_rows()).with_columns(
-            {name: aggregate(value).over(self.so_far) for name, value in values.items()}
-        )
-        if not self.is_split:
-            return local
-        earlier = (
-            Window.partitionBy(*self.keys)
-            .orderBy("segment")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carried = (
-            self._split_rows()
-            .groupBy(*self.keys, "segment")
-            .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-            .withColumns({name: aggregate(name).over(earlier) for name in values})
-        )
-        return local._combined_with(carried, combine)
+        combined = {name: F.expr(f"IF(segment IS NULL, {name}, outside.{name})") for name in aggregates}
+        return local._combined_with(overall, combined)
 
     def _split_rows(self) -> DataFrame:
         """The rows of the series that were cut. Spark pushes this filter below the windows."""
         return self.own_rows().where(F.col("segment").isNotNull())
 
-    def _combined_with(self, per_segment: DataFrame, combine: Callable) -> Segments:
-        """Combine columns with their namesakes in a table of one row per segment."""
+    def _combined_with(self, per_segment: DataFrame, combined: Mapping[str, Column]) -> Segments:
+        """Join a table of one row per segment as the struct `outside`, and use it in `combined`."""
         on = [*self.keys, "segment"]
-        names = [name for name in per_segment.columns if name not in on]
-        outside = per_segment.select(*on, F.struct(*names).alias("outside"))
-        combined = {name: combine(F.col(name), F.col("outside")[name]) for name in names}
-        joined = self.rows.join(outside, on, "left")
-        return self.with_rows(joined.withColumns(combined).drop("outside"))
+        outside = per_segment.select(*on, F.struct(*combined).alias("outside"))
+        joined = self.with_rows(self.rows.join(outside, on, "left"))
+        return joined.with_columns(combined).drop("outside")

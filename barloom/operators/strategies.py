@@ -181,7 +181,7 @@ def indicator_series(signals: DataFrame) -> DataFrame:
 
 def latest_signals(panel: Panel) -> DataFrame:
     """What each strategy holds on a series' last row, and since when."""
-    rows = panel.with_previous(signal_before="signal").stacked()
+    rows = panel.with_previous("signal").stacked()
     run_start = F.expr("CASE WHEN NOT signal <=> signal_before THEN row_no END")
     return rows.groupBy(*panel.segments.keys, "strategy").agg(
         *(F.max_by(name, "row_no").alias(name) for name in ("ts", "price", "signal")),

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.as_of import locate
+from barloom.operators.bars import BAR_KEY
 from barloom.operators.panel import Panel
 from barloom.operators.reports import ACCOUNT
 from barloom.operators.series import Series
@@ -12,21 +14,32 @@ from barloom.sources.folders import materialize
 def supplied_panel(prices: Series, supplied: DataFrame) -> Panel:
     """Give every price the latest call at or before it, or 0, for each strategy of its symbol.
 
-    This as-of join merges prices and calls into one timeline and carries the last call forward,
-    which is linear where a range join would be quadratic.
+    The few calls are first turned into changes of the signal at priced times. Only then are the
+    prices copied for each strategy, and the signal is the running sum of its changes.
     """
-    calls = (
-        supplied.where("strategy IS NOT NULL AND ts IS NOT NULL AND signal IN (0, 1)")
-        .groupBy(*ACCOUNT, "ts")
-        .agg(F.max_by("signal", "signal_id").alias("signal"))
-    )
-    priced = prices.fan_out(calls.select(*ACCOUNT).distinct(), "strategy")
-    timeline = Series.of(materialize(priced.rows.join(calls, [*ACCOUNT, "ts"], "full")), ACCOUNT)
-    call = F.when(F.col("signal").isNotNull(), F.struct("ts", "signal"))
-    aligned = (
-        timeline.segmented()
-        .with_running_max({"call": call})
-        .rows.where("price IS NOT NULL")
-        .select(*ACCOUNT, "ts", "price", F.zeroifnull("call.signal").alias("signal"))
+    calls = supplied.where("strategy IS NOT NULL AND ts IS NOT NULL AND signal IN (0, 1)")
+    accounts = prices.fan_out(calls.select(*ACCOUNT).distinct(), "strategy")
+    rows = accounts.rows.join(_changes(prices.rows, calls), [*ACCOUNT, "ts"], "left")
+    segments = accounts.with_rows(rows.fillna({"change": 0})).segmented(lookback=1)
+    segments = segments.with_columns({"price_before": segments.previous("price")})
+    track = {
+        "price": F.col("price"),
+        "price_before": F.col("price_before"),
+        "signal": F.expr("int(called)"),
+        "signal_before": F.expr("CASE WHEN row_no > 0 THEN int(called - change) END"),
+    }
+    return Panel(segments.with_running_sum({"called": F.col("change")}), [track])
+
+
+def _changes(prices: DataFrame, calls: DataFrame) -> DataFrame:
+    """The priced times at which a call makes an account's signal `change`."""
+    effective = (
+        calls.join(locate(prices, calls).where("next_ts IS NOT NULL"), BAR_KEY)
+        .groupBy(*ACCOUNT, "next_ts")
+        .agg(F.max_by("signal", F.struct("ts", "signal_id")).alias("signal"))
+        .withColumnRenamed("next_ts", "ts")
     )
-    return Panel.of(timeline.with_rows(aligned))
+    segments = Series.of(materialize(effective), ACCOUNT).segmented(lookback=1)
+    change = F.col("signal") - F.zeroifnull(segments.previous("signal"))
+    changes = segments.with_columns({"change": change}).own_rows().where("change != 0")
+    return materialize(changes.select(*ACCOUNT, "ts", "change"))

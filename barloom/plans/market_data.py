@@ -57,4 +57,4 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_summary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every measure of every symbol in one pass, with approximate quartiles."""
-    return profile.approx_quartiles(bars.current_bars(read_table(spark, data_dir, "bars")))
+    return profile.approx_quartiles(read_bars(spark, data_dir))

@@ -26,11 +26,14 @@ def _legs(spark: SparkSession, data_dir: str) -> Series:
     return pair_legs(read_prices(spark, data_dir), _candidates(spark, data_dir))
 
 
+def _common_legs(spark: SparkSession, data_dir: str, listed: DataFrame | None = None) -> Series:
+    listed = _candidates(spark, data_dir) if listed is None else listed
+    return pair_legs(read_prices(spark, data_dir), listed, "inner").stored_if_long()
+
+
 def pair_leg_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partner's prices from its primary's first time to its last."""
-    prices = read_prices(spark, data_dir)
-    spans = pairs.primary_spans(prices.rows, _candidates(spark, data_dir))
-    return pairs.pair_leg_scan(prices, spans)
+    """The prices that pairs need of each partner: those within its primaries' span of time."""
+    return pairs.pair_leg_scan(read_prices(spark, data_dir), _candidates(spark, data_dir))
 
 
 def pair_leg_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def pair_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each primary stands from its pair's hedge line over time."""
-    rows = cointegration.with_residuals(_legs(spark, data_dir)).own_rows()
+    rows = cointegration.with_residuals(_common_legs(spark, data_dir)).own_rows()
     return rows.where("slope IS NOT NULL").select(
         *PAIR, "ts", "price", "partner_price", "fitted", "residual"
     )
@@ -61,13 +64,13 @@ def pair_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quick_cointegration_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap first pass over the candidate pairs: the unit root test without lags."""
-    screened = cointegration.quick_screen(_legs(spark, data_dir))
+    screened = cointegration.quick_screen(_common_legs(spark, data_dir))
     return for_every_pair(_candidates(spark, data_dir), screened)
 
 
 def cointegration_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every candidate pair whether it is cointegrated at the 5% level."""
-    tests = cointegration.cointegration_test(_legs(spark, data_dir))
+    tests = cointegration.cointegration_test(_common_legs(spark, data_dir))
     return for_every_pair(_candidates(spark, data_dir), tests).drop("r_squared")
 
 
@@ -78,13 +81,14 @@ def residual_adf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_cointegration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retest every candidate pair year by year, to see whether its relation lasts."""
-    return cointegration.yearly_tests(_legs(spark, data_dir)).drop("intercept", "r_squared")
+    tests = cointegration.yearly_tests(_common_legs(spark, data_dir))
+    return tests.drop("intercept", "r_squared")
 
 
 def peer_pair_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search every peer group for cointegrated partners, and rank each symbol's choices."""
     peers = pairs.peer_pairs(read_table(spark, data_dir, "listings"))
-    tests = cointegration.cointegration_test(pair_legs(read_prices(spark, data_dir), peers))
+    tests = cointegration.cointegration_test(_common_legs(spark, data_dir, peers))
     return cointegration.rank_partners(tests).select(
         *PAIR, "peer_group_id", "n", "slope", "tau", "p_value", "place"
     )
@@ -92,7 +96,7 @@ def peer_pair_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cointegration_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the symbols that chains of cointegrated pairs link, since they share one risk."""
-    tests = cointegration.cointegration_test(_legs(spark, data_dir))
+    tests = cointegration.cointegration_test(_common_legs(spark, data_dir))
     return connected_clusters(tests.where("cointegrated"))
 
 

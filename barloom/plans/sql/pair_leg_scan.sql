@@ -1,6 +1,8 @@
 -- uses: candidate_pairs, date_bounds
-SELECT c.symbol, c.pair_symbol, partner.ts, partner.price AS partner_price
-FROM candidate_pairs c
-JOIN date_bounds own ON own.symbol = c.symbol
-JOIN price_column partner
-  ON partner.symbol = c.pair_symbol AND partner.ts BETWEEN own.first_ts AND own.last_ts
+WITH needed AS (
+  SELECT pair_symbol, min(first_ts) AS first_ts, max(last_ts) AS last_ts
+  FROM candidate_pairs JOIN date_bounds USING (symbol)
+  GROUP BY pair_symbol
+)
+SELECT pair_symbol, ts, price AS partner_price
+FROM needed JOIN price_column ON symbol = pair_symbol AND ts BETWEEN first_ts AND last_ts

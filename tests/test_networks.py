@@ -4,8 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barloom.functions import shard_training
 from barloom.functions.network import ACTIVATIONS, LOSSES, Network, initial_weights
+from barloom.functions.shard_training import Shard, train_whole
 from barloom.operators.bars import bar_series
 from barloom.operators.descent import continue_training
 from barloom.operators.features import feature_table
@@ -70,8 +70,8 @@ def test_the_gradient_matches_finite_differences(activation, loss):
 
 def test_one_batch_per_epoch_is_adam_as_published():
     rows = pd.DataFrame(bars_of(A=random_walk(1, 30))).assign(label=random_walk(2, 30))
-    block = rows[[*by_hand.FEATURES, "label"]].to_numpy().ravel()
-    trained = shard_training.train_whole(block, block, 7, Training(epochs=10))
+    block = rows[[*by_hand.FEATURES, "label"]].to_numpy()
+    (trained,) = train_whole([Shard(block, block, Training(epochs=10), seed=7)])
 
     start = initial_weights(np.random.default_rng(7))
     errors = [by_hand.squared_error(by_hand.adam_steps(start, rows, n), rows) for n in range(11)]
@@ -79,6 +79,15 @@ def test_one_batch_per_epoch_is_adam_as_published():
     np.testing.assert_allclose(trained["val_loss"], errors[1:], rtol=1e-3)
 
 
+@pytest.mark.parametrize("training", networks.TUNING_CANDIDATES)
+def test_a_stack_trains_each_network_exactly_as_if_it_were_alone(training):
+    random = np.random.default_rng(0)
+    blocks = [random.normal(50, 1, (rows, 6)) for rows in (1, 31, 32, 33, 200, 0, 130, 64, 500)]
+    shards = [Shard(block, block[:9], training, seed) for seed, block in enumerate(blocks)]
+    for shard, together in zip(shards, train_whole(shards)):
+        np.testing.assert_equal(together, train_whole([shard])[0])
+
+
 def test_labels_lag_and_splits_round_down_in_double_arithmetic(any_spark, tmp_path):
     write_tables(tmp_path, bars=bars_of(FALL=[5, 4, 3, 1], ONE=[2], LONG=random_walk(1, 720)))
     rows = local(networks.feature_table(any_spark, str(tmp_path)), "ts").groupby("symbol")
