@@ -14,7 +14,8 @@ SKETCH_TYPE = """struct<
 
 def random_planes(orderings: int, seed: int) -> np.ndarray:
     """Hyperplanes for one fingerprint and for one key per ordering, with a weight for each day."""
-    return np.random.default_rng(seed).normal(size=(DAYS, FINGERPRINT_BITS + orderings * KEY_BITS))
+    shape = (DAYS, FINGERPRINT_BITS + orderings * KEY_BITS)
+    return np.random.default_rng(seed).standard_normal(shape, np.float32)
 
 
 def sketch(days_and_returns: np.ndarray, planes: np.ndarray) -> dict:
@@ -30,7 +31,8 @@ def sketch(days_and_returns: np.ndarray, planes: np.ndarray) -> dict:
     limit = OUTLIER_FACTOR * np.median(np.abs(values[values != 0]))
     views = np.stack([returns, returns.clip(-limit, limit)])
     centred = np.nan_to_num(views - np.nanmean(views, axis=1, keepdims=True))
-    sides = np.packbits(centred @ planes > 0, axis=1)
+    centred /= np.abs(centred).max(axis=1, keepdims=True)
+    sides = np.packbits(centred.astype(np.float32) @ planes > 0, axis=1)
     fingerprints, keys = np.split(sides, [FINGERPRINT_BITS // 8], axis=1)
     keys = keys.copy().view(np.uint32).astype(np.int64)
     return {

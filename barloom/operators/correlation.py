@@ -50,7 +50,7 @@ def correlated_partners(
     )
     # The chance that no stranger sorts between two partners falls with about this power.
     orderings = max(32, math.ceil(4 * years.count() ** 0.3))
-    planes = sketches.random_planes(orderings, seed).astype("float32")
+    planes = sketches.random_planes(orderings, seed)
     sketch = per_block(lambda days: sketches.sketch(days, planes), sketches.SKETCH_TYPE)("days")
     sketched = materialize(years.withColumn("sketch", sketch).select(*SYMBOL_YEAR, "sketch.*"))
 

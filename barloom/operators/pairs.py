@@ -35,7 +35,7 @@ def peer_pairs(listings: DataFrame) -> DataFrame:
     members = listings.where("peer_group_id IS NOT NULL").select("peer_group_id", "symbol")
     partners = members.withColumnRenamed("symbol", "pair_symbol")
     large = skew.HotKeys.counted(members, ["peer_group_id"], skew.FAN_OUT)
-    peers = skew.fan_out_join(members, partners, ["peer_group_id"], large, ["symbol"])
+    peers = skew.fan_out_join(members, partners, ["peer_group_id"], large)
     return peers.where("symbol != pair_symbol")
 
 

@@ -48,7 +48,7 @@ def with_predictions(examples: Series, networks: DataFrame, activation: str = "r
         outputs = Network(network["weights"][0].values.to_numpy(), activation).predict(inputs)
         return rows.select(columns).append_column("predicted", pa.array(outputs))
 
-    rows = skew.scatter(examples.rows, examples.oversized, [examples.order], "part")
+    rows = skew.scatter(examples.rows, examples.oversized, "part")
     weights = usable_networks(networks).select(*keys, "weights")
     weights = skew.replicate(weights, examples.oversized, "part")
     schema = StructType([*examples.rows.schema, StructField("predicted", DoubleType())]).toNullable()

@@ -76,14 +76,12 @@ class Series:
     def lookup(self, table: DataFrame, how: str = "inner") -> Series:
         """Join a table of at most one row per series, without gathering a long series."""
         on = [key for key in self.keys if key in table.columns]
-        joined = skew.salted_join(self.rows, table, on, self.oversized, [self.order], how)
-        return self.with_rows(joined)
+        return self.with_rows(skew.salted_join(self.rows, table, on, self.oversized, how))
 
     def fan_out(self, table: DataFrame, *more_keys: str) -> Series:
         """One copy of a series per row of `table` that matches on all their common columns."""
         on = [name for name in table.columns if name in self.rows.columns]
-        joined = skew.fan_out_join(self.rows, table, on, self.oversized, [self.order])
-        return self.with_rows(joined, *more_keys)
+        return self.with_rows(skew.fan_out_join(self.rows, table, on, self.oversized), *more_keys)
 
     def segmented(self, lookback: int | Column = 0) -> Segments:
         """Cut the series so that every row finds `lookback` earlier rows in its own segment.

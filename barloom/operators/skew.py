@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,81 +18,87 @@ FAN_OUT = 256
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys with too many rows for one task. `table` says into how many `parts` to cut each."""
+    """Keys with too many rows for one task.
+
+    `table` says into how many `parts` to cut each key, and the columns `spread_by` tell the rows
+    of one key apart. A table too long to broadcast is itself joined with salt from its `hottest`
+    keys, which leaves no key with more than a ten-thousandth of the rows.
+    """
 
     table: DataFrame
     keys: list[str]
+    spread_by: list[str]
     most_parts: int
     may_be_hot: Column
+    hottest: HotKeys | None = None
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-        """Compute a narrow table of `keys` and `parts`, keeping the keys of several parts.
-
-        The result is broadcast only if it proves to hold at most `BROADCAST_KEYS` rows. A longer
-        one is stored instead, and joins with it are left to Spark's adaptive skew handling.
-        """
+    def of(cls, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> HotKeys | None:
+        """Compute a narrow table of `keys` and `parts`; None if no key has several parts."""
         table = table.where("parts > 1")
-        found, may_be_hot = table.limit(BROADCAST_KEYS + 1).toArrow(), F.lit(True)
+        found = table.orderBy(F.desc("parts")).limit(BROADCAST_KEYS).toArrow()
         if found.num_rows == 0:
             return None
-        if found.num_rows > BROADCAST_KEYS:
-            table = materialize(table)
-            return cls(table, list(keys), table.agg(F.max("parts")).first()[0], may_be_hot)
+        fetched = F.broadcast(table.sparkSession.createDataFrame(found, table.schema))
+        hottest = cls(fetched, list(keys), list(spread_by), found["parts"][0].as_py(), F.lit(True))
+        if found.num_rows == BROADCAST_KEYS:
+            return replace(hottest, table=materialize(table), hottest=hottest)
         names = found[keys[0]].unique().to_pylist()
         if len(names) <= FILTER_KEYS and isinstance(names[0], (str, int)):
-            may_be_hot = F.col(keys[0]).isin(names)
-        table = F.broadcast(table.sparkSession.createDataFrame(found, table.schema))
-        return cls(table, list(keys), max(found["parts"].to_pylist()), may_be_hot)
+            return replace(hottest, may_be_hot=F.col(keys[0]).isin(names))
+        return hottest
 
     @classmethod
     def counted(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> HotKeys | None:
         """The keys with more than `limit` rows."""
-        return cls.of(rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("parts")), keys)
+        parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("parts"))
+        return cls.of(parts, keys, spread_by=rows.columns)
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows of hot keys. A few keys also make a filter, which reaches the scan."""
-        return rows.where(self.may_be_hot).join(self.table, self.keys, "left_semi")
+        return salted_join(rows.where(self.may_be_hot), self.table, self.keys, self.hottest, "semi")
 
     def without(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.table, self.keys, "left_anti")
+        return salted_join(rows, self.table, self.keys, self.hottest, "anti")
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of the table, which are null for the keys that are not hot."""
-        return rows.join(self.table.select(*self.keys, *columns), self.keys, "left")
+        wanted = self.table.select(*self.keys, *columns)
+        return salted_join(rows, wanted, self.keys, self.hottest, "left")
 
 
-def scatter(rows: DataFrame, hot: HotKeys | None, by: Sequence[str], salt: str) -> DataFrame:
+def scatter(rows: DataFrame, hot: HotKeys | None, salt: str) -> DataFrame:
     """Give each row one of its key's parts, as the column `salt`.
 
-    The part is a hash of the columns `by`, so a retried task makes the same choice.
+    The part is a hash of the row's own values, so a retried task makes the same choice.
     """
-    return _with_parts(rows, hot).withColumn(salt, F.pmod(F.xxhash64(*by), "parts")).drop("parts")
+    if hot is None:
+        return rows.withColumn(salt, F.lit(0))
+    part = F.pmod(F.xxhash64(*hot.spread_by), "parts")
+    return hot.attach(rows, "parts").withColumn(salt, F.zeroifnull(part)).drop("parts")
 
 
-def replicate(rows: DataFrame, hot: HotKeys | None, salt: str) -> DataFrame:
+def replicate(lookup: DataFrame, hot: HotKeys | None, salt: str) -> DataFrame:
     """Repeat each row for every part of its key, to meet rows that were scattered."""
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return _with_parts(rows, hot).withColumn(salt, every_part).drop("parts")
+    if hot is None:
+        return lookup.withColumn(salt, F.lit(0))
+    last_part = hot.table.select(*hot.keys, (F.col("parts") - 1).alias(salt))
+    every_part = F.explode(F.sequence(F.lit(0), F.zeroifnull(salt)))
+    return lookup.join(last_part, hot.keys, "left").withColumn(salt, every_part)
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    hot: HotKeys | None,
-    by: Sequence[str],
-    how: str = "inner",
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys | None, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which the rows of each `hot` key are spread over its parts."""
+    """An inner, left, semi or anti join that spreads the rows of each `hot` key over its parts."""
     if hot is None:
         return rows.join(lookup, list(on), how)
-    salted = scatter(rows, hot, by, "salt")
+    salted = scatter(rows, hot, "salt")
     return salted.join(replicate(lookup, hot, "salt"), [*on, "salt"], how).drop("salt")
 
 
 def fan_out_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys | None, by: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys | None
 ) -> DataFrame:
     """An inner `salted_join` in which a key may also have very many rows in the lookup.
 
@@ -100,13 +106,6 @@ def fan_out_join(
     """
     popular = HotKeys.counted(lookup, on, FAN_OUT)
     if popular is None:
-        return salted_join(rows, lookup, on, hot, by)
-    rows = replicate(rows, popular, "share")
-    lookup = scatter(lookup, popular, lookup.columns, "share")
-    return salted_join(rows, lookup, [*on, "share"], hot, by).drop("share")
-
-
-def _with_parts(rows: DataFrame, hot: HotKeys | None) -> DataFrame:
-    if hot is None:
-        return rows.withColumn("parts", F.lit(1).cast("long"))
-    return hot.attach(rows, "parts").fillna({"parts": 1})
+        return salted_join(rows, lookup, on, hot)
+    rows, lookup = replicate(rows, popular, "share"), scatter(lookup, popular, "share")
+    return salted_join(rows, lookup, [*on, "share"], hot).drop("share")

@@ -3,15 +3,18 @@
 The range of a long series is divided into equal *slots*, and any slot that is still crowded is
 divided again, so bursts and outliers cannot defeat the cut. Running totals of the slot counts then
 say which segment each slot belongs to and at which row number each segment starts.
+
+One task does see all slot counts of a series. So that those stay few too, segments grow with the
+square root of the longest series once that has more than about a billion rows.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from barloom.functions.columns import named
 from barloom.operators.skew import HotKeys
 from barloom.settings import segment_rows
 from barloom.sources.folders import materialize
@@ -20,8 +23,8 @@ SLOTS_PER_SEGMENT = 16
 
 
 def find_oversized(rows: DataFrame, keys: Sequence[str], order: str) -> HotKeys | None:
-    """The series longer than a segment, each with the origin and width of its slots."""
-    return _divide_crowded(_census(rows, keys, order), keys)
+    """The series longer than a segment, each with the range that it covers."""
+    return _crowded(_census(rows, keys, order), keys, order, segment_rows(rows.sparkSession))
 
 
 def assign_segments(
@@ -31,19 +34,20 @@ def assign_segments(
 
     Only the oversized series are counted. The others keep a null segment that starts at row 0.
     """
-    divisions = [oversized]
-    long_rows = oversized.only(rows)
+    usual = segment_rows(rows.sparkSession)
+    limit = max(usual, 2 * math.isqrt(oversized.most_parts * usual))
+    divisions, long_rows = [oversized], oversized.only(rows)
     reach = F.max(lookback).cast("long").alias("lookback")
     while True:
-        slotted, slots = _assign_slots(long_rows, divisions, order)
+        slotted, slots = _assign_slots(long_rows, divisions, order, limit)
         census = materialize(_census(slotted, [*keys, *slots], order, reach))
-        crowded = _divide_crowded(census, [*keys, *slots])
+        crowded = _crowded(census, [*keys, *slots], order, limit)
         if crowded is None:
             break
         divisions.append(crowded)
-    slotted, slots = _assign_slots(rows, divisions, order)
+    slotted, slots = _assign_slots(rows, divisions, order, limit)
     return (
-        slotted.join(_slot_segments(census, keys, slots), [*keys, *slots], "left")
+        slotted.join(_slot_segments(census, keys, slots, limit), [*keys, *slots], "left")
         .fillna({"warm_up": False, "first_row": 0})
         .drop(*slots)
     )
@@ -66,32 +70,33 @@ def _census(rows: DataFrame, groups: Sequence[str], order: str, *more: Column) -
     return census.withColumns({bound: _as_number(census, bound) for bound in ("low", "high")})
 
 
-def _divide_crowded(census: DataFrame, groups: Sequence[str]) -> HotKeys | None:
-    """How to divide each group that is larger than a segment and spans more than one point."""
-    parts = F.ceil(F.col("size") / segment_rows(census.sparkSession))
-    width = (F.col("high") - F.col("low")) / (parts * SLOTS_PER_SEGMENT)
-    division = {"parts": parts, "slot_origin": F.col("low"), "slot_width": width}
-    return HotKeys.of(census.select(*groups, *named(division)).where("slot_width > 0"), groups)
+def _crowded(census: DataFrame, groups: Sequence[str], order: str, limit: int) -> HotKeys | None:
+    """The groups of more than `limit` rows that span more than one point, with their `extent`."""
+    parts, extent = F.ceil(F.col("size") / limit), F.struct("size", "low", "high")
+    divisible = census.where("low < high").select(*groups, parts.alias("parts"), extent.alias("extent"))
+    return HotKeys.of(divisible, groups, spread_by=[order])
 
 
 def _assign_slots(
-    rows: DataFrame, divisions: Sequence[HotKeys], order: str
+    rows: DataFrame, divisions: Sequence[HotKeys], order: str, limit: int
 ) -> tuple[DataFrame, list[str]]:
     """The rows with one slot number per level of division, and the names of those columns."""
-    slot = F.floor((_as_number(rows, order) - F.col("slot_origin")) / F.col("slot_width"))
-    slot = F.when(F.col("slot_width").isNotNull(), slot).otherwise(0)
+    place = (_as_number(rows, order) - F.col("extent.low")) / F.expr("extent.high - extent.low")
+    slot = F.floor(place * F.col("extent.size") * SLOTS_PER_SEGMENT / limit)
+    slot = F.when(F.col("extent").isNotNull(), slot).otherwise(0)
     names = [f"slot_{level}" for level in range(len(divisions))]
     for name, division in zip(names, divisions):
-        rows = division.attach(rows, "slot_origin", "slot_width")
-        rows = rows.withColumn(name, slot).drop("slot_origin", "slot_width")
+        rows = division.attach(rows, "extent").withColumn(name, slot).drop("extent")
     return rows, names
 
 
-def _slot_segments(census: DataFrame, keys: Sequence[str], slots: Sequence[str]) -> DataFrame:
+def _slot_segments(
+    census: DataFrame, keys: Sequence[str], slots: Sequence[str], limit: int
+) -> DataFrame:
     """For each slot, the segment that owns it and the later ones that it warms up."""
     in_order = Window.partitionBy(*keys).orderBy(*slots).rowsBetween(Window.unboundedPreceding, 0)
     # Segments at least as long as the lookback keep the copies fewer than the rows.
-    stride = F.greatest(F.lit(segment_rows(census.sparkSession)), "lookback")
+    stride = F.greatest(F.lit(limit), "lookback")
     last_reader = F.col("start") + F.col("size") - 1 + F.col("lookback")
     last_segment = F.least(
         F.when(F.col("lookback") > 0, F.floor(last_reader / stride)).otherwise(F.col("owner")),

@@ -33,10 +33,11 @@ def supplied_panel(prices: Series, supplied: DataFrame) -> Panel:
 
 def _changes(prices: DataFrame, calls: DataFrame) -> DataFrame:
     """The priced times at which a call makes an account's signal `change`."""
+    calls = calls.groupBy(*ACCOUNT, "ts").agg(F.max_by("signal", "signal_id").alias("signal"))
     effective = (
         calls.join(locate(prices, calls).where("next_ts IS NOT NULL"), BAR_KEY)
         .groupBy(*ACCOUNT, "next_ts")
-        .agg(F.max_by("signal", F.struct("ts", "signal_id")).alias("signal"))
+        .agg(F.max_by("signal", "ts").alias("signal"))
         .withColumnRenamed("next_ts", "ts")
     )
     segments = Series.of(materialize(effective), ACCOUNT).segmented(lookback=1)

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_scratch: ContextVar[list[Folder] | None] = ContextVar("scoped_scratch", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -70,7 +75,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if path is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="barloom-"))
         path = context.getCheckpointDir()
@@ -82,10 +87,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives the loss of executors. It also tells Spark the
     real size, so a join broadcasts the table only while it is small, and can otherwise split
-    skewed keys. The table is removed when the application ends.
+    skewed keys. The table is removed when the application or the current `scratch_scope` ends.
     """
     spark = rows.sparkSession
     scratch = shared_folder(spark).unused("scratch")
     rows.write.parquet(scratch.path)
     scratch._files.deleteOnExit(scratch._location)
+    if (scope := _scoped_scratch.get()) is not None:
+        scope.append(scratch)
     return spark.read.schema(rows.schema).parquet(scratch.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside as soon as it ends, for long-running applications."""
+    made: list[Folder] = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for scratch in made:
+            scratch._files.delete(scratch._location, True)
+            scratch._files.cancelDeleteOnExit(scratch._location)

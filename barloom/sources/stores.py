@@ -5,7 +5,7 @@ or removed, so a change costs its own size and not the table's, readers are neve
 step that is replayed after a failure finds the table as it was the first time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,10 +39,8 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was `before` some version."""
-        return self._as_of(self.next_version() if before is None else before).to(self.schema)
-
-    def _as_of(self, end: int) -> DataFrame:
-        return self._versions(range(end))
+        end = self.next_version() if before is None else before
+        return self._versions(range(end)).drop("version")
 
     def _to_store(self, version: int, rows: DataFrame) -> DataFrame:
         return rows
@@ -59,11 +57,12 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table in which a version replaces all earlier rows of the keys that it holds.
 
-    Version 0 is the base, which may be huge and is only ever filtered. Every `FOLD_EVERY`-th
-    version also takes in all changes since the base, which bounds the folders that a reader opens.
+    Version 0 is the base, which may be huge and is never copied. Every 8th version also takes in
+    the 7 before it, every 64th the 63 before it, and so on. That keeps both the folders that a
+    reader opens and the times that a row is written logarithmic in the number of versions.
     """
 
-    FOLD_EVERY = 32
+    FOLD = 8
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str]):
         super().__init__(folder, schema)
@@ -73,22 +72,42 @@ class KeyedTable(AppendTable):
         """Store those of `rows` whose keys the table lacks."""
         self.add(rows.join(self.read(), self.keys, "left_anti"))
 
-    def _as_of(self, end: int) -> DataFrame:
-        base = self._versions(range(min(end, 1)))
-        if end <= 1:
-            return base
-        changes = self._changes(end)
-        return base.join(changes, self.keys, "left_anti").unionByName(self._newest(changes))
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was `before` some version.
+
+        `among` restricts the rows before versions are compared, by columns that a key determines.
+        """
+
+        def wanted(numbers: Iterable[int]) -> DataFrame:
+            rows = self._versions(numbers)
+            return rows if among is None else rows.join(among, among.columns, "left_semi")
+
+        end = self.next_version() if before is None else before
+        rows = wanted(range(min(end, 1)))
+        if end > 1:
+            changes = wanted(self._covering(1, end - 1))
+            rows = rows.join(changes, self.keys, "left_anti").unionByName(self._newest(changes))
+        return rows.select(self.schema.names)
 
     def _to_store(self, version: int, rows: DataFrame) -> DataFrame:
-        if version == 0 or version % self.FOLD_EVERY:
+        if self._span(version) == 1:
             return rows
-        changes = self._changes(version).unionByName(rows.withColumn("version", F.lit(version)))
+        folded = self._versions(self._covering(version - self._span(version) + 1, version - 1))
+        changes = folded.unionByName(rows.withColumn("version", F.lit(version)))
         return self._newest(changes).drop("version")
 
-    def _changes(self, end: int) -> DataFrame:
-        last_fold = (end - 1) // self.FOLD_EVERY * self.FOLD_EVERY
-        return self._versions(range(max(last_fold, 1), end))
+    def _span(self, version: int) -> int:
+        """How many versions' changes the folder of `version` holds."""
+        span = 1
+        while version > 0 and version % (span * self.FOLD) == 0:
+            span *= self.FOLD
+        return span
+
+    def _covering(self, first: int, last: int) -> Iterator[int]:
+        """The versions whose folders together hold the changes from `first` to `last`."""
+        while last >= first:
+            yield last
+            last -= self._span(last)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest = F.max("version").over(Window.partitionBy(self.keys))

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.bars import BAR_KEY, HAS_BAR_KEY, roll_up
-from barloom.sources.folders import Folder
+from barloom.sources.folders import Folder, materialize
 from barloom.sources.runs import output_folder
 from barloom.sources.stores import KeyedTable
 from barloom.sources.tables import MEASURES, SCHEMAS
 from barloom.streaming.feed import Pace, follow, read_feed, within_reach
 
-STORE_SCHEMA = f"{SCHEMAS['bars']}, fetched_at timestamp_ntz, first_fetch_id bigint"
+STORE_SCHEMA = f"""
+    {SCHEMAS["bars"]}, fetched_at timestamp_ntz, first_fetch_id bigint, week_start date"""
 WEEK_SCHEMA = """
     symbol string, week_start date, high double, low double, open double, close double,
     volume double, adj_close double, n bigint"""
@@ -33,7 +34,7 @@ def stream_bar_store(
         _upsert(store, messages.where(HAS_BAR_KEY), batch)
 
     follow(read_feed(spark, data_dir, pace), folder, on_batch, pace)
-    return store.read()
+    return store.read().drop("week_start")
 
 
 def stream_weekly_bars(
@@ -49,9 +50,9 @@ def stream_weekly_bars(
     weeks = KeyedTable(folder / "weeks", WEEK_SCHEMA, ["symbol", "week_start"])
 
     def revised_weeks(messages: DataFrame, batch: int) -> DataFrame:
-        nearby = within_reach(store.read(before=batch + 1), messages, days_around=7)
-        touched = messages.select("symbol", _week_start()).distinct()
-        return roll_up(nearby, _week_start()).join(touched, weeks.keys, "left_semi")
+        touched = materialize(messages.select("symbol", _week_start()).distinct())
+        bars = within_reach(store.read(batch + 1, among=touched), messages, days_around=7)
+        return roll_up(bars, F.col("week_start"))
 
     def on_batch(messages: DataFrame, batch: int) -> None:
         _upsert(store, messages, batch)
@@ -71,10 +72,10 @@ def _bar_store(folder: Folder) -> KeyedTable:
 
 def _upsert(store: KeyedTable, messages: DataFrame, batch: int) -> None:
     def touched_bars() -> DataFrame:
-        stored = within_reach(store.read(before=batch), messages)
-        stored = stored.join(messages.select(BAR_KEY).distinct(), BAR_KEY, "left_semi")
+        touched = materialize(messages.select(BAR_KEY).distinct())
+        stored = within_reach(store.read(batch, among=touched), touched).drop("week_start")
         versions = messages.withColumn("first_fetch_id", F.col("fetch_id")).unionByName(stored)
-        return versions.groupBy(BAR_KEY).agg(
+        return versions.groupBy(*BAR_KEY, _week_start()).agg(
             *(F.max_by(name, "fetch_id").alias(name) for name in (*MEASURES, "fetched_at")),
             F.max("fetch_id").alias("fetch_id"),
             F.min("first_fetch_id").alias("first_fetch_id"),

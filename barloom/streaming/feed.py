@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.columns import is_finite
 from barloom.operators.bars import HAS_BAR_KEY
-from barloom.sources.folders import Folder
+from barloom.sources.folders import Folder, scratch_scope
 from barloom.sources.tables import SCHEMAS, table_path
 
 
@@ -58,7 +58,7 @@ def follow(
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", (folder / "checkpoint").path)
-        .foreachBatch(on_batch)
+        .foreachBatch(scratch_scope()(on_batch))
         .trigger(**trigger)
         .start()
     )

@@ -15,7 +15,7 @@ from barloom.sources.stores import AppendTable, KeyedTable
 from barloom.sources.tables import read_table
 from barloom.streaming.feed import Pace, follow, priced_quotes, read_feed, within_reach
 
-QUOTE_SCHEMA = "fetch_id bigint, symbol string, ts timestamp_ntz, price double"
+QUOTE_SCHEMA = "fetch_id bigint, symbol string, ts timestamp_ntz, price double, batch bigint"
 STATS_SCHEMA = """
     symbol string, n bigint, mean double, std double, min double, max double,
     last_ts timestamp_ntz, last_price double"""
@@ -49,6 +49,7 @@ def stream_quote_stats(
     )
 
     def on_batch(updated: DataFrame, batch: int) -> None:
+        # The state store advances only if the batch is computed, even when it is a replay.
         updated = materialize(updated)
         stats.commit(batch, lambda: updated)
 
@@ -88,17 +89,17 @@ def stream_pair_spread(
     correction is one more quote: it adds spreads and withdraws none.
     """
     folder = output_folder(spark, "stream_pair_spread", out_dir)
-    quotes = AppendTable(folder / "quotes", f"{QUOTE_SCHEMA}, batch bigint")
+    quotes = KeyedTable(folder / "quotes", QUOTE_SCHEMA, ["fetch_id"])
     spreads = AppendTable(folder / "spreads", SPREAD_SCHEMA)
     pairs = candidate_pairs(read_table(spark, data_dir, "pairs"))
 
-    def first_deliveries(arrived: DataFrame, batch: int) -> DataFrame:
-        seen = within_reach(quotes.read(before=batch), arrived)
+    def first_deliveries(arrived: DataFrame, times: DataFrame, batch: int) -> DataFrame:
+        seen = within_reach(quotes.read(batch, among=times), times)
         fresh = arrived.distinct().join(seen, "fetch_id", "left_anti")
         return fresh.withColumn("batch", F.lit(batch))
 
-    def new_spreads(arrived: DataFrame, batch: int) -> DataFrame:
-        legs = within_reach(quotes.read(before=batch + 1), arrived)
+    def new_spreads(times: DataFrame, batch: int) -> DataFrame:
+        legs = within_reach(quotes.read(batch + 1, among=times), times)
         partners = legs.toDF("pair_fetch_id", "pair_symbol", "ts", "partner_price", "partner_batch")
         return (
             Series.of(legs, order="fetch_id")
@@ -109,8 +110,9 @@ def stream_pair_spread(
         )
 
     def on_batch(arrived: DataFrame, batch: int) -> None:
-        quotes.commit(batch, lambda: first_deliveries(arrived, batch))
-        spreads.commit(batch, lambda: new_spreads(arrived, batch))
+        times = materialize(arrived.select("ts").distinct())
+        quotes.commit(batch, lambda: first_deliveries(arrived, times, batch))
+        spreads.commit(batch, lambda: new_spreads(times, batch))
 
     follow(priced_quotes(read_feed(spark, data_dir, pace)), folder, on_batch, pace)
     return spreads.read()

@@ -64,7 +64,7 @@ def stream_signals(
     tails.commit(0, lambda: _history_tails(read_table(spark, data_dir, "bars")))
 
     def on_batch(messages: DataFrame, batch: int) -> None:
-        step = _Step(messages, tails.read(before=batch + 1))
+        step = _Step(messages, tails, version=batch + 1)
         refused.commit(batch, step.refused)
         signals.commit(batch, lambda: step.new_signals().stacked())
         tails.commit(batch + 1, step.new_tails)
@@ -82,8 +82,8 @@ def stream_portfolio_value(
     tails = KeyedTable(folder / "tails", TAIL_SCHEMA, ["symbol"])
 
     def on_batch(messages: DataFrame, batch: int) -> None:
-        step = _Step(messages, tails.read(before=batch))
-        accounts.commit(batch, lambda: step.updated_accounts(accounts.read(before=batch)))
+        step = _Step(messages, tails, version=batch)
+        accounts.commit(batch, lambda: step.updated_accounts(accounts.read(batch, step.symbols)))
         tails.commit(batch, step.new_tails)
 
     follow(read_feed(spark, data_dir, pace), folder, on_batch, pace)
@@ -92,10 +92,15 @@ def stream_portfolio_value(
 
 @dataclass
 class _Step:
-    """One micro-batch of messages, and the tails as they were before it."""
+    """One micro-batch of messages, which leads to `version` of the tails."""
 
     messages: DataFrame
-    tails: DataFrame
+    tails: KeyedTable
+    version: int
+
+    @cached_property
+    def symbols(self) -> DataFrame:
+        return materialize(priced_quotes(self.messages).select("symbol").distinct())
 
     @cached_property
     def extended(self) -> Series:
@@ -105,7 +110,7 @@ class _Step:
         of the series that came before the tail.
         """
         quotes = priced_quotes(self.messages)
-        tails = self.tails.join(quotes.select("symbol").distinct(), "symbol", "left_semi")
+        tails = self.tails.read(self.version, among=self.symbols)
         ends = tails.groupBy("symbol").agg(
             F.max("ts").alias("last_ts"), F.min("row_no").alias("rows_gone")
         )

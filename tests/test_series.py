@@ -76,7 +76,7 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_in_many_tasks(split_spark, mo
     lookup = spark.range(22).selectExpr("IF(id < 20, 'hot', 'cold') AS key", "id AS other")
 
     hot = skew.HotKeys.counted(rows, ["key"], limit=30)
-    joined = skew.fan_out_join(rows, lookup, ["key"], hot, by=["id"])
+    joined = skew.fan_out_join(rows, lookup, ["key"], hot)
     joined = local(joined.withColumn("task", F.spark_partition_id()))
 
     assert_same_rows(joined, local(rows).merge(local(lookup)))

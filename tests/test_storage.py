@@ -8,7 +8,7 @@ import pytest
 from barloom.operators.bars import price_scan
 from barloom.plans import ingest
 from barloom.sources.bar_files import FILE_FORMATS, read_bar_files, write_bar_files
-from barloom.sources.folders import Folder, materialize
+from barloom.sources.folders import Folder, materialize, scratch_scope
 from barloom.sources.runs import Run
 from barloom.sources.stores import KeyedTable
 from barloom.sources.tables import read_table
@@ -25,12 +25,16 @@ from tests.support import (
 )
 
 
-def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
+def test_scratch_tables_go_to_the_shared_folder_and_end_with_their_scope(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert materialize(session.range(3)).count() == 3
-    assert file_stamps(tmp_path)
+    lasting = materialize(session.range(3))
+    files = file_stamps(tmp_path)
+    with scratch_scope():
+        assert materialize(session.range(4)).count() == 4
+        assert len(file_stamps(tmp_path)) > len(files) > 0
+    assert file_stamps(tmp_path) == files and lasting.count() == 3
 
 
 def test_a_stage_that_fails_while_writing_is_not_taken_for_finished(spark, tmp_path):
@@ -53,7 +57,7 @@ def test_a_run_refuses_another_job_or_changed_input(spark, tmp_path):
 
 
 def test_a_keyed_table_shows_every_version_through_its_folds(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "FOLD_EVERY", 3)
+    monkeypatch.setattr(KeyedTable, "FOLD", 2)
     table = KeyedTable(Folder(spark, str(tmp_path)), "id bigint, value int", ["id"])
     states = [{}]
     for version in range(8):
@@ -64,7 +68,8 @@ def test_a_keyed_table_shows_every_version_through_its_folds(spark, tmp_path, mo
     for version, state in enumerate(states):
         assert sorted(map(tuple, table.read(before=version).collect())) == sorted(state.items())
     opened = {path.split("/")[-2] for path in table.read().inputFiles()}
-    assert opened == {"version=0", "version=6", "version=7"}
+    assert opened == {"version=0", "version=4", "version=6", "version=7"}
+    assert dict(table.read(among=spark.range(5, 8)).collect()) == {5: 5, 6: 6, 7: 7}
     with pytest.raises(ValueError, match="lacks the versions"):
         table.commit(20, table.read)
 
