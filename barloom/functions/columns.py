@@ -51,9 +51,11 @@ def within_dates(start: datetime.date | Column, end: datetime.date | Column) ->
 
     The bounds are converted rather than `ts`, which lets a scan skip row groups.
     """
-    first = F.lit(start).cast("timestamp_ntz")
-    last = F.lit(end).cast("timestamp_ntz") + F.expr("INTERVAL '23:59:59.999999' HOUR TO SECOND")
-    return F.col("ts").between(first, last)
+    first, last = (
+        F.lit(day if isinstance(day, Column) else day.isoformat()).cast("timestamp_ntz")
+        for day in (start, end)
+    )
+    return F.col("ts").between(first, last + F.expr("INTERVAL '23:59:59.999999' HOUR TO SECOND"))
 
 
 def crossover_signal(fast: Column, slow: Column) -> Column:
