@@ -49,10 +49,10 @@ def continue_training(
             checked = as_examples(validation) if step == steps else train[:0]
             measured = full_gradient(outcome["state"][:WEIGHT_COUNT], train, checked)
             outcome = _next_outcome(outcome, measured, step < steps)
-        return outcome
+        return outcome | {"state": outcome["state"][:WEIGHT_COUNT].copy()}
 
     outcome = per_block(descend, OUTCOME_TYPE)("weights", "train", "validation").alias("outcome")
-    short = spread(whole.join(networks, keys), keys)
+    short = spread(whole.join(networks, keys))
     outcomes = stage("progress_of_short_series", lambda: short.select(*keys, outcome))
     if sharded is not None:
         outcomes = outcomes.unionByName(_descend_sharded(sharded, networks, keys, steps, stage))

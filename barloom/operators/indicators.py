@@ -71,19 +71,20 @@ def with_trailing_scores(segments: Segments, values: Sequence[str], size: Size)
     tile_so_far = tile.orderBy(segments.order).rowsBetween(start, 0)
     older = {f"{value}_older": _moments_over(value, rest_of_tile) for value in values}
     newer = {f"{value}_newer": _moments_over(value, tile_so_far) for value in values}
-    windows, scores = {}, {}
+    windows, statistics, scores = {}, {}, {}
     for value in values:
-        window = f"{value}_window"
+        window, avg, stdev = f"{value}_window", f"{value}_avg", f"{value}_stdev"
         windows[window] = pooled_moments(F.col(f"{value}_older"), F.col(f"{value}_newer"))
-        mean, deviation = F.col(window)["mean"], sample_deviation(F.col(window))
-        scores[f"{value}_avg"] = mean
-        scores[f"{value}_stdev"] = F.when(deviation <= TOLERANCE, 0.0).otherwise(deviation)
-        scores[f"{value}_z"] = F.when(deviation > TOLERANCE, (F.col(value) - mean) / deviation)
+        deviation = sample_deviation(F.col(window))
+        statistics[avg] = F.col(window)["mean"]
+        statistics[stdev] = F.when(deviation <= TOLERANCE, 0.0).otherwise(deviation)
+        scores[f"{value}_z"] = F.try_divide(F.col(value) - F.col(avg), stdev)
     return (
         segments.with_columns(older)
         .with_columns(newer)
         .with_columns({name: segments.previous(name, size) for name in older})
         .with_columns(windows)
+        .with_columns(statistics)
         .with_columns(scores)
         .drop(*older, *newer, *windows)
     )

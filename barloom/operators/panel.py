@@ -55,21 +55,25 @@ class Panel:
 
     def picked(self, index: Column) -> Panel:
         """A panel of the one track that `index` names, counting from 0, for each series."""
-        fields = dict.fromkeys(field for track in self.tracks for field in track)
-        numbered = list(enumerate(self.tracks))
-        picked = {
-            field: choose(index, {i: track[field] for i, track in numbered if field in track})
-            for field in fields
-        }
-        return Panel(self.segments, [picked])
+        fields = self._fields_at(F.col("track"))
+        segments = self.segments.with_columns({"track": index}).with_columns(fields).drop("track")
+        return Panel(segments, [{field: F.col(field) for field in fields}])
 
     def stacked(self) -> DataFrame:
         """One row per series row and track, with the track's fields as columns."""
-        rows, panel = self.segments.own_rows(), self
+        rows = self.segments.own_rows()
         if len(self.tracks) > 1:
             rows = rows.selectExpr("*", f"explode(sequence(0, {len(self.tracks) - 1})) AS track")
-            panel = self.picked(F.col("track"))
-        return rows.withColumns(dict(panel.tracks[0])).where("signal IS NOT NULL")
+        return rows.withColumns(self._fields_at(F.col("track"))).where("signal IS NOT NULL")
+
+    def _fields_at(self, index: Column) -> dict[str, Column]:
+        """Each field of the track with that index, null where the track lacks it."""
+        fields = {}
+        for field in dict.fromkeys(field for track in self.tracks for field in track):
+            options = {i: track[field] for i, track in enumerate(self.tracks) if field in track}
+            is_shared = len({repr(track.get(field)) for track in self.tracks}) == 1
+            fields[field] = options[0] if is_shared else choose(index, options)
+        return fields
 
     def _extended(self, add: Callable, rules: Mapping[str, Rule]) -> Panel:
         """Add a column per rule and track. Tracks whose expressions are equal share one."""

@@ -94,9 +94,7 @@ class Series:
                 self.rows, self.keys, self.order, self.oversized, F.lit(lookback)
             ).repartition(*self.keys, "segment")
         else:
-            rows = self.rows.repartition(*self.keys).selectExpr(
-                "*", "CAST(NULL AS BIGINT) AS segment", "false AS warm_up", "0L AS first_row"
-            )
+            rows = slots.left_whole(self.rows.repartition(*self.keys))
         segments = Segments(rows, self.keys, self.order, is_split)
         row_no = F.col("first_row") + F.row_number().over(segments.window) - 1
         return segments.with_columns({"row_no": row_no}).drop("first_row")

@@ -21,31 +21,32 @@ class HotKeys:
     """Keys with too many rows for one task.
 
     `table` says into how many `parts` to cut each key, and the columns `spread_by` tell the rows
-    of one key apart. A table too long to broadcast is itself joined with salt from its `hottest`
-    keys, which leaves no key with more than a ten-thousandth of the rows.
+    of one key apart. A few keys also make the filter `is_hot`, which unlike a join reaches the
+    scan. A table too long to broadcast is itself joined with salt from its `hottest` keys, which
+    leaves no key with more than a ten-thousandth of the rows.
     """
 
     table: DataFrame
     keys: list[str]
     spread_by: list[str]
     most_parts: int
-    may_be_hot: Column
+    is_hot: Column | None = None
     hottest: HotKeys | None = None
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> HotKeys | None:
         """Compute a narrow table of `keys` and `parts`; None if no key has several parts."""
-        table = table.where("parts > 1")
+        table = table.where("parts > 1").dropna(subset=list(keys))
         found = table.orderBy(F.desc("parts")).limit(BROADCAST_KEYS).toArrow()
         if found.num_rows == 0:
             return None
         fetched = F.broadcast(table.sparkSession.createDataFrame(found, table.schema))
-        hottest = cls(fetched, list(keys), list(spread_by), found["parts"][0].as_py(), F.lit(True))
+        hottest = cls(fetched, list(keys), list(spread_by), found["parts"][0].as_py())
         if found.num_rows == BROADCAST_KEYS:
             return replace(hottest, table=materialize(table), hottest=hottest)
-        names = found[keys[0]].unique().to_pylist()
-        if len(names) <= FILTER_KEYS and isinstance(names[0], (str, int)):
-            return replace(hottest, may_be_hot=F.col(keys[0]).isin(names))
+        names = found[keys[0]].to_pylist()
+        if len(keys) == 1 and len(names) <= FILTER_KEYS and isinstance(names[0], (str, int)):
+            return replace(hottest, is_hot=F.col(keys[0]).isin(names))
         return hottest
 
     @classmethod
@@ -55,10 +56,15 @@ class HotKeys:
         return cls.of(parts, keys, spread_by=rows.columns)
 
     def only(self, rows: DataFrame) -> DataFrame:
-        """The rows of hot keys. A few keys also make a filter, which reaches the scan."""
-        return salted_join(rows.where(self.may_be_hot), self.table, self.keys, self.hottest, "semi")
+        """The rows of the hot keys."""
+        if self.is_hot is not None:
+            return rows.where(self.is_hot)
+        return salted_join(rows, self.table, self.keys, self.hottest, "semi")
 
     def without(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        if self.is_hot is not None:
+            return rows.where(~self.is_hot)
         return salted_join(rows, self.table, self.keys, self.hottest, "anti")
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:

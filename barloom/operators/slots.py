@@ -32,7 +32,7 @@ def assign_segments(
 ) -> DataFrame:
     """Add `segment` and its `first_row`, and copy rows as `warm_up` to the segments after them.
 
-    Only the oversized series are counted. The others keep a null segment that starts at row 0.
+    Only the oversized series are counted and joined. The others pass by with a null segment.
     """
     usual = segment_rows(rows.sparkSession)
     limit = max(usual, 2 * math.isqrt(oversized.most_parts * usual))
@@ -45,12 +45,14 @@ def assign_segments(
         if crowded is None:
             break
         divisions.append(crowded)
-    slotted, slots = _assign_slots(rows, divisions, order, limit)
-    return (
-        slotted.join(_slot_segments(census, keys, slots, limit), [*keys, *slots], "left")
-        .fillna({"warm_up": False, "first_row": 0})
-        .drop(*slots)
-    )
+    layout = _slot_segments(census, keys, slots, limit)
+    cut = slotted.join(layout, [*keys, *slots]).drop(*slots)
+    return left_whole(oversized.without(rows)).unionByName(cut)
+
+
+def left_whole(rows: DataFrame) -> DataFrame:
+    """The columns of `assign_segments` for series that need no cut."""
+    return rows.selectExpr("*", "bigint(NULL) AS segment", "false AS warm_up", "0L AS first_row")
 
 
 def _as_number(rows: DataFrame, column: str) -> Column:
