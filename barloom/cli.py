@@ -5,7 +5,7 @@ import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import astuple, fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +65,8 @@ def _study_task(arguments: argparse.Namespace) -> Task:
         split=Split(*arguments.split),
         training=Training(**training),
     )
-    return lambda spark: run_full_study(spark, arguments.bars, arguments.pairs, arguments.out, study)
+    paths = (arguments.bars, arguments.pairs, arguments.out)
+    return lambda spark: run_full_study(spark, *paths, study)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -100,11 +101,12 @@ def _add_study_arguments(add: Callable) -> None:
     add("--end", type=datetime.date.fromisoformat, help="last day, included in full")
     add("--measure", default=usual.measure, help="the column that strategies trade")
     add("--sweep-sizes", type=int, nargs="+", default=usual.sweep_sizes)
-    for flag, windows in {"--windows": usual.windows, "--forecast-windows": usual.forecast_windows}.items():
-        add(flag, type=int, nargs=2, default=(windows.long, windows.short), metavar=("LONG", "SHORT"))
+    two_sizes = {"type": int, "nargs": 2, "metavar": ("LONG", "SHORT")}
+    add("--windows", default=astuple(usual.windows), **two_sizes)
+    add("--forecast-windows", default=astuple(usual.forecast_windows), **two_sizes)
     add("--capital", type=float, default=usual.money.capital)
     add("--order-size", type=int, default=usual.money.order_size, help="shares per trade")
-    shares = (usual.split.train, usual.split.validation)
-    add("--split", type=float, nargs=2, default=shares, metavar=("TRAIN", "VALIDATION"))
+    two_shares = {"type": float, "nargs": 2, "metavar": ("TRAIN", "VALIDATION")}
+    add("--split", default=astuple(usual.split), **two_shares)
     for field in fields(Training):
         add(f"--{field.name.replace('_', '-')}", type=type(field.default), default=field.default)

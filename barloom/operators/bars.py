@@ -49,7 +49,7 @@ def newer_bars(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def bar_series(bars: DataFrame) -> Series:
-    """Each symbol's current bars. Lengths are bounded from the raw rows, which needs only a scan."""
+    """Each symbol's current bars. Long series are found from the raw rows, by a mere scan."""
     return Series.of(bars).transform(current_bars)
 
 

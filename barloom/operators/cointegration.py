@@ -109,7 +109,7 @@ def _summarise(row_no: np.ndarray, warm_up: np.ndarray, residuals: np.ndarray, *
 
 def _merge(summaries: list[dict]) -> dict:
     lagged = [summary["lagged"] for summary in summaries]
-    return {"line": summaries[0]["line"], "lagged": unit_root.merge(lagged) if all(lagged) else None}
+    return summaries[0] | {"lagged": unit_root.merge(lagged) if all(lagged) else None}
 
 
 def _solve(summary: dict) -> dict | None:
@@ -157,11 +157,12 @@ def _common(legs: Series) -> Series:
 
 
 def _line_aggregates() -> dict[str, Column]:
-    aggregates = {"n": F.count("*"), "covariance": F.covar_pop("price", "partner_price")}
-    for leg in ("price", "partner_price"):
-        for name, aggregate in {"mean": F.avg, "var": F.var_pop, "min": F.min, "max": F.max}.items():
-            aggregates[f"{leg}_{name}"] = aggregate(leg)
-    return aggregates
+    per_leg = {"mean": F.avg, "var": F.var_pop, "min": F.min, "max": F.max}
+    return {"n": F.count("*"), "covariance": F.covar_pop("price", "partner_price")} | {
+        f"{leg}_{name}": aggregate(leg)
+        for leg in ("price", "partner_price")
+        for name, aggregate in per_leg.items()
+    }
 
 
 def _line() -> dict[str, Column]:

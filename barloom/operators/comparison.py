@@ -47,7 +47,8 @@ def ranked_report(ledger: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataF
 def compare_legs(legs: Series, partners: DataFrame, windows: Windows) -> Comparison:
     """Compare on series that carry their `partner_price`. `partners` lists those that have one."""
     legs, tests = with_verdict(legs)
-    return Comparison(strategy_panel(legs, ALL_STRATEGIES, windows), for_every_pair(partners, tests))
+    panel = strategy_panel(legs, ALL_STRATEGIES, windows)
+    return Comparison(panel, for_every_pair(partners, tests))
 
 
 def compare(

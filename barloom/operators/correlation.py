@@ -25,7 +25,8 @@ def daily_returns(prices: DataFrame) -> DataFrame:
         F.max_by("price", "ts").alias("price")
     )
     before = F.lag("price").over(Window.partitionBy("symbol").orderBy("day"))
-    return closes.withColumn("returns", F.try_divide("price", before) - 1).where(is_finite("returns"))
+    returns = F.try_divide("price", before) - 1
+    return closes.withColumn("returns", returns).where(is_finite("returns"))
 
 
 def correlated_partners(
@@ -62,7 +63,8 @@ def correlated_partners(
         .join(own, SYMBOL_YEAR)
         .join(partner, ["pair_symbol", "calendar_year"])
         .withColumn("exact", exact("returns", "partner_returns"))
-        .where((F.col("exact.n") >= min_days) & F.col("exact.correlation").between(min_correlation, 1))
+        .where(F.col("exact.n") >= min_days)
+        .where(F.col("exact.correlation").between(min_correlation, 1))
     )
     either_way = "stack(2, symbol, pair_symbol, pair_symbol, symbol) AS (symbol, pair_symbol)"
     return (

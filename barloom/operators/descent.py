@@ -52,7 +52,8 @@ def continue_training(
         return outcome | {"state": outcome["state"][:WEIGHT_COUNT].copy()}
 
     outcome = per_block(descend, OUTCOME_TYPE)("weights", "train", "validation").alias("outcome")
-    short = spread(whole.join(networks, keys))
+    # Weights can compress so well that their files would pass for small enough to broadcast.
+    short = spread(whole.join(networks.hint("merge"), keys), keys)
     outcomes = stage("progress_of_short_series", lambda: short.select(*keys, outcome))
     if sharded is not None:
         outcomes = outcomes.unionByName(_descend_sharded(sharded, networks, keys, steps, stage))

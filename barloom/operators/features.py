@@ -69,5 +69,7 @@ def split_bounds(bars: Series, split: Split) -> DataFrame:
     rows = complete_bars(bars).segmented().with_overall({"n": F.count("*")}).own_rows()
     part = chronological_split(F.col("row_no"), F.col("n"), split).alias("split")
     return rows.groupBy(*bars.keys, part).agg(
-        F.count("*").alias("split_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        F.count("*").alias("split_rows"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )

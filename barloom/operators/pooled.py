@@ -52,7 +52,7 @@ def pooled_forecast(examples: DataFrame, model: DataFrame) -> DataFrame:
             return pa.array(outputs.round(8))
 
         scaled = output(*(_scaled(name, move) for name in FEATURES))
-        predicted = F.col("level") * (1 + move * F.sinh(_clipped(scaled, -SCALED_LIMIT, SCALED_LIMIT)))
+        predicted = F.col("level") * (1 + move * F.sinh(_clipped(scaled)))
     return rows.select("symbol", "ts", F.col("label").alias("actual"), predicted.alias("predicted"))
 
 
@@ -62,8 +62,8 @@ def _with_level(examples: DataFrame) -> DataFrame:
 
 
 def _scaled(name: str, move: Column) -> Column:
-    return _clipped(F.asinh((F.col(name) / F.col("level") - 1) / move), -SCALED_LIMIT, SCALED_LIMIT)
+    return _clipped(F.asinh((F.col(name) / F.col("level") - 1) / move))
 
 
-def _clipped(value: Column, low: float, high: float) -> Column:
+def _clipped(value: Column, low: float = -SCALED_LIMIT, high: float = SCALED_LIMIT) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barloom.functions.network import WEIGHT_COUNT, Network
 from barloom.operators import skew
@@ -51,17 +50,16 @@ def with_predictions(examples: Series, networks: DataFrame, activation: str = "r
     rows = skew.scatter(examples.rows, examples.oversized, "part")
     weights = usable_networks(networks).select(*keys, "weights")
     weights = skew.replicate(weights, examples.oversized, "part")
-    schema = StructType([*examples.rows.schema, StructField("predicted", DoubleType())]).toNullable()
+    schema = examples.rows.schema.toNullable().add("predicted", "double")
     groups = rows.groupBy(*keys, "part").cogroup(weights.groupBy(*keys, "part"))
     return examples.with_rows(groups.applyInArrow(score, schema))
 
 
 def forecast(examples: Series, networks: DataFrame, activation: str = "relu") -> Series:
     """The labelled rows of the predict split, with the label as `actual` beside `predicted`."""
-    scored = with_predictions(
-        examples.where("split = 'predict' AND label IS NOT NULL"), networks, activation
-    )
-    return scored.with_rows(scored.rows.withColumnRenamed("label", "actual").drop(*FEATURES, "split"))
+    labelled = examples.where("split = 'predict' AND label IS NOT NULL")
+    rows = with_predictions(labelled, networks, activation).rows
+    return examples.with_rows(rows.withColumnRenamed("label", "actual").drop(*FEATURES, "split"))
 
 
 def forecast_errors(examples: Series, networks: DataFrame) -> DataFrame:

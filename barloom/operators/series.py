@@ -140,8 +140,8 @@ class Segments:
         """Add `tile`, which numbers the consecutive runs of `size` rows in a series."""
         return replace(self.with_columns({"tile": F.floor(F.col("row_no") / size)}), is_tiled=True)
 
-    def with_rows(self, rows: DataFrame, *more_keys: str) -> Segments:
-        return replace(self, rows=rows, keys=(*self.keys, *more_keys))
+    def with_rows(self, rows: DataFrame) -> Segments:
+        return replace(self, rows=rows)
 
     def with_columns(self, columns: Mapping[str, Column]) -> Segments:
         return self.with_rows(self.rows.withColumns(dict(columns)))
@@ -192,7 +192,9 @@ class Segments:
             .agg(F.max("segment").alias("segment"), *named(aggregates))
             .withColumn("segment", F.explode(F.sequence(F.lit(0), "segment")))
         )
-        combined = {name: F.expr(f"IF(segment IS NULL, {name}, outside.{name})") for name in aggregates}
+        combined = {
+            name: F.expr(f"IF(segment IS NULL, {name}, outside.{name})") for name in aggregates
+        }
         return local._combined_with(overall, combined)
 
     def _split_rows(self) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, TimestampType
 
 from barloom.operators.skew import HotKeys
 from barloom.settings import segment_rows
@@ -57,11 +57,13 @@ def left_whole(rows: DataFrame) -> DataFrame:
 
 def _as_number(rows: DataFrame, column: str) -> Column:
     """A number that rises with a numeric or time column, whatever the session's time zone."""
-    if isinstance(rows.schema[column].dataType, NumericType):
+    kind = rows.schema[column].dataType
+    if isinstance(kind, NumericType):
         # Halving keeps the distance between two extreme doubles finite.
         return F.col(column).cast("double") / 2
-    elapsed = f"`{column}` - CAST('1970-01-01' AS {rows.schema[column].dataType.simpleString()})"
-    return F.expr(f"CAST(({elapsed}) DIV INTERVAL '0.000001' SECOND AS DOUBLE)")
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(column)
+    return F.expr(f"(`{column}` - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")
 
 
 def _census(rows: DataFrame, groups: Sequence[str], order: str, *more: Column) -> DataFrame:
@@ -74,8 +76,9 @@ def _census(rows: DataFrame, groups: Sequence[str], order: str, *more: Column) -
 
 def _crowded(census: DataFrame, groups: Sequence[str], order: str, limit: int) -> HotKeys | None:
     """The groups of more than `limit` rows that span more than one point, with their `extent`."""
-    parts, extent = F.ceil(F.col("size") / limit), F.struct("size", "low", "high")
-    divisible = census.where("low < high").select(*groups, parts.alias("parts"), extent.alias("extent"))
+    parts = F.ceil(F.col("size") / limit).alias("parts")
+    extent = F.struct("size", "low", "high").alias("extent")
+    divisible = census.where("low < high").select(*groups, parts, extent)
     return HotKeys.of(divisible, groups, spread_by=[order])
 
 

@@ -14,7 +14,7 @@ from barloom.operators.bars import BAR_KEY, HAS_BAR_KEY, current_bars, newer_bar
 from barloom.operators.comparison import compare
 from barloom.operators.pairs import main_pairs
 from barloom.operators.series import Series
-from barloom.sources.bar_files import FILE_FORMATS, read_bar_files, write_bar_files
+from barloom.sources.bar_files import FILE_FORMATS, by_year, read_bar_files, write_bar_files
 from barloom.sources.downloads import downloaded_bars, rejected_lines
 from barloom.sources.folders import Folder, materialize
 from barloom.sources.runs import Run, output_folder
@@ -33,12 +33,15 @@ REPORT_SCHEMA = """
 def scan_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the current bars as `csv`, `json` and `parquet`, and total a date range from each."""
     run = Run(spark, "scan_bar_files", out_dir)
-    bars = current_bars(run.read_table(data_dir, "bars"))
+    bars = by_year(current_bars(run.read_table(data_dir, "bars")))
     scans = []
     for file_format in FILE_FORMATS:
         folder = run.folder / file_format
         if not folder.exists():
             write_bar_files(bars, run.folder, file_format, file_format)
+        if file_format == "parquet":
+            # The text formats are copied from these files, which takes no shuffle.
+            bars = read_bar_files(spark, folder.path, file_format)
         scan = read_bar_files(spark, folder.path, file_format, SCAN_START, SCAN_END)
         scans.append(scan.withColumn("file_format", F.lit(file_format)))
     return (
@@ -121,7 +124,8 @@ def _merge_feed(folder: Folder, history: KeyedTable, feed: DataFrame) -> None:
     changes = newer_bars(current_bars(feed), history.read())
     was_there = F.col("replaces.outcome").isin("kept", "updated")
     outcome = F.when(was_there, "updated").otherwise("inserted")
-    history.add(changes.withColumns({"outcome": outcome, "merge_no": F.lit(history.next_version())}))
+    merge_no = F.lit(history.next_version())
+    history.add(changes.withColumns({"outcome": outcome, "merge_no": merge_no}))
 
 
 def _refreshed_rows(bars: DataFrame, pairs: DataFrame, merge_no: int) -> DataFrame:

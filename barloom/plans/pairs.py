@@ -1,7 +1,6 @@
 """Jobs that find, test and trade pairs of symbols."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.operators import bars, cointegration, pairs
 from barloom.operators.clusters import connected_clusters

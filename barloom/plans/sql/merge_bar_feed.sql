@@ -1,7 +1,9 @@
 WITH versions AS (
-  SELECT symbol, ts, high, low, open, close, volume, adj_close, fetch_id, true AS was_stored FROM bars
+  SELECT symbol, ts, high, low, open, close, volume, adj_close, fetch_id, true AS was_stored
+  FROM bars
   UNION ALL
-  SELECT symbol, ts, high, low, open, close, volume, adj_close, fetch_id, false FROM bar_feed
+  SELECT symbol, ts, high, low, open, close, volume, adj_close, fetch_id, false
+  FROM bar_feed
   WHERE symbol IS NOT NULL AND ts IS NOT NULL
 )
 SELECT * EXCLUDE (was_stored),

@@ -1,6 +1,7 @@
 -- uses: one_symbol_ledger
 WITH ahead AS (
-  SELECT *, lead(ts) OVER account AS next_ts, coalesce(lead(price) OVER account, price) AS next_price,
+  SELECT *, lead(ts) OVER account AS next_ts,
+         coalesce(lead(price) OVER account, price) AS next_price,
          row_no - sum(signal) OVER account AS run
   FROM one_symbol_ledger
   WINDOW account AS (PARTITION BY symbol, strategy ORDER BY ts)

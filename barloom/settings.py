@@ -88,8 +88,8 @@ class Training:
     seed: int = 0
 
     def __post_init__(self):
-        require(is_count(self.epochs), f"epochs must be at least 1, not {self.epochs!r}")
-        require(is_count(self.batch_size), f"batch_size must be at least 1, not {self.batch_size!r}")
+        require(is_count(self.epochs), "epochs must be at least 1")
+        require(is_count(self.batch_size), "batch_size must be at least 1")
         choices = {"activation": ACTIVATIONS, "optimiser": OPTIMISERS, "loss": LOSSES}
         for name, known in choices.items():
             require(getattr(self, name) in known, f"{name} must be one of {', '.join(known)}")

@@ -14,6 +14,7 @@ _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # Options under which every symbol and time survives. By default, Spark trims CSV fields and writes
 # times only to the millisecond.
 FILE_FORMATS = {
+    "parquet": {},
     "csv": {
         **_MICROSECONDS,
         "header": True,
@@ -24,18 +25,22 @@ FILE_FORMATS = {
         "ignoreTrailingWhiteSpace": False,
     },
     "json": _MICROSECONDS,
-    "parquet": {},
 }
 # A CSV file with quoted line breaks is read by a single task, so no file may grow without bound.
 ROWS_PER_FILE = 1_000_000
 
 
+def by_year(bars: DataFrame) -> DataFrame:
+    """Gather bars into tasks of even size and few years each, so that they make few files."""
+    return bars.withColumn("year", F.year("ts")).hint("rebalance", "year").drop("year")
+
+
 def write_bar_files(bars: DataFrame, parent: Folder, name: str, file_format: str) -> None:
     """Write bars as the new folder `name`, with values that are not finite made null."""
     values = [finite_or_null(measure).alias(measure) for measure in MEASURES]
     parent.publish(
         name,
-        bars.select("symbol", "ts", *values, F.year("ts").alias("year")).hint("rebalance", "year"),
+        bars.select("symbol", "ts", *values, F.year("ts").alias("year")),
         file_format,
         partitionBy="year",
         maxRecordsPerFile=ROWS_PER_FILE,

@@ -72,9 +72,9 @@ def stream_model_scores(
     )
 
     def on_batch(bars: DataFrame, batch: int) -> None:
-        bars = materialize(bars)
-        needed = networks.join(bars.select("symbol").distinct(), "symbol", "left_semi")
-        scores.commit(batch, lambda: with_predictions(Series.of(bars, order="fetch_id"), needed).rows)
+        fresh = Series.of(materialize(bars), order="fetch_id")
+        needed = networks.join(fresh.rows.select("symbol").distinct(), "symbol", "left_semi")
+        scores.commit(batch, lambda: with_predictions(fresh, needed).rows)
 
     follow(complete, folder, on_batch, pace)
     return scores.read()

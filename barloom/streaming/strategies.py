@@ -124,7 +124,7 @@ class _Step:
             .segmented()
             .with_running_max({"leader": claim})
             .rows.where(F.col("leader") == claim)
-            .select("symbol", "ts", "price", "fetch_id", F.zeroifnull("rows_gone").alias("rows_gone"))
+            .selectExpr("symbol", "ts", "price", "fetch_id", "zeroifnull(rows_gone) AS rows_gone")
         )
         known = tails.join(ends, "symbol").selectExpr(
             "symbol", "ts", "price", "ewm AS known_ewm", "rows_gone"

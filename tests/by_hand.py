@@ -13,7 +13,7 @@ NO_PRICES = pd.Series([], index=pd.DatetimeIndex([], name="ts"), dtype=float)
 
 
 def by_symbol(rows: pd.DataFrame, column: str = "price") -> dict[str, pd.Series]:
-    return {symbol: own.set_index("ts")[column].sort_index() for symbol, own in rows.groupby("symbol")}
+    return dict(list(rows.set_index("ts").sort_index().groupby("symbol")[column]))
 
 
 def trailing(values: pd.Series, size: int) -> pd.DataFrame:
@@ -112,7 +112,9 @@ def figures(account: pd.DataFrame) -> dict:
     return values | {"min_value": account.total.min(), "sharpe": sharpe}
 
 
-def compare(price: pd.Series, partner: pd.Series | None, long=180, short=90, **money) -> pd.DataFrame:
+def compare(
+    price: pd.Series, partner: pd.Series | None, long=180, short=90, **money
+) -> pd.DataFrame:
     """One series' report, with its winners."""
     report = pd.DataFrame(
         {"strategy": code}

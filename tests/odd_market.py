@@ -166,7 +166,8 @@ def _listings() -> list[dict]:
 def _networks(symbols: list[str]) -> list[dict]:
     random = np.random.default_rng(11)
     weights = {
-        symbol: list(initial_weights(random) + random.normal(0.01, 0.01, 2941)) for symbol in symbols
+        symbol: list(initial_weights(random) + random.normal(0.01, 0.01, 2941))
+        for symbol in symbols
     }
     weights |= {
         "PAUSE": None,

@@ -49,7 +49,8 @@ def duck(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -127,7 +128,7 @@ def assert_same_rows(actual, expected: pd.DataFrame, rtol=1e-8, atol=1e-8) -> No
     """Compare the columns of `expected` in any row order, and its floats within a tolerance."""
     actual = (local(actual) if isinstance(actual, DataFrame) else actual)[list(expected)]
     assert len(actual) == len(expected)
-    floats = [name for name in expected if "f" in (expected[name].dtype.kind, actual[name].dtype.kind)]
+    floats = [name for name in expected if float in (expected[name].dtype, actual[name].dtype)]
     order = [name for name in expected if name not in floats] + floats
     actual, expected = (frame.sort_values(order, ignore_index=True) for frame in (actual, expected))
     for name in order:

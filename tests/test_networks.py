@@ -144,7 +144,8 @@ def test_a_network_depends_only_on_its_seed_and_its_own_train_rows(any_spark, tm
     assert list(among_others.weights["A"]) == list(alone.weights["A"])
     assert list(reseeded.weights["A"]) != list(alone.weights["A"])
     assert np.isfinite(among_others.weights["HUGE"]).all()
-    assert among_others.validation_rows["PAIR"] == 0 and pd.isna(among_others.validation_mse["PAIR"])
+    assert among_others.validation_rows["PAIR"] == 0
+    assert pd.isna(among_others.validation_mse["PAIR"])
 
 
 @pytest.mark.parametrize("segment_rows", [65_536, 500])
@@ -171,10 +172,11 @@ def test_the_forecast_is_accurate_and_comes_from_the_written_networks(
 def test_the_next_bar_is_forecast_from_the_bar_before(spark, odd_dir, tmp_path):
     forecast = local(networks.next_bar_forecast(spark, odd_dir, str(tmp_path)))
     weights = stored(tmp_path / "networks").set_index("symbol").weights
-    expected = pd.concat(
-        rows.assign(predicted=by_hand.predict(weights[symbol], rows))[int((0.5 + 0.2) * len(rows)) :]
+    scored = [
+        rows.assign(predicted=by_hand.predict(weights[symbol], rows))
         for symbol, rows in next_bar_examples(odd_dir).groupby("symbol")
-    )
+    ]
+    expected = pd.concat(rows[int((0.5 + 0.2) * len(rows)) :] for rows in scored)
     assert_same_rows(forecast, expected[forecast.columns])
     assert relative_errors(forecast).median() < 0.02
 

@@ -41,12 +41,13 @@ def test_windows_over_time_are_partitioned_by_segment_and_stay_in_the_jvm(
 
 def test_four_strategies_and_their_accounts_share_one_shuffle(spark, odd_dir, capsys):
     plan = plan_of(backtests.yearly_performance(spark, odd_dir), capsys)
-    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*)\)", plan)]
-    assert shuffles == [["symbol", "ts"], ["symbol"]]
+    shuffles = re.findall(r"hashpartitioning\((.*)\)", plan)
+    assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [["symbol", "ts"], ["symbol"]]
 
 
 def test_a_scan_reads_only_the_symbols_dates_and_columns_it_needs(spark, odd_dir, capsys):
-    bars = price_scan(read_table(spark, odd_dir, "bars"), ["A", "B"], date(2018, 1, 1), date(2018, 2, 1))
+    bars = read_table(spark, odd_dir, "bars")
+    bars = price_scan(bars, ["A", "B"], date(2018, 1, 1), date(2018, 2, 1))
     plan = plan_of(price_column(current_bars(bars), "open"), capsys)
     pushed = re.search(r"PushedFilters: (.*)", plan).group(1)
     for condition in ("In(symbol", "GreaterThanOrEqual(ts", "LessThanOrEqual(ts"):

@@ -15,9 +15,9 @@ from tests.support import assert_same_rows, days, local, price_frame, random_wal
 @pytest.fixture(scope="module")
 def bursty() -> pd.DataFrame:
     """A short series, and one with a burst within a millisecond and times centuries apart."""
-    burst = days(1)[0] + pd.to_timedelta(np.arange(1, 700), "us")
+    burst = days(1).values + np.arange(1, 700).astype("timedelta64[us]")
     outliers = np.array(["1700-01-01", "9000-01-01"], "datetime64[us]")
-    ts = np.sort(np.concatenate([days(300).values, burst.values.astype("datetime64[us]"), outliers]))
+    ts = np.sort(np.concatenate([days(300).values, burst, outliers]))
     hot = pd.DataFrame({"symbol": "HOT", "ts": ts, "price": random_walk(1, len(ts))})
     return pd.concat([hot, price_frame(COLD=[3, 1, 2])], ignore_index=True)
 
@@ -36,7 +36,10 @@ def test_segments_are_bounded_and_number_every_row_once(split_spark, bursty):
 
 def test_windows_see_across_the_cuts(any_spark, bursty):
     segments = series(any_spark, bursty).segmented(lookback=100)
-    lags = {"fixed": segments.previous("price", 100), "varying": segments.previous("price", F.lit(7))}
+    lags = {
+        "fixed": segments.previous("price", 100),
+        "varying": segments.previous("price", F.lit(7)),
+    }
     rows = (
         segments.with_columns(lags)
         .with_overall({"n": F.count("*"), "mean": F.avg("price")})
@@ -56,6 +59,17 @@ def test_windows_see_across_the_cuts(any_spark, bursty):
     assert_same_rows(rows, expected)
 
 
+@pytest.mark.parametrize(
+    "time",
+    ["date_from_unix_date(int(id))", "timestamp_seconds(1518908400 + 60 * id)"],
+    ids=["dates", "instants across a clock change"],
+)
+def test_other_kinds_of_time_are_cut_in_order(split_spark, time):
+    rows = split_spark.range(400).selectExpr("'A' AS symbol", f"{time} AS ts", "id")
+    numbered = local(Series.of(rows).segmented().rows)
+    assert numbered.segment.nunique() > 4 and (numbered.row_no == numbered.id).all()
+
+
 def test_many_long_series_are_stored_instead_of_broadcast(split_spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_KEYS", 2)
     frame = price_frame(**{name: random_walk(1, 150) for name in "ABC"})

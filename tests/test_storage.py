@@ -1,8 +1,8 @@
 """Stored tables: whole or absent, safe to repeat, and faithful to what was written."""
 
 from datetime import date, datetime
+from itertools import product
 
-import pandas as pd
 import pytest
 
 from barloom.operators.bars import price_scan
@@ -62,7 +62,8 @@ def test_a_keyed_table_shows_every_version_through_its_folds(spark, tmp_path, mo
     states = [{}]
     for version in range(8):
         keys = range(version, 12, version + 1)
-        table.add(spark.range(keys.start, keys.stop, keys.step).selectExpr("id", f"{version} value"))
+        rows = spark.range(keys.start, keys.stop, keys.step)
+        table.add(rows.selectExpr("id", f"{version} AS value"))
         states.append(states[-1] | dict.fromkeys(keys, version))
 
     for version, state in enumerate(states):
@@ -77,9 +78,9 @@ def test_a_keyed_table_shows_every_version_through_its_folds(spark, tmp_path, mo
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_bars_survive_every_file_format(split_spark, tmp_path, file_format):
     # Symbols made up to trouble a text format.
-    symbols = ["", " padded ", "a,b", 'q"uote', "back\\slash", "two\nlines", "cr\r\nlf", "#", "null"]
-    times = [datetime(2018, 11, 4), datetime(2018, 12, 31, 23, 59, 59, 999999), datetime(2019, 1, 1)]
-    rows = [bar(symbol, ts, 0.1 + 0.2, 1, low=None, high=1e-300) for symbol in symbols for ts in times]
+    symbols = ["", " padded ", "a,b", 'q"uote', "back\\", "two\nlines", "cr\r\nlf", "#", "null"]
+    times = [datetime(2018, 11, 4), datetime.max.replace(year=2018), datetime(2019, 1, 1)]
+    rows = [bar(*key, 0.1 + 0.2, 1, low=None, high=1e-300) for key in product(symbols, times)]
     bars = read_table(split_spark, write_tables(tmp_path, bars=rows), "bars").drop("fetch_id")
     write_bar_files(bars, Folder(split_spark, str(tmp_path)), "kept", file_format)
 

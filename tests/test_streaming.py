@@ -64,7 +64,7 @@ def test_batches_stops_and_repeats_do_not_matter(spark, odd_tables, tmp_path, na
 
 
 @pytest.mark.parametrize("name", ["stream_quote_stats", "stream_model_scores"])
-def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, odd_tables, tmp_path, name):
+def test_a_batch_written_but_not_acknowledged_counts_once(spark, odd_tables, tmp_path, name):
     feed = odd_tables["bar_feed"]
     data_dir = write_tables(tmp_path / "data", networks=odd_tables["networks"])
     deliver(tmp_path / "data", feed[:100], feed[100:300], feed)

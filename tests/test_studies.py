@@ -43,7 +43,8 @@ def test_every_study_runs_on_its_own_arguments(any_spark, odd_dir, odd_tables, t
             failed.append(study["study_id"])
 
     for _ in range(2):
-        assert_same_rows(studies.run_studies(any_spark, odd_dir, str(tmp_path)), pd.concat(expected))
+        reports = studies.run_studies(any_spark, odd_dir, str(tmp_path))
+        assert_same_rows(reports, pd.concat(expected))
     assert_same_rows(stored(tmp_path / "refused_studies"), validation.reason.dropna().reset_index())
     assert sorted(stored(tmp_path / "failed_pairs").study_id) == failed
 
@@ -78,18 +79,19 @@ def test_the_full_study_follows_from_its_forecast_and_resumes(spark, odd_dir, od
     assert_same_rows(full_strategy_study(spark, odd_dir), summary)
 
     report = defined(odd_dir, "compare_strategies")
-    stages = {"statistics": "summary_stats", "window_sweep": "window_sweep", "signals": "strategy_panel"}
-    for stage, name in stages.items():
-        assert_same_rows(stored(tmp_path / stage), defined(odd_dir, name))
+    assert_same_rows(stored(tmp_path / "statistics"), defined(odd_dir, "summary_stats"))
+    assert_same_rows(stored(tmp_path / "window_sweep"), defined(odd_dir, "window_sweep"))
+    assert_same_rows(stored(tmp_path / "signals"), defined(odd_dir, "strategy_panel"))
     assert_same_rows(stored(tmp_path / "report"), report)
 
     forecast = stored(tmp_path / "forecast")
     partners = by_hand.main_partners(odd_tables["pairs"], defined(odd_dir, "price_column"))
     verdicts = by_hand.verdicts(by_hand.arm_ledgers(forecast, partners))
     expected = report[report.best_by_value].merge(verdicts, "left", ["symbol", "strategy"])
+    by_sharpe = report[report.best_by_sharpe].set_index("symbol").strategy
     expected = expected.assign(
         best_by_value=expected.strategy,
-        best_by_sharpe=expected.symbol.map(report[report.best_by_sharpe].set_index("symbol").strategy),
+        best_by_sharpe=expected.symbol.map(by_sharpe),
         predict_rows=expected.symbol.map(forecast.symbol.value_counts()).fillna(0),
     )
     assert_same_rows(summary, expected[summary.columns])
