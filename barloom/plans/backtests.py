@@ -15,6 +15,7 @@ from barloom.operators.supplied import supplied_panel
 from barloom.plans.market_data import read_bars, read_prices
 from barloom.plans.strategies import read_comparison
 from barloom.settings import Money
+from barloom.sources.folders import scratch_scope
 from barloom.sources.runs import Run
 from barloom.sources.tables import PRICE_MEASURES, read_table
 
@@ -40,6 +41,7 @@ def _events(accounts: DataFrame) -> DataFrame:
     return ledger.trade_events(accounts).select(*ACCOUNT, "ts", "side", "price", "avg", "total")
 
 
+@scratch_scope()
 def compare_strategies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backtest five strategies for every symbol, and name the winners by value and Sharpe ratio.
 

@@ -13,7 +13,7 @@ from barloom.operators.panel import Panel
 from barloom.operators.series import Series
 from barloom.operators.strategies import SIGNAL_COLUMNS
 from barloom.plans.backtests import LEDGER_COLUMNS
-from barloom.sources.folders import materialize
+from barloom.sources.folders import materialize, scratch_scope
 from barloom.sources.runs import Run
 from barloom.sources.stores import AppendTable
 from barloom.sources.tables import read_table
@@ -81,6 +81,7 @@ def enhancement_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("symbol", "strategy", "enhanced_value", "enhanced_sharpe", "verdict")
 
 
+@scratch_scope()
 def enhance_winner(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rerun each symbol's winner on predicted prices, value it both ways, and give the verdict.
 
@@ -110,6 +111,7 @@ def enhance_all_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def combine_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the comparison and the enhancement to one labelled `report`, each exactly once."""
     run = Run(spark, "combine_reports", out_dir)

@@ -16,7 +16,7 @@ from barloom.operators.pairs import main_pairs
 from barloom.operators.series import Series
 from barloom.sources.bar_files import FILE_FORMATS, by_year, read_bar_files, write_bar_files
 from barloom.sources.downloads import downloaded_bars, rejected_lines
-from barloom.sources.folders import Folder, materialize
+from barloom.sources.folders import Folder, materialize, scratch_scope
 from barloom.sources.runs import Run, output_folder
 from barloom.sources.stores import KeyedTable
 from barloom.sources.tables import MEASURES, SCHEMAS, read_table
@@ -88,6 +88,7 @@ def merge_bar_feed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return history.read().drop("merge_no")
 
 
+@scratch_scope()
 def refresh_backtests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed, and redo the stored strategy `report` for the affected symbols only.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scoped_scratch: ContextVar[list[Folder] | None] = ContextVar("scoped_scratch", default=None)
+_scoped_scratch: ContextVar[list[_Scratch] | None] = ContextVar("scoped_scratch", default=None)
 
 
 class Folder:
@@ -82,6 +82,21 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, f"{path}/barloom")
 
 
+class _Scratch(Folder):
+    """A new folder inside the shared one. These are the only folders that are ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, shared_folder(spark).unused("scratch").path)
+
+    def fill(self, rows: DataFrame) -> None:
+        rows.write.parquet(self.path)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
@@ -89,24 +104,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     real size, so a join broadcasts the table only while it is small, and can otherwise split
     skewed keys. The table is removed when the application or the current `scratch_scope` ends.
     """
-    spark = rows.sparkSession
-    scratch = shared_folder(spark).unused("scratch")
-    rows.write.parquet(scratch.path)
-    scratch._files.deleteOnExit(scratch._location)
+    scratch = _Scratch(rows.sparkSession)
+    scratch.fill(rows)
     if (scope := _scoped_scratch.get()) is not None:
         scope.append(scratch)
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(scratch.path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables made inside as soon as it ends, for long-running applications."""
-    made: list[Folder] = []
+    """Remove the scratch tables made inside as it ends. For work whose results are all stored."""
+    made: list[_Scratch] = []
     token = _scoped_scratch.set(made)
     try:
         yield
     finally:
         _scoped_scratch.reset(token)
         for scratch in made:
-            scratch._files.delete(scratch._location, True)
-            scratch._files.cancelDeleteOnExit(scratch._location)
+            scratch.remove()
