@@ -99,8 +99,12 @@ def cointegration_test(legs: Series) -> DataFrame:
     )
 
 
-def _summarise(row_no: np.ndarray, warm_up: np.ndarray, residuals: np.ndarray, *line) -> dict:
-    line = {name: None if np.isnan(same[0]) else same[0] for name, same in zip(LINE_COLUMNS, line)}
+def _summarise(
+    row_no: np.ndarray, warm_up: np.ndarray, residuals: np.ndarray, *line_columns: np.ndarray
+) -> dict:
+    """One segment's summary. The line is the same on all rows, and only passes through."""
+    values = (None if np.isnan(column[0]) else column[0] for column in line_columns)
+    line = dict(zip(LINE_COLUMNS, values))
     if not np.isfinite(residuals).all():
         return {"line": line, "lagged": None}
     first_row = row_no[~warm_up].min()
@@ -113,7 +117,9 @@ def _merge(summaries: list[dict]) -> dict:
 
 
 def _solve(summary: dict) -> dict | None:
-    return summary["lagged"] and unit_root.solve(summary["lagged"], summary["line"]["n"])
+    if summary["lagged"] is None:
+        return None
+    return unit_root.solve(summary["lagged"], summary["line"]["n"])
 
 
 def for_every_pair(pairs: DataFrame, results: DataFrame) -> DataFrame:

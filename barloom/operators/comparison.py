@@ -96,12 +96,12 @@ def enhanced_ledger(signals: Panel, money: Money = Money()) -> DataFrame:
     return portfolio_ledger(Panel(signals.segments, tracks), money)
 
 
-def enhanced_backtest(ledger: DataFrame) -> DataFrame:
+def enhanced_backtest(ledger: DataFrame, account: Sequence[str] = ACCOUNT) -> DataFrame:
     """The figures of each arm of an `enhanced_ledger`."""
-    return backtest_report(ledger, [*ACCOUNT, "arm"])
+    return backtest_report(ledger, [*account, "arm"])
 
 
-def enhancement_verdict(arm_report: DataFrame) -> DataFrame:
+def enhancement_verdict(arm_report: DataFrame, account: Sequence[str] = ACCOUNT) -> DataFrame:
     """Both arms' figures side by side, and which ends higher. A tie goes to the enhanced one.
 
     The arms trade one signal and differ only in valuation, so the verdict is no evidence that the
@@ -114,7 +114,7 @@ def enhancement_verdict(arm_report: DataFrame) -> DataFrame:
     ]
     is_worse = for_ranking("enhanced_value") < for_ranking("plain_value")
     verdict = F.when(is_worse, "non enhanced strategy").otherwise("enhanced strategy")
-    return arm_report.groupBy(*ACCOUNT).agg(*figures).withColumn("verdict", verdict)
+    return arm_report.groupBy(*account).agg(*figures).withColumn("verdict", verdict)
 
 
 def labelled_report(report: DataFrame, stage: str) -> DataFrame:

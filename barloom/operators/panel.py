@@ -20,6 +20,9 @@ from barloom.operators.series import Segments, Series
 Track = Mapping[str, Column]
 Rule = Callable[[Track], Column]
 
+# An account needs the signal one row back, or two if its trades are filled a row late.
+SIGNAL_LOOKBACK = 2
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -32,7 +35,7 @@ class Panel:
     def of(cls, signals: Series) -> Panel:
         """A panel of one track, for any series that have a `price` and a `signal` of their own."""
         track = {"price": F.col("price"), "signal": F.col("signal")}
-        return cls(signals.segmented(lookback=1), [track])
+        return cls(signals.segmented(SIGNAL_LOOKBACK), [track])
 
     def with_fields(self, **rules: Rule) -> Panel:
         """Give every track more fields, each computed from that track's own."""

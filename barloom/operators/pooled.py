@@ -21,10 +21,12 @@ POOLED_TRAINING = Training(epochs=10, batch_size=256)
 SMALLEST_MOVE, LARGEST_MOVE = 1e-4, 0.1
 # Scaled values are kept within this distance of zero, so that everything stays finite.
 SCALED_LIMIT = 20.0
+# Stored with the model, for whoever applies it without this library.
+SCALING = "asinh((value / level - 1) / move), level being the median absolute feature or else 1"
 
 
 def fit_pooled(examples: DataFrame, training: Training = POOLED_TRAINING) -> DataFrame:
-    """The one fitted network with its `move` and `activation`; no row without train rows."""
+    """The one fitted network with its `scaling` and `move`; no row without train rows."""
     examples = _with_level(examples)
     distance = _clipped(F.abs(F.col("label") / F.col("level") - 1), SMALLEST_MOVE, LARGEST_MOVE)
     move = examples.where("split = 'train'").agg(F.round(F.avg(distance), 6)).first()[0]
@@ -32,7 +34,7 @@ def fit_pooled(examples: DataFrame, training: Training = POOLED_TRAINING) -> Dat
     scaled = {name: _scaled(name, move) for name in (*FEATURES, "label")}
     pool = examples.where("label IS NOT NULL").withColumns({"model": F.lit("pooled"), **scaled})
     return fit_networks(Series.of(pool, ["model"]), training).withColumns(
-        {"move": move, "activation": F.lit(training.activation)}
+        {"scaling": F.lit(SCALING), "move": move}
     )
 
 

@@ -32,11 +32,12 @@ def unusable_networks(networks: DataFrame) -> DataFrame:
     return networks.select("symbol", network_flaw().alias("reason")).where("reason IS NOT NULL")
 
 
-def with_predictions(examples: Series, networks: DataFrame, activation: str = "relu") -> Series:
+def with_predictions(examples: Series, networks: DataFrame) -> Series:
     """Add `predicted` to the rows of every series that has a usable network, and drop the rest.
 
     Rows and weights meet in a cogroup, so the weights travel once per group and not once per row.
-    A long series is scattered over many groups, each with its own copy of the network.
+    A long series is scattered over many groups, each with its own copy of the network. Networks
+    that name no `activation` use ReLU.
     """
     keys, columns = examples.keys, examples.rows.columns
 
@@ -44,21 +45,24 @@ def with_predictions(examples: Series, networks: DataFrame, activation: str = "r
         if not rows.num_rows or not network.num_rows:
             return pa.table({})
         inputs = np.column_stack([rows[name].to_numpy() for name in FEATURES])
-        outputs = Network(network["weights"][0].values.to_numpy(), activation).predict(inputs)
+        weights, activation = network["weights"][0].values, network["activation"][0]
+        outputs = Network(weights.to_numpy(), activation.as_py()).predict(inputs)
         return rows.select(columns).append_column("predicted", pa.array(outputs))
 
     rows = skew.scatter(examples.rows, examples.oversized, "part")
-    weights = usable_networks(networks).select(*keys, "weights")
-    weights = skew.replicate(weights, examples.oversized, "part")
+    if "activation" not in networks.columns:
+        networks = networks.withColumn("activation", F.lit("relu"))
+    usable = usable_networks(networks).select(*keys, "weights", "activation")
+    usable = skew.replicate(usable, examples.oversized, "part")
     schema = examples.rows.schema.toNullable().add("predicted", "double")
-    groups = rows.groupBy(*keys, "part").cogroup(weights.groupBy(*keys, "part"))
+    groups = rows.groupBy(*keys, "part").cogroup(usable.groupBy(*keys, "part"))
     return examples.with_rows(groups.applyInArrow(score, schema))
 
 
-def forecast(examples: Series, networks: DataFrame, activation: str = "relu") -> Series:
+def forecast(examples: Series, networks: DataFrame) -> Series:
     """The labelled rows of the predict split, with the label as `actual` beside `predicted`."""
     labelled = examples.where("split = 'predict' AND label IS NOT NULL")
-    rows = with_predictions(labelled, networks, activation).rows
+    rows = with_predictions(labelled, networks).rows
     return examples.with_rows(rows.withColumnRenamed("label", "actual").drop(*FEATURES, "split"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
 from barloom.operators import skew, slots
-from barloom.settings import segment_rows
+from barloom.settings import require, segment_rows
 from barloom.sources.folders import materialize
 
 
@@ -95,7 +95,8 @@ class Series:
             ).repartition(*self.keys, "segment")
         else:
             rows = slots.left_whole(self.rows.repartition(*self.keys))
-        segments = Segments(rows, self.keys, self.order, is_split)
+        is_warm = isinstance(lookback, Column) or lookback > 0
+        segments = Segments(rows, self.keys, self.order, is_split, is_warm)
         row_no = F.col("first_row") + F.row_number().over(segments.window) - 1
         return segments.with_columns({"row_no": row_no}).drop("first_row")
 
@@ -112,6 +113,7 @@ class Segments:
     keys: tuple[str, ...]
     order: str
     is_split: bool
+    is_warm: bool
     is_tiled: bool = False
 
     @property
@@ -131,6 +133,7 @@ class Segments:
 
     def previous(self, value: str | Column, back: int | Column = 1) -> Column:
         """The value `back` rows earlier, null before the start of the series."""
+        require(self.is_warm, "looking back needs segments that still have their warm-up rows")
         if isinstance(back, int):
             return F.lag(value, back).over(self.window)
         # `lag` takes only constant offsets, but rows that lie `back` apart share a remainder.
@@ -163,7 +166,7 @@ class Segments:
         """Drop the warm-up, and add sums of non-null values and maxima since the series began."""
         kinds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
         aggregates = {name: kinds[name](value) for name, value in {**sums, **maxima}.items()}
-        local = self.with_rows(self.own_rows()).with_columns(
+        local = replace(self, rows=self.own_rows(), is_warm=False).with_columns(
             {name: aggregate.over(self.so_far) for name, aggregate in aggregates.items()}
         )
         if not self.is_split:

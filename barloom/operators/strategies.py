@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.columns import choose, crossover_signal, threshold_signal
 from barloom.operators import indicators
-from barloom.operators.panel import Panel, Track
+from barloom.operators.panel import SIGNAL_LOOKBACK, Panel, Track
 from barloom.operators.series import Segments, Series
 from barloom.settings import Windows, require
 
@@ -58,8 +58,7 @@ def strategy_panel(
     has no partner; `barloom.operators.cointegration.with_verdict` adds it.
     """
     long = indicators.exponential_lookback(windows.long) if "emac" in strategies else windows.long
-    # Two more rows give the signals before a segment, for trades that may be filled a bar late.
-    lookback = F.greatest(F.lit(long), F.lit(windows.short)).cast("long") + 2
+    lookback = F.greatest(F.lit(long), F.lit(windows.short)).cast("long") + SIGNAL_LOOKBACK
     return panel_over(prices.segmented(lookback), strategies, windows, on_fail)
 
 
@@ -82,7 +81,7 @@ def panel_over(
             segments, "price", windows.long, "ewm", known_ewm
         )
     means = {"short_avg": windows.short} if "dmac" in strategies else {}
-    if "mr" not in strategies:
+    if "price" not in scored:
         means["price_avg"] = windows.long
     if "mac" in strategies or "dmac" in strategies:
         segments = indicators.with_trailing_means(segments, "price", means)
@@ -147,7 +146,8 @@ def window_grid(prices: Series, sizes: Sequence[int]) -> Panel:
     """`dmac` for every `short_window` below `long_window`, with each mean computed only once."""
     sizes = sorted(set(sizes))
     means = {f"mean_{size}": size for size in sizes}
-    segments = indicators.with_trailing_means(prices.segmented(sizes[-1] + 1), "price", means)
+    segments = prices.segmented(sizes[-1] + SIGNAL_LOOKBACK)
+    segments = indicators.with_trailing_means(segments, "price", means)
     tracks = [
         {
             "short_window": F.lit(short),

@@ -14,7 +14,7 @@ from barloom.operators.strategies import delayed, strategy_panel, window_grid
 from barloom.operators.supplied import supplied_panel
 from barloom.plans.market_data import read_bars, read_prices
 from barloom.plans.strategies import read_comparison
-from barloom.settings import Money
+from barloom.settings import Money, Windows
 from barloom.sources.folders import scratch_scope
 from barloom.sources.runs import Run
 from barloom.sources.tables import PRICE_MEASURES, read_table
@@ -42,17 +42,24 @@ def _events(accounts: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def compare_strategies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compare_strategies(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    measure: str = "adj_close",
+    windows: Windows = Windows(),
+    money: Money = Money(),
+) -> DataFrame:
     """Backtest five strategies for every symbol, and name the winners by value and Sharpe ratio.
 
     Writes `failed_pairs`, `equity_curves`, `trade_events` and `report`.
     """
-    run = Run(spark, "compare_strategies", out_dir)
+    run = Run(spark, "compare_strategies", out_dir, arguments=(measure, windows, money))
     raw_bars, pairs = run.read_table(data_dir, "bars"), run.read_table(data_dir, "pairs")
-    comparison = cache(lambda: compare(bars.price_series(raw_bars), pairs))
+    comparison = cache(lambda: compare(bars.price_series(raw_bars, measure), pairs, windows))
 
     def equity_curves() -> DataFrame:
-        accounts = ledger.portfolio_ledger(comparison().panel)
+        accounts = ledger.portfolio_ledger(comparison().panel, money)
         return accounts.select(*ACCOUNT, "ts", "price", "avg", "position", "total", "returns")
 
     run.stage("failed_pairs", lambda: comparison().failed_pairs())

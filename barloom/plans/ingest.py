@@ -33,16 +33,18 @@ REPORT_SCHEMA = """
 def scan_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the current bars as `csv`, `json` and `parquet`, and total a date range from each."""
     run = Run(spark, "scan_bar_files", out_dir)
-    bars = by_year(current_bars(run.read_table(data_dir, "bars")))
+    current = by_year(current_bars(run.read_table(data_dir, "bars")))
+
+    def keep(bars: DataFrame, file_format: str) -> str:
+        if not (run.folder / file_format).exists():
+            write_bar_files(bars, run.folder, file_format, file_format)
+        return (run.folder / file_format).path
+
+    # The text formats are copied from the Parquet files, which takes no shuffle.
+    kept = read_bar_files(spark, keep(current, "parquet"), "parquet")
     scans = []
     for file_format in FILE_FORMATS:
-        folder = run.folder / file_format
-        if not folder.exists():
-            write_bar_files(bars, run.folder, file_format, file_format)
-        if file_format == "parquet":
-            # The text formats are copied from these files, which takes no shuffle.
-            bars = read_bar_files(spark, folder.path, file_format)
-        scan = read_bar_files(spark, folder.path, file_format, SCAN_START, SCAN_END)
+        scan = read_bar_files(spark, keep(kept, file_format), file_format, SCAN_START, SCAN_END)
         scans.append(scan.withColumn("file_format", F.lit(file_format)))
     return (
         reduce(lambda rows, more: rows.unionByName(more), scans)

@@ -27,10 +27,13 @@ class Run:
     rather than mixing old and new results.
     """
 
-    def __init__(self, spark: SparkSession, job: str, out_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, job: str, out_dir: str | None = None, arguments: object = None
+    ):
         self.spark = spark
         self.folder = output_folder(spark, job, out_dir)
         self.pin("job", job)
+        self.pin("arguments", repr(arguments))
 
     def pin(self, name: str, value: str) -> None:
         """Record something that the results depend on, or check that it has not changed."""

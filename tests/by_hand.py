@@ -132,14 +132,16 @@ def main_partners(pairs: list[dict], prices: pd.DataFrame) -> dict[str, pd.Serie
     return {pair["symbol"]: series.get(pair["pair_symbol"], NO_PRICES) for pair in latest_first}
 
 
-def arm_ledgers(forecast: pd.DataFrame, partners: dict[str, pd.Series]) -> pd.DataFrame:
+def arm_ledgers(
+    forecast: pd.DataFrame, partners: dict[str, pd.Series], long=365, short=180, **money
+) -> pd.DataFrame:
     """Every strategy's signals on predicted prices, with an account at each set of prices."""
     ledgers, actual = [], by_symbol(forecast, "actual")
     for symbol, predicted in by_symbol(forecast, "predicted").items():
         for code in STRATEGIES if symbol in partners else STRATEGIES[:4]:
-            rows = signals(code, predicted, 365, 180, partners.get(symbol)).drop(columns="price")
+            rows = signals(code, predicted, long, short, partners.get(symbol)).drop(columns="price")
             for arm, price in {"enhanced": predicted, "plain": actual[symbol]}.items():
-                account = rows.join(ledger(price, rows.signal))
+                account = rows.join(ledger(price, rows.signal, **money))
                 ledgers.append(account.assign(symbol=symbol, strategy=code, arm=arm))
     return pd.concat(ledgers).reset_index()
 

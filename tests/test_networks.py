@@ -9,6 +9,7 @@ from barloom.functions.shard_training import Shard, train_whole
 from barloom.operators.bars import bar_series
 from barloom.operators.descent import continue_training
 from barloom.operators.features import feature_table
+from barloom.operators.scoring import forecast_errors
 from barloom.operators.training import fit_networks
 from barloom.plans import networks
 from barloom.settings import SEGMENT_ROWS_SETTING, Training
@@ -127,6 +128,14 @@ def test_fitted_networks_report_their_own_errors_and_history(any_spark, odd_dir)
     assert (last.loss < first.loss).all()
 
 
+def test_written_networks_are_scored_with_their_own_activation(spark, odd_dir, tmp_path):
+    settings = Training(epochs=2, activation="tanh")
+    fitted = local(networks.fit_price_models(spark, odd_dir, str(tmp_path), settings))
+    read_back = spark.read.parquet(str(tmp_path / "networks"))
+    errors = forecast_errors(examples_in(spark, odd_dir), read_back).where("split = 'train'")
+    assert_same_rows(errors, fitted.assign(mse=fitted.train_mse)[["symbol", "mse"]])
+
+
 def test_a_network_depends_only_on_its_seed_and_its_own_train_rows(any_spark, tmp_path):
     walk = random_walk(1, 200)
     # The lowest price is the first label, so it must be among the rows that stay the same.

@@ -110,6 +110,13 @@ def test_quartiles_are_exact_with_ties_and_extreme_values(any_spark):
     assert_same_rows(summary_stats(series(any_spark, frame), ["price"]), expected)
 
 
+def test_looking_back_without_warm_up_is_refused_even_on_small_data(spark):
+    prices = series(spark, price_frame(A=[1, 2]))
+    for segments in (prices.segmented(), prices.segmented(1).with_running_sum({"n": F.lit(1)})):
+        with pytest.raises(ValueError, match="warm-up"):
+            segments.previous("price")
+
+
 def test_no_rows_make_no_segments(any_spark):
     nothing = series(any_spark, price_frame(A=[1])).rows.where("price < 0")
     assert Series.of(nothing).segmented(5).with_running_sum({"sum": F.col("price")}).rows.isEmpty()

@@ -25,19 +25,26 @@ def series_between(values: pd.DataFrame, symbol: str, measure: str, start: date,
     return rows.loc[[start <= ts.date() <= end for ts in rows.ts]].set_index("ts").value
 
 
-def test_every_study_runs_on_its_own_arguments(any_spark, odd_dir, odd_tables, tmp_path):
-    values = defined(odd_dir, "measure_values")
+@pytest.fixture(scope="module")
+def accepted(odd_dir, odd_tables) -> list[tuple]:
+    """Each study that can run, with its prices, its partner's, and its windows and money."""
+    values, runs = defined(odd_dir, "measure_values"), []
     validation = defined(odd_dir, "validate_studies").set_index("study_id")
-    expected, failed = [], []
     for study in odd_tables["studies"]:
-        if not validation.accepted[study["study_id"]]:
-            continue
-        span = (study["measure"], study["start_date"], study["end_date"])
-        price = series_between(values, study["symbol"], *span)
-        partner = study["pair_symbol"] and series_between(values, study["pair_symbol"], *span)
-        windows = (study["long_window"], study["short_window"] or 1)
-        money = {name: study[name] for name in ("capital", "order_size")}
-        report = by_hand.compare(price, partner, *windows, **money)
+        if validation.accepted[study["study_id"]]:
+            span = (study["measure"], study["start_date"], study["end_date"])
+            price = series_between(values, study["symbol"], *span)
+            partner = study["pair_symbol"] and series_between(values, study["pair_symbol"], *span)
+            arguments = {"long": study["long_window"], "short": study["short_window"] or 1}
+            arguments |= {name: study[name] for name in ("capital", "order_size")}
+            runs.append((study, price, partner, arguments))
+    return runs
+
+
+def test_every_study_runs_on_its_own_arguments(any_spark, odd_dir, accepted, tmp_path):
+    expected, failed = [], []
+    for study, price, partner, arguments in accepted:
+        report = by_hand.compare(price, partner, **arguments)
         expected.append(report.assign(study_id=study["study_id"], symbol=study["symbol"]))
         if partner is not None and not by_hand.engle_granger(price, partner)["cointegrated"]:
             failed.append(study["study_id"])
@@ -45,10 +52,33 @@ def test_every_study_runs_on_its_own_arguments(any_spark, odd_dir, odd_tables, t
     for _ in range(2):
         reports = studies.run_studies(any_spark, odd_dir, str(tmp_path))
         assert_same_rows(reports, pd.concat(expected))
-    assert_same_rows(stored(tmp_path / "refused_studies"), validation.reason.dropna().reset_index())
+    refused = defined(odd_dir, "validate_studies")[["study_id", "reason"]].dropna()
+    assert_same_rows(stored(tmp_path / "refused_studies"), refused)
     assert sorted(stored(tmp_path / "failed_pairs").study_id) == failed
 
 
+def test_every_study_is_enhanced_by_its_own_network(any_spark, odd_dir, accepted, tmp_path):
+    verdicts = studies.enhance_studies(any_spark, odd_dir, str(tmp_path))
+
+    forecasts = dict(list(stored(tmp_path / "forecast").groupby("study_id")))
+    splits = defined(odd_dir, "study_splits").pivot(index="study_id", columns="split").split_rows
+    lengths = splits.dropna(subset=["train", "predict"]).predict.to_dict()
+    assert {study_id: len(rows) for study_id, rows in forecasts.items()} == {
+        study["study_id"]: lengths[study["study_id"]]
+        for study, *_ in accepted
+        if study["study_id"] in lengths
+    }
+    expected = []
+    for study, price, partner, arguments in accepted:
+        if study["study_id"] in forecasts:
+            winner = by_hand.compare(price, partner, **arguments).query("best_by_value")
+            partners = {} if partner is None else {study["symbol"]: partner}
+            ledgers = by_hand.arm_ledgers(forecasts[study["study_id"]], partners, **arguments)
+            verdict = by_hand.verdicts(ledgers).merge(winner[["strategy"]])
+            expected.append(verdict.assign(study_id=study["study_id"]))
+    assert_same_rows(verdicts, pd.concat(expected))
+
+
 def test_exploring_keeps_the_sweep_and_the_empty_studies(spark, odd_dir, tmp_path):
     studies.explore_studies(spark, odd_dir, str(tmp_path))
     assert_same_rows(stored(tmp_path / "window_sweep"), defined(odd_dir, "study_window_sweep"))
