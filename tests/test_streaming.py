@@ -63,6 +63,17 @@ def test_batches_stops_and_repeats_do_not_matter(spark, odd_tables, tmp_path, na
     assert_same_rows(run(), defined(data_dir, name))
 
 
+@pytest.mark.parametrize("name", ["stream_signals", "stream_portfolio_value"])
+def test_a_tail_is_continued_by_a_batch_of_several_segments(split_spark, tmp_path, name):
+    quotes = zip(days(9_500), random_walk(2, 9_500), range(0, 10**9, 10))
+    rows = [bar("HOT", *quote) for quote in quotes]
+    unusable = [bar(None, rows[0]["ts"], 1.0, rows[499]["fetch_id"] + 1)]
+    data_dir = write_tables(tmp_path, bars=rows[:200])
+    deliver(tmp_path, rows[200:500], unusable, rows[500:9_400], rows[9_400:])
+    actual = all_jobs()[name](split_spark, data_dir, pace=Pace(max_files=1))
+    assert_same_rows(actual, defined(data_dir, name))
+
+
 @pytest.mark.parametrize("name", ["stream_quote_stats", "stream_model_scores"])
 def test_a_batch_written_but_not_acknowledged_counts_once(spark, odd_tables, tmp_path, name):
     feed = odd_tables["bar_feed"]
