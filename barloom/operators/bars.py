@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.columns import finite_or_null, is_finite, within_dates
 from barloom.operators.series import Series
+from barloom.operators.skew import BROADCAST_KEYS, FILTER_KEYS
 from barloom.sources.tables import MEASURES
 
 BAR_KEY = ["symbol", "ts"]
@@ -28,6 +29,20 @@ def price_scan(
     return bars
 
 
+def narrowed(bars: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """Skip the bars of the symbols that no column of `wanted` names, if they name only a few.
+
+    This only saves work ahead of a shuffle. With too many symbols to broadcast, all bars stay.
+    """
+    symbols = wanted.select(F.explode(F.array(*columns)).alias("symbol")).dropna().distinct()
+    found = symbols.limit(BROADCAST_KEYS + 1).toArrow()
+    if found.num_rows > BROADCAST_KEYS:
+        return bars
+    if found.num_rows <= FILTER_KEYS:
+        return price_scan(bars, found["symbol"].to_pylist())
+    return bars.join(F.broadcast(bars.sparkSession.createDataFrame(found)), "symbol", "left_semi")
+
+
 def current_bars(bars: DataFrame) -> DataFrame:
     """The latest fetched version of every bar that has a symbol and a time.
 

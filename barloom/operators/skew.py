@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom.sources.folders import materialize
 
+# The most keys that are broadcast, and the most that are spelled out in a filter.
 BROADCAST_KEYS = 10_000
 FILTER_KEYS = 100
 # How many lookup rows of one key a task may multiply its share of the rows by.

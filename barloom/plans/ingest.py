@@ -10,7 +10,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.bars import BAR_KEY, HAS_BAR_KEY, current_bars, newer_bars, price_column
+from barloom.operators.bars import (
+    BAR_KEY,
+    HAS_BAR_KEY,
+    current_bars,
+    narrowed,
+    newer_bars,
+    price_column,
+)
 from barloom.operators.comparison import compare
 from barloom.operators.pairs import main_pairs
 from barloom.operators.series import Series
@@ -137,8 +144,10 @@ def _refreshed_rows(bars: DataFrame, pairs: DataFrame, merge_no: int) -> DataFra
     A symbol left without prices gets one row with no strategy, which displaces its old rows.
     """
     changed = bars.where(F.col("merge_no") == merge_no).select("symbol").distinct()
-    followers = main_pairs(pairs).join(changed.toDF("pair_symbol"), "pair_symbol", "left_semi")
+    partners = main_pairs(pairs)
+    followers = partners.join(changed.toDF("pair_symbol"), "pair_symbol", "left_semi")
     affected = materialize(changed.union(followers.select("symbol")).distinct())
-    prices = price_column(bars)
+    legs = affected.join(partners, "symbol", "left")
+    prices = price_column(narrowed(bars, legs, "symbol", "pair_symbol"))
     report = compare(Series.of(prices).lookup(affected), pairs, partner_prices=prices).report()
     return affected.join(report, "symbol", "left").withColumn("refreshed", F.lit(True))

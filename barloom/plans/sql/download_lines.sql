@@ -1,5 +1,5 @@
 -- Every line of data with the reason to reject it, if any, and one row per unusable download.
-WITH judged AS (
+WITH checked AS (
   SELECT *, regexp_split_to_array(body, '\r?\n') AS lines,
          CASE WHEN status IS DISTINCT FROM 200 THEN 'status'
               WHEN lines[1] IS DISTINCT FROM 'Date,High,Low,Open,Close,Volume,Adj Close'
@@ -7,7 +7,7 @@ WITH judged AS (
   FROM downloads
 ), numbered AS (
   SELECT fetch_id, symbol, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-  FROM judged
+  FROM checked
   WHERE unusable IS NULL
 )
 SELECT fetch_id, CAST(line_no AS INT) AS line_no, symbol, line, string_split(line, ',') AS fields,
@@ -19,4 +19,4 @@ SELECT fetch_id, CAST(line_no AS INT) AS line_no, symbol, line, string_split(lin
 FROM numbered
 WHERE line_no > 1 AND line <> ''
 UNION ALL
-SELECT fetch_id, 0, symbol, NULL, NULL, unusable FROM judged WHERE unusable IS NOT NULL
+SELECT fetch_id, 0, symbol, NULL, NULL, unusable FROM checked WHERE unusable IS NOT NULL

@@ -1,5 +1,5 @@
 -- uses: study_prices
-WITH judged AS (
+WITH checked AS (
   SELECT study_id, n,
          CASE WHEN (start_date <= end_date) IS NOT TRUE THEN 'dates'
               WHEN (measure IN ('high', 'low', 'open', 'close', 'volume', 'adj_close')) IS NOT TRUE
@@ -11,4 +11,4 @@ WITH judged AS (
   LEFT JOIN (SELECT study_id, count(*) AS n FROM study_prices GROUP BY study_id) USING (study_id)
 )
 SELECT study_id, reason IS NULL AS accepted, reason, CASE WHEN accepted THEN n END AS series_rows
-FROM judged
+FROM checked

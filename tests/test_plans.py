@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from barloom.jobs import all_jobs
-from barloom.operators.bars import current_bars, price_column, price_scan
+from barloom.operators.bars import current_bars, narrowed, price_column, price_scan
 from barloom.plans import backtests
 from barloom.sources.tables import read_table
+from tests.support import local
 
 WINDOWED_JOBS = [
     "window_sweep",
@@ -53,3 +54,21 @@ def test_a_scan_reads_only_the_symbols_dates_and_columns_it_needs(spark, odd_dir
     for condition in ("In(symbol", "GreaterThanOrEqual(ts", "LessThanOrEqual(ts"):
         assert condition in pushed
     assert "struct<symbol:string,ts:timestamp_ntz,open:double,fetch_id:bigint>" in plan
+
+
+@pytest.mark.parametrize(
+    "filtered, broadcast, method", [(2, 2, "In(symbol"), (1, 2, "BroadcastHashJoin"), (1, 1, None)]
+)
+def test_unwanted_symbols_are_skipped_only_while_that_is_cheap(
+    split_spark, odd_dir, capsys, monkeypatch, filtered, broadcast, method
+):
+    monkeypatch.setattr("barloom.operators.bars.FILTER_KEYS", filtered)
+    monkeypatch.setattr("barloom.operators.bars.BROADCAST_KEYS", broadcast)
+    bars = read_table(split_spark, odd_dir, "bars")
+    wanted = split_spark.sql("VALUES ('ONE', 'FLAT'), ('ONE', NULL) AS wanted (own, other)")
+    rows = narrowed(bars, wanted, "own", "other")
+    if method is None:
+        assert rows is bars
+    else:
+        assert method in plan_of(rows, capsys)
+        assert set(local(rows).symbol) == {"ONE", "FLAT"}
