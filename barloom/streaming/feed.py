@@ -6,9 +6,11 @@ micro-batch with the same skew-proof operators as the batch jobs. A micro-batch
 of each table and reads only the versions before it, so a replay after a failure changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,21 @@ def priced_quotes(feed: DataFrame) -> DataFrame:
     return priced.selectExpr("fetch_id", "symbol", "ts", "adj_close AS price")
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """A stream with each `fetch_id` once. The state store remembers every id that it has seen.
+
+    Unlike an aggregate, streaming deduplication combines nothing before its shuffle. So copies are
+    thinned out where they lie first, and a flood of one message cannot swamp a task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch["fetch_id"], return_index=True)
+            yield batch.take(first)
+
+    return messages.mapInArrow(thinned, messages.schema).dropDuplicates(["fetch_id"])
+
+
 def follow(
     stream: DataFrame,
     folder: Folder,

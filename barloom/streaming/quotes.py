@@ -13,7 +13,14 @@ from barloom.sources.folders import materialize
 from barloom.sources.runs import output_folder
 from barloom.sources.stores import AppendTable, KeyedTable
 from barloom.sources.tables import read_table
-from barloom.streaming.feed import Pace, follow, priced_quotes, read_feed, within_reach
+from barloom.streaming.feed import (
+    Pace,
+    first_deliveries,
+    follow,
+    priced_quotes,
+    read_feed,
+    within_reach,
+)
 
 QUOTE_SCHEMA = "fetch_id bigint, symbol string, ts timestamp_ntz, price double, batch bigint"
 STATS_SCHEMA = """
@@ -34,8 +41,7 @@ def stream_quote_stats(
     stats = KeyedTable(folder / "stats", STATS_SCHEMA, ["symbol"])
     last = F.max(F.struct("ts", "fetch_id", "price"))
     running = (
-        priced_quotes(read_feed(spark, data_dir, pace))
-        .dropDuplicates(["fetch_id"])
+        first_deliveries(priced_quotes(read_feed(spark, data_dir, pace)))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n"),
@@ -68,7 +74,6 @@ def stream_model_scores(
         read_feed(spark, data_dir, pace)
         .where(F.expr(HAS_BAR_KEY) & all_finite(FEATURES))
         .select("fetch_id", "symbol", "ts", *FEATURES)
-        .dropDuplicates(["fetch_id"])
     )
 
     def on_batch(bars: DataFrame, batch: int) -> None:
@@ -76,7 +81,7 @@ def stream_model_scores(
         needed = networks.join(fresh.rows.select("symbol").distinct(), "symbol", "left_semi")
         scores.commit(batch, lambda: with_predictions(fresh, needed).rows)
 
-    follow(complete, folder, on_batch, pace)
+    follow(first_deliveries(complete), folder, on_batch, pace)
     return scores.read()
 
 
@@ -93,7 +98,7 @@ def stream_pair_spread(
     spreads = AppendTable(folder / "spreads", SPREAD_SCHEMA)
     pairs = candidate_pairs(read_table(spark, data_dir, "pairs"))
 
-    def first_deliveries(arrived: DataFrame, times: DataFrame, batch: int) -> DataFrame:
+    def unseen_quotes(arrived: DataFrame, times: DataFrame, batch: int) -> DataFrame:
         seen = within_reach(quotes.read(batch, among=times), times)
         fresh = arrived.distinct().join(seen, "fetch_id", "left_anti")
         return fresh.withColumn("batch", F.lit(batch))
@@ -111,7 +116,7 @@ def stream_pair_spread(
 
     def on_batch(arrived: DataFrame, batch: int) -> None:
         times = materialize(arrived.select("ts").distinct())
-        quotes.commit(batch, lambda: first_deliveries(arrived, times, batch))
+        quotes.commit(batch, lambda: unseen_quotes(arrived, times, batch))
         spreads.commit(batch, lambda: new_spreads(times, batch))
 
     follow(priced_quotes(read_feed(spark, data_dir, pace)), folder, on_batch, pace)

@@ -91,6 +91,7 @@ def _flawed_feed(feed: list[dict]) -> list[dict]:
     early, late = feed[20]["fetch_id"], feed[-20]["fetch_id"]
     return [
         *feed[::11],
+        *[feed[-1]] * 100,
         bar(None, CALENDAR[-1], 1.0, early + 1),
         bar(None, CALENDAR[-1], 1.0, early + 1),
         bar("LEAD", None, 1.0, late + 1),
