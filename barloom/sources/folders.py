@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -41,11 +40,19 @@ class Folder:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
     def describe(self) -> str:
-        """The number and size of the files at this path, which may be a file or a pattern."""
-        matches = self._files.globStatus(self._location) or []
-        contents = [self._files.getContentSummary(match.getPath()) for match in matches]
-        files = sum(content.getFileCount() for content in contents)
-        return f"{files} files of {sum(content.getLength() for content in contents)} bytes"
+        """The name, size and modification time of each file at this path, one to a line.
+
+        The path may be a file or a pattern. Names are relative, so a moved table is the same.
+        """
+        lines = []
+        for match in self._files.globStatus(self._location) or []:
+            parent = match.getPath().getParent().toUri()
+            files = self._files.listFiles(match.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                name = parent.relativize(file.getPath().toUri()).getPath()
+                lines.append(f"{name} {file.getLen()} {file.getModificationTime()}")
+        return "\n".join(sorted(lines))
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small file that must not exist yet."""
@@ -70,33 +77,44 @@ class Folder:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset, and is then given a temporary one.
+    Only a local session may leave it unset, and then uses its warehouse folder.
     """
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if path is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="barloom-"))
-        path = context.getCheckpointDir()
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return Folder(spark, f"{path}/barloom")
 
 
 class _Scratch(Folder):
     """A new folder inside the shared one. These are the only folders that are ever removed."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, shared_folder(spark).unused("scratch").path)
+    def __init__(self, spark: SparkSession, prefix: str = "scratch"):
+        super().__init__(spark, shared_folder(spark).unused(prefix).path)
 
-    def fill(self, rows: DataFrame) -> None:
+    def fill(self, rows: DataFrame) -> DataFrame:
         rows.write.parquet(self.path)
         self._files.deleteOnExit(self._location)
+        return self.spark.read.schema(rows.schema).parquet(self.path)
+
+    def create(self) -> None:
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._files.delete(self._location, True)
         self._files.cancelDeleteOnExit(self._location)
 
 
+def scratch_folder(spark: SparkSession, prefix: str) -> Folder:
+    """A new, empty folder inside the shared one, which is removed when the application ends."""
+    scratch = _Scratch(spark, prefix)
+    scratch.create()
+    return Folder(spark, scratch.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
@@ -105,10 +123,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     skewed keys. The table is removed when the application or the current `scratch_scope` ends.
     """
     scratch = _Scratch(rows.sparkSession)
-    scratch.fill(rows)
+    stored = scratch.fill(rows)
     if (scope := _scoped_scratch.get()) is not None:
         scope.append(scratch)
-    return rows.sparkSession.read.schema(rows.schema).parquet(scratch.path)
+    return stored
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but this one table is removed as soon as the context ends."""
+    scratch = _Scratch(rows.sparkSession)
+    try:
+        yield scratch.fill(rows)
+    finally:
+        scratch.remove()
 
 
 @contextmanager

@@ -6,15 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.sources.folders import Folder, shared_folder
+from barloom.sources.folders import Folder, scratch_folder
 from barloom.sources.tables import SCHEMAS, table_path
 
 log = logging.getLogger(__name__)
 
 
 def output_folder(spark: SparkSession, job: str, out_dir: str | None) -> Folder:
-    """`out_dir`, or without one a new folder inside the cluster's shared folder."""
-    folder = shared_folder(spark).unused(job) if out_dir is None else Folder(spark, out_dir)
+    """`out_dir`, or without one a scratch folder that lasts as long as the application."""
+    folder = scratch_folder(spark, job) if out_dir is None else Folder(spark, out_dir)
     log.info("%s writes to %s", job, folder.path)
     return folder
 
@@ -45,7 +45,7 @@ class Run:
             raise ValueError(f"{self.folder.path} holds a run with other {name}; use a new folder")
 
     def read(self, name: str, path: str) -> DataFrame:
-        """Read the input table `name` from `path` with its declared schema, and pin its size."""
+        """Read the input table `name` from `path` with its declared schema, and pin its files."""
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         self.pin(name, Folder(self.spark, path).describe())
         return rows
