@@ -75,7 +75,9 @@ def with_benchmark_matches(
     return joined.withColumn(name, matches).drop(key, found)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The documents without any of the `with_benchmark_matches`, with their columns unchanged."""
     (matches,) = spare_names(docs, "matches")
     searched = with_benchmark_matches(docs, benchmark, search, matches)

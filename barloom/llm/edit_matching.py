@@ -26,7 +26,7 @@ SPACE = ord(" ")
 
 
 def myers_distances(masks: Iterable, length):
-    """After each character of a text, the least edit distance of a pattern to a passage ending there.
+    """For each character, the least edit distance of a pattern to a passage that ends there.
 
     A character's mask has a bit for each place where the pattern has it. Masks and `length` are
     integers of any size, or else arrays that hold many short searches at once.
@@ -43,7 +43,7 @@ def myers_distances(masks: Iterable, length):
 
 
 def closest_passage(pattern: str, text: str) -> tuple[int, int]:
-    """The least edit distance of `pattern` to a passage of `text`, and where the first such ends."""
+    """The least edit distance of `pattern` to a passage of `text`, and where the first ends."""
     masks = defaultdict(int)
     for place, character in enumerate(pattern):
         masks[character] |= 1 << place
@@ -88,7 +88,8 @@ class EditMatcher:
                 own = cuts[first : first + STRETCH_PIECES + 1]
                 for start, end in pairwise(own):
                     uses[item[start:end]].append((len(stretches), end - 1 - own[0]))
-                stretches.append((number, own[0], min(own[-1] - own[0], STRETCH_LENGTH), len(own) - 2))
+                length, errors = min(own[-1] - own[0], STRETCH_LENGTH), len(own) - 2
+                stretches.append((number, own[0], length, errors))
 
         self._pieces = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, piece in enumerate(uses):
@@ -103,7 +104,7 @@ class EditMatcher:
             np.bitwise_or.at(self._masks, stretch * CLASSES + classes, 1 << np.arange(length))
 
     def matches(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, int, int]]:
-        """For each text and item in it: their numbers, the least distance, and the passage's span."""
+        """For each text and item in it: their numbers, the least distance, and the span."""
         points, places = self._normalise(texts)
         starts = offsets_of([len(text) for text in texts])
         bounds, joined = np.searchsorted(places, starts), _string(points)

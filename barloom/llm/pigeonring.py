@@ -1,4 +1,4 @@
-"""Linking 64-bit fingerprints that differ in few bits, by pigeonring filtering (Qin and Xiao, 2018).
+"""Linking fingerprints that differ in few bits, by pigeonring filtering (Qin and Xiao, 2018).
 
 The bits are cut into a ring of m segments. If two fingerprints differ in at most d bits, the ring
 has a start from which every chain of l consecutive segments differs in at most l * d / m bits.

@@ -117,7 +117,9 @@ def with_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> D
     return docs.withColumn(name, per_text(model.scores, "double", metadata))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents that score `threshold` or more, with their columns unchanged."""
     (score,) = spare_names(docs, "score")
     return with_quality(docs, model, score).where(F.col(score) >= threshold).drop(score)

@@ -101,8 +101,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages, by models of the three quarters that are not held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*CLASSIFIER_HOLDOUT)
     models = fit_language_models(docs.where(~held_out))
-    identified = with_languages(docs.select("doc_id", "text"), models)
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+    return with_languages(docs.select("doc_id", "text"), models).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages"
+    )
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,8 @@ def with_shards(docs: DataFrame, weights: Sequence[float], key: Column | None =
     number = F.col("shard").cast("long") * parts + F.shiftright(draw * parts, 32)
     placed = placed.withColumn(part, number)
     up_to_part = F.sum("count").over(Window.partitionBy("shard").orderBy(part))
-    offsets = placed.groupBy("shard", part).count()
-    offsets = offsets.select(F.col(part).alias(counted), (up_to_part - F.col("count")).alias(offset))
+    sizes = placed.groupBy("shard", part).count()
+    offsets = sizes.select(F.col(part).alias(counted), (up_to_part - F.col("count")).alias(offset))
     within = F.row_number().over(Window.partitionBy(part).orderBy(draw, "doc_id", "text"))
     return (
         placed.join(offsets, F.col(part) == F.col(counted), "left")

@@ -51,7 +51,7 @@ def fingerprint(shingle_words: int = 3) -> Column:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring()
 ) -> DataFrame:
-    """One row per document: `doc_id`, `fingerprint`, `component_id`, `group_size`, `kept`, `row_key`.
+    """Per document: `doc_id`, `fingerprint`, `component_id`, `group_size`, `kept`, `row_key`.
 
     A group is all that chains of linked fingerprints reach, and `component_id` is its smallest
     `doc_id`, whose row is `kept`. Copies are combined before the search, and no link is lost.

@@ -40,7 +40,11 @@ class CountingTransducer:
         self._forget()
 
     def count(
-        self, data: np.ndarray, cuts: np.ndarray, lengths: np.ndarray, chunk_bytes: int = CHUNK_BYTES
+        self,
+        data: np.ndarray,
+        cuts: np.ndarray,
+        lengths: np.ndarray,
+        chunk_bytes: int = CHUNK_BYTES,
     ) -> np.ndarray:
         """The tokens of each text in `data`, whose pieces begin where `cuts` is set.
 

@@ -117,7 +117,8 @@ def with_url_verdicts(
         "block_probability": probability,
     }
     spread_by = F.struct(*(name for name in ("page_id", "url") if name in pages.columns))
-    return with_lookup(ruled, score, _spelling(), scores, spread_by).withColumns(columns).drop(score)
+    beside = with_lookup(ruled, score, _spelling(), scores, spread_by)
+    return beside.withColumns(columns).drop(score)
 
 
 def fit_contexts(urls: DataFrame, memory: Memory) -> DataFrame:
@@ -189,7 +190,8 @@ def _context(order: int) -> Column:
 def _smoothed(kind: str) -> Column:
     followers = F.filter("followers", lambda follower: follower[kind] > 0)
     mass = F.col(kind) + F.size(followers)
-    seen = F.map_from_arrays(followers["character"], F.transform(followers[kind], lambda n: n / mass))
+    shares = F.transform(followers[kind], lambda count: count / mass)
+    seen = F.map_from_arrays(followers["character"], shares)
     model = F.struct(seen.alias("seen"), (F.size(followers) / mass).alias("escape"))
     return F.when(mass > 0, model).alias(f"{kind}_model")
 

@@ -31,7 +31,8 @@ def corpus_dir(spark, tmp_path_factory) -> str:
 
 def test_planted_documents_go_at_their_stage_and_a_second_run_resumes(spark, corpus_dir, tmp_path):
     result = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
-    good, distinct, clean, mixed, sharded = (stored(tmp_path / n) for n, _ in corpus_pipeline.STAGES)
+    written = (stored(tmp_path / name) for name, _ in corpus_pipeline.STAGES)
+    good, distinct, clean, mixed, sharded = written
     assert sorted(good.doc_id) == [*range(200), COPY, NEAR_COPY, LEAK]
     assert sorted(distinct.doc_id) == [*range(200), LEAK]
     assert sorted(clean.doc_id) == list(range(200))

@@ -40,7 +40,8 @@ def test_groups_equal_a_dictionary_of_texts(split_spark, monkeypatch, digest, ho
 
 def test_one_row_of_each_odd_group_is_kept(odd_docs):
     kept = exact_groups(odd_docs).where("kept").select("doc_id", "keep_id", "group_size")
-    assert bag(kept) == [(1, 1, 3), (3, 3, 3), (5, 5, 1), (6, 6, 1), *[(7, 7, 1)] * 2, (None, None, 1)]
+    alone = [(doc_id, doc_id, 1) for doc_id in (5, 6, 7, 7, None)]
+    assert bag(kept) == [(1, 1, 3), (3, 3, 3), *alone]
 
 
 def test_survivors_keep_their_columns(odd_docs):

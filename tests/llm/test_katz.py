@@ -1,4 +1,4 @@
-"""The partitioned Katz model equals one kept in dictionaries, and its probabilities add up to one."""
+"""The partitioned Katz model equals one in dictionaries, whose probabilities add up to one."""
 
 import math
 import zlib
@@ -92,7 +92,8 @@ def test_a_larger_corpus_is_scored_against_copies_of_the_parts(split_spark, trig
     _, model = trigrams
     texts = [prose(n, 30, "aa" if n % 4 else "bb") for n in range(1000, 1100)]
     plain = PlainKatz([text for number, text in enumerate(TEXTS) if number % 5], order=3)
-    scores = column(score_documents(model, documents(split_spark, texts), block_tokens=100), "score")
+    scored = score_documents(model, documents(split_spark, texts), block_tokens=100)
+    scores = column(scored, "score")
     assert scores == pytest.approx([plain.score(t, model.estimates.unseen_words) for t in texts])
     assert max(scores[::4]) < np.median(scores)
 

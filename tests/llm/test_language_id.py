@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from barloom.llm import queries
 from barloom.llm.language_id import (
@@ -70,7 +69,7 @@ def test_without_examples_every_text_is_undetermined(spark, no_docs, models):
 
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="languages"):
-        fit_language_models(spark.range(300).select(F.col("id").alias("lang"), F.lit("a").alias("text")))
+        fit_language_models(spark.range(300).selectExpr("id AS lang", "'a' AS text"))
 
 
 def test_held_out_documents_get_their_language(spark, medium_dir):

@@ -50,7 +50,9 @@ def test_interactions_learn_what_no_linear_model_can():
 def test_a_bounded_sample_tells_unseen_junk_from_prose_in_any_partitioning(spark):
     docs = documents(spark, [prose(n, 20 + n % 80) if n % 4 else junk(n) for n in range(600)])
     labels = table(spark, "labels", [(n, int(n % 4 > 0)) for n in [*range(400), *range(900, 9000)]])
-    first, second = (fit_quality_model(docs.repartition(n), labels, max_examples=200) for n in (1, 5))
+    first, second = (
+        fit_quality_model(docs.repartition(parts), labels, max_examples=200) for parts in (1, 5)
+    )
     assert np.array_equal(first.machine.parameters, second.machine.parameters)
     assert column(drop_low_quality(docs, first), "doc_id") == [n for n in range(600) if n % 4]
 

@@ -24,14 +24,15 @@ def has_gapless_slots(rows) -> bool:
 
 def test_shards_win_in_proportion_to_their_weights(spark):
     (shards,) = shards_under(spark, [1, 2, 0, 5])
-    np.testing.assert_allclose(np.bincount(shards) / len(shards), [1 / 8, 2 / 8, 0, 5 / 8], atol=0.01)
+    np.testing.assert_allclose(8 * np.bincount(shards) / len(shards), [1, 2, 0, 5], atol=0.08)
 
 
 def test_rows_move_only_into_or_out_of_the_shard_that_changes(spark):
     base, grown, retired, heavier = shards_under(
         spark, [1, 1, 1, 1], [1, 1, 1, 1, 1], [1, 0, 1, 1], [1, 1, 3, 1]
     )
-    assert set(grown[grown != base]) == {4} and (grown != base).mean() == pytest.approx(0.2, abs=0.01)
+    assert set(grown[grown != base]) == {4}
+    assert (grown != base).mean() == pytest.approx(0.2, abs=0.01)
     assert set(base[retired != base]) == {1} and 1 not in retired
     assert set(heavier[heavier != base]) == {2}
 

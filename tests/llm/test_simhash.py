@@ -37,7 +37,9 @@ def least_reachable(nodes, links) -> dict:
 
 
 @pytest.mark.parametrize(
-    "text", ["", " \n", "One", "a\x0bB", "É a b\u00a0c", "a b c d", "a " * 9, prose(1, 70_000)], ids=len
+    "text",
+    ["", " \n", "One", "a\x0bB", "É a b\u00a0c", "a b c d", "a " * 9, prose(1, 70_000)],
+    ids=len,
 )
 def test_fingerprints_follow_the_definition(text):
     assert fingerprint_of(text.encode()) % 2**64 == plain_fingerprint(text)
@@ -53,7 +55,8 @@ def test_some_start_of_the_ring_admits_exactly_the_close_pairs(distance):
     for start in range(ring.segments):
         met = [(0, other) for other in differences if not other & ring.chain(start, 2)]
         buckets = pa.array(np.array(met, np.uint64).view(np.int64).tolist())
-        found.update(ring.close_pairs(np.full(len(met), start), buckets)[1].view(np.uint64).tolist())
+        _, linked = ring.close_pairs(np.full(len(met), start), buckets)
+        found.update(linked.view(np.uint64).tolist())
     assert found == {other for other in differences if other.bit_count() <= distance}
 
 
@@ -61,7 +64,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(split_spark):
     draw, ring = random.Random(1), Ring(bucket_size=24)
     centres = [draw.getrandbits(64) for _ in range(40)]
     crowd = [(centres[0], 5)] * 900 + [(centre, 2) for centre in centres] * 5
-    values = sorted({c ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, n))) for c, n in crowd})
+    flips = ((centre, draw.sample(range(64), draw.randint(0, most))) for centre, most in crowd)
+    values = sorted({centre ^ sum(1 << bit for bit in bits) for centre, bits in flips})
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     fingerprints = table(split_spark, "fingerprint long", zip(signed))
 

@@ -62,7 +62,7 @@ def test_pieces_that_span_many_chunks(count, library_count):
 
 @pytest.mark.parametrize("chunk_bytes", [1, 2, 7, 1000])
 def test_chunks_and_forgotten_states_do_not_change_a_count(chunk_bytes):
-    merges = [(b"a", b"a"), (b"b", b"a"), (b"aa", b"b"), (b"a", b"b"), (b"aa", b"aa"), (b"ab", b"ba")]
+    merges = [tuple(pair.split(b"+")) for pair in b"a+a b+a aa+b a+b aa+aa ab+ba".split()]
     transducer, draw = CountingTransducer(merges, max_states=2), random.Random(chunk_bytes)
     for _ in range(60):
         text = bytes(draw.choices(b"aab", k=draw.randint(1, 60)))
@@ -82,7 +82,8 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 
 def test_odd_rows_and_empty_tables(odd_docs, no_docs, tokenizer, library_count):
-    texts, counts = zip(*with_token_counts(odd_docs, tokenizer).select("text", "n_tokens").collect())
+    counted = with_token_counts(odd_docs, tokenizer)
+    texts, counts = zip(*counted.select("text", "n_tokens").collect())
     assert len(texts) == odd_docs.count() and list(counts) == library_count(texts)
     assert with_token_counts(no_docs, tokenizer).collect() == []
 

@@ -52,7 +52,8 @@ def test_the_longest_fitting_rule_wins(spark):
 
 def test_scores_are_those_of_witten_bell_models(spark):
     memory = Memory(max_order=3, min_share=0.02)
-    kinds = {"abab.c/0": "allow", "abc.ab/": "allow", "cab-cc/00": "block", "ccc?a": "block", "bz": ""}
+    kinds = {"abab.c/0": "allow", "abc.ab/": "allow", "cab-cc/00": "block", "ccc?a": "block"}
+    kinds["bz"] = "undecided"
 
     def steps(key):
         padded = f"^^^{key}$"
@@ -87,7 +88,8 @@ def test_unseen_urls_are_judged_like_the_examples_unless_a_rule_fits(split_spark
     labelled = [(made_up_url(n, n % 2), "block" if n % 2 else "allow") for n in range(400)]
     examples = table(split_spark, "url string, verdict string", labelled)
     urls = [made_up_url(n, n % 2) for n in range(1000, 1100)] + [made_up_url(1, True)] * 300
-    pages = table(split_spark, "pages", enumerate([*urls, "http://casino-win.trusted.example/bets"]))
+    urls.append("http://casino-win.trusted.example/bets")
+    pages = table(split_spark, "pages", enumerate(urls))
     judged = with_url_verdicts(pages, [Rule("allow", "trusted.example")], examples)
     expected = ["allow", "block"] * 50 + ["block"] * 300 + ["allow"]
     assert column(judged, "verdict", "page_id") == expected
