@@ -22,7 +22,7 @@ def per_group(function: Callable, result_type: str) -> Callable[..., Column]:
     return F.arrow_udf(on_group, result_type)
 
 
-def packed(columns: Sequence[str], where: Column | None = None) -> Column:
+def packed(columns: Sequence[str | Column], where: Column | None = None) -> Column:
     """Aggregate: some numeric columns of a group as one flat array, row after row in any order."""
     row = F.array(*columns).cast("array<double>")
     return F.flatten(F.collect_list(row if where is None else F.when(where, row)))

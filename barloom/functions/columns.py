@@ -5,7 +5,7 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Differences up to this size are rounding noise and must not trigger a trade.
@@ -58,6 +58,12 @@ def within_dates(start: datetime.date | Column, end: datetime.date | Column) ->
     return F.col("ts").between(first, last + F.expr("INTERVAL '23:59:59.999999' HOUR TO SECOND"))
 
 
+def microseconds(time: Column) -> Column:
+    """A date or a time without zone as microseconds since 1970, whatever the session's zone."""
+    since_1970 = time.cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.call_function("div", since_1970, F.expr("INTERVAL '0.000001' SECOND"))
+
+
 def crossover_signal(fast: Column, slow: Column) -> Column:
     """1 while `fast` is above `slow`, else 0. This is a state, not the moment of crossing."""
     return F.when(fast - slow > TOLERANCE, 1).otherwise(0)
@@ -98,6 +104,13 @@ def moments(n: Column, mean: Column, variance: Column) -> Column:
     return F.struct(n.alias("n"), mean.alias("mean"), variance.alias("variance"))
 
 
+def moments_over(value: str, frame: WindowSpec) -> Column:
+    """The `moments` of the non-null values in a frame."""
+    n, mean, variance, high = (f(value).over(frame) for f in (F.count, F.avg, F.var_pop, F.max))
+    # Rounding can put the mean of equal values just beside them.
+    return moments(n, F.when(variance == 0, high).otherwise(mean), variance)
+
+
 def pooled_moments(older: Column, newer: Column) -> Column:
     """The `moments` of two samples together, either of which may be null or empty.
 

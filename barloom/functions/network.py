@@ -32,9 +32,8 @@ LOSSES = {
 OPTIMISERS = {"adam": (0.9, 0.999, True), "rmsprop": (0.0, 0.9, False)}
 LEARNING_RATE = 0.001
 EPSILON = 1e-7
-# Keeps the sums of a dead unit from decaying into subnormal numbers, which are very slow to work
-# on and which single precision reaches within a thousand steps.
-NEGLIGIBLE_GRADIENT = 1e-18
+# A sum of gradients this small can no longer move a weight.
+VANISHED = 1e-100
 
 ROWS_AT_ONCE = 512
 
@@ -106,12 +105,12 @@ class Optimiser:
     """Adam (Kingma and Ba, 2015) or RMSprop for a stack of networks.
 
     A network's *state* is its weights, the decaying sums of its gradients and of their squares,
-    and its number of steps. As one vector it can be stored in a table and averaged between shards.
+    and its number of steps. As one vector it can be stored in a table.
     """
 
-    def __init__(self, states: np.ndarray, name: str = "adam", dtype: type = np.float64):
-        self._vectors = np.stack(np.split(states[:, :-1], 3, axis=1)).astype(dtype)
-        self._steps = states[:, -1:].round()
+    def __init__(self, states: np.ndarray, name: str = "adam", rate: float = LEARNING_RATE):
+        self._vectors = np.stack(np.split(states[:, :-1], 3, axis=1))
+        self._steps, self._rate = states[:, -1:].copy(), rate
         self._decay, self._square_decay, self._corrected = OPTIMISERS[name]
         self.weights = self._vectors[0]
 
@@ -122,13 +121,16 @@ class Optimiser:
     def states(self) -> np.ndarray:
         return np.hstack([*self._vectors, self._steps])
 
+    def flush_vanished(self) -> None:
+        """Zero the sums of dead units before they decay into subnormal numbers, which are slow."""
+        sums = self._vectors[1]
+        sums[np.abs(sums) < VANISHED] = 0
+
     def step(self, gradients: np.ndarray) -> None:
         """Move the first networks of the stack against `gradients`, which are overwritten."""
         weights, sums, squares = self._vectors[:, : len(gradients)]
         steps = self._steps[: len(gradients)]
         steps += 1
-        if gradients.dtype == np.float32:
-            gradients += NEGLIGIBLE_GRADIENT
         sums *= self._decay
         sums += gradients
         squares *= self._square_decay
@@ -136,11 +138,11 @@ class Optimiser:
 
         # These factors turn the two sums into means, without another pass over them.
         root = math.sqrt(1 - self._square_decay)
-        rate = LEARNING_RATE * (1 - self._decay) / root
+        rate = self._rate * (1 - self._decay) / root
         if self._corrected:
             rate = rate * np.sqrt(1 - self._square_decay**steps) / (1 - self._decay**steps)
         change = np.sqrt(squares, out=gradients)
         change += EPSILON / root
         np.divide(sums, change, out=change)
-        change *= np.asarray(rate, change.dtype)
+        change *= rate
         weights -= change

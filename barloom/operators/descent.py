@@ -16,7 +16,7 @@ from barloom.functions.network import WEIGHT_COUNT, Optimiser
 from barloom.functions.shard_training import DESCENT_TYPE, as_examples, average, full_gradient
 from barloom.operators.scoring import usable_networks
 from barloom.operators.series import Series
-from barloom.operators.training import pack_shards, shard_list, spread
+from barloom.operators.training import pack_shards, shard_list, spread, task_count
 from barloom.settings import is_count, require
 from barloom.sources.folders import materialize
 
@@ -69,18 +69,23 @@ def continue_training(
 def _descend_sharded(
     shards: DataFrame, networks: DataFrame, keys: list[str], steps: int, stage: Stage
 ) -> DataFrame:
-    """One Spark job per step, and one more that measures the final weights."""
+    """One Spark job per step, and one more that measures the final weights.
+
+    The shards are partitioned and cached once, so that a step shuffles only the weights.
+    """
 
     def on_shard(weights, train, validation):
         return full_gradient(weights, as_examples(train), as_examples(validation))
 
     listed, most_shards = shard_list(shards, keys)
+    placed = shards.repartition(task_count(shards), *listed.columns).persist()
     measure, update = per_block(on_shard, DESCENT_TYPE), per_block(_next_outcome, OUTCOME_TYPE)
 
     def take_step(outcomes: DataFrame, move: bool) -> DataFrame:
         weights = outcomes.select(*keys, F.slice("outcome.state", 1, WEIGHT_COUNT).alias("weights"))
         validation = F.array().cast("array<double>") if move else F.col("validation")
-        parts = shards.join(listed.join(weights, keys), [*keys, "block"]).select(
+        copies = listed.join(weights, keys).hint("shuffle_hash")
+        parts = placed.join(copies, listed.columns).select(
             *keys, "block", measure("weights", "train", validation).alias("summary")
         )
         measured = merge_blocks(parts, keys, average, most_shards).join(outcomes, keys)
@@ -88,8 +93,11 @@ def _descend_sharded(
 
     first = per_block(_first_outcome, OUTCOME_TYPE)("weights").alias("outcome")
     outcomes = materialize(networks.join(listed, keys, "left_semi").select(*keys, first))
-    for step in range(steps + 1):
-        outcomes = stage(f"progress_at_step_{step}", partial(take_step, outcomes, step < steps))
+    try:
+        for step in range(steps + 1):
+            outcomes = stage(f"progress_at_step_{step}", partial(take_step, outcomes, step < steps))
+    finally:
+        placed.unpersist()
     return outcomes
 
 

@@ -57,13 +57,6 @@ def next_bar_features(bars: Series, split: Split = Split()) -> Series:
     )
 
 
-def past_of_each_year(examples: Series) -> Series:
-    """For each symbol and year of `next_bar_features`, the examples known when the year began."""
-    years = examples.rows.select("symbol", F.year("ts").alias("calendar_year")).distinct()
-    known = examples.fan_out(years, "calendar_year").where("year(target_ts) < calendar_year")
-    return known.with_rows(known.rows.withColumn("split", F.lit("train")))
-
-
 def split_bounds(bars: Series, split: Split) -> DataFrame:
     """The size and the first and last time of each non-empty split of every series."""
     rows = complete_bars(bars).segmented().with_overall({"n": F.count("*")}).own_rows()

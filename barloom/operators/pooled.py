@@ -5,18 +5,33 @@ of its five features. What remains is a relative distance from that level, measu
 typical `move` and compressed by `asinh`, so that a few absurd prices cannot dominate the error.
 """
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from barloom.functions.network import Network
+from barloom.functions.blocks import merge_blocks, per_block
+from barloom.functions.network import LAYER_SIZES, Network, Optimiser, initial_weights
+from barloom.functions.shard_training import (
+    DESCENT_TYPE,
+    as_examples,
+    average,
+    full_gradient,
+    timed_rows,
+    turns,
+)
 from barloom.operators.features import FEATURES
-from barloom.operators.series import Series
-from barloom.operators.training import fit_networks
-from barloom.settings import Training
-
-POOLED_TRAINING = Training(epochs=10, batch_size=256)
+from barloom.operators.training import LEARNABLE, pack, spread
+from barloom.settings import is_count, require, segment_rows
+from barloom.sources.folders import materialize
+
+MODEL_SCHEMA = """
+    model string, train_rows bigint, validation_rows bigint, layer_sizes array<int>,
+    activation string, weights array<double>, train_mse double, validation_mse double,
+    loss array<double>, val_loss array<double>, scaling string, move double"""
 # The range within which a relative move counts towards the typical one.
 SMALLEST_MOVE, LARGEST_MOVE = 1e-4, 0.1
 # Scaled values are kept within this distance of zero, so that everything stays finite.
@@ -25,17 +40,72 @@ SCALED_LIMIT = 20.0
 SCALING = "asinh((value / level - 1) / move), level being the median absolute feature or else 1"
 
 
-def fit_pooled(examples: DataFrame, training: Training = POOLED_TRAINING) -> DataFrame:
-    """The one fitted network with its `scaling` and `move`; no row without train rows."""
-    examples = _with_level(examples)
+@dataclass(frozen=True)
+class PooledTraining:
+    """Every epoch deals all train rows afresh into `batches`, and takes an Adam step on each."""
+
+    epochs: int = 10
+    batches: int = 3
+    learning_rate: float = 0.01
+    seed: int = 0
+
+    def __post_init__(self):
+        require(is_count(self.epochs) and is_count(self.batches), "counts must be at least 1")
+
+
+def fit_pooled(examples: DataFrame, training: PooledTraining = PooledTraining()) -> DataFrame:
+    """The one fitted network with its `scaling` and `move`; no row without train rows.
+
+    The examples lie in many shards, and each step is a Spark job that combines their gradients.
+    """
+    spark, examples = examples.sparkSession, _with_level(examples).where(LEARNABLE)
     distance = _clipped(F.abs(F.col("label") / F.col("level") - 1), SMALLEST_MOVE, LARGEST_MOVE)
-    move = examples.where("split = 'train'").agg(F.round(F.avg(distance), 6)).first()[0]
-    move = F.lit(move).cast("double")
-    scaled = {name: _scaled(name, move) for name in (*FEATURES, "label")}
-    pool = examples.where("label IS NOT NULL").withColumns({"model": F.lit("pooled"), **scaled})
-    return fit_networks(Series.of(pool, ["model"]), training).withColumns(
-        {"scaling": F.lit(SCALING), "move": move}
-    )
+    typical = F.round(F.avg(F.when(F.col("split") == "train", distance)), 6)
+    move, rows = examples.agg(typical, F.count("*")).first()
+    if move is None:
+        return spark.createDataFrame([], MODEL_SCHEMA)
+
+    blocks = max(math.ceil(rows / segment_rows(spark)), spark.sparkContext.defaultParallelism, 2)
+    # Symbols share their times, so a hash of both tells the rows apart instead.
+    identity = F.shiftrightunsigned(F.xxhash64("symbol", "ts"), 11)
+    scaled = {name: _scaled(name, F.lit(move)) for name in (*FEATURES, "label")}
+    pool = examples.withColumns({"block": identity % blocks, **scaled})
+    shards = materialize(spread(pack(pool, ["block"], identity), ["block"]))
+    model = {"model": "pooled", "layer_sizes": LAYER_SIZES, "activation": "relu"}
+    model |= {"scaling": SCALING, "move": move} | _descend(shards, blocks, training)
+    return spark.createDataFrame([model], MODEL_SCHEMA)
+
+
+def _descend(shards: DataFrame, blocks: int, training: PooledTraining) -> dict:
+    start = Optimiser.first_state(initial_weights(np.random.default_rng(training.seed)))
+    optimiser = Optimiser(start[np.newaxis], rate=training.learning_rate)
+    (weights,) = optimiser.weights
+
+    def measured(epoch: int, batch: int, batches: int) -> Row:
+        """The first batch of an epoch also validates the weights of the epoch before."""
+
+        def on_shard(train: np.ndarray, validation: np.ndarray) -> dict:
+            rows = timed_rows(train)
+            rows = rows[(turns(rows, training.seed, epoch) >> 32) % batches == batch, 1:]
+            return full_gradient(weights, rows, as_examples(validation))
+
+        validation = F.col("validation") if batch == 0 else F.array().cast("array<double>")
+        summary = per_block(on_shard, DESCENT_TYPE)("train", validation).alias("summary")
+        return merge_blocks(shards.select("block", summary), [], average, blocks).collect()[0][0]
+
+    loss, val_loss = [], []
+    for epoch in range(training.epochs):
+        steps = []
+        for batch in range(training.batches):
+            steps.append(measured(epoch, batch, training.batches))
+            optimiser.step(np.array([steps[-1].gradient]))
+        squares = sum(step.train_mse * step.train_rows for step in steps)
+        loss.append(squares / sum(step.train_rows for step in steps))
+        val_loss.append(steps[0].validation_mse)
+    final = measured(0, 0, batches=1).asDict() | {"weights": weights.tolist(), "loss": loss}
+    if final["validation_rows"] == 0:
+        return final | {"validation_mse": None}
+    return final | {"val_loss": [*val_loss[1:], final["validation_mse"]]}
 
 
 def pooled_forecast(examples: DataFrame, model: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, SparkSession
 
 from barloom.functions.network import ACTIVATIONS, LOSSES, OPTIMISERS
+from barloom.sources.tables import MEASURES
 
 SEGMENT_ROWS_SETTING = "spark.barloom.segmentRows"
 DEFAULT_SEGMENT_ROWS = 65_536
 
+# The measure that serves as the price.
+MEASURE = "adj_close"
 # Window sizes to compare, in rows.
 SWEEP_SIZES = (4015, 1825, 730, 180, 90)
 
@@ -61,6 +64,25 @@ class Money:
         require(isinstance(self.order_size, (int, Column)), "order_size must be a whole number")
 
 
+@dataclass(frozen=True)
+class Trading:
+    """The `measure` that strategies trade, their `windows`, and an account's `money`."""
+
+    measure: str = MEASURE
+    windows: Windows = Windows()
+    money: Money = Money()
+
+    def __post_init__(self):
+        require(self.measure in MEASURES, f"measure must be one of {', '.join(MEASURES)}")
+
+
+@dataclass(frozen=True)
+class Rerun(Trading):
+    """`Trading`, followed by a rerun on the predicted adjusted close with `forecast_windows`."""
+
+    forecast_windows: Windows = FORECAST_WINDOWS
+
+
 @dataclass(frozen=True)
 class Split:
     """The shares of a series that train and validate a network. The rest is predicted."""
@@ -78,18 +100,18 @@ class Split:
 
 @dataclass(frozen=True)
 class Training:
-    """How a price network is trained."""
+    """How a price network is trained. A column gives each series its own number."""
 
-    epochs: int = 50
-    batch_size: int = 32
+    epochs: int | Column = 50
+    batch_size: int | Column = 32
     activation: str = "relu"
     optimiser: str = "adam"
     loss: str = "mse"
     seed: int = 0
 
     def __post_init__(self):
-        require(is_count(self.epochs), "epochs must be at least 1")
-        require(is_count(self.batch_size), "batch_size must be at least 1")
+        for name, count in {"epochs": self.epochs, "batch_size": self.batch_size}.items():
+            require(isinstance(count, Column) or is_count(count), f"{name} must be at least 1")
         choices = {"activation": ACTIVATIONS, "optimiser": OPTIMISERS, "loss": LOSSES}
         for name, known in choices.items():
             require(getattr(self, name) in known, f"{name} must be one of {', '.join(known)}")

@@ -1,14 +1,18 @@
 """Training and scoring: exact where the arithmetic is fixed, else by held-out accuracy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from barloom.functions import shard_training
 from barloom.functions.network import ACTIVATIONS, LOSSES, Network, initial_weights
 from barloom.functions.shard_training import Shard, train_whole
 from barloom.operators.bars import bar_series
 from barloom.operators.descent import continue_training
 from barloom.operators.features import feature_table
+from barloom.operators.pooled import PooledTraining, fit_pooled
 from barloom.operators.scoring import forecast_errors
 from barloom.operators.training import fit_networks
 from barloom.plans import networks
@@ -69,26 +73,60 @@ def test_the_gradient_matches_finite_differences(activation, loss):
         assert change == pytest.approx(gradient @ step, rel=1e-5)
 
 
-def test_one_batch_per_epoch_is_adam_as_published():
-    rows = pd.DataFrame(bars_of(A=random_walk(1, 30))).assign(label=random_walk(2, 30))
-    block = rows[[*by_hand.FEATURES, "label"]].to_numpy()
-    (trained,) = train_whole([Shard(block, block, Training(epochs=10), seed=7)])
+@pytest.mark.parametrize("length, batch_size", [(30, 32), (1300, 10**9)])
+def test_one_batch_per_epoch_is_adam_as_published(length, batch_size):
+    rows = pd.DataFrame(bars_of(A=random_walk(1, length))).assign(label=random_walk(2, length))
+    block = rows.reset_index()[["index", *by_hand.FEATURES, "label"]].to_numpy()
+    (trained,) = train_whole([Shard(block, block, Training(10, batch_size, seed=7))])
 
     start = initial_weights(np.random.default_rng(7))
     errors = [by_hand.squared_error(by_hand.adam_steps(start, rows, n), rows) for n in range(11)]
-    np.testing.assert_allclose(trained["loss"], errors[:-1], rtol=1e-3)
-    np.testing.assert_allclose(trained["val_loss"], errors[1:], rtol=1e-3)
+    np.testing.assert_allclose(trained["loss"], errors[:-1], rtol=1e-9)
+    np.testing.assert_allclose(trained["val_loss"], errors[1:], rtol=1e-9)
 
 
 @pytest.mark.parametrize("training", networks.TUNING_CANDIDATES)
 def test_a_stack_trains_each_network_exactly_as_if_it_were_alone(training):
     random = np.random.default_rng(0)
-    blocks = [random.normal(50, 1, (rows, 6)) for rows in (1, 31, 32, 33, 200, 0, 130, 64, 500)]
-    shards = [Shard(block, block[:9], training, seed) for seed, block in enumerate(blocks)]
+    blocks = [random.normal(50, 1, (rows, 7)) for rows in (1, 31, 32, 33, 200, 0, 130, 64, 500)]
+    shards = [Shard(rows, rows[:9], replace(training, seed=n)) for n, rows in enumerate(blocks)]
     for shard, together in zip(shards, train_whole(shards)):
         np.testing.assert_equal(together, train_whole([shard])[0])
 
 
+@pytest.mark.parametrize("batch_size", [1, 32, 700])
+@pytest.mark.parametrize("legs", [1, 2, 7, 500])
+def test_where_a_chain_is_cut_changes_no_bit(batch_size, legs):
+    rows = np.random.default_rng(0).normal(50, 1, (900, 7))
+    shard = Shard(rows, rows[:9], Training(epochs=3, batch_size=batch_size, seed=5))
+    progress = shard_training.first_progress(5)
+    for leg in range(legs):
+        stretch = [part.values() for part in shard_training.stretch_of(shard, leg, legs)]
+        progress = shard_training.train_stretch(shard.training, len(rows), progress, stretch)
+    measured = shard_training.errors(shard, progress["snapshots"])
+    np.testing.assert_equal(shard_training.fitted(progress, measured), train_whole([shard])[0])
+
+
+def test_networks_do_not_depend_on_the_size_of_a_segment(spark, split_spark, odd_dir):
+    whole, cut = (
+        local(fit_networks(examples_in(session, odd_dir), Training(epochs=12)), "symbol")
+        for session in (spark, split_spark)
+    )
+    for name in ("weights", "loss"):
+        np.testing.assert_array_equal(np.stack(whole[name]), np.stack(cut[name]))
+    np.testing.assert_allclose(np.stack(whole.val_loss), np.stack(cut.val_loss), rtol=1e-10)
+
+
+def test_the_pooled_network_does_not_depend_on_its_shards(spark, split_spark, odd_dir):
+    whole, cut = (
+        fit_pooled(examples_in(session, odd_dir).rows, PooledTraining(epochs=2)).first()
+        for session in (spark, split_spark)
+    )
+    for name in ("weights", "loss", "val_loss"):
+        np.testing.assert_allclose(whole[name], cut[name], rtol=1e-9, atol=1e-12)
+    assert whole.loss[1] < whole.loss[0]
+
+
 def test_labels_lag_and_splits_round_down_in_double_arithmetic(any_spark, tmp_path):
     write_tables(tmp_path, bars=bars_of(FALL=[5, 4, 3, 1], ONE=[2], LONG=random_walk(1, 720)))
     rows = local(networks.feature_table(any_spark, str(tmp_path)), "ts").groupby("symbol")
@@ -222,8 +260,8 @@ def test_one_pooled_model_serves_cents_and_thousands(spark, odd_dir, tmp_path):
     assert list(stored(tmp_path / "loss_history").epoch) == list(range(1, 11))
 
 
-def test_tuned_settings_reproduce_their_error_and_never_lose_to_the_default(spark, odd_dir):
-    tuned = local(networks.tune_network_settings(spark, odd_dir)).set_index("symbol")
+def test_tuned_settings_reproduce_their_network_and_never_lose(spark, odd_dir, tmp_path):
+    tuned = local(networks.tune_network_settings(spark, odd_dir, str(tmp_path))).set_index("symbol")
     assert tuned.index.is_unique and (tuned.validation_mse <= tuned.baseline_mse).all()
 
     best = tuned.loc["LEAD"]
@@ -232,6 +270,8 @@ def test_tuned_settings_reproduce_their_error_and_never_lose_to_the_default(spar
     )
     refitted = local(fit_networks(examples_in(spark, odd_dir).where("symbol = 'LEAD'"), training))
     assert refitted.validation_mse[0] == best.validation_mse
+    written = stored(tmp_path / "networks").set_index("symbol")
+    assert list(refitted.weights[0]) == list(written.weights["LEAD"])
 
 
 def descended_by_hand(data_dir: str, tables: dict, steps: int) -> pd.DataFrame:
