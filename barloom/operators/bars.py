@@ -64,8 +64,14 @@ def newer_bars(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def bar_series(bars: DataFrame) -> Series:
-    """Each symbol's current bars. Long series are found from the raw rows, by a mere scan."""
-    return Series.of(bars).transform(current_bars)
+    """Each symbol's current bars. Long series are found from the raw rows, by a mere scan.
+
+    If there are none, one shuffle by symbol serves both the choice of versions and the windows.
+    """
+    versions = Series.of(bars)
+    if versions.oversized is None:
+        versions = versions.with_rows(bars.repartition("symbol"))
+    return versions.transform(current_bars)
 
 
 def price_column(bars: DataFrame, measure: str = "adj_close") -> DataFrame:

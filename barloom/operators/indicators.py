@@ -8,23 +8,21 @@ current row, and are shorter at the start of a series.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import (
     TOLERANCE,
     by_magnitude,
-    moments,
+    moments_over,
     pooled_moments,
     sample_deviation,
 )
 from barloom.operators.series import Segments, Series
+from barloom.operators.wide_windows import Size, segmented_for
 
-Size = int | Column
-
-# Beyond this many spans, all older rows together weigh less than 2**-66 of an exponential mean,
-# which is below the precision of a double.
-SPANS_REMEMBERED = 23
+# A weight of e to the minus this is zero in double precision.
+UNDERFLOW = 746.0
 
 
 def with_trailing_means(segments: Segments, value: str, sizes: Mapping[str, Size]) -> Segments:
@@ -32,19 +30,20 @@ def with_trailing_means(segments: Segments, value: str, sizes: Mapping[str, Size
 
     A window's sum is the difference of two running sums. A plain running sum would round as it
     grows, and that noise turns into trades on a flat price. So the values are summed in parts, see
-    `by_magnitude`. Needs a lookback of the largest size.
+    `by_magnitude`. Needs a lookback of the largest size, or segments from `segmented_for`.
     """
     parts = by_magnitude(F.col(value))
     sums = F.struct(*(F.sum(part).over(segments.so_far).alias(part) for part in parts))
     before = {f"{name}_before": segments.previous("sums", size) for name, size in sizes.items()}
 
+    def window_sum(name: str, part: str) -> Column:
+        nearby = F.expr(f"sums.{part} - zeroifnull({name}_before.{part})")
+        is_wide = f"{name}_wide_sums" in segments.rows.columns
+        return F.coalesce(f"{name}_wide_sums.{part}", nearby) if is_wide else nearby
+
     def mean(name: str, size: Size) -> Column:
         n = F.least(F.col("row_no") + 1, F.lit(size))
-        excess = sum(
-            F.expr(f"sums.{part} - zeroifnull({name}_before.{part})") - n * F.col(part)
-            for part in parts
-        )
-        return F.col(value) + excess / n
+        return F.col(value) + sum(window_sum(name, part) - n * F.col(part) for part in parts) / n
 
     return (
         segments.with_columns(parts)
@@ -63,18 +62,21 @@ def with_trailing_scores(segments: Segments, values: Sequence[str], size: Size)
 
     With the series tiled in runs of `size` rows, every window is the end of one tile plus the
     start of the next. Both are running frames, and as nothing is ever subtracted, an outlier
-    leaves no trace once it is out of the window. Needs a lookback of `size`.
+    leaves no trace once it is out of the window. Needs a lookback of `size`, or segments from
+    `segmented_for`.
     """
     segments = segments.tiled(size)
     tile, start = segments.partition("tile"), Window.unboundedPreceding
     rest_of_tile = tile.orderBy(F.desc(segments.order)).rowsBetween(start, -1)
     tile_so_far = tile.orderBy(segments.order).rowsBetween(start, 0)
-    older = {f"{value}_older": _moments_over(value, rest_of_tile) for value in values}
-    newer = {f"{value}_newer": _moments_over(value, tile_so_far) for value in values}
+    older = {f"{value}_older": moments_over(value, rest_of_tile) for value in values}
+    newer = {f"{value}_newer": moments_over(value, tile_so_far) for value in values}
     windows, statistics, scores = {}, {}, {}
     for value in values:
         window, avg, stdev = f"{value}_window", f"{value}_avg", f"{value}_stdev"
         windows[window] = pooled_moments(F.col(f"{value}_older"), F.col(f"{value}_newer"))
+        if f"{value}_wide_moments" in segments.rows.columns:
+            windows[window] = F.coalesce(f"{value}_wide_moments", windows[window])
         deviation = sample_deviation(F.col(window))
         statistics[avg] = F.col(window)["mean"]
         statistics[stdev] = F.when(deviation <= TOLERANCE, 0.0).otherwise(deviation)
@@ -90,52 +92,77 @@ def with_trailing_scores(segments: Segments, values: Sequence[str], size: Size)
     )
 
 
-def _moments_over(value: str, frame: WindowSpec) -> Column:
-    n, mean, variance, high = (f(value).over(frame) for f in (F.count, F.avg, F.var_pop, F.max))
-    # Rounding can put the mean of equal values just beside them.
-    return moments(n, F.when(variance == 0, high).otherwise(mean), variance)
-
-
-def exponential_lookback(span: Size) -> Size:
-    """How many earlier rows have any effect on an exponential mean."""
-    return (span if isinstance(span, int) else span.cast("long")) * SPANS_REMEMBERED
-
-
 def with_exponential_mean(
     segments: Segments, value: str, span: Size, name: str, known: Column | None = None
 ) -> Segments:
     """Add the mean of the whole history, the row `i` back having the normalised weight `r**i`.
 
     Here `r = 1 - 2 / (span + 1)`. What is summed is how far the value leads its mean, which is a
-    decaying sum of past *changes*, so a flat series equals its mean exactly. That sum is a running
-    sum of terms scaled by `r**-offset`. The scale restarts in every tile to stay finite, and a
-    tile is so long that only the one before it still counts.
+    decaying sum of past *changes*, so a flat series equals its mean exactly. A segment's first row
+    takes over that sum from all segments before it, so a lookback of 1 serves any span.
 
     `known` continues a series whose older rows are gone: it is the mean on its first row.
     """
-    memory = exponential_lookback(span)
-    # Null for a span of 1, which makes the lead null and the mean the value itself.
+    # `log_r` is null for a span of 1, which makes the lead null and the mean the value itself.
     log_r = F.log1p(-2 / (F.lit(span) + 1.0))
-    r, offset = F.exp(log_r), F.col("row_no") % memory
     weight_before, weight = (-F.expm1((F.col("row_no") + more) * log_r) for more in (0, 1))
-    impulse = (F.col(value) - segments.previous(value)) * r * weight_before
+    impulse = (F.col(value) - segments.previous(value)) * F.exp(log_r) * weight_before
     if known is not None:
-        impulse = F.coalesce(impulse, (F.col(value) - known) * weight)
-
-    tiled = segments.with_columns({"impulse": impulse, "fade": F.exp(offset * log_r)}).tiled(memory)
-    start, fade = Window.unboundedPreceding, F.col("fade")
-    tile_so_far = tiled.partition("tile").orderBy(tiled.order).rowsBetween(start, 0)
-    tile_end = F.when(offset == memory - 1, F.col("in_tile"))
-    earlier_tile = F.last(tile_end, ignorenulls=True).over(tiled.window.rowsBetween(start, -1))
-    lead = (F.col("in_tile") + F.zeroifnull("earlier_tile") * r * fade) / weight
+        start = F.when(F.zeroifnull("segment") == 0, (F.col(value) - known) * weight)
+        impulse = F.coalesce(impulse, start)
+    segments = segments.with_columns({"impulse": impulse, "log_r": log_r})
+    if segments.is_split:
+        opened = {"impulse": F.coalesce("impulse", "outside.impulse")}
+        segments = segments.combined_with(_opening_sums(segments), opened)
+    segments = segments.tiled(_tile_rows(log_r))
+    rows = _with_decayed(segments.rows, [*segments.keys, "segment"], segments.order, log_r)
+    mean = F.col(value) - F.zeroifnull(F.col("decayed") / weight)
+    return segments.with_rows(rows.withColumn(name, mean).drop("impulse", "log_r", "decayed"))
+
+
+def _tile_rows(log_r: Column) -> Column:
+    return F.ceil(-UNDERFLOW / log_r)
+
+
+def _with_decayed(rows: DataFrame, series: Sequence[str], order: str, log_r: Column) -> DataFrame:
+    """Add `decayed`: the sum of each `impulse` so far, times `r` for every `row_no` since.
+
+    That is a running sum of terms scaled by `r**-offset`. To stay finite, the scale is centred in
+    each `tile`. A tile is so long that the weight of anything before the previous one is zero.
+    """
+    size, scaled = _tile_rows(log_r), F.col("impulse") / F.col("fade")
+    offset = F.col("row_no") % size
+    in_tile = Window.partitionBy(*series, "tile").orderBy(order)
+    tile_before = Window.partitionBy(*series).orderBy("tile").rangeBetween(-1, -1)
+    near = F.sum(scaled).over(in_tile.rowsBetween(Window.unboundedPreceding, 0)) * F.col("fade")
+    far = F.sum(scaled).over(tile_before) * F.exp(size / 2 * log_r) * F.exp(offset * log_r)
     return (
-        tiled.with_columns({"in_tile": F.sum(F.col("impulse") / fade).over(tile_so_far) * fade})
-        .with_columns({"earlier_tile": earlier_tile})
-        .with_columns({name: F.col(value) - F.zeroifnull(lead)})
-        .drop("impulse", "fade", "in_tile", "earlier_tile")
+        rows.withColumn("fade", F.exp((offset - size / 2) * log_r))
+        .withColumn("decayed", F.zeroifnull(near))
+        .withColumn("decayed", F.col("decayed") + F.zeroifnull(far))
+        .drop("fade")
     )
 
 
+def _opening_sums(segments: Segments) -> DataFrame:
+    """The decayed sum on the first row of each segment but the first, as its `impulse`."""
+    keys, log_r = segments.keys, F.col("log_r")
+    rows = segments.rows.where("segment IS NOT NULL")
+    in_order = Window.partitionBy(*keys).orderBy("segment")
+    following = F.lead(F.struct("segment", "row_no")).over(in_order)
+    starts = rows.groupBy(*keys, "segment").agg(F.min("row_no").alias("row_no"))
+    faded = F.col("impulse") * F.exp((F.col("next.row_no") - F.col("row_no")) * log_r)
+    handed_on = (
+        rows.join(starts.select(*keys, "segment", following.alias("next")), [*keys, "segment"])
+        .where("row_no <= next.row_no")
+        .groupBy(*keys, "next", "log_r")
+        .agg(F.sum(faded).alias("impulse"))
+        .select(*keys, "next.*", "log_r", "impulse")
+        .withColumn("tile", F.floor(F.col("row_no") / _tile_rows(log_r)))
+    )
+    return _with_decayed(handed_on, keys, "segment", log_r).withColumn("impulse", F.col("decayed"))
+
+
 def first_difference(segments: Segments, value: Column) -> Column:
     """The change of `value` since the row before, null on the first. Needs a lookback of 1."""
     return value - segments.previous(value)
@@ -157,26 +184,29 @@ def with_lag_min_fill(segments: Segments, value: str, name: str, **overall: Colu
 def window_sweep(prices: Series, sizes: Sequence[int]) -> DataFrame:
     """The price as `actual`, beside one trailing mean `window_<size>` per size."""
     means = {f"window_{size}": size for size in sizes}
-    swept = with_trailing_means(prices.segmented(max(sizes)), "price", means)
+    segments = segmented_for(prices, {name: ("price", size) for name, size in means.items()}, {})
+    swept = with_trailing_means(segments, "price", means)
     return swept.own_rows().select(*prices.keys, "ts", F.col("price").alias("actual"), *means)
 
 
 def rolling_mean(series: Series, value: str, size: Size) -> DataFrame:
     """Each value with the `avg` of the last `size` rows."""
-    smoothed = with_trailing_means(series.segmented(size), value, {"avg": size})
+    segments = segmented_for(series, {"avg": (value, size)}, {})
+    smoothed = with_trailing_means(segments, value, {"avg": size})
     return smoothed.own_rows().select(*series.keys, "ts", value, "avg")
 
 
 def rolling_zscore(series: Series, value: str, size: Size) -> DataFrame:
     """Each value with the `avg` and `stdev` of the last `size` rows, and its `z_score`."""
-    scored = with_trailing_scores(series.segmented(size), [value], size).own_rows()
+    segments = segmented_for(series, {}, {value: size})
+    scored = with_trailing_scores(segments, [value], size).own_rows()
     names = {f"{value}_avg": "avg", f"{value}_stdev": "stdev", f"{value}_z": "z_score"}
     return scored.select(*series.keys, "ts", value, *names).withColumnsRenamed(names)
 
 
 def ewm_mean(prices: Series, spans: Sequence[int]) -> DataFrame:
     """The price beside one exponential mean `ewm_<span>` per span."""
-    segments = prices.segmented(exponential_lookback(max(spans)))
+    segments = prices.segmented(lookback=1)
     means = {f"ewm_{span}": span for span in spans}
     for name, span in means.items():
         segments = with_exponential_mean(segments, "price", span, name)

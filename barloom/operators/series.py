@@ -86,7 +86,8 @@ class Series:
     def segmented(self, lookback: int | Column = 0) -> Segments:
         """Cut the series so that every row finds `lookback` earlier rows in its own segment.
 
-        `lookback` may be a column that is constant within a series.
+        `lookback` may be a column that is constant within a series. A segment is at least that
+        long, so windows of unknown width go through `wide_windows.segmented_for`.
         """
         is_split = self.oversized is not None
         if is_split:
@@ -181,7 +182,7 @@ class Segments:
         )
         combined = {name: F.col(name) + F.zeroifnull(f"outside.{name}") for name in sums}
         combined |= {name: F.greatest(name, f"outside.{name}") for name in maxima}
-        return local._combined_with(carried, combined)
+        return local.combined_with(carried, combined)
 
     def with_overall(self, aggregates: Mapping[str, Column]) -> Segments:
         """Add aggregates of the whole series to each of its rows."""
@@ -198,15 +199,18 @@ class Segments:
         combined = {
             name: F.expr(f"IF(segment IS NULL, {name}, outside.{name})") for name in aggregates
         }
-        return local._combined_with(overall, combined)
+        return local.combined_with(overall, combined)
 
     def _split_rows(self) -> DataFrame:
         """The rows of the series that were cut. Spark pushes this filter below the windows."""
         return self.own_rows().where(F.col("segment").isNotNull())
 
-    def _combined_with(self, per_segment: DataFrame, combined: Mapping[str, Column]) -> Segments:
-        """Join a table of one row per segment as the struct `outside`, and use it in `combined`."""
+    def combined_with(self, per_segment: DataFrame, combined: Mapping[str, Column]) -> Segments:
+        """Join a table of one row per segment as the struct `outside`, and use it in `combined`.
+
+        The table is stored first. It derives from these rows, so it would double their plan.
+        """
         on = [*self.keys, "segment"]
-        outside = per_segment.select(*on, F.struct(*combined).alias("outside"))
+        outside = materialize(per_segment.select(*on, F.struct(*combined).alias("outside")))
         joined = self.with_rows(self.rows.join(outside, on, "left"))
         return joined.with_columns(combined).drop("outside")

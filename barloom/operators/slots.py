@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
+from barloom.functions.columns import microseconds
 from barloom.operators.skew import HotKeys
 from barloom.settings import segment_rows
 from barloom.sources.folders import materialize
@@ -32,11 +33,11 @@ def assign_segments(
 ) -> DataFrame:
     """Add `segment` and its `first_row`, and copy rows as `warm_up` to the segments after them.
 
-    Only the oversized series are counted and joined. The others pass by with a null segment.
+    Only oversized series are stored, counted and joined. The others pass by with a null segment.
     """
     usual = segment_rows(rows.sparkSession)
     limit = max(usual, 2 * math.isqrt(oversized.most_parts * usual))
-    divisions, long_rows = [oversized], oversized.only(rows)
+    divisions, long_rows = [oversized], materialize(oversized.only(rows))
     reach = F.max(lookback).cast("long").alias("lookback")
     while True:
         slotted, slots = _assign_slots(long_rows, divisions, order, limit)
@@ -63,7 +64,7 @@ def _as_number(rows: DataFrame, column: str) -> Column:
         return F.col(column).cast("double") / 2
     if isinstance(kind, TimestampType):
         return F.unix_micros(column)
-    return F.expr(f"(`{column}` - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")
+    return microseconds(F.col(column))
 
 
 def _census(rows: DataFrame, groups: Sequence[str], order: str, *more: Column) -> DataFrame:

@@ -21,6 +21,7 @@ from barloom.functions.columns import choose, crossover_signal, threshold_signal
 from barloom.operators import indicators
 from barloom.operators.panel import SIGNAL_LOOKBACK, Panel, Track
 from barloom.operators.series import Segments, Series
+from barloom.operators.wide_windows import Size, segmented_for
 from barloom.settings import Windows, require
 
 # Strategy codes in the order that breaks ties, with the labels used in reports.
@@ -57,9 +58,13 @@ def strategy_panel(
     For `pt` the rows need `partner_price` and `cointegrated`, the latter null for a series that
     has no partner; `barloom.operators.cointegration.with_verdict` adds it.
     """
-    long = indicators.exponential_lookback(windows.long) if "emac" in strategies else windows.long
-    lookback = F.greatest(F.lit(long), F.lit(windows.short)).cast("long") + SIGNAL_LOOKBACK
-    return panel_over(prices.segmented(lookback), strategies, windows, on_fail)
+    if "pt" in strategies:
+        spread = F.expr("CASE WHEN cointegrated THEN partner_price - price END")
+        prices = prices.with_rows(prices.rows.withColumn("spread", spread))
+    means = {name: ("price", size) for name, size in _means(strategies, windows).items()}
+    scores = dict.fromkeys(_scored(strategies), windows.long)
+    segments = segmented_for(prices, means, scores, spare=SIGNAL_LOOKBACK)
+    return panel_over(segments, strategies, windows, on_fail)
 
 
 def panel_over(
@@ -69,22 +74,15 @@ def panel_over(
     on_fail: str = "hold",
     known_ewm: Column | None = None,
 ) -> Panel:
-    """`strategy_panel` for series that are already segmented. Indicators are computed once."""
+    """`strategy_panel` for segmented series, which for `pt` have their `spread`."""
     require(set(strategies) <= set(ALL_STRATEGIES), f"strategies are {', '.join(ALL_STRATEGIES)}")
-    scored = ["price"] if "mr" in strategies else []
-    if "pt" in strategies:
-        spread = F.expr("CASE WHEN cointegrated THEN partner_price - price END")
-        segments = segments.with_columns({"spread": spread})
-        scored.append("spread")
+    means, scored = _means(strategies, windows), _scored(strategies)
+    if means:
+        segments = indicators.with_trailing_means(segments, "price", means)
     if "emac" in strategies:
         segments = indicators.with_exponential_mean(
             segments, "price", windows.long, "ewm", known_ewm
         )
-    means = {"short_avg": windows.short} if "dmac" in strategies else {}
-    if "price" not in scored:
-        means["price_avg"] = windows.long
-    if "mac" in strategies or "dmac" in strategies:
-        segments = indicators.with_trailing_means(segments, "price", means)
     if scored:
         segments = indicators.with_trailing_scores(segments, scored, windows.long)
 
@@ -96,6 +94,16 @@ def panel_over(
     return panel.with_fields(signal=lambda track: track["signal"]).with_fields(position=position)
 
 
+def _means(strategies: Sequence[str], windows: Windows) -> dict[str, Size]:
+    """The means that are compared. They must round alike, so none is borrowed from `mr`."""
+    needs = {"long_avg": ({"mac", "dmac"}, windows.long), "short_avg": ({"dmac"}, windows.short)}
+    return {name: size for name, (users, size) in needs.items() if users.intersection(strategies)}
+
+
+def _scored(strategies: Sequence[str]) -> list[str]:
+    return [value for code, value in {"mr": "price", "pt": "spread"}.items() if code in strategies]
+
+
 def _track(code: str, on_fail: str) -> Track:
     def crossing(fast: str, slow: str, **lines: str) -> Track:
         shown = {field: F.col(name) for field, name in lines.items()}
@@ -112,9 +120,9 @@ def _track(code: str, on_fail: str) -> Track:
 
     match code:
         case "mac":
-            fields = crossing("price", "price_avg", avg="price_avg")
+            fields = crossing("price", "long_avg", avg="long_avg")
         case "dmac":
-            fields = crossing("short_avg", "price_avg", avg="short_avg", lavg="price_avg")
+            fields = crossing("short_avg", "long_avg", avg="short_avg", lavg="long_avg")
         case "emac":
             fields = crossing("price", "ewm", avg="ewm")
         case "mr":

@@ -7,9 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barloom.operators import indicators
+from barloom.operators import indicators, wide_windows
 from barloom.operators.series import Series
 from tests import by_hand
+from tests.conftest import TINY_SEGMENT
 from tests.support import assert_same_rows, local, price_frame, random_walk, series
 
 CENTS = st.integers(-10_000, 1_000_000).map(lambda cents: cents / 100)
@@ -17,7 +18,7 @@ SIZED_SERIES = st.tuples(st.integers(1, 40), st.lists(CENTS, min_size=1, max_siz
 
 
 def all_indicators(prices: Series, size) -> pd.DataFrame:
-    segments = prices.segmented(indicators.exponential_lookback(size))
+    segments = wide_windows.segmented_for(prices, {"mean": ("price", size)}, {"price": size}, 1)
     segments = indicators.with_trailing_means(segments, "price", {"mean": size})
     segments = indicators.with_trailing_scores(segments, ["price"], size)
     segments = indicators.with_exponential_mean(segments, "price", size, "weighted")
@@ -57,6 +58,31 @@ def test_a_long_series_keeps_full_precision(any_spark, size):
     assert_same_rows(actual, expected_indicators(frame), rtol=1e-11, atol=1e-10)
 
 
+def test_windows_of_any_width_leave_the_segments_bounded(split_spark, monkeypatch):
+    monkeypatch.setattr(wide_windows, "NARROW_ROWS", 1)
+    walk = random_walk(1, 1_200)
+    cases = {
+        "NARROW": (walk, 20),
+        "WIDE": (walk, 250),
+        "WIDER_THAN_ALL": (walk, 10**7),
+        "UNCUT": (walk[:50], 10**7),
+        "SETTLING": ([4321.0, *[43.21] * 700], 150),
+    }
+    frame = pd.concat(
+        price_frame(**{name: values}).assign(window=size) for name, (values, size) in cases.items()
+    ).reset_index(drop=True)
+    actual = all_indicators(series(split_spark, frame), F.col("window"))
+    assert actual.groupby(["symbol", "segment"]).size().max() < 2 * TINY_SEGMENT
+    assert_same_rows(actual, expected_indicators(frame), rtol=1e-10, atol=1e-10)
+
+
+def test_the_exponential_mean_forgets_no_row_that_still_has_weight(any_spark):
+    frame = price_frame(SPIKED=[1.0, 1e120, *[1.0] * 2_500])
+    actual = indicators.ewm_mean(series(any_spark, frame), [2, 9])
+    expected = frame.assign(**{f"ewm_{n}": frame.price.ewm(span=n).mean() for n in (2, 9)})
+    assert_same_rows(actual, expected, rtol=1e-11)
+
+
 def test_a_flat_series_equals_its_means_at_any_magnitude(any_spark):
     frame = price_frame(CENTS=[0.7] * 500, HUGE=[123_456_789_012.34] * 500)
     rows = all_indicators(series(any_spark, frame), 7)
@@ -73,9 +99,11 @@ def test_an_outlier_leaves_no_trace_once_it_is_out_of_the_window(any_spark):
     assert_same_rows(actual, expected_indicators(frame)[after].drop(columns="weighted"), atol=1e-13)
 
 
-def test_nulls_take_up_rows_of_a_window_but_are_not_counted(any_spark):
-    values = random_walk(2, 300)
-    values[[0, 1, 20, 22, *range(100, 130)]] = np.nan
+@pytest.mark.parametrize("size", [12, 210])
+def test_nulls_take_up_rows_of_a_window_but_are_not_counted(any_spark, monkeypatch, size):
+    monkeypatch.setattr(wide_windows, "NARROW_ROWS", 1)
+    values = random_walk(2, 800)
+    values[[0, 1, 20, 22, *range(100, 130), *range(400, 650)]] = np.nan
     frame = price_frame(GAPS=values)
-    actual = indicators.rolling_zscore(series(any_spark, frame), "price", 12)
-    assert_same_rows(actual, frame.join(by_hand.trailing(frame.price, 12)))
+    actual = indicators.rolling_zscore(series(any_spark, frame), "price", size)
+    assert_same_rows(actual, frame.join(by_hand.trailing(frame.price, size)))

@@ -43,7 +43,15 @@ def test_windows_over_time_are_partitioned_by_segment_and_stay_in_the_jvm(
 def test_four_strategies_and_their_accounts_share_one_shuffle(spark, odd_dir, capsys):
     plan = plan_of(backtests.yearly_performance(spark, odd_dir), capsys)
     shuffles = re.findall(r"hashpartitioning\((.*)\)", plan)
-    assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [["symbol", "ts"], ["symbol"]]
+    assert [re.findall(r"(\w+)#", keys) for keys in shuffles] == [["symbol"]]
+
+
+def test_cutting_a_series_adds_no_windows_for_its_running_totals(
+    spark, split_spark, odd_dir, capsys
+):
+    plans = (plan_of(backtests.max_drawdown(s, odd_dir), capsys) for s in (spark, split_spark))
+    whole, cut = (len(re.findall(r"\(\d+\) Window", plan)) for plan in plans)
+    assert whole < cut <= whole + 3
 
 
 def test_a_scan_reads_only_the_symbols_dates_and_columns_it_needs(spark, odd_dir, capsys):

@@ -124,3 +124,13 @@ def test_a_trade_and_a_drawdown_may_span_many_segments(any_spark):
 def test_impossible_settings_are_refused(settings, arguments):
     with pytest.raises(ValueError):
         settings(**arguments)
+
+
+def test_the_panel_signals_like_each_strategy_alone_at_any_magnitude(spark):
+    values = np.random.default_rng(0).uniform(2, 6, 400)
+    prices = series(spark, price_frame(**{f"E{e}": values * 10.0**e for e in range(-2, 10)}))
+    together = local(strategy_panel(prices).stacked(), "symbol", "ts")
+    for code in ("mac", "dmac"):
+        alone = local(strategy_panel(prices, [code]).stacked(), "symbol", "ts")
+        assert list(together[together.strategy == code].signal) == list(alone.signal)
+    assert not together.query("strategy == 'dmac' and row_no < 90").signal.any()
