@@ -7,7 +7,7 @@ step that is replayed after a failure finds the table as it was the first time.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,10 +15,10 @@ from barloom.sources.folders import Folder
 
 
 class AppendTable:
-    """A table whose rows are those of all its versions."""
+    """A table whose rows are those of all its versions, each in folders by any `partitions`."""
 
-    def __init__(self, folder: Folder, schema: str):
-        self.folder = folder
+    def __init__(self, folder: Folder, schema: str, partitions: Sequence[str] = ()):
+        self.folder, self.partitions = folder, list(partitions)
         self.schema = StructType.fromDDL(schema)
 
     def next_version(self) -> int:
@@ -31,7 +31,10 @@ class AppendTable:
             return
         if version > 0 and not (self.folder / f"version={version - 1}").exists():
             raise ValueError(f"{self.folder.path} lacks the versions before {version}")
-        self.folder.publish(name, self._to_store(version, build().to(self.schema)))
+        rows = self._to_store(version, build().to(self.schema))
+        if self.partitions:
+            rows = rows.hint("rebalance", *self.partitions)
+        self.folder.publish(name, rows, partitionBy=self.partitions or None)
 
     def add(self, rows: DataFrame) -> None:
         """Store `rows` as the next version."""
@@ -64,22 +67,27 @@ class KeyedTable(AppendTable):
 
     FOLD = 8
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str]):
-        super().__init__(folder, schema)
+    def __init__(
+        self, folder: Folder, schema: str, keys: Sequence[str], partitions: Sequence[str] = ()
+    ):
+        super().__init__(folder, schema, partitions)
         self.keys = list(keys)
 
     def add_missing(self, rows: DataFrame) -> None:
         """Store those of `rows` whose keys the table lacks."""
         self.add(rows.join(self.read(), self.keys, "left_anti"))
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, among: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The table as it is now, or as it was `before` some version.
 
-        `among` restricts the rows before versions are compared, by columns that a key determines.
+        `among` and `where` restrict the rows before versions are compared, by columns that a key
+        determines. Partitions that `where` rules out are not opened.
         """
 
         def wanted(numbers: Iterable[int]) -> DataFrame:
-            rows = self._versions(numbers)
+            rows = self._versions(numbers).where(F.lit(True) if where is None else where)
             return rows if among is None else rows.join(among, among.columns, "left_semi")
 
         end = self.next_version() if before is None else before

@@ -1,6 +1,6 @@
 """Streaming jobs that keep tables of bars current through repeats, corrections and late bars."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.bars import BAR_KEY, HAS_BAR_KEY, roll_up
@@ -8,7 +8,7 @@ from barloom.sources.folders import Folder, materialize
 from barloom.sources.runs import output_folder
 from barloom.sources.stores import KeyedTable
 from barloom.sources.tables import MEASURES, SCHEMAS
-from barloom.streaming.feed import Pace, follow, read_feed, within_reach
+from barloom.streaming.feed import Pace, follow, in_weeks_of, read_feed, week_start
 
 STORE_SCHEMA = f"""
     {SCHEMAS["bars"]}, fetched_at timestamp_ntz, first_fetch_id bigint, week_start date"""
@@ -50,8 +50,8 @@ def stream_weekly_bars(
     weeks = KeyedTable(folder / "weeks", WEEK_SCHEMA, ["symbol", "week_start"])
 
     def revised_weeks(messages: DataFrame, batch: int) -> DataFrame:
-        touched = materialize(messages.select("symbol", _week_start()).distinct())
-        bars = within_reach(store.read(batch + 1, among=touched), messages, days_around=7)
+        touched = materialize(messages.select("symbol", week_start()).distinct())
+        bars = store.read(batch + 1, among=touched, where=in_weeks_of(messages))
         return roll_up(bars, F.col("week_start"))
 
     def on_batch(messages: DataFrame, batch: int) -> None:
@@ -62,20 +62,16 @@ def stream_weekly_bars(
     return weeks.read()
 
 
-def _week_start() -> Column:
-    return F.trunc(F.col("ts").cast("date"), "week").alias("week_start")
-
-
 def _bar_store(folder: Folder) -> KeyedTable:
-    return KeyedTable(folder / "bars", STORE_SCHEMA, BAR_KEY)
+    return KeyedTable(folder / "bars", STORE_SCHEMA, BAR_KEY, partitions=["week_start"])
 
 
 def _upsert(store: KeyedTable, messages: DataFrame, batch: int) -> None:
     def touched_bars() -> DataFrame:
         touched = materialize(messages.select(BAR_KEY).distinct())
-        stored = within_reach(store.read(batch, among=touched), touched).drop("week_start")
+        stored = store.read(batch, among=touched, where=in_weeks_of(touched)).drop("week_start")
         versions = messages.withColumn("first_fetch_id", F.col("fetch_id")).unionByName(stored)
-        return versions.groupBy(*BAR_KEY, _week_start()).agg(
+        return versions.groupBy(*BAR_KEY, week_start()).agg(
             *(F.max_by(name, "fetch_id").alias(name) for name in (*MEASURES, "fetched_at")),
             F.max("fetch_id").alias("fetch_id"),
             F.min("first_fetch_id").alias("first_fetch_id"),

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import is_finite
 from barloom.operators.bars import HAS_BAR_KEY
+from barloom.settings import is_count, require
 from barloom.sources.folders import Folder, scratch_scope
 from barloom.sources.tables import SCHEMAS, table_path
 
@@ -25,12 +26,15 @@ class Pace:
     """How a stream advances.
 
     Without an `interval` such as `"1 minute"`, a job takes in what has arrived and returns; with
-    one it keeps running. `max_files` limits the files per micro-batch.
+    one it keeps running. `max_files` limits how many files' worth of messages it takes at a time.
     """
 
     interval: str | None = None
     max_files: int | None = None
 
+    def __post_init__(self):
+        require(self.max_files is None or is_count(self.max_files), "max_files must be at least 1")
+
 
 def read_feed(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """The table `bar_feed` as a stream with its declared schema."""
@@ -85,9 +89,12 @@ def follow(
         query.stop()
 
 
-def within_reach(stored: DataFrame, batch: DataFrame, days_around: int = 0) -> DataFrame:
-    """The stored rows in the span of time that a batch covers. The scan skips all other files."""
-    around = F.make_dt_interval(F.lit(days_around))
-    bounds = [(F.min("ts") - around).cast("string"), (F.max("ts") + around).cast("string")]
-    first, last = (F.lit(bound).cast("timestamp_ntz") for bound in batch.agg(*bounds).first())
-    return stored.where(F.col("ts").between(first, last))
+def week_start() -> Column:
+    """The Monday of the week of `ts`, by which the stores of the streams are partitioned."""
+    return F.trunc(F.col("ts").cast("date"), "week").alias("week_start")
+
+
+def in_weeks_of(batch: DataFrame) -> Column:
+    """Whether `week_start` is a week that a batch touches. The calendar bounds their number."""
+    weeks = batch.select(F.unix_date(week_start())).distinct().collect()
+    return F.unix_date("week_start").isin([week for (week,) in weeks])

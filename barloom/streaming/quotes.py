@@ -17,12 +17,14 @@ from barloom.streaming.feed import (
     Pace,
     first_deliveries,
     follow,
+    in_weeks_of,
     priced_quotes,
     read_feed,
-    within_reach,
+    week_start,
 )
 
-QUOTE_SCHEMA = "fetch_id bigint, symbol string, ts timestamp_ntz, price double, batch bigint"
+QUOTE_SCHEMA = """
+    fetch_id bigint, symbol string, ts timestamp_ntz, price double, batch bigint, week_start date"""
 STATS_SCHEMA = """
     symbol string, n bigint, mean double, std double, min double, max double,
     last_ts timestamp_ntz, last_price double"""
@@ -94,17 +96,17 @@ def stream_pair_spread(
     correction is one more quote: it adds spreads and withdraws none.
     """
     folder = output_folder(spark, "stream_pair_spread", out_dir)
-    quotes = KeyedTable(folder / "quotes", QUOTE_SCHEMA, ["fetch_id"])
+    quotes = KeyedTable(folder / "quotes", QUOTE_SCHEMA, ["fetch_id"], partitions=["week_start"])
     spreads = AppendTable(folder / "spreads", SPREAD_SCHEMA)
     pairs = candidate_pairs(read_table(spark, data_dir, "pairs"))
 
     def unseen_quotes(arrived: DataFrame, times: DataFrame, batch: int) -> DataFrame:
-        seen = within_reach(quotes.read(batch, among=times), times)
+        seen = quotes.read(batch, among=times, where=in_weeks_of(times))
         fresh = arrived.distinct().join(seen, "fetch_id", "left_anti")
-        return fresh.withColumn("batch", F.lit(batch))
+        return fresh.select("*", F.lit(batch).alias("batch"), week_start())
 
     def new_spreads(times: DataFrame, batch: int) -> DataFrame:
-        legs = within_reach(quotes.read(batch + 1, among=times), times)
+        legs = quotes.read(batch + 1, among=times, where=in_weeks_of(times)).drop("week_start")
         partners = legs.toDF("pair_fetch_id", "pair_symbol", "ts", "partner_price", "partner_batch")
         return (
             Series.of(legs, order="fetch_id")

@@ -1,8 +1,7 @@
 """Streaming jobs that continue the four one-symbol strategies as new bars arrive.
 
 A live signal is never revised. So a message is accepted only if its time is later than all of its
-symbol's series so far, with messages taken in the order of `fetch_id`; the feed's files are
-expected to arrive in that order too, apart from repeated deliveries.
+symbol's series so far, with messages taken in the order of `fetch_id`.
 
 What is kept of a symbol's past is its *tail*: one row more than the long window, each with its row
 number and exponential mean. That is all the indicators need in order to go on exactly.
@@ -33,12 +32,12 @@ from barloom.sources.folders import materialize
 from barloom.sources.runs import output_folder
 from barloom.sources.stores import AppendTable, KeyedTable
 from barloom.sources.tables import SCHEMAS, read_table
-from barloom.streaming.feed import Pace, follow, priced_quotes, read_feed
+from barloom.streaming.feed import Pace, priced_quotes
+from barloom.streaming.in_order import follow_in_order
 
 WINDOWS = Windows()
 MONEY = Money()
 TAIL_ROWS = max(WINDOWS.long, WINDOWS.short) + 1
-LOOKBACK = indicators.exponential_lookback(WINDOWS.long) + 1
 
 TAIL_SCHEMA = "symbol string, ts timestamp_ntz, price double, row_no bigint, ewm double"
 SIGNAL_SCHEMA = """
@@ -63,13 +62,13 @@ def stream_signals(
     tails = KeyedTable(folder / "tails", TAIL_SCHEMA, ["symbol"])
     tails.commit(0, lambda: _history_tails(read_table(spark, data_dir, "bars")))
 
-    def on_batch(messages: DataFrame, batch: int) -> None:
-        step = _Step(messages, tails, version=batch + 1)
-        refused.commit(batch, step.refused)
-        signals.commit(batch, lambda: step.new_signals().stacked())
-        tails.commit(batch + 1, step.new_tails)
+    def on_step(messages: DataFrame, number: int) -> None:
+        step = _Step(messages, tails, version=number + 1)
+        refused.commit(number, step.refused)
+        signals.commit(number, lambda: step.new_signals().stacked())
+        tails.commit(number + 1, step.new_tails)
 
-    follow(read_feed(spark, data_dir, pace), folder, on_batch, pace)
+    follow_in_order(spark, data_dir, folder, on_step, pace)
     return signals.read()
 
 
@@ -81,18 +80,18 @@ def stream_portfolio_value(
     accounts = KeyedTable(folder / "accounts", ACCOUNT_SCHEMA, ACCOUNT)
     tails = KeyedTable(folder / "tails", TAIL_SCHEMA, ["symbol"])
 
-    def on_batch(messages: DataFrame, batch: int) -> None:
-        step = _Step(messages, tails, version=batch)
-        accounts.commit(batch, lambda: step.updated_accounts(accounts.read(batch, step.symbols)))
-        tails.commit(batch, step.new_tails)
+    def on_step(messages: DataFrame, number: int) -> None:
+        step = _Step(messages, tails, version=number)
+        accounts.commit(number, lambda: step.updated_accounts(accounts.read(number, step.symbols)))
+        tails.commit(number, step.new_tails)
 
-    follow(read_feed(spark, data_dir, pace), folder, on_batch, pace)
+    follow_in_order(spark, data_dir, folder, on_step, pace)
     return accounts.read().select(*ACCOUNT, "n", "last_ts", "shares", *FIGURES)
 
 
 @dataclass
 class _Step:
-    """One micro-batch of messages, which leads to `version` of the tails."""
+    """One range of messages, which leads to `version` of the tails."""
 
     messages: DataFrame
     tails: KeyedTable
@@ -179,11 +178,11 @@ class _Step:
 
 def _continued(extended: Series) -> Segments:
     """Segments whose row numbers count from the true start of each series."""
-    return extended.segmented(LOOKBACK).with_columns({"row_no": F.expr("row_no + rows_gone")})
+    return extended.segmented(TAIL_ROWS).with_columns({"row_no": F.expr("row_no + rows_gone")})
 
 
 def _history_tails(bars: DataFrame) -> DataFrame:
-    return _tails(price_series(bars).segmented(LOOKBACK))
+    return _tails(price_series(bars).segmented(lookback=1))
 
 
 def _tails(segments: Segments, known_ewm: Column | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stored tables: whole or absent, safe to repeat, and faithful to what was written."""
 
+import os
 from datetime import date, datetime
 from itertools import product
 
@@ -56,6 +57,20 @@ def test_a_run_refuses_another_job_or_changed_input(spark, tmp_path):
         Run(spark, "job", str(tmp_path / "out")).read_table(data_dir, "bars")
 
 
+def test_a_run_refuses_an_input_that_was_rewritten_at_equal_size(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", bars=[bar("A", CALENDAR[0], 1, 1)])
+    for _ in range(2):
+        Run(spark, "job", str(tmp_path / "out")).read_table(data_dir, "bars")
+    os.utime(tmp_path / "data/bars.parquet/0.parquet", (2e9, 2e9))
+    with pytest.raises(ValueError, match="other bars"):
+        Run(spark, "job", str(tmp_path / "out")).read_table(data_dir, "bars")
+
+
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    assert all(warehouse in file for file in materialize(spark.range(3)).inputFiles())
+
+
 def test_a_keyed_table_shows_every_version_through_its_folds(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "FOLD", 2)
     table = KeyedTable(Folder(spark, str(tmp_path)), "id bigint, value int", ["id"])

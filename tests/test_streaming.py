@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from barloom.jobs import all_jobs
 from barloom.streaming.bars import stream_bar_store
 from barloom.streaming.feed import Pace
-from barloom.streaming.strategies import TAIL_ROWS, stream_signals
+from barloom.streaming.strategies import TAIL_ROWS, stream_portfolio_value, stream_signals
 from tests.odd_market import bar
 from tests.support import (
     assert_same_rows,
@@ -69,8 +69,9 @@ def test_a_tail_is_continued_by_a_batch_of_several_segments(split_spark, tmp_pat
     rows = [bar("HOT", *quote) for quote in quotes]
     unusable = [bar(None, rows[0]["ts"], 1.0, rows[499]["fetch_id"] + 1)]
     data_dir = write_tables(tmp_path, bars=rows[:200])
-    deliver(tmp_path, rows[200:500], unusable, rows[500:9_400], rows[9_400:])
-    actual = all_jobs()[name](split_spark, data_dir, pace=Pace(max_files=1))
+    for messages in (rows[200:500], unusable, rows[500:9_400], rows[9_400:]):
+        deliver(tmp_path, messages)
+        actual = all_jobs()[name](split_spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(actual, defined(data_dir, name))
 
 
@@ -97,6 +98,46 @@ def test_every_message_is_either_accepted_or_refused(spark, odd_dir, odd_tables,
     assert stored(tmp_path / "tails/version=1").symbol.value_counts().max() == TAIL_ROWS
 
 
+def test_interleaved_files_and_repeats_give_the_results_of_one_batch(spark, tmp_path):
+    quotes = [bar("A", *quote) for quote in zip(days(6), [10, 11, 13, 12, 15, 16], range(1, 7))]
+    late = bar("A", days(1)[0], 9.0, 7)
+    deliver(tmp_path, [*quotes[::2], late], quotes[1::2])
+    stream_signals(spark, write_tables(tmp_path, bars=[]), str(tmp_path / "out"), Pace(max_files=1))
+    deliver(tmp_path, [quotes[0], late])
+
+    signals = stream_signals(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(signals, defined(str(tmp_path), "stream_signals"))
+    assert list(stored(tmp_path / "out/refused").fetch_id) == [7]
+    accounts = stream_portfolio_value(spark, str(tmp_path), pace=Pace(max_files=1))
+    assert_same_rows(accounts, defined(str(tmp_path), "stream_portfolio_value"))
+
+    deliver(tmp_path, [bar("A", days(9)[-1], 20.0, 0)])
+    with pytest.raises(StreamingQueryException, match="message 0 .* arrived after later ones"):
+        stream_signals(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("name", ["stream_bar_store", "stream_weekly_bars", "stream_pair_spread"])
+def test_an_old_correction_opens_only_its_own_week(spark, tmp_path, name):
+    quotes = [bar("A", *quote) for quote in zip(days(28), random_walk(1, 28), range(28))]
+    data_dir = write_tables(tmp_path, pairs=[{"pair_id": 1, "symbol": "A", "pair_symbol": "A"}])
+    deliver(tmp_path, quotes[:-1])
+    all_jobs()[name](spark, data_dir, str(tmp_path / "out"))
+
+    # The weeks in between are spoilt on purpose while the next batch runs.
+    between = (tmp_path.rglob(f"week_start=2018-01-{day}/*.parquet") for day in ("08", "15"))
+    contents = {file: file.read_bytes() for files in between for file in files}
+    for file in contents:
+        file.write_bytes(b"spoilt")
+    deliver(tmp_path, [quotes[-1], bar("A", days(1)[0], 1.0, 99)])
+    all_jobs()[name](spark, data_dir, str(tmp_path / "out"))
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    assert len(contents) == 2
+    actual = all_jobs()[name](spark, data_dir, str(tmp_path / "out"))
+    assert_same_rows(actual, defined(data_dir, name))
+
+
 def test_messages_without_a_key_are_quarantined(spark, odd_dir, tmp_path):
     stream_bar_store(spark, odd_dir, str(tmp_path))
     quarantined = stored(tmp_path / "quarantine")
