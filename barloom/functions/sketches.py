@@ -1,6 +1,7 @@
-"""Sketches and exact correlations of one calendar year of daily returns."""
+"""Random-hyperplane sketches of calendar years of daily returns."""
 
 import numpy as np
+import pyarrow as pa
 
 DAYS = 366
 FINGERPRINT_BITS = 256
@@ -18,33 +19,36 @@ def random_planes(orderings: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal(shape, np.float32)
 
 
-def sketch(days_and_returns: np.ndarray, planes: np.ndarray) -> dict:
-    """Spread returns over the days of the year, and note on which side of each plane they lie.
+def sketch(years: pa.ListArray, planes: np.ndarray) -> pa.StructArray:
+    """Spread packed returns over each year's days, and note on which side of each plane they lie.
 
     Two years of returns at an angle of `a` differ in a share `a / pi` of these bits. There are two
     views, which the orderings take in turn: the returns as they are, where a spike that two
     symbols share decides, and with spikes cut down, for a spike on a day that the partner lacks.
     """
-    days, values = days_and_returns.reshape(-1, 2).T
-    returns = np.full(DAYS, np.nan)
-    returns[days.astype(int) - 1] = values
-    limit = OUTLIER_FACTOR * np.median(np.abs(values[values != 0]))
-    views = np.stack([returns, returns.clip(-limit, limit)])
+    days, values = years.flatten().to_numpy().reshape(-1, 2).T
+    rows = np.repeat(np.arange(len(years)), years.value_lengths().to_numpy() // 2)
+    returns = np.full((len(years), DAYS), np.nan)
+    returns[rows, days.astype(int) - 1] = values
+    moves = np.where(returns == 0, np.nan, np.abs(returns))
+    limit = OUTLIER_FACTOR * np.nanmedian(moves, axis=1, keepdims=True)
+    views = np.stack([returns, returns.clip(-limit, limit)], axis=1).reshape(-1, DAYS)
     centred = np.nan_to_num(views - np.nanmean(views, axis=1, keepdims=True))
     centred /= np.abs(centred).max(axis=1, keepdims=True)
     sides = np.packbits(centred.astype(np.float32) @ planes > 0, axis=1)
     fingerprints, keys = np.split(sides, [FINGERPRINT_BITS // 8], axis=1)
     keys = keys.copy().view(np.uint32).astype(np.int64)
-    return {
+    fields = {
         "returns": returns,
-        "fingerprints": list(fingerprints.copy().view(np.int64)),
-        "keys": np.where(np.arange(keys.shape[1]) % 2, keys[1], keys[0]),
+        "fingerprints": fingerprints.copy().view(np.int64).reshape(len(years), 2, -1),
+        "keys": np.where(np.arange(keys.shape[1]) % 2, keys[1::2], keys[::2]),
     }
+    return pa.StructArray.from_arrays([_nested(field) for field in fields.values()], list(fields))
 
 
-def correlation(returns: np.ndarray, others: np.ndarray) -> dict:
-    """Pearson's correlation over the days that both have; null if either is constant on them."""
-    both = np.stack([returns, others])
-    both = both[:, ~np.isnan(both).any(axis=0)]
-    varies = both.size > 0 and np.ptp(both, axis=1).all()
-    return {"n": both.shape[1], "correlation": np.corrcoef(both)[0, 1] if varies else None}
+def _nested(values: np.ndarray) -> pa.Array:
+    """One list of lists per row, with NaN as null."""
+    if values.ndim == 1:
+        return pa.array(values, from_pandas=True)
+    items = _nested(values.reshape(-1, *values.shape[2:]))
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1) * values.shape[1], items)

@@ -2,11 +2,12 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions import sketches
-from barloom.functions.blocks import packed, per_block
+from barloom.functions.blocks import packed
 from barloom.functions.columns import is_finite
 from barloom.operators.series import Series
 from barloom.sources.folders import materialize
@@ -17,6 +18,7 @@ TIE_BITS = 20
 # How many more fingerprint bits than the wanted correlation implies may differ, as a share. This
 # allows for chance and for the days that only one symbol has.
 FINGERPRINT_SLACK = 0.15
+YEARS_AT_ONCE = 512
 
 
 def daily_returns(prices: DataFrame) -> DataFrame:
@@ -52,23 +54,34 @@ def correlated_partners(
     # The chance that no stranger sorts between two partners falls with about this power.
     orderings = max(32, math.ceil(4 * years.count() ** 0.3))
     planes = sketches.random_planes(orderings, seed)
-    sketch = per_block(lambda days: sketches.sketch(days, planes), sketches.SKETCH_TYPE)("days")
-    sketched = materialize(years.withColumn("sketch", sketch).select(*SYMBOL_YEAR, "sketch.*"))
+
+    @F.arrow_udf(sketches.SKETCH_TYPE)
+    def sketch(days: pa.Array) -> pa.Array:
+        pieces = (days[at : at + YEARS_AT_ONCE] for at in range(0, len(days), YEARS_AT_ONCE))
+        return pa.concat_arrays([sketches.sketch(piece, planes) for piece in pieces])
+
+    sketched = years.withColumn("sketch", sketch("days")).select(*SYMBOL_YEAR, "sketch.*")
+    sketched = materialize(sketched)
 
     own = sketched.select(*SYMBOL_YEAR, "returns")
-    partner = own.toDF("pair_symbol", "calendar_year", "partner_returns")
-    exact = per_block(sketches.correlation, "struct<n: bigint, correlation: double>")
+    partner = own.toDF("pair_symbol", "calendar_year", "others")
+    # Unlike `corr`, this is null rather than an error if either is constant on the common days.
+    spread = F.stddev_pop("returns") * F.stddev_pop("others")
+    correlation = F.try_divide(F.covar_pop("returns", "others"), spread)
     matches = (
         _neighbours(sketched, math.acos(min_correlation) / math.pi + FINGERPRINT_SLACK)
         .join(own, SYMBOL_YEAR)
         .join(partner, ["pair_symbol", "calendar_year"])
-        .withColumn("exact", exact("returns", "partner_returns"))
-        .where(F.col("exact.n") >= min_days)
-        .where(F.col("exact.correlation").between(min_correlation, 1))
+        .select(*SYMBOL_YEAR, "pair_symbol", F.inline(F.arrays_zip("returns", "others")))
+        .dropna()
+        .groupBy(*SYMBOL_YEAR, "pair_symbol")
+        .agg(F.count("*").alias("n"), correlation.alias("correlation"))
+        .where((F.col("n") >= min_days) & F.col("correlation").between(min_correlation, math.inf))
+        .withColumn("correlation", F.least("correlation", F.lit(1.0)))
     )
     either_way = "stack(2, symbol, pair_symbol, pair_symbol, symbol) AS (symbol, pair_symbol)"
     return (
-        matches.selectExpr("calendar_year", "exact.*", either_way)
+        matches.selectExpr("calendar_year", "n", "correlation", either_way)
         .groupBy(SYMBOL_YEAR)
         .agg(F.max(F.struct("correlation", "pair_symbol", "n")).alias("best"))
         .select(*SYMBOL_YEAR, "best.pair_symbol", "best.n", "best.correlation")
