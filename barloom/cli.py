@@ -5,7 +5,7 @@ import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, fields
+from dataclasses import fields, is_dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.jobs import all_jobs
 from barloom.plans.full_study import Study, run_full_study
 from barloom.session import start_session
-from barloom.settings import Money, Split, Training, Windows, require
+from barloom.settings import Split, Training, Windows, require
+from barloom.sources.tables import MEASURES
 from barloom.streaming.feed import Pace
 
 Task = Callable[[SparkSession], DataFrame]
 
+TWO_SIZES = {"type": int, "nargs": 2, "metavar": ("LONG", "SHORT")}
+# Options that set the argument of the same name, or that field of an argument.
+SETTINGS = {
+    "measure": {"choices": MEASURES, "help": "the column that serves as the price"},
+    "sweep_sizes": {"type": int, "nargs": "+"},
+    "windows": TWO_SIZES,
+    "forecast_windows": TWO_SIZES,
+    "capital": {"type": float},
+    "order_size": {"type": int, "help": "shares per trade"},
+    "split": {"type": float, "nargs": 2, "metavar": ("TRAIN", "VALIDATION")},
+    **{field.name: {"type": type(field.default)} for field in fields(Training)},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -48,32 +62,45 @@ def _job_task(arguments: argparse.Namespace) -> Task:
     if arguments.interval or arguments.max_files:
         require("pace" in accepted, f"{arguments.job} is not a streaming job")
         options["pace"] = Pace(arguments.interval, arguments.max_files)
+    given = _given_settings(arguments)
+    for name in accepted.keys() - {"spark", "data_dir", "out_dir", "pace"}:
+        options[name] = _overridden(name, accepted[name].default, given)
+    unused = ", ".join(f"--{name.replace('_', '-')}" for name in given)
+    require(not given, f"{arguments.job} does not take {unused}")
     return partial(job, data_dir=arguments.data, **options)
 
 
 def _study_task(arguments: argparse.Namespace) -> Task:
-    training = {field.name: getattr(arguments, field.name) for field in fields(Training)}
-    study = Study(
-        symbols=arguments.symbols and tuple(arguments.symbols),
-        start=arguments.start,
-        end=arguments.end,
-        measure=arguments.measure,
-        sweep_sizes=tuple(arguments.sweep_sizes),
-        windows=Windows(*arguments.windows),
-        forecast_windows=Windows(*arguments.forecast_windows),
-        money=Money(arguments.capital, arguments.order_size),
-        split=Split(*arguments.split),
-        training=Training(**training),
-    )
+    chosen = Study(arguments.symbols and tuple(arguments.symbols), arguments.start, arguments.end)
+    study = _overridden("study", chosen, _given_settings(arguments))
     paths = (arguments.bars, arguments.pairs, arguments.out)
     return lambda spark: run_full_study(spark, *paths, study)
 
 
+def _given_settings(arguments: argparse.Namespace) -> dict[str, object]:
+    """The `SETTINGS` that the command line names, as the objects that jobs take."""
+    given = {name: value for name in SETTINGS if (value := getattr(arguments, name)) is not None}
+    for name, kind in {"windows": Windows, "forecast_windows": Windows, "split": Split}.items():
+        if name in given:
+            given[name] = kind(*given[name])
+    return {name: tuple(it) if isinstance(it, list) else it for name, it in given.items()}
+
+
+def _overridden(name: str, default: object, given: dict[str, object]) -> object:
+    """An argument as `given`, or its default with the given fields. Takes those out of `given`."""
+    if name in given or not is_dataclass(default):
+        return given.pop(name, default)
+    names = [field.name for field in fields(default)]
+    return replace(default, **{n: _overridden(n, getattr(default, n), given) for n in names})
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="such as 'local[8]'; leave out under spark-submit")
     common.add_argument("--out", help="folder for the job's tables; name it again to resume")
     common.add_argument("--result", help="new Parquet folder for the result, instead of showing it")
+    for name, options in SETTINGS.items():
+        common.add_argument(f"--{name.replace('_', '-')}", **options)
 
     parser = argparse.ArgumentParser(prog="barloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -93,20 +120,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_study_arguments(add: Callable) -> None:
-    usual = Study()
     add("--bars", required=True, help="path of the bars table")
     add("--pairs", required=True, help="path of the pairs table")
     add("--symbols", nargs="+", help="study only these symbols")
     add("--start", type=datetime.date.fromisoformat, help="first day, as YYYY-MM-DD")
     add("--end", type=datetime.date.fromisoformat, help="last day, included in full")
-    add("--measure", default=usual.measure, help="the column that strategies trade")
-    add("--sweep-sizes", type=int, nargs="+", default=usual.sweep_sizes)
-    two_sizes = {"type": int, "nargs": 2, "metavar": ("LONG", "SHORT")}
-    add("--windows", default=astuple(usual.windows), **two_sizes)
-    add("--forecast-windows", default=astuple(usual.forecast_windows), **two_sizes)
-    add("--capital", type=float, default=usual.money.capital)
-    add("--order-size", type=int, default=usual.money.order_size, help="shares per trade")
-    two_shares = {"type": float, "nargs": 2, "metavar": ("TRAIN", "VALIDATION")}
-    add("--split", default=astuple(usual.split), **two_shares)
-    for field in fields(Training):
-        add(f"--{field.name.replace('_', '-')}", type=type(field.default), default=field.default)

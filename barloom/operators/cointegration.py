@@ -5,6 +5,8 @@ Spark's own aggregates. Step two tests the residuals for a unit root. The order
 matters. The operators take *legs*: series with `price` and a nullable `partner_price`.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -152,9 +154,9 @@ def yearly_tests(legs: Series) -> DataFrame:
     return cointegration_test(years).withColumn("passed_year_before", passed)
 
 
-def rank_partners(tests: DataFrame) -> DataFrame:
-    """The passing pairs, each with its `place` among its symbol's, strongest evidence first."""
-    ranking = Window.partitionBy("symbol").orderBy(for_ranking("tau"), "pair_symbol")
+def rank_partners(tests: DataFrame, contest: Sequence[str] = ("symbol",)) -> DataFrame:
+    """The passing pairs, each with its `place` in its contest, strongest evidence first."""
+    ranking = Window.partitionBy(*contest).orderBy(for_ranking("tau"), "pair_symbol")
     return tests.where("cointegrated").withColumn("place", F.row_number().over(ranking))
 
 

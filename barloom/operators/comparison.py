@@ -1,9 +1,9 @@
 """All five strategies on the same series, and their rerun on predicted prices."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import for_ranking
@@ -27,10 +27,17 @@ ARMS = {"enhanced": "predicted", "plain": "actual"}
 
 @dataclass(frozen=True)
 class Comparison:
-    """The five strategies' signals, and the cointegration test of every pair behind them."""
+    """The five strategies' signals, the test of every pair, and the stored `legs` behind both."""
 
     panel: Panel
     tests: DataFrame
+    legs: DataFrame
+
+    def of_winners(self) -> "Comparison":
+        """The strategy that each series names as its `winner`, and the tests of those series."""
+        rerun = self.legs.select(*self.panel.segments.keys).distinct()
+        panel = self.panel.picked(strategy_ordinal("winner"))
+        return replace(self, panel=panel, tests=self.tests.join(rerun, rerun.columns, "left_semi"))
 
     def failed_pairs(self) -> DataFrame:
         return self.tests.where("NOT cointegrated")
@@ -44,11 +51,13 @@ def ranked_report(ledger: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataF
     return with_winners(backtest_report(ledger, [*keys, "strategy"]), keys)
 
 
-def compare_legs(legs: Series, partners: DataFrame, windows: Windows) -> Comparison:
+def compare_legs(
+    legs: Series, partners: DataFrame, windows: Windows, on_fail: str = "hold"
+) -> Comparison:
     """Compare on series that carry their `partner_price`. `partners` lists those that have one."""
     legs, tests = with_verdict(legs)
-    panel = strategy_panel(legs, ALL_STRATEGIES, windows)
-    return Comparison(panel, for_every_pair(partners, tests))
+    panel = strategy_panel(legs, ALL_STRATEGIES, windows, on_fail)
+    return Comparison(panel, for_every_pair(partners, tests), legs.rows)
 
 
 def compare(
@@ -56,40 +65,47 @@ def compare(
     pairs: DataFrame,
     windows: Windows = Windows(),
     partner_prices: DataFrame | None = None,
+    on_fail: str = "hold",
 ) -> Comparison:
     """Compare on every symbol. One that leads no pair goes without the pairs strategy."""
     partners = main_pairs(pairs)
     partner_prices = prices.rows if partner_prices is None else partner_prices
     legs = prices.lookup(partners, "left").transform(with_partner_price, partner_prices)
-    return compare_legs(legs, partners, windows)
+    return compare_legs(legs, partners, windows, on_fail)
+
+
+def predicted_prices(forecast: Series) -> Series:
+    return forecast.with_rows(forecast.rows.withColumn("price", F.col("predicted")))
 
 
-def forecast_signals(
+def rerun_all(
     forecast: Series, prices: DataFrame, pairs: DataFrame, windows: Windows = FORECAST_WINDOWS
-) -> Panel:
+) -> Comparison:
     """All strategies on the predicted prices alone. A partner keeps its real `prices`."""
-    predicted = forecast.with_rows(forecast.rows.withColumn("price", F.col("predicted")))
-    return compare(predicted, pairs, windows, prices).panel
+    return compare(predicted_prices(forecast), pairs, windows, prices)
 
 
-def winner_signals(
+def rerun_winners(
     forecast: Series,
     report: DataFrame,
     prices: DataFrame,
     pairs: DataFrame,
     windows: Windows = FORECAST_WINDOWS,
-) -> Panel:
+) -> Comparison:
     """The strategy that is each symbol's best by value in `report`, on its predicted prices."""
     winners = report.where("best_by_value").selectExpr("symbol", "strategy AS winner")
     needed = pairs.join(winners.where("winner = 'pt'"), "symbol", "left_semi")
-    panel = forecast_signals(forecast.lookup(winners), prices, needed, windows)
-    return panel.picked(strategy_ordinal("winner"))
+    return rerun_all(forecast.lookup(winners), prices, needed, windows).of_winners()
 
 
 def enhanced_ledger(signals: Panel, money: Money = Money()) -> DataFrame:
-    """Two accounts per signal, told apart by `arm`: the same trades at two sets of prices."""
+    """Two accounts per signal, told apart by `arm`: the same trades at two sets of prices.
+
+    If a track brings its own `price_before`, the rows must have one for the price of each arm.
+    """
     tracks = [
         {**track, "arm": F.lit(arm), "price": F.col(price)}
+        | ({"price_before": F.col(f"{price}_before")} if "price_before" in track else {})
         for track in signals.tracks
         for arm, price in ARMS.items()
     ]
@@ -112,11 +128,38 @@ def enhancement_verdict(arm_report: DataFrame, account: Sequence[str] = ACCOUNT)
         for arm in ARMS
         for figure, name in zip(FIGURES, ("value", "max", "min", "sharpe"))
     ]
-    is_worse = for_ranking("enhanced_value") < for_ranking("plain_value")
-    verdict = F.when(is_worse, "non enhanced strategy").otherwise("enhanced strategy")
+    verdict = _verdict(F.col("enhanced_value"), F.col("plain_value"))
     return arm_report.groupBy(*account).agg(*figures).withColumn("verdict", verdict)
 
 
+def pair_report(first_tests: DataFrame, fresh_tests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For each pair in an `enhanced_ledger`: both tests, and how free shares sway the verdict."""
+    arms = ledger.where("strategy = 'pt'").groupBy("symbol", "arm")
+    ends = arms.agg(
+        F.max_by("total", "ts").alias("value"), F.min_by("holdings", "ts").alias("free")
+    )
+    figures = [
+        F.max(F.when(F.col("arm") == arm, F.col(figure))).alias(f"{arm}_{figure}")
+        for figure in ("value", "free")
+        for arm in ARMS
+    ]
+    verdicts = {
+        "verdict": _verdict(*(F.col(f"{arm}_value") for arm in ARMS)),
+        "paid_verdict": _verdict(*(F.expr(f"{arm}_value - {arm}_free") for arm in ARMS)),
+    }
+    return (
+        first_tests.selectExpr("symbol", "pair_symbol", "cointegrated AS first_cointegrated")
+        .join(fresh_tests.select("symbol", "n", "tau", "p_value", "cointegrated"), "symbol")
+        .join(ends.groupBy("symbol").agg(*figures), "symbol")
+        .withColumns(verdicts)
+    )
+
+
+def _verdict(enhanced: Column, plain: Column) -> Column:
+    is_worse = for_ranking(enhanced) < for_ranking(plain)
+    return F.when(is_worse, "non enhanced strategy").otherwise("enhanced strategy")
+
+
 def labelled_report(report: DataFrame, stage: str) -> DataFrame:
     """A report of strategies or of arms under readable labels, ready to be appended to another."""
     label = strategy_label()

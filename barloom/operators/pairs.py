@@ -60,20 +60,35 @@ def primary_spans(prices: DataFrame, pairs: DataFrame) -> DataFrame:
     return materialize(pairs.join(bounds, "symbol"))
 
 
-def pair_leg_scan(prices: Series, pairs: DataFrame) -> DataFrame:
-    """Each partner's prices from the first time of any of its primaries to the last.
+def pair_leg_scan(prices: Series, spans: DataFrame) -> DataFrame:
+    """Each partner's prices that lie within at least one of its `primary_spans`.
 
-    A price appears once, however many pairs share its symbol as their partner.
+    A price appears once, however many pairs share its symbol as their partner. A pair's own leg is
+    the rows of its partner from its `first_ts` to its `last_ts`.
     """
-    needed = (
-        primary_spans(prices.rows, pairs)
-        .groupBy(F.col("pair_symbol").alias("symbol"))
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-    )
-    rows = prices.lookup(needed).rows.where("ts BETWEEN first_ts AND last_ts")
+    years = F.explode(F.sequence(F.year("first_ts"), F.year("last_ts")))
+    stretches = materialize(_merged_spans(spans).withColumn("year", years))
+    # Joining on the year too spares a price the stretches of other years.
+    by_year = prices.with_rows(prices.rows.withColumn("year", F.year("ts")))
+    rows = by_year.fan_out(stretches).rows.where("ts BETWEEN first_ts AND last_ts")
     return rows.selectExpr("symbol AS pair_symbol", "ts", "price AS partner_price")
 
 
+def _merged_spans(spans: DataFrame) -> DataFrame:
+    """Each partner as `symbol`, with the disjoint stretches that its overlapping spans make."""
+    longest = spans.groupBy(F.col("pair_symbol").alias("symbol"), "first_ts")
+    starts = Series.of(longest.agg(F.max("last_ts").alias("last_ts")), order="first_ts")
+    segments = starts.segmented(lookback=1)
+    opening = F.expr("CASE WHEN reached IS NULL OR first_ts > reached THEN first_ts END")
+    return (
+        segments.with_columns({"end_before": segments.previous("last_ts")})
+        .with_running_max({"reached": F.col("end_before")})
+        .with_running_max({"opened": opening})
+        .rows.groupBy("symbol", F.col("opened").alias("first_ts"))
+        .agg(F.max("last_ts").alias("last_ts"))
+    )
+
+
 def leg_coverage(prices: Series, pairs: DataFrame) -> DataFrame:
     """Whether the partner, cut to the primary's span, has prices at exactly the same times.
 

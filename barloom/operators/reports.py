@@ -26,9 +26,9 @@ def equity_summary() -> dict[str, Column]:
     }
 
 
-def trade_count() -> Column:
+def trade_count(change: str = "traded") -> Column:
     """Aggregate: the rows on which an account traded."""
-    return F.count_if(F.col("traded") != 0)
+    return F.count_if(F.col(change) != 0)
 
 
 def backtest_report(

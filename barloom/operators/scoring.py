@@ -12,6 +12,8 @@ from barloom.operators import skew
 from barloom.operators.features import FEATURES
 from barloom.operators.series import Series
 
+FORECAST_ROWS = "split = 'predict' AND label IS NOT NULL"
+
 
 def network_flaw() -> Column:
     """Why `weights` cannot be used: `missing`, `length` or `not_finite`. Null if they can."""
@@ -61,8 +63,7 @@ def with_predictions(examples: Series, networks: DataFrame) -> Series:
 
 def forecast(examples: Series, networks: DataFrame) -> Series:
     """The labelled rows of the predict split, with the label as `actual` beside `predicted`."""
-    labelled = examples.where("split = 'predict' AND label IS NOT NULL")
-    rows = with_predictions(labelled, networks).rows
+    rows = with_predictions(examples.where(FORECAST_ROWS), networks).rows
     return examples.with_rows(rows.withColumnRenamed("label", "actual").drop(*FEATURES, "split"))
 
 

@@ -11,22 +11,30 @@ from barloom.operators.series import Series
 from barloom.sources.folders import materialize
 
 
-def supplied_panel(prices: Series, supplied: DataFrame) -> Panel:
+def valid_calls(supplied: DataFrame) -> DataFrame:
+    """The supplied rows that name a strategy and a time, and say to hold shares or none."""
+    return supplied.where("strategy IS NOT NULL AND ts IS NOT NULL AND signal IN (0, 1)")
+
+
+def supplied_panel(prices: Series, supplied: DataFrame, *other_prices: str) -> Panel:
     """Give every price the latest call at or before it, or 0, for each strategy of its symbol.
 
     The few calls are first turned into changes of the signal at priced times. Only then are the
-    prices copied for each strategy, and the signal is the running sum of its changes.
+    prices copied for each strategy, and the signal is the running sum of its changes. Columns of
+    `other_prices`, at which to value the same signal, get their `<name>_before` too.
     """
-    calls = supplied.where("strategy IS NOT NULL AND ts IS NOT NULL AND signal IN (0, 1)")
+    calls = valid_calls(supplied)
     accounts = prices.fan_out(calls.select(*ACCOUNT).distinct(), "strategy")
     rows = accounts.rows.join(_changes(prices.rows, calls), [*ACCOUNT, "ts"], "left")
     segments = accounts.with_rows(rows.fillna({"change": 0})).segmented(lookback=1)
-    segments = segments.with_columns({"price_before": segments.previous("price")})
+    before = {f"{name}_before": segments.previous(name) for name in ("price", *other_prices)}
+    segments = segments.with_columns(before)
     track = {
         "price": F.col("price"),
         "price_before": F.col("price_before"),
         "signal": F.expr("int(called)"),
         "signal_before": F.expr("CASE WHEN row_no > 0 THEN int(called - change) END"),
+        "position": F.expr("CASE WHEN row_no > 0 THEN int(change) END"),
     }
     return Panel(segments.with_running_sum({"called": F.col("change")}), [track])
 

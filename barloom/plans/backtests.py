@@ -1,4 +1,4 @@
-"""Jobs that run accounts on signals, from a capital of 100,000 at 1,000 shares a trade."""
+"""Jobs that run accounts on signals."""
 
 from functools import cache
 
@@ -14,7 +14,7 @@ from barloom.operators.strategies import delayed, strategy_panel, window_grid
 from barloom.operators.supplied import supplied_panel
 from barloom.plans.market_data import read_bars, read_prices
 from barloom.plans.strategies import read_comparison
-from barloom.settings import Money, Windows
+from barloom.settings import MEASURE, Money, Trading, Windows
 from barloom.sources.folders import scratch_scope
 from barloom.sources.runs import Run
 from barloom.sources.tables import PRICE_MEASURES, read_table
@@ -25,16 +25,17 @@ TOP_PLACES = 10
 LEDGER_COLUMNS = ("price", "position", "shares", "traded", "holdings", "cash", "total", "returns")
 
 
-def _four_strategies(spark: SparkSession, data_dir: str) -> Panel:
-    return strategy_panel(read_prices(spark, data_dir))
+def _four_strategies(spark: SparkSession, data_dir: str, trading: Trading) -> Panel:
+    return strategy_panel(read_prices(spark, data_dir, trading.measure), windows=trading.windows)
 
 
-def _four_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.portfolio_ledger(_four_strategies(spark, data_dir))
+def _four_accounts(spark: SparkSession, data_dir: str, trading: Trading) -> DataFrame:
+    return ledger.portfolio_ledger(_four_strategies(spark, data_dir, trading), trading.money)
 
 
-def _five_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.portfolio_ledger(read_comparison(spark, data_dir).panel)
+def _five_accounts(spark: SparkSession, data_dir: str, trading: Trading) -> DataFrame:
+    compared = read_comparison(spark, data_dir, trading.measure, trading.windows)
+    return ledger.portfolio_ledger(compared.panel, trading.money)
 
 
 def _events(accounts: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def compare_strategies(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    measure: str = "adj_close",
+    measure: str = MEASURE,
     windows: Windows = Windows(),
     money: Money = Money(),
 ) -> DataFrame:
@@ -68,153 +69,182 @@ def compare_strategies(
     return run.stage("report", lambda: ranked_report(curves))
 
 
-def portfolio_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_ledger(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
     """Every symbol's five accounts, bar by bar: shares, cash, holdings, total and return."""
-    return _five_accounts(spark, data_dir).select(*ACCOUNT, "ts", *LEDGER_COLUMNS)
+    return _five_accounts(spark, data_dir, trading).select(*ACCOUNT, "ts", *LEDGER_COLUMNS)
 
 
-def trade_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_events(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
     """Every buy and sell of the five strategies, with the indicator and the account's value."""
-    return _events(_five_accounts(spark, data_dir))
+    return _events(_five_accounts(spark, data_dir, trading))
 
 
-def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_report(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
     """The last, highest and lowest value and the Sharpe ratio of every symbol's five accounts."""
-    return reports.backtest_report(_five_accounts(spark, data_dir))
+    return reports.backtest_report(_five_accounts(spark, data_dir, trading))
 
 
-def equity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def equity_summary(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
     """The last, highest and lowest value of each one-symbol account."""
-    return reports.backtest_report(_four_accounts(spark, data_dir)).drop("sharpe")
+    return reports.backtest_report(_four_accounts(spark, data_dir, trading)).drop("sharpe")
 
 
-def sharpe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def sharpe_ratio(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
     """Each one-symbol account's Sharpe ratio, with the mean and deviation of returns behind it."""
     behind = {"mean_return": F.avg("returns"), "std_return": F.stddev_samp("returns")}
-    report = reports.backtest_report(_four_accounts(spark, data_dir), **behind)
+    report = reports.backtest_report(_four_accounts(spark, data_dir, trading), **behind)
     return report.select(*ACCOUNT, *behind, "sharpe")
 
 
-def _winners(spark: SparkSession, data_dir: str, flag: str) -> DataFrame:
-    report = read_comparison(spark, data_dir).report()
-    return report.where(flag).select(*ACCOUNT, "final_value", "sharpe")
+def _winners(accounts: DataFrame, flag: str) -> DataFrame:
+    return ranked_report(accounts).where(flag).select(*ACCOUNT, "final_value", "sharpe")
 
 
-def best_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_by_value(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
     """Each symbol's strategy with the highest final value, the one that enhancement reruns."""
-    return _winners(spark, data_dir, "best_by_value")
+    return _winners(_five_accounts(spark, data_dir, trading), "best_by_value")
 
 
-def best_by_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_by_sharpe(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
     """Each symbol's strategy with the highest Sharpe ratio, if any has one."""
-    return _winners(spark, data_dir, "best_by_sharpe")
+    return _winners(_five_accounts(spark, data_dir, trading), "best_by_sharpe")
 
 
-def dual_ma_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def dual_ma_backtest(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
     """What the dual moving average alone would have made for every symbol."""
-    panel = strategy_panel(read_prices(spark, data_dir), ["dmac"])
-    return reports.backtest_report(ledger.portfolio_ledger(panel), ["symbol"])
+    panel = strategy_panel(read_prices(spark, data_dir, trading.measure), ["dmac"], trading.windows)
+    return reports.backtest_report(ledger.portfolio_ledger(panel, trading.money), ["symbol"])
 
 
-def strategy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def strategy_leaderboard(
+    spark: SparkSession, data_dir: str, trading: Trading = Trading()
+) -> DataFrame:
     """Which strategy wins most often and how it typically ends, by sector and overall."""
-    report = read_comparison(spark, data_dir).report()
+    report = ranked_report(_five_accounts(spark, data_dir, trading))
     return reports.leaderboard(report, read_table(spark, data_dir, "listings"))
 
 
-def top_symbols_by_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_symbols_by_sharpe(
+    spark: SparkSession, data_dir: str, trading: Trading = Trading()
+) -> DataFrame:
     """The ten symbols on which each strategy has its best Sharpe ratio."""
-    report = reports.backtest_report(_five_accounts(spark, data_dir), n=F.count("*"))
+    report = reports.backtest_report(_five_accounts(spark, data_dir, trading), n=F.count("*"))
     return reports.top_by_sharpe(report, TOP_PLACES).select(
         "strategy", "place", "symbol", "sharpe", "final_value", "n"
     )
 
 
-def buy_and_hold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def buy_and_hold_comparison(
+    spark: SparkSession, data_dir: str, trading: Trading = Trading()
+) -> DataFrame:
     """Whether each strategy beats buying and holding, once any free shares are paid for."""
-    return reports.against_buy_and_hold(_five_accounts(spark, data_dir))
+    return reports.against_buy_and_hold(_five_accounts(spark, data_dir, trading), trading.money)
 
 
-def window_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_grid_search(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, money: Money = Money()
+) -> DataFrame:
     """Backtest the dual moving average with every two of six sizes, and rank them per symbol."""
-    accounts = ledger.portfolio_ledger(window_grid(read_prices(spark, data_dir), GRID_SIZES))
+    grid = window_grid(read_prices(spark, data_dir, measure), GRID_SIZES)
+    accounts = ledger.portfolio_ledger(grid, money)
     report = reports.backtest_report(accounts, ["symbol", "short_window", "long_window"])
     ranking = [for_ranking("final_value").desc(), "long_window", "short_window"]
     place = F.row_number().over(Window.partitionBy("symbol").orderBy(*ranking))
     return report.withColumn("place", place)
 
 
-def measure_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_sensitivity(
+    spark: SparkSession, data_dir: str, windows: Windows = Windows(), money: Money = Money()
+) -> DataFrame:
     """Backtest the four one-symbol strategies on each price column, to see how much it matters."""
     prices = bars.measure_series(read_bars(spark, data_dir), PRICE_MEASURES, "price")
-    accounts = ledger.portfolio_ledger(strategy_panel(prices))
+    accounts = ledger.portfolio_ledger(strategy_panel(prices, windows=windows), money)
     return reports.backtest_report(accounts, ["symbol", "measure", "strategy"])
 
 
-def next_bar_fill_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_bar_fill_backtest(
+    spark: SparkSession, data_dir: str, trading: Trading = Trading()
+) -> DataFrame:
     """Fill every trade one bar after its signal, to see how much same-bar fills flatter."""
-    money = Money()
-    accounts = ledger.portfolio_ledger(delayed(_four_strategies(spark, data_dir)), money)
+    money = trading.money
+    accounts = ledger.portfolio_ledger(delayed(_four_strategies(spark, data_dir, trading)), money)
     # The shares that the delayed account ends a bar with are those the undelayed one began it with.
     undelayed_gain = F.expr("zeroifnull(sum(shares * (price - price_before)))")
     return reports.backtest_report(accounts, same_bar_value=money.capital + undelayed_gain)
 
 
-def _supplied_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _supplied_accounts(spark: SparkSession, data_dir: str, measure: str, money: Money) -> DataFrame:
     calls = read_table(spark, data_dir, "supplied_signals")
-    return ledger.portfolio_ledger(supplied_panel(read_prices(spark, data_dir), calls))
+    signals = supplied_panel(read_prices(spark, data_dir, measure), calls)
+    return ledger.portfolio_ledger(signals, money)
 
 
-def position_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_values(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, money: Money = Money()
+) -> DataFrame:
     """Align users' own calls to the prices, and value the shares that they hold on every bar."""
-    accounts = _supplied_accounts(spark, data_dir)
+    accounts = _supplied_accounts(spark, data_dir, measure, money)
     return accounts.select(*ACCOUNT, "ts", "price", "signal", "shares", "holdings")
 
 
-def running_cash(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_cash(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, money: Money = Money()
+) -> DataFrame:
     """The trades of users' own strategies on every bar, and the cash that they leave."""
-    return _supplied_accounts(spark, data_dir).select(*ACCOUNT, "ts", "price", "traded", "cash")
+    accounts = _supplied_accounts(spark, data_dir, measure, money)
+    return accounts.select(*ACCOUNT, "ts", "price", "traded", "cash")
 
 
-def backtest_supplied_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_supplied_signals(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, money: Money = Money()
+) -> DataFrame:
     """Backtest users' own strategies from their calls, and report like the built-in five."""
-    accounts = _supplied_accounts(spark, data_dir)
+    accounts = _supplied_accounts(spark, data_dir, measure, money)
     return reports.backtest_report(accounts, trades=reports.trade_count())
 
 
-def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_trips(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
     """Match each buy of the one-symbol strategies with its sell, with profit and length."""
-    return ledger.round_trips(_four_strategies(spark, data_dir))
+    return ledger.round_trips(_four_strategies(spark, data_dir, trading), trading.money)
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
     """Each one-symbol account's worst fall from a peak, and its longest time below one."""
-    return ledger.max_drawdown(_four_strategies(spark, data_dir))
+    return ledger.max_drawdown(_four_strategies(spark, data_dir, trading), trading.money)
 
 
-def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_performance(
+    spark: SparkSession, data_dir: str, trading: Trading = Trading()
+) -> DataFrame:
     """Break each one-symbol account's result down by calendar year."""
-    return reports.yearly_performance(_four_accounts(spark, data_dir)).select(
-        *ACCOUNT, "calendar_year", "n", "end_value", "profit", "trades", "sharpe"
-    )
+    years = reports.yearly_performance(_four_accounts(spark, data_dir, trading), trading.money)
+    return years.select(*ACCOUNT, "calendar_year", "n", "end_value", "profit", "trades", "sharpe")
 
 
-def walk_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_selection(
+    spark: SparkSession, data_dir: str, trading: Trading = Trading()
+) -> DataFrame:
     """Pick each symbol's leading strategy as a year starts, to test whether winners persist."""
-    years = reports.yearly_performance(_four_accounts(spark, data_dir))
+    years = reports.yearly_performance(_four_accounts(spark, data_dir, trading), trading.money)
     return reports.walk_forward_selection(years)
 
 
-def combined_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def combined_equity_curve(
+    spark: SparkSession, data_dir: str, trading: Trading = Trading()
+) -> DataFrame:
     """Follow each one-symbol strategy day by day as one book over all symbols."""
-    return reports.combined_equity_curve(_four_accounts(spark, data_dir))
+    return reports.combined_equity_curve(_four_accounts(spark, data_dir, trading), trading.money)
 
 
-def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_return_quantiles(
+    spark: SparkSession, data_dir: str, trading: Trading = Trading()
+) -> DataFrame:
     """Estimate each strategy's tail risk per year from the bar returns of all its accounts."""
-    return reports.approx_return_quantiles(_four_accounts(spark, data_dir))
+    return reports.approx_return_quantiles(_four_accounts(spark, data_dir, trading))
 
 
-def approx_traded_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_traded_symbols(
+    spark: SparkSession, data_dir: str, trading: Trading = Trading()
+) -> DataFrame:
     """Estimate how many different symbols each strategy trades per month, per year and overall."""
-    return reports.approx_traded_symbols(_four_strategies(spark, data_dir).stacked())
+    return reports.approx_traded_symbols(_four_strategies(spark, data_dir, trading).stacked())

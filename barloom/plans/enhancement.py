@@ -1,18 +1,22 @@
-"""Jobs that rerun strategies on what the stored networks predict, with windows of 365 and 180."""
+"""Jobs that rerun strategies on what the stored networks predict."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barloom.operators import comparison, scoring
+from barloom.operators import comparison, holdout, scoring
 from barloom.operators.bars import bar_series, price_column
+from barloom.operators.comparison import Comparison
 from barloom.operators.features import feature_table
 from barloom.operators.ledger import trade_events
-from barloom.operators.panel import Panel
+from barloom.operators.reports import ACCOUNT, trade_count
 from barloom.operators.series import Series
 from barloom.operators.strategies import SIGNAL_COLUMNS
+from barloom.operators.supplied import supplied_panel, valid_calls
 from barloom.plans.backtests import LEDGER_COLUMNS
+from barloom.settings import Money, Rerun
 from barloom.sources.folders import materialize, scratch_scope
 from barloom.sources.runs import Run
 from barloom.sources.stores import AppendTable
@@ -31,91 +35,202 @@ class _Enhancement:
     raw_bars: DataFrame
     pairs: DataFrame
     networks: DataFrame
+    settings: Rerun
 
     @cached_property
     def bars(self) -> Series:
-        return bar_series(self.raw_bars)
+        return bar_series(self.raw_bars).stored()
 
     @cached_property
     def prices(self) -> Series:
-        return self.bars.transform(price_column)
+        return self.bars.transform(price_column, self.settings.measure)
+
+    @cached_property
+    def first_run(self) -> Comparison:
+        return comparison.compare(self.prices, self.pairs, self.settings.windows)
 
     @cached_property
     def report(self) -> DataFrame:
-        return materialize(comparison.compare(self.prices, self.pairs).report())
+        return materialize(self.first_run.report(self.settings.money))
 
     def forecast(self) -> Series:
         return scoring.forecast(feature_table(self.bars), self.networks)
 
-    def winner_signals(self) -> Panel:
-        return comparison.winner_signals(self.forecast(), self.report, self.prices.rows, self.pairs)
+    @cached_property
+    def rerun(self) -> Comparison:
+        inputs = (self.forecast(), self.report, self.prices.rows, self.pairs)
+        return comparison.rerun_winners(*inputs, self.settings.forecast_windows)
 
     def ledger(self) -> DataFrame:
-        accounts = comparison.enhanced_ledger(self.winner_signals())
+        accounts = comparison.enhanced_ledger(self.rerun.panel, self.settings.money)
         return accounts.select("symbol", "arm", "ts", "strategy", *LEDGER_COLUMNS)
 
 
-def _read(spark: SparkSession, data_dir: str) -> _Enhancement:
-    return _Enhancement(*(read_table(spark, data_dir, name) for name in INPUTS))
+def _read(spark: SparkSession, data_dir: str, rerun: Rerun) -> _Enhancement:
+    return _Enhancement(*(read_table(spark, data_dir, name) for name in INPUTS), rerun)
+
 
+def _pinned(run: Run, data_dir: str, rerun: Rerun) -> _Enhancement:
+    return _Enhancement(*(run.read_table(data_dir, name) for name in INPUTS), rerun)
 
-def winner_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def winner_signals(spark: SparkSession, data_dir: str, rerun: Rerun = Rerun()) -> DataFrame:
     """Recompute each symbol's winning strategy on its network's predicted prices."""
-    signals = _read(spark, data_dir).winner_signals().stacked()
+    signals = _read(spark, data_dir, rerun).rerun.panel.stacked()
     return signals.select("symbol", "ts", "strategy", *SIGNAL_COLUMNS)
 
 
-def enhanced_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def enhanced_ledger(spark: SparkSession, data_dir: str, rerun: Rerun = Rerun()) -> DataFrame:
     """Two accounts on the winner's predicted signal: at predicted prices, and at actual ones."""
-    return _read(spark, data_dir).ledger()
+    return _read(spark, data_dir, rerun).ledger()
 
 
-def enhanced_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def enhanced_backtest(spark: SparkSession, data_dir: str, rerun: Rerun = Rerun()) -> DataFrame:
     """The figures of the winner's two accounts, one row per arm."""
-    return comparison.enhanced_backtest(enhanced_ledger(spark, data_dir))
+    return comparison.enhanced_backtest(enhanced_ledger(spark, data_dir, rerun))
 
 
-def enhancement_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+def enhancement_verdict(spark: SparkSession, data_dir: str, rerun: Rerun = Rerun()) -> DataFrame:
     """Just the verdict per symbol, with the enhanced account's final value and Sharpe ratio."""
-    verdicts = comparison.enhancement_verdict(enhanced_backtest(spark, data_dir))
+    verdicts = comparison.enhancement_verdict(enhanced_backtest(spark, data_dir, rerun))
     return verdicts.select("symbol", "strategy", "enhanced_value", "enhanced_sharpe", "verdict")
 
 
 @scratch_scope()
-def enhance_winner(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def enhance_winner(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rerun: Rerun = Rerun()
+) -> DataFrame:
     """Rerun each symbol's winner on predicted prices, value it both ways, and give the verdict.
 
-    Writes `symbols_without_network`, `equity_curves`, `trade_events`, `arm_report` and `verdicts`.
+    Writes `symbols_without_network`, `failed_rerun_pairs`, `equity_curves`, `trade_events`,
+    `arm_report` and `verdicts`. The verdict of a failed pair rests on free shares.
     """
-    run = Run(spark, "enhance_winner", out_dir)
-    steps = _Enhancement(*(run.read_table(data_dir, name) for name in INPUTS))
+    run = Run(spark, "enhance_winner", out_dir, rerun)
+    steps = _pinned(run, data_dir, rerun)
     run.stage(
         "symbols_without_network",
         lambda: scoring.unusable_networks(
             steps.raw_bars.select("symbol").distinct().join(steps.networks, "symbol", "left")
         ),
     )
+    run.stage("failed_rerun_pairs", lambda: steps.rerun.failed_pairs())
     curves = run.stage("equity_curves", steps.ledger)
     run.stage("trade_events", lambda: trade_events(curves))
     arm_report = run.stage("arm_report", lambda: comparison.enhanced_backtest(curves))
     return run.stage("verdicts", lambda: comparison.enhancement_verdict(arm_report))
 
 
-def enhance_all_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+@scratch_scope()
+def rerun_pair_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rerun: Rerun = Rerun()
+) -> DataFrame:
+    """Say which winning pairs fail their test in the rerun, and the verdict without free shares.
+
+    Writes `failed_rerun_pairs` and `report`.
+    """
+    run = Run(spark, "rerun_pair_report", out_dir, rerun)
+    steps = _pinned(run, data_dir, rerun)
+
+    def report() -> DataFrame:
+        return comparison.pair_report(steps.first_run.tests, steps.rerun.tests, steps.ledger())
+
+    run.stage("failed_rerun_pairs", lambda: steps.rerun.failed_pairs())
+    return run.stage("report", report)
+
+
+def enhance_all_strategies(spark: SparkSession, data_dir: str, rerun: Rerun = Rerun()) -> DataFrame:
     """Rerun all five strategies, not just the winner, and compare both valuations of each."""
-    steps = _read(spark, data_dir)
-    signals = comparison.forecast_signals(steps.forecast(), steps.prices.rows, steps.pairs)
-    arm_report = comparison.enhanced_backtest(comparison.enhanced_ledger(signals))
+    steps = _read(spark, data_dir, rerun)
+    inputs = (steps.forecast(), steps.prices.rows, steps.pairs)
+    signals = comparison.rerun_all(*inputs, rerun.forecast_windows).panel
+    arm_report = comparison.enhanced_backtest(comparison.enhanced_ledger(signals, rerun.money))
     return comparison.enhancement_verdict(arm_report).drop(
         "enhanced_max", "enhanced_min", "plain_max", "plain_min"
     )
 
 
 @scratch_scope()
-def combine_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def enhance_supplied_signals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, money: Money = Money()
+) -> DataFrame:
+    """Value users' own strategies at predicted and at actual prices, and give the verdict.
+
+    Writes `symbols_without_forecast`, `equity_curves`, `trade_events`, `arm_report` and `verdicts`.
+    Calls from before the predicted rows carry in, and shares held on the first row are free.
+    """
+    run = Run(spark, "enhance_supplied_signals", out_dir, money)
+    bars, networks = run.read_table(data_dir, "bars"), run.read_table(data_dir, "networks")
+    calls = valid_calls(run.read_table(data_dir, "supplied_signals"))
+    called = calls.select("symbol").distinct()
+
+    @cache
+    def forecast() -> Series:
+        wanted = bar_series(bars).lookup(called, "semi")
+        return scoring.forecast(feature_table(wanted), networks).stored()
+
+    def equity_curves() -> DataFrame:
+        predicted = comparison.predicted_prices(forecast())
+        signals = supplied_panel(predicted, calls, *comparison.ARMS.values())
+        accounts = comparison.enhanced_ledger(signals, money)
+        return accounts.select(*ACCOUNT, "arm", "ts", "signal", *LEDGER_COLUMNS)
+
+    def verdicts() -> DataFrame:
+        activity = (
+            curves.where("arm = 'plain'")
+            .groupBy(*ACCOUNT)
+            .agg(
+                F.count("*").alias("n"),
+                trade_count("position").alias("trades"),
+                (F.min_by("signal", "ts") == 1).alias("free_shares"),
+            )
+        )
+        return activity.join(comparison.enhancement_verdict(arm_report), list(ACCOUNT))
+
+    run.stage("symbols_without_forecast", lambda: called.join(forecast().rows, "symbol", "anti"))
+    curves = run.stage("equity_curves", equity_curves)
+    run.stage("trade_events", lambda: trade_events(curves))
+    arm_report = run.stage("arm_report", lambda: comparison.enhanced_backtest(curves))
+    return run.stage("verdicts", verdicts)
+
+
+@scratch_scope()
+def network_holdout_trial(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rerun: Rerun = Rerun()
+) -> DataFrame:
+    """Find out whether a network pays: trade its signal and the real one on unseen bars.
+
+    The strategy is the winner of the bars before them, and both accounts trade at real prices.
+    Writes `winners`, `equity_curves` and `verdicts`.
+    """
+    run = Run(spark, "network_holdout_trial", out_dir, rerun)
+    steps = _pinned(run, data_dir, rerun)
+
+    @cache
+    def unseen() -> Series:
+        rows = feature_table(steps.bars).where(scoring.FORECAST_ROWS)
+        return scoring.with_predictions(rows, steps.networks).stored()
+
+    def choose() -> DataFrame:
+        inputs = (steps.prices, unseen().rows, steps.pairs)
+        return holdout.earlier_winners(*inputs, rerun.windows, rerun.money)
+
+    def equity_curves() -> DataFrame:
+        inputs = (unseen(), winners, steps.prices.rows)
+        accounts = holdout.holdout_ledger(*inputs, rerun.forecast_windows, rerun.money)
+        return accounts.select("symbol", "arm", "ts", "price", "signal", "total", "returns")
+
+    winners = run.stage("winners", choose)
+    curves = run.stage("equity_curves", equity_curves)
+    return run.stage("verdicts", lambda: holdout.holdout_verdicts(curves, winners))
+
+
+@scratch_scope()
+def combine_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rerun: Rerun = Rerun()
+) -> DataFrame:
     """Append the comparison and the enhancement to one labelled `report`, each exactly once."""
-    run = Run(spark, "combine_reports", out_dir)
-    steps = _Enhancement(*(run.read_table(data_dir, name) for name in INPUTS))
+    run = Run(spark, "combine_reports", out_dir, rerun)
+    steps = _pinned(run, data_dir, rerun)
 
     def enhancement() -> DataFrame:
         arm_report = comparison.enhanced_backtest(steps.ledger())

@@ -1,5 +1,7 @@
 """Jobs that smooth and score prices."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from barloom.operators import indicators
 from barloom.operators.bars import measure_series
 from barloom.operators.series import Series
 from barloom.plans.market_data import read_bars, read_prices
-from barloom.settings import SWEEP_SIZES, Windows
+from barloom.settings import MEASURE, SWEEP_SIZES, Windows
 from barloom.sources.tables import MEASURES
 
 EWM_SPANS = (90, 180, 365)
@@ -18,50 +20,68 @@ def _measures(spark: SparkSession, data_dir: str) -> Series:
     return measure_series(read_bars(spark, data_dir), MEASURES, "value")
 
 
-def window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth every symbol's price with five window sizes side by side, to choose one."""
-    return indicators.window_sweep(read_prices(spark, data_dir), SWEEP_SIZES)
+def window_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = MEASURE,
+    sweep_sizes: Sequence[int] = SWEEP_SIZES,
+) -> DataFrame:
+    """Smooth every symbol's price with several window sizes side by side, to choose one."""
+    return indicators.window_sweep(read_prices(spark, data_dir, measure), sweep_sizes)
 
 
-def crossover_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the price is above each of the five swept means: the signal each size would give."""
+def crossover_signal(
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = MEASURE,
+    sweep_sizes: Sequence[int] = SWEEP_SIZES,
+) -> DataFrame:
+    """Whether the price is above each of the swept means: the signal each size would give."""
     signals = {
         f"above_{size}": columns.crossover_signal(F.col("actual"), F.col(f"window_{size}"))
-        for size in SWEEP_SIZES
+        for size in sweep_sizes
     }
-    return window_sweep(spark, data_dir).select("symbol", "ts", *columns.named(signals))
+    swept = window_sweep(spark, data_dir, measure, sweep_sizes)
+    return swept.select("symbol", "ts", *columns.named(signals))
 
 
-def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_mean(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
     """The trailing mean of all six measures over the long window."""
-    return indicators.rolling_mean(_measures(spark, data_dir), "value", Windows().long)
+    return indicators.rolling_mean(_measures(spark, data_dir), "value", windows.long)
 
 
-def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_std(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, windows: Windows = Windows()
+) -> DataFrame:
     """The trailing sample deviation of every price over the long window."""
-    scored = indicators.rolling_zscore(read_prices(spark, data_dir), "price", Windows().long)
+    scored = indicators.rolling_zscore(read_prices(spark, data_dir, measure), "price", windows.long)
     return scored.drop("avg", "z_score")
 
 
-def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_zscore(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
     """The trailing mean, deviation and z-score of all six measures, to spot unusual bars."""
-    return indicators.rolling_zscore(_measures(spark, data_dir), "value", Windows().long)
+    return indicators.rolling_zscore(_measures(spark, data_dir), "value", windows.long)
 
 
-def threshold_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_signal(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
     """Flag the values of all six measures that stand a deviation or more above their mean."""
-    scores = rolling_zscore(spark, data_dir).select("symbol", "measure", "ts", "z_score")
+    scores = rolling_zscore(spark, data_dir, windows).select("symbol", "measure", "ts", "z_score")
     return scores.withColumn("signal", columns.threshold_signal(F.col("z_score")))
 
 
-def ewm_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponentially weighted means of every symbol's whole history, for three spans."""
-    return indicators.ewm_mean(read_prices(spark, data_dir), EWM_SPANS)
+def ewm_mean(
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = MEASURE,
+    sweep_sizes: Sequence[int] = EWM_SPANS,
+) -> DataFrame:
+    """Exponentially weighted means of every symbol's whole history, for several spans."""
+    return indicators.ewm_mean(read_prices(spark, data_dir, measure), sweep_sizes)
 
 
-def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_returns(spark: SparkSession, data_dir: str, measure: str = MEASURE) -> DataFrame:
     """Each price's change and simple return against the bar before."""
-    return indicators.period_returns(read_prices(spark, data_dir))
+    return indicators.period_returns(read_prices(spark, data_dir, measure))
 
 
 def first_difference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import bars, profile, quality
 from barloom.operators.series import Series
+from barloom.settings import MEASURE
 from barloom.sources.tables import read_table
 
 
@@ -13,9 +14,9 @@ def read_bars(spark: SparkSession, data_dir: str) -> Series:
     return bars.bar_series(read_table(spark, data_dir, "bars"))
 
 
-def read_prices(spark: SparkSession, data_dir: str) -> Series:
-    """Every symbol's adjusted closes, ready for windows."""
-    return bars.price_series(read_table(spark, data_dir, "bars"))
+def read_prices(spark: SparkSession, data_dir: str, measure: str = MEASURE) -> Series:
+    """One measure of every symbol as its price, ready for windows."""
+    return bars.price_series(read_table(spark, data_dir, "bars"), measure)
 
 
 def price_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +24,10 @@ def price_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.price_column(bars.current_bars(read_table(spark, data_dir, "bars")))
 
 
-def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_series(spark: SparkSession, data_dir: str, measure: str = MEASURE) -> DataFrame:
     """One clean price per symbol and time, numbered from 0: the input of every strategy."""
-    return read_prices(spark, data_dir).segmented().rows.select("symbol", "ts", "price", "row_no")
+    prices = read_prices(spark, data_dir, measure)
+    return prices.segmented().rows.select("symbol", "ts", "price", "row_no")
 
 
 def audit_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that find, test and trade pairs of symbols."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import bars, cointegration, pairs
@@ -7,12 +9,15 @@ from barloom.operators.clusters import connected_clusters
 from barloom.operators.cointegration import for_every_pair, with_verdict
 from barloom.operators.correlation import correlated_partners
 from barloom.operators.ledger import portfolio_ledger
+from barloom.operators.pair_rotation import trade_yearly_partners, yearly_partners
 from barloom.operators.pairs import PAIR, candidate_pairs, pair_legs
 from barloom.operators.panel import Panel
-from barloom.operators.reports import backtest_report, trade_count
+from barloom.operators.reports import FIGURES, backtest_report, trade_count
 from barloom.operators.series import Series
 from barloom.operators.strategies import strategy_panel
 from barloom.plans.market_data import price_column, read_prices
+from barloom.settings import MEASURE, Money, Windows
+from barloom.sources.folders import scratch_scope
 from barloom.sources.runs import Run
 from barloom.sources.tables import read_table
 
@@ -21,8 +26,8 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidate_pairs(read_table(spark, data_dir, "pairs"))
 
 
-def _legs(spark: SparkSession, data_dir: str) -> Series:
-    return pair_legs(read_prices(spark, data_dir), _candidates(spark, data_dir))
+def _legs(spark: SparkSession, data_dir: str, measure: str = MEASURE) -> Series:
+    return pair_legs(read_prices(spark, data_dir, measure), _candidates(spark, data_dir))
 
 
 def _common_legs(spark: SparkSession, data_dir: str, listed: DataFrame | None = None) -> Series:
@@ -30,9 +35,16 @@ def _common_legs(spark: SparkSession, data_dir: str, listed: DataFrame | None =
     return pair_legs(read_prices(spark, data_dir), listed, "inner").stored_if_long()
 
 
-def pair_leg_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices that pairs need of each partner: those within its primaries' span of time."""
-    return pairs.pair_leg_scan(read_prices(spark, data_dir), _candidates(spark, data_dir))
+def pair_leg_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The prices that pairs need of each partner: those within some primary's span of time.
+
+    Writes `pair_spans`, whose `first_ts` and `last_ts` cut each pair's own leg from the result.
+    """
+    run = Run(spark, "pair_leg_scan", out_dir)
+    listed = candidate_pairs(run.read_table(data_dir, "pairs"))
+    prices = bars.price_series(run.read_table(data_dir, "bars"))
+    spans = run.stage("pair_spans", lambda: pairs.primary_spans(prices.rows, listed))
+    return pairs.pair_leg_scan(prices, spans)
 
 
 def pair_leg_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,34 +116,73 @@ def approx_correlated_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlated_partners(price_column(spark, data_dir))
 
 
-def pairs_trading(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def pairs_trading(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    measure: str = MEASURE,
+    windows: Windows = Windows(),
+) -> DataFrame:
     """The pairs strategy for every candidate pair. One that fails the test holds throughout.
 
     Writes `failed_pairs`.
     """
-    run = Run(spark, "pairs_trading", out_dir)
+    run = Run(spark, "pairs_trading", out_dir, (measure, windows))
     listed = candidate_pairs(run.read_table(data_dir, "pairs"))
-    prices = bars.price_series(run.read_table(data_dir, "bars"))
+    prices = bars.price_series(run.read_table(data_dir, "bars"), measure)
     legs, tests = with_verdict(pair_legs(prices, listed))
     run.stage("failed_pairs", lambda: for_every_pair(listed, tests).where("NOT cointegrated"))
-    signals = strategy_panel(legs, ["pt"]).stacked()
+    signals = strategy_panel(legs, ["pt"], windows).stacked()
     return signals.select(
         *PAIR, "ts", "price", "spread", "avg", "stdev", "z_score", "signal", "position"
     )
 
 
-def _gated_signals(spark: SparkSession, data_dir: str) -> Panel:
-    legs, _ = with_verdict(_legs(spark, data_dir))
-    return strategy_panel(legs, ["pt"], on_fail="flat")
+def _gated_signals(spark: SparkSession, data_dir: str, measure: str, windows: Windows) -> Panel:
+    legs, _ = with_verdict(_legs(spark, data_dir, measure))
+    return strategy_panel(legs, ["pt"], windows, on_fail="flat")
 
 
-def cointegration_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cointegration_gate(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, windows: Windows = Windows()
+) -> DataFrame:
     """The pairs signal for every candidate pair, held at 0 for those that are not cointegrated."""
-    signals = _gated_signals(spark, data_dir).stacked()
+    signals = _gated_signals(spark, data_dir, measure, windows).stacked()
     return signals.select(*PAIR, "ts", "cointegrated", "price", "signal", "position")
 
 
-def pairs_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def pairs_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = MEASURE,
+    windows: Windows = Windows(),
+    money: Money = Money(),
+) -> DataFrame:
     """Backtest every candidate pair, staying out of those that are not cointegrated."""
-    ledger = portfolio_ledger(_gated_signals(spark, data_dir))
+    ledger = portfolio_ledger(_gated_signals(spark, data_dir, measure, windows), money)
     return backtest_report(ledger, [*PAIR, "cointegrated"], trades=trade_count())
+
+
+@scratch_scope()
+def screen_and_trade_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    measure: str = MEASURE,
+    windows: Windows = Windows(),
+    money: Money = Money(),
+) -> DataFrame:
+    """Trade each symbol, year by year, on its best cointegrated peer of the year before.
+
+    The spread is scored over the long window. Writes `partners` and `report`.
+    """
+    run = Run(spark, "screen_and_trade_pairs", out_dir, (measure, windows, money))
+    raw_bars, listings = run.read_table(data_dir, "bars"), run.read_table(data_dir, "listings")
+    prices = cache(lambda: bars.price_series(raw_bars, measure).stored())
+    partners = run.stage("partners", lambda: yearly_partners(prices(), pairs.peer_pairs(listings)))
+
+    def report() -> DataFrame:
+        years = trade_yearly_partners(prices(), partners, windows.long, money)
+        return years.select(*partners.columns, "n", "long_rows", *FIGURES)
+
+    return run.stage("report", report)

@@ -1,8 +1,5 @@
 -- uses: candidate_pairs, date_bounds
-WITH needed AS (
-  SELECT pair_symbol, min(first_ts) AS first_ts, max(last_ts) AS last_ts
-  FROM candidate_pairs JOIN date_bounds USING (symbol)
-  GROUP BY pair_symbol
-)
-SELECT pair_symbol, ts, price AS partner_price
-FROM needed JOIN price_column ON symbol = pair_symbol AND ts BETWEEN first_ts AND last_ts
+SELECT DISTINCT pair_symbol, ts, price AS partner_price
+FROM candidate_pairs
+JOIN date_bounds USING (symbol)
+JOIN price_column ON price_column.symbol = pair_symbol AND ts BETWEEN first_ts AND last_ts

@@ -1,54 +1,74 @@
-"""Jobs that turn prices into signals, with a long window of 180 rows and a short one of 90."""
+"""Jobs that turn prices into signals."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import strategies
 from barloom.operators.comparison import Comparison, compare
+from barloom.operators.series import Series
 from barloom.plans.market_data import read_prices
+from barloom.settings import MEASURE, Windows
 from barloom.sources.tables import read_table
 
 
-def read_comparison(spark: SparkSession, data_dir: str) -> Comparison:
+def read_comparison(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, windows: Windows = Windows()
+) -> Comparison:
     """The five strategies on every symbol, each paired with its main partner."""
-    return compare(read_prices(spark, data_dir), read_table(spark, data_dir, "pairs"))
+    pairs = read_table(spark, data_dir, "pairs")
+    return compare(read_prices(spark, data_dir, measure), pairs, windows)
 
 
-def _one_strategy(spark: SparkSession, data_dir: str, code: str, *indicators: str) -> DataFrame:
-    signals = strategies.strategy_panel(read_prices(spark, data_dir), [code]).stacked()
+def _one_strategy(prices: Series, windows: Windows, code: str, *indicators: str) -> DataFrame:
+    signals = strategies.strategy_panel(prices, [code], windows).stacked()
     return signals.select("symbol", "ts", "price", *indicators, "signal", "position")
 
 
-def ma_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
+def ma_crossover(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, windows: Windows = Windows()
+) -> DataFrame:
     """Hold while the price is above its long mean."""
-    return _one_strategy(spark, data_dir, "mac", "avg")
+    return _one_strategy(read_prices(spark, data_dir, measure), windows, "mac", "avg")
 
 
-def dual_ma_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
+def dual_ma_crossover(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, windows: Windows = Windows()
+) -> DataFrame:
     """Hold while the short mean, `avg`, is above the long mean, `lavg`."""
-    return _one_strategy(spark, data_dir, "dmac", "avg", "lavg")
+    return _one_strategy(read_prices(spark, data_dir, measure), windows, "dmac", "avg", "lavg")
 
 
-def ema_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
+def ema_crossover(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, windows: Windows = Windows()
+) -> DataFrame:
     """Hold while the price is above its exponentially weighted mean."""
-    return _one_strategy(spark, data_dir, "emac", "avg")
+    return _one_strategy(read_prices(spark, data_dir, measure), windows, "emac", "avg")
 
 
-def mean_reversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_reversion(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, windows: Windows = Windows()
+) -> DataFrame:
     """Hold while the price is at least one deviation above its long mean."""
-    return _one_strategy(spark, data_dir, "mr", "avg", "stdev", "z_score")
+    prices = read_prices(spark, data_dir, measure)
+    return _one_strategy(prices, windows, "mr", "avg", "stdev", "z_score")
 
 
-def strategy_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def strategy_panel(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, windows: Windows = Windows()
+) -> DataFrame:
     """All five strategies for every symbol as one table. Indicators a strategy lacks are null."""
-    signals = read_comparison(spark, data_dir).panel.stacked()
+    signals = read_comparison(spark, data_dir, measure, windows).panel.stacked()
     return signals.select("symbol", "strategy", "ts", *strategies.SIGNAL_COLUMNS)
 
 
-def indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_series(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, windows: Windows = Windows()
+) -> DataFrame:
     """The price and each strategy's indicator lines as one long table, for charts."""
-    return strategies.indicator_series(strategy_panel(spark, data_dir))
+    return strategies.indicator_series(strategy_panel(spark, data_dir, measure, windows))
 
 
-def latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_signals(
+    spark: SparkSession, data_dir: str, measure: str = MEASURE, windows: Windows = Windows()
+) -> DataFrame:
     """What each strategy holds now in every symbol, and since when."""
-    return strategies.latest_signals(read_comparison(spark, data_dir).panel)
+    return strategies.latest_signals(read_comparison(spark, data_dir, measure, windows).panel)

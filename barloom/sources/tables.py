@@ -18,6 +18,9 @@ SCHEMAS = {
         study_id bigint, symbol string, pair_symbol string, start_date date, end_date date,
         measure string, windows array<int>, long_window int, short_window int, capital double,
         order_size int, train_share double, test_share double""",
+    "study_settings": """
+        study_id bigint, epochs int, batch_size int, rerun_long_window int,
+        rerun_short_window int""",
     "listings": "symbol string, issuer string, sector string, peer_group_id bigint",
     "networks": "symbol string, weights array<double>",
     "supplied_signals": """

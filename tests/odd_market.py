@@ -39,6 +39,7 @@ def tables() -> dict[str, list[dict]]:
         "bar_feed": sorted(feed + _flawed_feed(feed), key=lambda message: message["fetch_id"]),
         "pairs": _pairs(),
         "studies": _studies(),
+        "study_settings": _study_settings(),
         "listings": _listings(),
         "networks": _networks(list(series)),
         "supplied_signals": _calls(),
@@ -151,10 +152,20 @@ def _studies() -> list[dict]:
         {"order_size": None},
         {"symbol": "lead"},
         {"symbol": "UNPRICED", "start_date": date(2017, 1, 1)},
+        {"train_share": None},
+        {"train_share": 0.0},
+        {},
+        {},
     ]
     return [usual | change | {"study_id": number} for number, change in enumerate(changes)]
 
 
+def _study_settings() -> list[dict]:
+    rows = [(2, 3, 700, 40, None), (3, 2, 16, 9, 4), (21, 0, 32, 9, 4), (22, 5, 32, None, 4)]
+    names = ("study_id", "epochs", "batch_size", "rerun_long_window", "rerun_short_window")
+    return [dict(zip(names, row)) for row in [*rows, (999, 1, 1, 1, 1)]]
+
+
 def _listings() -> list[dict]:
     listed = [
         ("LEAD", "Energy", 1), ("TWIN", "energy", 1), ("DOUBLE", "Energy", 1), ("DEAR", "all", 1),

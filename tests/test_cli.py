@@ -4,6 +4,7 @@ import pytest
 
 from barloom.cli import main
 from barloom.jobs import all_jobs
+from tests import by_hand
 from tests.support import assert_same_rows, defined, stored
 
 
@@ -20,6 +21,18 @@ def test_a_job_stores_its_result(odd_dir, tmp_path):
     assert_same_rows(stored(tmp_path / "result"), defined(odd_dir, "stream_quote_stats"))
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_job_takes_its_measure_windows_and_money(odd_dir, tmp_path):
+    arguments = "--measure open --windows 20 5 --capital 5000 --order-size 7".split()
+    folders = ["--data", odd_dir, "--result", str(tmp_path / "r")]
+    main(["run", "dual_ma_backtest", *folders, *arguments])
+    values = defined(odd_dir, "measure_values").query("symbol == 'LEAD' and measure == 'open'")
+    price = values.set_index("ts").value
+    account = by_hand.ledger(price, by_hand.signals("dmac", price, 20, 5).signal, 5000, 7)
+    actual = stored(tmp_path / "r").set_index("symbol").loc["LEAD"]
+    assert actual.to_dict() == pytest.approx(by_hand.figures(account))
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_study_shows_its_summary(odd_dir, tmp_path, capsys):
     tables = ["--bars", f"{odd_dir}/bars.parquet", "--pairs", f"{odd_dir}/pairs.parquet"]
@@ -34,6 +47,7 @@ def test_a_study_shows_its_summary(odd_dir, tmp_path, capsys):
     [
         ("run date_bounds --data d --out o", "keeps no tables"),
         ("run date_bounds --data d --max-files 1", "not a streaming job"),
+        ("run ma_crossover --data d --capital 5", "does not take --capital"),
         ("study --bars b --pairs p --windows 0 1", "at least 1 row"),
     ],
 )

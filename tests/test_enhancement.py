@@ -5,6 +5,7 @@ import pytest
 
 from barloom.operators.strategies import STRATEGY_LABELS
 from barloom.plans import enhancement
+from barloom.settings import Money, Rerun, Windows
 from tests import by_hand
 from tests.odd_market import ODD_SYMBOL
 from tests.support import Stopped, assert_same_rows, defined, stopped_before, stored
@@ -77,3 +78,76 @@ def test_both_reports_are_appended_once(spark, odd_dir, report, winner_ledgers,
         enhancement.combine_reports(spark, odd_dir, str(tmp_path))
     for _ in range(2):
         assert_matches(enhancement.combine_reports(spark, odd_dir, str(tmp_path)), expected)
+
+
+def test_winning_pairs_are_retested(spark, odd_dir, odd_tables, winner_ledgers, tmp_path):
+    ledgers = winner_ledgers.query("strategy == 'pt'")
+    prices = defined(odd_dir, "price_column")
+    partners = by_hand.main_partners(odd_tables["pairs"], prices)
+    predicted = by_hand.by_symbol(ledgers.query("arm == 'enhanced'"))
+    expected = pd.DataFrame(
+        by_hand.engle_granger(predicted[symbol], partners[symbol])
+        | {"first_cointegrated": by_hand.engle_granger(real, partners[symbol])["cointegrated"]}
+        | {"symbol": symbol}
+        for symbol, real in by_hand.by_symbol(prices).items()
+        if symbol in predicted
+    )
+    arms = ledgers.groupby(["symbol", "arm"]).holdings
+    paid = by_hand.verdicts(ledgers.assign(total=ledgers.total - arms.transform("first")))
+    expected = expected.merge(by_hand.verdicts(ledgers).assign(paid_verdict=paid.verdict))
+    expected = expected.merge(arms.first().unstack().add_suffix("_free").reset_index())
+
+    actual = enhancement.rerun_pair_report(spark, odd_dir, str(tmp_path))
+    assert_matches(actual.drop("pair_symbol"), expected)
+    failed = set(stored(tmp_path / "failed_rerun_pairs").symbol)
+    assert failed and failed == set(expected.symbol[~expected.cointegrated])
+
+
+def test_supplied_signals_are_valued_both_ways(any_spark, odd_dir, tmp_path):
+    rows = defined(odd_dir, "position_values").merge(defined(odd_dir, "score_price_models"))
+    ledgers, activity = [], []
+    for (symbol, strategy), own in rows.sort_values("ts").groupby(["symbol", "strategy"]):
+        account = {"symbol": symbol, "strategy": strategy}
+        for arm, price in {"enhanced": own.predicted, "plain": own.actual}.items():
+            ledgers.append(by_hand.ledger(price, own.signal, 900.0, 3).assign(arm=arm, **account))
+        counts = {"n": len(own), "trades": int(own.signal.diff().abs().sum())}
+        activity.append(account | counts | {"free_shares": own.signal.iloc[0] == 1})
+    expected = by_hand.verdicts(pd.concat(ledgers)).merge(pd.DataFrame(activity))
+
+    actual = enhancement.enhance_supplied_signals(any_spark, odd_dir, str(tmp_path), Money(900, 3))
+    assert_matches(actual, expected)
+    assert len(stored(tmp_path / "trade_events")) == 2 * expected.trades.sum() > 0
+    assert list(stored(tmp_path / "symbols_without_forecast").symbol) == ["UNKNOWN"]
+
+
+def test_the_holdout_trades_the_earlier_winner_at_real_prices(spark, odd_dir, odd_tables):
+    prices = defined(odd_dir, "price_column")
+    partners, real = by_hand.main_partners(odd_tables["pairs"], prices), by_hand.by_symbol(prices)
+    forecasts, expected = by_hand.by_symbol(defined(odd_dir, "score_price_models"), "predicted"), []
+    for symbol, predicted in forecasts.items():
+        earlier, unseen = real[symbol][: predicted.index[0]][:-1], real[symbol][predicted.index]
+        partner = partners.get(symbol, by_hand.NO_PRICES)
+        passes = by_hand.engle_granger(earlier, partner)["cointegrated"]
+
+        def signal(code, price, long, short):
+            if code != "pt":
+                return by_hand.signals(code, price, long, short).signal
+            scores = by_hand.trailing(partner.reindex(price.index) - price, long).z_score
+            return (passes & (scores >= 0.999999999)).astype(int)
+
+        values = {
+            code: by_hand.ledger(earlier, signal(code, earlier, 40, 9)).total.iloc[-1].round(6)
+            for code in by_hand.STRATEGIES[: 4 + (symbol in partners)]
+        }
+        winner = max(values, key=values.get)
+        row = {"symbol": symbol, "strategy": winner, "first_ts": unseen.index[0], "n": len(unseen)}
+        network, baseline = (signal(winner, price, 12, 5) for price in (predicted, unseen))
+        for arm, held in {"network": network, "baseline": baseline}.items():
+            figures = by_hand.figures(by_hand.ledger(unseen, held))
+            row |= {f"{arm}_value": figures["final_value"], f"{arm}_sharpe": figures["sharpe"]}
+        row["network_helps"] = round(row["network_value"] - row["baseline_value"], 4) > 0
+        expected.append(row | {"differing_rows": (network != baseline).sum()})
+
+    rerun = Rerun(windows=Windows(40, 9), forecast_windows=Windows(12, 5))
+    actual = enhancement.network_holdout_trial(spark, odd_dir, rerun=rerun)
+    assert_matches(actual, pd.DataFrame(expected))

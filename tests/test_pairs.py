@@ -10,8 +10,9 @@ from barloom.functions.unit_root import p_value
 from barloom.operators import cointegration
 from barloom.operators.clusters import connected_clusters
 from barloom.operators.correlation import correlated_partners
-from barloom.operators.pairs import PAIR, pair_legs
+from barloom.operators.pairs import PAIR, pair_leg_scan, pair_legs, primary_spans
 from barloom.plans import pairs
+from barloom.settings import Money, Windows
 from tests import by_hand
 from tests.support import assert_same_rows, defined, local, price_frame, random_walk, series
 
@@ -130,3 +131,33 @@ def test_partners_are_found_at_the_threshold_in_crowds_and_despite_spikes(spark)
 def test_partners_are_found_in_the_history(spark, medium_dir):
     found = local(pairs.approx_correlated_partner(spark, medium_dir))
     assert_partners_found(found, defined(medium_dir, "price_column"))
+
+
+def test_a_partner_is_scanned_only_within_the_spans_of_its_primaries(any_spark):
+    frame = price_frame(**dict.fromkeys(["PARTNER", "A", "B", "C", "D"], range(20)))
+    spans = {"PARTNER": (0, 19), "A": (1, 2), "B": (9, 15), "C": (10, 11), "D": (14, 17)}
+    inside = [low <= day <= high for day, (low, high) in zip(frame.price, frame.symbol.map(spans))]
+    prices = series(any_spark, frame[inside])
+    listed = any_spark.sql("SELECT explode(array('A', 'B', 'C', 'D')), 'PARTNER'").toDF(*PAIR)
+    scanned = local(pair_leg_scan(prices, primary_spans(prices.rows, listed)), "ts")
+    assert list(scanned.partner_price) == [1, 2, *range(9, 18)]
+
+
+def test_each_year_trades_the_best_peer_of_the_year_before(any_spark, odd_dir):
+    prices, expected = by_hand.by_symbol(defined(odd_dir, "price_column")), []
+    for symbol, partner in permutations(["LEAD", "TWIN", "DOUBLE", "DEAR"], 2):
+        price, other = prices[symbol], prices[partner]
+        signal = by_hand.trailing(other.reindex(price.index) - price, 30).z_score >= 0.999999999
+        for year in (2018, 2019):
+            test = by_hand.engle_granger(price.loc[str(year - 1)], other)
+            if test["cointegrated"]:
+                held, quotes = signal.loc[str(year)].astype(int), price.loc[str(year)]
+                account = by_hand.ledger(quotes, held, 500 - 9 * held.iloc[0] * quotes.iloc[0], 9)
+                pair = {"symbol": symbol, "calendar_year": year, "pair_symbol": partner}
+                counts = {"tau": test["tau"], "n": len(held), "long_rows": held.sum()}
+                expected.append(pair | counts | by_hand.figures(account))
+    ranked = pd.DataFrame(expected).assign(rank=lambda rows: rows.tau.round(6))
+    ranked = ranked.sort_values(["rank", "pair_symbol"], na_position="first").drop(columns="rank")
+    settings = {"windows": Windows(long=30), "money": Money(500, 9)}
+    actual = pairs.screen_and_trade_pairs(any_spark, odd_dir, **settings)
+    assert_same_rows(actual, ranked.drop_duplicates(["symbol", "calendar_year"]))

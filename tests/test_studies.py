@@ -57,25 +57,29 @@ def test_every_study_runs_on_its_own_arguments(any_spark, odd_dir, accepted, tmp
     assert sorted(stored(tmp_path / "failed_pairs").study_id) == failed
 
 
-def test_every_study_is_enhanced_by_its_own_network(any_spark, odd_dir, accepted, tmp_path):
-    verdicts = studies.enhance_studies(any_spark, odd_dir, str(tmp_path))
-
-    forecasts = dict(list(stored(tmp_path / "forecast").groupby("study_id")))
+def test_every_study_gets_a_verdict_or_a_reason(any_spark, odd_dir, accepted, tmp_path):
+    verdicts = local(studies.enhance_studies(any_spark, odd_dir, str(tmp_path), Training(epochs=8)))
+
+    refused = defined(odd_dir, "validate_studies").set_index("study_id").reason.dropna().to_dict()
+    others = {6: "no_predict_rows", 19: "shares", 20: "no_train_rows"}
+    reasons = stored(tmp_path / "studies_without_verdict").set_index("study_id").reason.to_dict()
+    assert reasons == refused | others | {21: "training", 22: "rerun_window"}
+    network_of = verdicts.set_index("study_id").network_id
+    epochs = stored(tmp_path / "networks").set_index("network_id").loss.map(len)
+    assert network_of[0] == network_of[1] and list(epochs[network_of[[0, 2, 3]]]) == [8, 3, 2]
+
+    forecasts = dict(list(stored(tmp_path / "forecast").groupby("network_id")))
     splits = defined(odd_dir, "study_splits").pivot(index="study_id", columns="split").split_rows
-    lengths = splits.dropna(subset=["train", "predict"]).predict.to_dict()
-    assert {study_id: len(rows) for study_id, rows in forecasts.items()} == {
-        study["study_id"]: lengths[study["study_id"]]
-        for study, *_ in accepted
-        if study["study_id"] in lengths
-    }
-    expected = []
+    rerun_windows, expected = {2: {"long": 40, "short": 1}, 3: {"long": 9, "short": 4}}, []
     for study, price, partner, arguments in accepted:
-        if study["study_id"] in forecasts:
+        if (study_id := study["study_id"]) not in reasons:
+            forecast = forecasts[network_of[study_id]]
+            assert len(forecast) == splits.predict[study_id]
             winner = by_hand.compare(price, partner, **arguments).query("best_by_value")
             partners = {} if partner is None else {study["symbol"]: partner}
-            ledgers = by_hand.arm_ledgers(forecasts[study["study_id"]], partners, **arguments)
-            verdict = by_hand.verdicts(ledgers).merge(winner[["strategy"]])
-            expected.append(verdict.assign(study_id=study["study_id"]))
+            own = arguments | rerun_windows.get(study_id, {})
+            verdict = by_hand.verdicts(by_hand.arm_ledgers(forecast, partners, **own))
+            expected.append(verdict.merge(winner[["strategy"]]).assign(study_id=study_id))
     assert_same_rows(verdicts, pd.concat(expected))
 
 
