@@ -8,7 +8,7 @@ counts and weights are partitioned tables that grow with the corpus.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from barloom.llm.frames import freeing_shuffles
 from barloom.llm.packed_tables import (
     PACKET_SCHEMA,
     Aggregation,
+    Layout,
     PackedTable,
     look_up,
     map_blocks,
@@ -27,6 +28,7 @@ from barloom.llm.packed_tables import (
 from barloom.llm.texts import offsets_of
 from barloom.llm.token_blocks import Block, Corpus, encode_corpus
 from barloom.settings import is_count, require
+from barloom.sources.folders import Folder
 
 # Larger counts are taken as reliable and are not discounted.
 MAX_DISCOUNTED = 5
@@ -34,6 +36,7 @@ MAX_DISCOUNTED = 5
 UNIT = 1 << 20
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
+ESTIMATES_SCHEMA = "discounts array<array<long>>, tokens long, words long, freed double, parts long"
 SCORE_SCHEMA = """
     doc_id long, learnt boolean, n_tokens long, n_known long, base_score double, score double"""
 
@@ -126,6 +129,33 @@ def fit_katz(corpus: Corpus, order: int = 2) -> KatzModel:
     return KatzModel(corpus.vocabulary, counts, contexts, estimates)
 
 
+def save_katz(model: KatzModel, folder: Folder) -> None:
+    """Keep a model beyond the application, as new tables in `folder`. `estimates` comes last."""
+    folder.publish("vocabulary", model.vocabulary.rows)
+    for kind, tables in {"counts": model.counts, "contexts": model.contexts}.items():
+        for table in tables:
+            folder.publish(f"{kind}_{table.layout.key_width}", table.rows)
+    numbers = asdict(replace(model.estimates, discounts=model.estimates.discounts.tolist()))
+    numbers["parts"] = model.vocabulary.layout.parts
+    folder.publish("estimates", folder.spark.createDataFrame([numbers], ESTIMATES_SCHEMA))
+
+
+def load_katz(folder: Folder) -> KatzModel:
+    """The model that `save_katz` wrote. Its tables stay where they are."""
+
+    def read(name: str) -> DataFrame:
+        return folder.spark.read.parquet((folder / name).path)
+
+    discounts, *totals, parts = read("estimates").first()
+    widths = range(1, len(discounts) + 1)
+    return KatzModel(
+        PackedTable(read("vocabulary"), Layout(parts, 1, 1)),
+        [PackedTable(read(f"counts_{n}"), Layout(parts, n, 1)) for n in widths],
+        [PackedTable(read(f"contexts_{n}"), Layout(parts, n, 2)) for n in widths[:-1]],
+        Estimates(np.array(discounts), *totals),
+    )
+
+
 def score_corpus(model: KatzModel, corpus: Corpus) -> DataFrame:
     """One row per document: `doc_id`, `learnt`, `n_tokens`, `n_known`, `base_score` and `score`.
 

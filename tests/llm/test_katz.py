@@ -12,10 +12,19 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barloom.llm import queries
-from barloom.llm.katz import UNIT, fit_katz, good_turing_discounts, score_corpus, score_documents
+from barloom.llm.katz import (
+    UNIT,
+    fit_katz,
+    good_turing_discounts,
+    load_katz,
+    save_katz,
+    score_corpus,
+    score_documents,
+)
 from barloom.llm.packed_tables import Aggregation, Layout
 from barloom.llm.token_blocks import encode_corpus
 from barloom.llm.varints import pack, unpack
+from barloom.sources.folders import Folder
 from tests.llm.support import column, documents, given, prose
 
 
@@ -88,8 +97,9 @@ def test_the_definition_adds_up_to_one_after_any_history(history):
     assert math.fsum(plain.probability(context, w, 3) for w in words) == pytest.approx(1, abs=1e-12)
 
 
-def test_a_larger_corpus_is_scored_against_copies_of_the_parts(split_spark, trigrams):
-    _, model = trigrams
+def test_a_saved_model_scores_a_corpus_of_more_blocks_than_parts(split_spark, trigrams, tmp_path):
+    save_katz(trigrams[1], Folder(split_spark, tmp_path))
+    model = load_katz(Folder(split_spark, tmp_path))
     texts = [prose(n, 30, "aa" if n % 4 else "bb") for n in range(1000, 1100)]
     plain = PlainKatz([text for number, text in enumerate(TEXTS) if number % 5], order=3)
     scored = score_documents(model, documents(split_spark, texts), block_tokens=100)
