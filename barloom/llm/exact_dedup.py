@@ -38,8 +38,9 @@ def exact_groups(
     counts = rows.groupBy(digest(F.col("content")).alias("key")).agg(F.count("*").alias("rows"))
     hot = materialize(hottest(counts, least_rows=2)).withColumnRenamed("key", "digest")
 
-    # A digest that is not hot has a single salt, null, and is settled by the second stage.
-    salt = F.when(F.col("rows").isNotNull(), F.pmod(F.xxhash64("first"), F.lit(salts)))
+    # A digest that is not hot has a single salt, null, and is settled by the second stage. The
+    # salt follows from the partition, so a retried task that batches differently routes alike.
+    salt = F.when(F.col("rows").isNotNull(), F.spark_partition_id() % salts)
     local = _combine_batches(rows).withColumn("digest", digest(F.col("content")))
     salted = local.join(F.broadcast(hot), "digest", "left").withColumn("salt", salt)
     merged = materialize(_merge_salted(salted))

@@ -82,7 +82,7 @@ def ring_links(fingerprints: DataFrame, ring: Ring) -> DataFrame:
     """Links that connect exactly the stored, distinct values of `fingerprint` that chains join.
 
     Tasks reduce the pairs that they find to a forest, so a dense group gives no more links than it
-    has places in buckets.
+    has places in buckets. The links are stored, since a retried task may choose another forest.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +92,7 @@ def ring_links(fingerprints: DataFrame, ring: Ring) -> DataFrame:
             for rows in slices(sizes**2 // 2, SLICE_PAIRS):
                 yield spanning_links(*ring.close_pairs(starts[rows], buckets[rows]))
 
-    return candidate_buckets(fingerprints, ring).mapInArrow(link, LINK_SCHEMA)
+    return materialize(candidate_buckets(fingerprints, ring).mapInArrow(link, LINK_SCHEMA))
 
 
 def candidate_buckets(fingerprints: DataFrame, ring: Ring) -> DataFrame:
