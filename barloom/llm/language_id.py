@@ -8,7 +8,8 @@ language joins the text's set only if it raises the likelihood by more than a pe
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ from barloom.settings import require
 
 UNDETERMINED = "und"
 ORDER = 4
+# Longer runs without white space, as some scripts have, are read as several words.
+WORD_CHARACTERS = 32
 # N-grams are hashed into 2^17 buckets, so a model takes 0.5 MB for each of at most 256 languages.
 BUCKET_BITS = 17
 MAX_LANGUAGES = 256
@@ -67,10 +70,12 @@ class LanguageModels:
         return (1 - BORROWED) * relative + BORROWED * relative.mean(axis=1, keepdims=True)
 
     def identify(self, texts: pa.Array, penalty: float) -> Iterator[dict]:
-        words = Words.of(texts)
-        spellings = _letters(words.distinct)
-        is_evidence = (byte_lengths(spellings) > 0) & bool(self.languages)
-        likelihoods = self.likelihoods(spellings) if is_evidence.any() else None
+        words = _lettered_words(texts)
+        sizes = byte_lengths(words.distinct)
+        is_evidence = (sizes > 0) & bool(self.languages)
+        likelihoods = np.empty((len(sizes), len(self.languages)))
+        for some in slices(sizes, SLICE_BYTES // len(self.languages)) if self.languages else ():
+            likelihoods[some] = self.likelihoods(words.distinct[some])
         for tokens in np.split(words.tokens, offsets_of(words.lengths)[1:-1]):
             tokens = tokens[is_evidence[tokens]]
             if len(tokens) == 0:
@@ -150,9 +155,11 @@ def select_languages(likelihoods: np.ndarray, penalty: float) -> list[tuple[int,
     return sorted(zip(chosen, shares), key=lambda pair: (-pair[1], pair[0]))
 
 
-def _letters(words: pa.Array) -> pa.Array:
-    """Each word in lower case, with only its letters and the marks on them."""
-    return pc.replace_substring_regex(pc.utf8_lower(words), r"^\PL+|[^\pL\pM]\PL*", "")
+def _lettered_words(texts: pa.Array) -> Words:
+    """The words in lower case, each with only its letters and the marks on them, if any."""
+    words = Words.of(pc.replace_substring_regex(texts, rf"\S{{{WORD_CHARACTERS}}}", r"\0 "))
+    letters = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"^\PL+|[^\pL\pM]\PL*", "")
+    return replace(words, distinct=letters)
 
 
 def _ngram_buckets(words: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
@@ -181,12 +188,18 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for lang in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for rows in slices(byte_lengths(texts), 2 * SLICE_BYTES):
-                words = Words.of(texts[rows])
-                buckets, lengths = _ngram_buckets(_letters(words.distinct))
-                weights = np.repeat(np.bincount(words.tokens) * (lengths > 1.0), lengths)
-                for bucket in (bucket for pair in buckets for bucket in pair):
-                    counts[lang] += np.bincount(bucket, weights, 1 << BUCKET_BITS)
+                _add_ngrams(_lettered_words(texts[rows]), counts[lang])
     for lang, totals in counts.items():
         used = np.flatnonzero(totals)
         columns = {"bucket": used, "n": totals[used].astype(np.int64)}
         yield pa.record_batch({"lang": pa.repeat(lang, len(used))} | columns)
+
+
+def _add_ngrams(words: Words, counts: np.ndarray) -> None:
+    sizes = byte_lengths(words.distinct)
+    occurrences = np.bincount(words.tokens) * (sizes > 0)
+    for some in slices(sizes, SLICE_BYTES // 4):
+        buckets, lengths = _ngram_buckets(words.distinct[some])
+        weights = np.repeat(occurrences[some].astype(float), lengths)
+        for bucket in chain.from_iterable(buckets):
+            counts += np.bincount(bucket, weights, len(counts))

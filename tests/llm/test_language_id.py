@@ -30,6 +30,11 @@ def test_proportions_of_a_mixed_text_are_recovered(spark, models):
     assert dict(row.languages) == pytest.approx({"bb": 0.6, "cc": 0.3, "aa": 0.1}, abs=0.02)
 
 
+def test_a_stretch_without_spaces_counts_as_many_words(spark, models):
+    text = f"{prose(3, 20)} {prose(3, 2000, 'cc').replace(' ', '')}"
+    assert column(with_languages(documents(spark, [text]), models), "lang_pred") == ["cc"]
+
+
 def test_the_penalty_keeps_stray_words_from_adding_a_language(spark, models):
     docs = documents(spark, [f"{prose(2, 60)} {prose(2, 2, 'cc')}"])
     assert column(with_languages(docs, models), "languages") == [[("aa", 1.0)]]
