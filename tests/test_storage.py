@@ -9,7 +9,7 @@ import pytest
 from barloom.operators.bars import price_scan
 from barloom.plans import ingest
 from barloom.sources.bar_files import FILE_FORMATS, read_bar_files, write_bar_files
-from barloom.sources.folders import Folder, materialize, scratch_scope
+from barloom.sources.folders import Folder, materialize, scratch_scope, shared_folder
 from barloom.sources.runs import Run
 from barloom.sources.stores import KeyedTable
 from barloom.sources.tables import read_table
@@ -66,9 +66,15 @@ def test_a_run_refuses_an_input_that_was_rewritten_at_equal_size(spark, tmp_path
         Run(spark, "job", str(tmp_path / "out")).read_table(data_dir, "bars")
 
 
-def test_a_local_session_without_a_shared_folder_uses_its_warehouse(spark):
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
-    assert all(warehouse in file for file in materialize(spark.range(3)).inputFiles())
+def test_only_a_local_session_may_fall_back_on_its_warehouse(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.unset("spark.checkpoint.dir")
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    assert shared_folder(session).path.startswith(session.conf.get("spark.sql.warehouse.dir"))
+    monkeypatch.setattr(session.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
 
 
 def test_a_keyed_table_shows_every_version_through_its_folds(spark, tmp_path, monkeypatch):
