@@ -46,7 +46,7 @@ def follow_in_order(
 
     def on_batch(messages: DataFrame, batch: int) -> None:
         steps.commit(batch, lambda: planned(messages, batch))
-        taken.commit(batch, lambda: messages.select("fetch_id"))
+        taken.commit(batch, lambda: messages.select("fetch_id").distinct())
         own = steps.read(batch + 1, where=F.col("batch") == batch).drop("batch")
         for step, first_id, last_id in sorted(own.collect()):
             with scratch_scope():
