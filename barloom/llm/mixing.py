@@ -7,15 +7,15 @@ dimension may have any number of values.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import choose
 from barloom.llm.frames import spare_names, text_or_empty, with_lookup
-from barloom.settings import is_count, require
+from barloom.settings import is_count, require, segment_rows
 from barloom.sources.folders import materialize
 
 log = logging.getLogger(__name__)
@@ -132,13 +132,17 @@ def rake(
     impossible are logged; the last one then holds, and the others as nearly as raking gets them.
     """
     require(is_count(max_sweeps), "max_sweeps must be at least 1")
-    fitted = cells.withColumn("weight", F.lit(1.0))
-    for index, target in enumerate(targets):
-        fitted = _beside(fitted, index, _wanted_tokens(cells, index, target))
+    fitted, count = cells.withColumn("weight", F.lit(1.0)), cells.count()
+    if count == 0:
+        return fitted
+    wanted, are_few = _wanted_tokens(cells, targets), count <= segment_rows(cells.sparkSession)
+    for index in range(len(targets)):
+        own = wanted.where(F.col("index") == index).selectExpr("value", f"wanted AS wanted_{index}")
+        fitted = _beside(fitted, index, own)
     for _ in range(max_sweeps):
         fitted = fitted.withColumns({"before": F.col("weight"), "miss": F.lit(0.0)})
         for index in range(len(targets)):
-            fitted = _scaled_to_margin(fitted, index)
+            fitted = _scaled_to_target(_with_margin(fitted, index, are_few), index)
         fitted = materialize(fitted)
         moved = F.abs(F.try_divide("weight", "before") - 1)
         change, miss = fitted.agg(F.max(moved), F.max("miss")).fillna(0).first()
@@ -149,31 +153,47 @@ def rake(
     return fitted.select("key", "rows", "tokens", "weight")
 
 
-def _margin(cells: DataFrame, index: int, amount: Column) -> DataFrame:
-    return cells.groupBy(F.col("key")[index].alias("value")).agg(F.sum(amount).alias("margin"))
+def _wanted_tokens(cells: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """For each target's `index` and each `value`, its tokens in a mix of the corpus's size."""
+    values = cells.select(F.posexplode("key").alias("index", "value"), "tokens")
+    margins = materialize(values.groupBy("index", "value").agg(F.sum("tokens").alias("tokens")))
+
+    def own(options: Iterable) -> Column:
+        return choose(F.col("index"), dict(enumerate(options))).cast("double")
+
+    def per_target(*aggregates: Column) -> list[Column]:
+        rows = margins.groupBy("index").agg(*aggregates).fillna(0).collect()
+        return [own(column) for column in zip(*sorted(rows))][1:]
+
+    total, average = per_target(F.sum("tokens"), F.avg("tokens"))
+    named = own(choose(F.col("value"), t.shares) if t.shares else None for t in targets)
+    boost = F.pow(F.col("tokens") / average, own(t.exponent - 1 for t in targets))
+    boost = F.least(boost, own(t.max_boost for t in targets))
+    claim = F.when(named.isNull(), F.col("tokens") * boost)
+    named_share, claims = per_target(F.sum(named), F.sum(claim))
+    left_over = own(max(1 - sum(t.shares.values()), 0) for t in targets) * F.sign(claims)
+    share = F.try_divide(F.coalesce(named, claim / claims * left_over), named_share + left_over)
+    return margins.select("index", "value", (F.zeroifnull(share) * total).alias("wanted"))
 
 
 def _beside(cells: DataFrame, index: int, by_value: DataFrame) -> DataFrame:
     return cells.join(by_value, F.col("key")[index].eqNullSafe(F.col("value"))).drop("value")
 
 
-def _wanted_tokens(cells: DataFrame, index: int, target: Target) -> DataFrame:
-    """The tokens that each `value` of one dimension would have in a mix of the corpus's size."""
-    margins = materialize(_margin(cells, index, F.col("tokens")))
-    total, average = margins.agg(F.sum("margin"), F.avg("margin")).fillna(1).first()
-    named = choose(F.col("value"), target.shares) if target.shares else F.lit(None).cast("double")
-    boost = F.least(F.pow(F.col("margin") / average, target.exponent - 1), F.lit(target.max_boost))
-    claim = F.when(named.isNull(), F.col("margin") * boost)
-    named_share, claims = margins.agg(F.sum(named), F.sum(claim)).fillna(0).first()
-    left_over = max(1.0 - sum(target.shares.values()), 0.0) if claims else 0.0
-    share = F.coalesce(named, claim * (left_over / (claims or 1)))
-    wanted = share * (total / (named_share + left_over or 1))
-    return margins.select("value", wanted.alias(f"wanted_{index}"))
+def _with_margin(cells: DataFrame, index: int, are_few: bool) -> DataFrame:
+    """Add `margin`: the weighted tokens of all cells that share a cell's value of one target.
+
+    A window would gather those in one task, so many cells are stored, summed and joined instead.
+    """
+    value, margin = F.col("key")[index], F.sum(F.col("weight") * F.col("tokens"))
+    if are_few:
+        return cells.withColumn("margin", margin.over(Window.partitionBy(value)))
+    cells = materialize(cells)
+    return _beside(cells, index, cells.groupBy(value.alias("value")).agg(margin.alias("margin")))
 
 
-def _scaled_to_margin(cells: DataFrame, index: int) -> DataFrame:
+def _scaled_to_target(cells: DataFrame, index: int) -> DataFrame:
     """One raking step. `miss` keeps the largest correction that a cell has needed."""
-    margins = _margin(cells, index, F.col("weight") * F.col("tokens"))
     ratio = F.coalesce(F.try_divide(f"wanted_{index}", "margin"), F.lit(1.0))
     scaled = {"weight": F.col("weight") * ratio, "miss": F.greatest("miss", F.abs(ratio - 1))}
-    return _beside(cells, index, margins).withColumns(scaled).drop("margin")
+    return cells.withColumns(scaled).drop("margin")

@@ -59,6 +59,16 @@ def test_weights_are_those_of_raking_row_by_row(mixed):
     assert mixed.expected_copies.max() == pytest.approx(1) and set(mixed.copies) == {0, 1}
 
 
+def test_more_cells_than_a_task_may_hold_are_raked_alike(spark, split_spark):
+    rows = [(n, "a " * (1 + n % 7), "aab"[n % 3], f"site {n % 50}") for n in range(600)]
+    targets = {"source": Target(exponent=0.5), "lang": Target({"a": 0.5})}
+    few, many = (
+        column(with_mix(table(session, "documents", rows), targets), "expected_copies")
+        for session in (spark, split_spark)
+    )
+    assert few == pytest.approx(many) and min(few) < 0.6
+
+
 def test_a_budget_is_met_by_repeating_scarce_documents(skewed):
     options = {"tokens": F.col("size"), "token_budget": 600_000, "max_copies": 5}
     drawn = mix(skewed, {"source": TARGETS["source"]}, **options).toPandas()
