@@ -107,7 +107,8 @@ def test_where_a_chain_is_cut_changes_no_bit(batch_size, legs):
     np.testing.assert_equal(shard_training.fitted(progress, measured), train_whole([shard])[0])
 
 
-def test_networks_do_not_depend_on_the_size_of_a_segment(spark, split_spark, odd_dir):
+def test_networks_do_not_depend_on_the_size_of_a_segment(spark, split_spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("barloom.operators.training.FEWEST_LEG_ROWS", 1)
     whole, cut = (
         local(fit_networks(examples_in(session, odd_dir), Training(epochs=12)), "symbol")
         for session in (spark, split_spark)
