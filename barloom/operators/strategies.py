@@ -61,10 +61,14 @@ def strategy_panel(
     if "pt" in strategies:
         spread = F.expr("CASE WHEN cointegrated THEN partner_price - price END")
         prices = prices.with_rows(prices.rows.withColumn("spread", spread))
+    return panel_over(panel_segments(prices, strategies, windows), strategies, windows, on_fail)
+
+
+def panel_segments(prices: Series, strategies: Sequence[str], windows: Windows) -> Segments:
+    """Bounded segments in which the strategies see their whole windows, however wide."""
     means = {name: ("price", size) for name, size in _means(strategies, windows).items()}
     scores = dict.fromkeys(_scored(strategies), windows.long)
-    segments = segmented_for(prices, means, scores, spare=SIGNAL_LOOKBACK)
-    return panel_over(segments, strategies, windows, on_fail)
+    return segmented_for(prices, means, scores, spare=SIGNAL_LOOKBACK)
 
 
 def panel_over(
@@ -74,7 +78,7 @@ def panel_over(
     on_fail: str = "hold",
     known_ewm: Column | None = None,
 ) -> Panel:
-    """`strategy_panel` for segmented series, which for `pt` have their `spread`."""
+    """`strategy_panel` for `panel_segments`, which for `pt` have their `spread`."""
     require(set(strategies) <= set(ALL_STRATEGIES), f"strategies are {', '.join(ALL_STRATEGIES)}")
     means, scored = _means(strategies, windows), _scored(strategies)
     if means:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.columns import is_finite
 from barloom.operators.bars import HAS_BAR_KEY
-from barloom.settings import is_count, require
+from barloom.settings import MEASURE, is_count, require
 from barloom.sources.folders import Folder, scratch_scope
 from barloom.sources.tables import SCHEMAS, table_path
 
@@ -46,10 +46,10 @@ def read_feed(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFr
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def priced_quotes(feed: DataFrame) -> DataFrame:
-    """The messages with a symbol, a time and a finite adjusted close, which becomes `price`."""
-    priced = feed.where(HAS_BAR_KEY).where(is_finite("adj_close"))
-    return priced.selectExpr("fetch_id", "symbol", "ts", "adj_close AS price")
+def priced_quotes(feed: DataFrame, measure: str = MEASURE) -> DataFrame:
+    """The messages with a symbol, a time and a finite `measure`, which becomes `price`."""
+    priced = feed.where(HAS_BAR_KEY).where(is_finite(measure))
+    return priced.select("fetch_id", "symbol", "ts", F.col(measure).alias("price"))
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:

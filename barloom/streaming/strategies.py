@@ -3,8 +3,9 @@
 A live signal is never revised. So a message is accepted only if its time is later than all of its
 symbol's series so far, with messages taken in the order of `fetch_id`.
 
-What is kept of a symbol's past is its *tail*: one row more than the long window, each with its row
-number and exponential mean. That is all the indicators need in order to go on exactly.
+What is kept of a symbol's past is its *tail*: one row more than the wider window, each with its
+row number and exponential mean. That is all the indicators need in order to go on exactly. A tail
+serves only the settings that made it, so an output folder refuses any others.
 """
 
 from dataclasses import dataclass
@@ -26,19 +27,15 @@ from barloom.operators.ledger import portfolio_ledger
 from barloom.operators.panel import Panel
 from barloom.operators.reports import ACCOUNT, FIGURES, backtest_report
 from barloom.operators.series import Segments, Series
-from barloom.operators.strategies import ONE_SYMBOL_STRATEGIES, panel_over
-from barloom.settings import Money, Windows
+from barloom.operators.strategies import ONE_SYMBOL_STRATEGIES, panel_over, panel_segments
+from barloom.settings import MEASURE, Money, Trading, Windows
 from barloom.sources.folders import materialize
-from barloom.sources.runs import output_folder
+from barloom.sources.runs import Run
 from barloom.sources.stores import AppendTable, KeyedTable
 from barloom.sources.tables import SCHEMAS, read_table
 from barloom.streaming.feed import Pace, priced_quotes
 from barloom.streaming.in_order import follow_in_order
 
-WINDOWS = Windows()
-MONEY = Money()
-TAIL_ROWS = max(WINDOWS.long, WINDOWS.short) + 1
-
 TAIL_SCHEMA = "symbol string, ts timestamp_ntz, price double, row_no bigint, ewm double"
 SIGNAL_SCHEMA = """
     symbol string, strategy string, ts timestamp_ntz, price double, avg double, signal int,
@@ -50,20 +47,26 @@ ACCOUNT_SCHEMA = """
 
 
 def stream_signals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    measure: str = MEASURE,
+    windows: Windows = Windows(),
 ) -> DataFrame:
     """Continue each symbol from its stored history, and append its new signals to `signals`.
 
     Messages that extend no series go to `refused`, with the reason.
     """
-    folder = output_folder(spark, "stream_signals", out_dir)
+    trading = Trading(measure, windows)
+    folder = Run(spark, "stream_signals", out_dir, (measure, windows)).folder
     signals = AppendTable(folder / "signals", SIGNAL_SCHEMA)
     refused = AppendTable(folder / "refused", f"{SCHEMAS['bar_feed']}, reason string")
     tails = KeyedTable(folder / "tails", TAIL_SCHEMA, ["symbol"])
-    tails.commit(0, lambda: _history_tails(read_table(spark, data_dir, "bars")))
+    tails.commit(0, lambda: _history_tails(read_table(spark, data_dir, "bars"), trading))
 
     def on_step(messages: DataFrame, number: int) -> None:
-        step = _Step(messages, tails, version=number + 1)
+        step = _Step(messages, trading, tails, version=number + 1)
         refused.commit(number, step.refused)
         signals.commit(number, lambda: step.new_signals().stacked())
         tails.commit(number + 1, step.new_tails)
@@ -73,15 +76,19 @@ def stream_signals(
 
 
 def stream_portfolio_value(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    trading: Trading = Trading(),
 ) -> DataFrame:
     """Keep each live account's value, extremes and Sharpe ratio in `accounts`, with no history."""
-    folder = output_folder(spark, "stream_portfolio_value", out_dir)
+    folder = Run(spark, "stream_portfolio_value", out_dir, trading).folder
     accounts = KeyedTable(folder / "accounts", ACCOUNT_SCHEMA, ACCOUNT)
     tails = KeyedTable(folder / "tails", TAIL_SCHEMA, ["symbol"])
 
     def on_step(messages: DataFrame, number: int) -> None:
-        step = _Step(messages, tails, version=number)
+        step = _Step(messages, trading, tails, version=number)
         accounts.commit(number, lambda: step.updated_accounts(accounts.read(number, step.symbols)))
         tails.commit(number, step.new_tails)
 
@@ -94,12 +101,17 @@ class _Step:
     """One range of messages, which leads to `version` of the tails."""
 
     messages: DataFrame
+    trading: Trading
     tails: KeyedTable
     version: int
 
+    @property
+    def quotes(self) -> DataFrame:
+        return priced_quotes(self.messages, self.trading.measure)
+
     @cached_property
     def symbols(self) -> DataFrame:
-        return materialize(priced_quotes(self.messages).select("symbol").distinct())
+        return materialize(self.quotes.select("symbol").distinct())
 
     @cached_property
     def extended(self) -> Series:
@@ -108,8 +120,7 @@ class _Step:
         Rows of a tail have a `known_ewm`, and new rows a `fetch_id`. `rows_gone` counts the rows
         of the series that came before the tail.
         """
-        quotes = priced_quotes(self.messages)
-        tails = self.tails.read(self.version, among=self.symbols)
+        quotes, tails = self.quotes, self.tails.read(self.version, among=self.symbols)
         ends = tails.groupBy("symbol").agg(
             F.max("ts").alias("last_ts"), F.min("row_no").alias("rows_gone")
         )
@@ -133,7 +144,7 @@ class _Step:
     def refused(self) -> DataFrame:
         reason = (
             F.when(~F.expr(HAS_BAR_KEY), "no_key")
-            .when(~is_finite("adj_close"), "no_price")
+            .when(~is_finite(self.trading.measure), "no_price")
             .otherwise("not_later")
         )
         accepted = self.extended.rows.where("fetch_id IS NOT NULL")
@@ -142,22 +153,25 @@ class _Step:
 
     def new_signals(self, series: Series | None = None) -> Panel:
         """The strategies on the extended series, with the old tails counting as warm-up."""
-        segments = _continued(series or self.extended)
+        strategies, windows = ONE_SYMBOL_STRATEGIES, self.trading.windows
+        segments = _continued(panel_segments(series or self.extended, strategies, windows))
         segments = segments.with_columns({"warm_up": F.expr("warm_up OR fetch_id IS NULL")})
-        return panel_over(segments, ONE_SYMBOL_STRATEGIES, WINDOWS, known_ewm=F.col("known_ewm"))
+        return panel_over(segments, strategies, windows, known_ewm=F.col("known_ewm"))
 
     def new_tails(self) -> DataFrame:
-        return _tails(_continued(self.extended), F.col("known_ewm"))
+        segments = _continued(self.extended.segmented(lookback=1))
+        return _tails(segments, self.trading.windows, F.col("known_ewm"))
 
     def updated_accounts(self, accounts: DataFrame) -> DataFrame:
         """Run the new rows on from each account's cash, and fold their figures into its own."""
         balances = accounts.groupBy("symbol").agg(
             F.map_from_entries(F.collect_list(F.struct("strategy", "cash"))).alias("balances")
         )
-        opening = F.coalesce(F.try_element_at("balances", "strategy"), F.lit(MONEY.capital))
+        money = self.trading.money
+        opening = F.coalesce(F.try_element_at("balances", "strategy"), F.lit(money.capital))
         signals = self.new_signals(self.extended.lookup(balances, "left"))
         recent = backtest_report(
-            portfolio_ledger(signals, Money(opening, MONEY.order_size)),
+            portfolio_ledger(signals, Money(opening, money.order_size)),
             n=F.count("*"),
             last_ts=F.max("ts"),
             shares=F.max_by("shares", "ts"),
@@ -176,19 +190,19 @@ class _Step:
         return merged.withColumn("sharpe", sharpe)
 
 
-def _continued(extended: Series) -> Segments:
-    """Segments whose row numbers count from the true start of each series."""
-    return extended.segmented(TAIL_ROWS).with_columns({"row_no": F.expr("row_no + rows_gone")})
+def _continued(extended: Segments) -> Segments:
+    """The segments with row numbers that count from the true start of each series."""
+    return extended.with_columns({"row_no": F.expr("row_no + rows_gone")})
 
 
-def _history_tails(bars: DataFrame) -> DataFrame:
-    return _tails(price_series(bars).segmented(lookback=1))
+def _history_tails(bars: DataFrame, trading: Trading) -> DataFrame:
+    return _tails(price_series(bars, trading.measure).segmented(lookback=1), trading.windows)
 
 
-def _tails(segments: Segments, known_ewm: Column | None = None) -> DataFrame:
+def _tails(segments: Segments, windows: Windows, known_ewm: Column | None = None) -> DataFrame:
     return (
-        indicators.with_exponential_mean(segments, "price", WINDOWS.long, "ewm", known_ewm)
+        indicators.with_exponential_mean(segments, "price", windows.long, "ewm", known_ewm)
         .with_overall({"last_row": F.max("row_no")})
         .own_rows()
-        .where(F.col("row_no") > F.col("last_row") - TAIL_ROWS)
+        .where(F.col("row_no") >= F.col("last_row") - max(windows.long, windows.short))
     )

@@ -3,13 +3,16 @@
 import os
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from barloom.jobs import all_jobs
+from barloom.settings import Money, Trading, Windows
 from barloom.streaming.bars import stream_bar_store
 from barloom.streaming.feed import Pace
-from barloom.streaming.strategies import TAIL_ROWS, stream_portfolio_value, stream_signals
+from barloom.streaming.strategies import stream_portfolio_value, stream_signals
+from tests import by_hand
 from tests.odd_market import bar
 from tests.support import (
     assert_same_rows,
@@ -75,6 +78,39 @@ def test_a_tail_is_continued_by_a_batch_of_several_segments(split_spark, tmp_pat
     assert_same_rows(actual, defined(data_dir, name))
 
 
+def opening_quotes(count: int) -> tuple[pd.Series, list[dict]]:
+    """A series of opening prices, and its messages, whose adjusted close is missing."""
+    price = pd.Series(random_walk(3, count), days(count))
+    quotes = enumerate(price.items())
+    return price, [bar("A", ts, 1.0, n) | {"open": p, "adj_close": None} for n, (ts, p) in quotes]
+
+
+def test_live_signals_take_a_measure_and_windows_wider_than_a_segment(split_spark, tmp_path):
+    price, quotes = opening_quotes(700)
+    data_dir, out_dir = write_tables(tmp_path, bars=quotes[:400]), str(tmp_path / "out")
+    deliver(tmp_path, quotes[400:])
+    signals = stream_signals(split_spark, data_dir, out_dir, Pace(), "open", Windows(300, 7))
+    signals = local(signals)
+    for strategy in ("mac", "dmac", "emac", "mr"):
+        expected = by_hand.signals(strategy, price, 300, 7)[400:].reset_index()
+        actual = signals[signals.strategy == strategy]
+        assert_same_rows(actual, expected[["ts", "price", "avg", "signal", "position"]])
+    with pytest.raises(ValueError, match="other arguments"):
+        stream_signals(split_spark, data_dir, out_dir)
+
+
+def test_live_accounts_take_a_measure_windows_and_money(spark, tmp_path):
+    price, quotes = opening_quotes(90)
+    deliver(tmp_path, quotes[:45], quotes[45:])
+    trading = Trading("open", Windows(5, 12), Money(5000.0, 7))
+    accounts = stream_portfolio_value(spark, str(tmp_path), None, Pace(max_files=1), trading)
+    accounts = local(accounts).set_index("strategy")
+    for strategy in ("mac", "dmac", "emac", "mr"):
+        signal = by_hand.signals(strategy, price, 5, 12).signal
+        expected = by_hand.figures(by_hand.ledger(price, signal, 5000, 7))
+        assert accounts.loc[strategy, list(expected)].to_dict() == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("name", ["stream_quote_stats", "stream_model_scores"])
 def test_a_batch_written_but_not_acknowledged_counts_once(spark, odd_tables, tmp_path, name):
     feed = odd_tables["bar_feed"]
@@ -95,7 +131,7 @@ def test_every_message_is_either_accepted_or_refused(spark, odd_dir, odd_tables,
     assert refused.reason.value_counts().to_dict() == {"no_key": 2, "no_price": 2, "not_later": 4}
     messages = {message["fetch_id"] for message in odd_tables["bar_feed"]}
     assert len(signals) / 4 + len(refused) == len(messages)
-    assert stored(tmp_path / "tails/version=1").symbol.value_counts().max() == TAIL_ROWS
+    assert stored(tmp_path / "tails/version=1").symbol.value_counts().max() == Windows().long + 1
 
 
 def test_interleaved_files_and_repeats_give_the_results_of_one_batch(spark, tmp_path):
