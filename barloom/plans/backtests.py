@@ -63,10 +63,10 @@ def compare_strategies(
         accounts = ledger.portfolio_ledger(comparison().panel, money)
         return accounts.select(*ACCOUNT, "ts", "price", "avg", "position", "total", "returns")
 
-    run.stage("failed_pairs", lambda: comparison().failed_pairs())
-    curves = run.stage("equity_curves", equity_curves)
-    run.stage("trade_events", lambda: _events(curves))
-    return run.stage("report", lambda: ranked_report(curves))
+    with run.aside("failed_pairs", lambda: comparison().failed_pairs()):
+        curves = run.stage("equity_curves", equity_curves)
+    with run.aside("trade_events", lambda: _events(curves)):
+        return run.stage("report", lambda: ranked_report(curves))
 
 
 def portfolio_ledger(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that rerun strategies on what the stored networks predict."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from barloom.operators.bars import bar_series, price_column
 from barloom.operators.comparison import Comparison
 from barloom.operators.features import feature_table
 from barloom.operators.ledger import trade_events
-from barloom.operators.reports import ACCOUNT, trade_count
+from barloom.operators.reports import ACCOUNT, FIGURES, trade_count
 from barloom.operators.series import Series
 from barloom.operators.strategies import SIGNAL_COLUMNS
 from barloom.operators.supplied import supplied_panel, valid_calls
@@ -30,12 +31,16 @@ LABELLED_REPORT_SCHEMA = """
 
 @dataclass
 class _Enhancement:
-    """The steps that these jobs share, each taken when it is first needed."""
+    """The steps that these jobs share, each taken when it is first needed.
+
+    A rerun needs only the winners of the first run, so `report` has just the `figures` asked for.
+    """
 
     raw_bars: DataFrame
     pairs: DataFrame
     networks: DataFrame
     settings: Rerun
+    figures: Sequence[str] = ()
 
     @cached_property
     def bars(self) -> Series:
@@ -51,7 +56,8 @@ class _Enhancement:
 
     @cached_property
     def report(self) -> DataFrame:
-        return materialize(self.first_run.report(self.settings.money))
+        report = self.first_run.report(self.settings.money)
+        return materialize(report.select(*ACCOUNT, "best_by_value", *self.figures))
 
     def forecast(self) -> Series:
         return scoring.forecast(feature_table(self.bars), self.networks)
@@ -107,17 +113,15 @@ def enhance_winner(
     """
     run = Run(spark, "enhance_winner", out_dir, rerun)
     steps = _pinned(run, data_dir, rerun)
-    run.stage(
-        "symbols_without_network",
-        lambda: scoring.unusable_networks(
-            steps.raw_bars.select("symbol").distinct().join(steps.networks, "symbol", "left")
-        ),
-    )
-    run.stage("failed_rerun_pairs", lambda: steps.rerun.failed_pairs())
-    curves = run.stage("equity_curves", steps.ledger)
-    run.stage("trade_events", lambda: trade_events(curves))
-    arm_report = run.stage("arm_report", lambda: comparison.enhanced_backtest(curves))
-    return run.stage("verdicts", lambda: comparison.enhancement_verdict(arm_report))
+    offered = steps.raw_bars.select("symbol").distinct().join(steps.networks, "symbol", "left")
+    with (
+        run.aside("symbols_without_network", lambda: scoring.unusable_networks(offered)),
+        run.aside("failed_rerun_pairs", lambda: steps.rerun.failed_pairs()),
+    ):
+        curves = run.stage("equity_curves", steps.ledger)
+    with run.aside("trade_events", lambda: trade_events(curves)):
+        arm_report = run.stage("arm_report", lambda: comparison.enhanced_backtest(curves))
+        return run.stage("verdicts", lambda: comparison.enhancement_verdict(arm_report))
 
 
 @scratch_scope()
@@ -230,7 +234,7 @@ def combine_reports(
 ) -> DataFrame:
     """Append the comparison and the enhancement to one labelled `report`, each exactly once."""
     run = Run(spark, "combine_reports", out_dir, rerun)
-    steps = _pinned(run, data_dir, rerun)
+    steps = replace(_pinned(run, data_dir, rerun), figures=FIGURES)
 
     def enhancement() -> DataFrame:
         arm_report = comparison.enhanced_backtest(steps.ledger())

@@ -2,8 +2,11 @@
 
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.sources.folders import Folder, scratch_folder
@@ -61,3 +64,19 @@ class Run:
             self.folder.publish(name, rows)
             reader = reader.schema(rows.schema)
         return reader.parquet(table.path)
+
+    @contextmanager
+    def aside(self, name: str, build: Callable[[], DataFrame]) -> Iterator[None]:
+        """Write the stage `name` while the context runs, which therefore must not read it.
+
+        A side table seldom fills the cluster, so the main work need not wait for it. The context
+        ends only when the write has, and fails if that did.
+        """
+        if (self.folder / name).exists():
+            yield
+            return
+        publish = inheritable_thread_target(self.spark)(self.folder.publish)
+        with ThreadPoolExecutor(max_workers=1) as writer:
+            written = writer.submit(publish, name, build())
+            yield
+        written.result()

@@ -47,6 +47,16 @@ def test_a_stage_that_fails_while_writing_is_not_taken_for_finished(spark, tmp_p
     assert run.stage("numbers", lambda: failing).count() == 4
 
 
+def test_a_side_table_is_written_or_has_failed_when_its_context_ends(spark, tmp_path):
+    run = Run(spark, "job", str(tmp_path))
+    with stopped_before("side"), pytest.raises(Stopped), run.aside("side", lambda: spark.range(2)):
+        run.stage("main", lambda: spark.range(4))
+    with pytest.raises(Stopped), run.aside("side", lambda: spark.range(3)):
+        raise Stopped
+    with run.aside("side", lambda: pytest.fail("a finished stage was built again")):
+        assert (len(stored(tmp_path / "side")), len(stored(tmp_path / "main"))) == (3, 4)
+
+
 def test_a_run_refuses_another_job_or_changed_input(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", bars=[bar("A", CALENDAR[0], 1, 1)])
     Run(spark, "job", str(tmp_path / "out")).read_table(data_dir, "bars")
