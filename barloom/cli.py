@@ -4,7 +4,7 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from functools import partial
 
@@ -34,10 +34,16 @@ SETTINGS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+    run_command(_parser(), all_jobs(), argv)
+
+
+def run_command(
+    parser: argparse.ArgumentParser, jobs: Mapping[str, Callable], argv: Sequence[str] | None
+) -> None:
+    """List `jobs`, or run what a command's `make_task` returns and show or store its result."""
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in all_jobs().items():
+        for name, job in jobs.items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return
     try:
@@ -53,6 +59,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(arguments.result)
 
 
+def common_options() -> argparse.ArgumentParser:
+    """The options of every command that runs a job, as a parent for its parser."""
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--master", help="such as 'local[8]'; leave out under spark-submit")
+    common.add_argument("--result", help="new Parquet folder for the result, instead of showing it")
+    return common
+
+
 def _job_task(arguments: argparse.Namespace) -> Task:
     job = all_jobs()[arguments.job]
     accepted, options = inspect.signature(job).parameters, {}
@@ -95,10 +109,8 @@ def _overridden(name: str, default: object, given: dict[str, object]) -> object:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--master", help="such as 'local[8]'; leave out under spark-submit")
+    common = common_options()
     common.add_argument("--out", help="folder for the job's tables; name it again to resume")
-    common.add_argument("--result", help="new Parquet folder for the result, instead of showing it")
     for name, options in SETTINGS.items():
         common.add_argument(f"--{name.replace('_', '-')}", **options)
 

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     ]
+    return jobs_of(*modules)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions from `(spark, data_dir)` to a result that some modules define."""
     return {
         name: function
         for module in modules

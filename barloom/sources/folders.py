@@ -62,6 +62,10 @@ class Folder:
         finally:
             stream.close()
 
+    def table(self, name: str) -> DataFrame:
+        """The Parquet table that was published as `name`."""
+        return self.spark.read.parquet((self / name).path)
+
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet", **options) -> None:
         """Write `rows` as the new child `name`, which appears whole or not at all.
 
