@@ -15,7 +15,7 @@ from barloom.llm.simhash import near_duplicate_groups
 from barloom.llm.tables import in_fold, read_table
 from barloom.llm.token_blocks import encode_corpus
 from barloom.llm.token_counts import ByteLevelBpe, with_token_counts
-from barloom.llm.url_filter import Rule, with_url_verdicts
+from barloom.llm.url_filter import Rule, fit_url_model, with_rules, with_url_verdicts
 from barloom.sources.runs import output_folder
 
 # Large sources are damped, the smaller languages and the marked topics are raised a little.
@@ -55,7 +55,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the rules, or else by what the decided URLs look like."""
-    judged = with_url_verdicts(read_table(spark, data_dir, "pages"), URL_RULES)
+    pages = read_table(spark, data_dir, "pages")
+    judged = with_url_verdicts(pages, fit_url_model(with_rules(pages, URL_RULES)), URL_RULES)
     return judged.select(
         "page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability"
     )

@@ -7,14 +7,15 @@ that into a probability. Only DataFrame functions are used.
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import named
 from barloom.llm.frames import spare_names, with_lookup
 from barloom.settings import require
-from barloom.sources.folders import materialize
+from barloom.sources.folders import Folder, materialize
 
 VERDICTS = ("allow", "block")
 AFTER_SCHEME = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -23,6 +24,7 @@ ALPHABET = string.ascii_lowercase + "0./?&=%:_*-"
 START, END = "^", "$"
 # One example in so many calibrates the score instead of training the models.
 CALIBRATION_FOLDS = 4
+CALIBRATION_SCHEMA = "max_order int, min_share double, slope double, middle double"
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,23 @@ class Memory:
         require(self.min_share * 250_000 >= self.max_order + 1, "too many contexts to broadcast")
 
 
+@dataclass(frozen=True)
+class UrlModel:
+    """The stored `contexts` of both models, and the line that takes a log ratio to log odds.
+
+    `slope` is None if there was nothing of one kind to learn from.
+    """
+
+    contexts: DataFrame
+    memory: Memory
+    slope: float | None
+    middle: float
+
+    def block_probability(self, log_ratio: Column) -> Column:
+        """The probability of the rejected kind, were both kinds equally common."""
+        return 1 / (1 + F.exp(F.lit(self.slope) * (self.middle - log_ratio)))
+
+
 def with_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the `host` and `path` of `url`, and the `rule` and `verdict` of the longest fitting rule.
 
@@ -78,42 +97,58 @@ def with_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return parsed.withColumns({"rule": longest[0], "verdict": longest[1]})
 
 
+def fit_url_model(examples: DataFrame, memory: Memory = Memory()) -> UrlModel:
+    """Learn from every `url` whose `verdict` is allow or block, such as pages `with_rules`.
+
+    URLs that read alike count once, so a hot URL cannot dominate, and one with both verdicts counts
+    for both. Other verdicts, null among them, and URLs without `://` teach nothing.
+    """
+    kinds = [F.max(F.col("verdict") == kind).alias(kind) for kind in VERDICTS]
+    urls = _spellings(examples.where(F.col("verdict").isin(*VERDICTS)), *kinds)
+    held_back = F.pmod(F.xxhash64("key"), F.lit(CALIBRATION_FOLDS)) == 0
+    contexts = fit_contexts(urls.where(~held_back), memory)
+    if not all(urls.where(~held_back).agg(*map(F.max, VERDICTS)).first()):
+        return UrlModel(contexts, memory, slope=None, middle=0.0)
+    scored = log_ratios(urls.where(held_back), contexts, memory)
+    return UrlModel(contexts, memory, *_calibration(scored))
+
+
+def save_url_model(model: UrlModel, folder: Folder) -> None:
+    """Keep a model beyond the application, as new tables in `folder`. `calibration` comes last."""
+    folder.publish("contexts", model.contexts)
+    numbers = (*astuple(model.memory), model.slope, model.middle)
+    folder.publish("calibration", folder.spark.createDataFrame([numbers], CALIBRATION_SCHEMA))
+
+
+def load_url_model(folder: Folder) -> UrlModel:
+    """The model that `save_url_model` wrote. Its contexts stay where they are."""
+    max_order, min_share, slope, middle = folder.table("calibration").first()
+    return UrlModel(folder.table("contexts"), Memory(max_order, min_share), slope, middle)
+
+
 def with_url_verdicts(
-    pages: DataFrame,
-    rules: Sequence[Rule] = (),
-    examples: DataFrame | None = None,
-    block_above: float = 0.9,
-    memory: Memory = Memory(),
+    pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), block_above: float = 0.9
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, `log_ratio` and `block_probability` for each `url`.
 
     A fitting rule decides. Any other URL is blocked if its probability of being of the rejected
-    kind exceeds `block_above`. The models learn from all pages that a rule decides and from
-    `examples`, which have a `url` and a `verdict`. URLs that read alike count once, so a hot URL
-    cannot dominate.
+    kind exceeds `block_above`. URLs that read alike are scored once.
 
     A null or empty URL, or one without `://`, has an empty host and path, no score, and is allowed.
-    So is every undecided URL unless there are examples of both kinds. Long URLs are read in full,
-    repeated rows get equal results, and an empty table gives an empty result.
+    So is every undecided URL unless the model had examples of both kinds. Long URLs are read in
+    full, repeated rows get equal results, and an empty table gives an empty result.
     """
-    ruled = with_rules(pages, rules)
-    known = ruled.select("url", "verdict")
-    if examples is not None:
-        known = known.unionByName(examples.select("url", "verdict"))
-    kinds = [F.max(F.col("verdict").eqNullSafe(kind)).alias(kind) for kind in VERDICTS]
-    urls = known.groupBy(_spelling().alias("key")).agg(F.count("*").alias("rows"), *kinds)
-    urls = materialize(urls.where(F.col("key") != ""))
-
-    held_back = F.pmod(F.xxhash64("key"), F.lit(CALIBRATION_FOLDS)) == 0
-    scored = materialize(log_ratios(urls, fit_contexts(urls.where(~held_back), memory), memory))
-    scores = scored.withColumn("probability", _calibrated(scored, held_back))
+    urls = _spellings(pages, F.count("*").alias("rows"))
+    scores = materialize(log_ratios(urls, model.contexts, model.memory))
 
+    ruled = with_rules(pages, rules)
     (score,) = spare_names(ruled, "score")
-    probability = F.col(score)["probability"]
+    log_ratio = F.col(score)["log_ratio"]
+    probability = model.block_probability(log_ratio)
     judged = F.when(probability > block_above, "block").otherwise("allow")
     columns = {
         "verdict": F.coalesce("verdict", judged),
-        "log_ratio": F.col(score)["log_ratio"],
+        "log_ratio": log_ratio,
         "block_probability": probability,
     }
     spread_by = F.struct(*(name for name in ("page_id", "url") if name in pages.columns))
@@ -121,6 +156,13 @@ def with_url_verdicts(
     return beside.withColumns(columns).drop(score)
 
 
+def drop_blocked(pages: DataFrame, model: UrlModel, **options) -> DataFrame:
+    """The pages that `with_url_verdicts` allows, with their columns unchanged."""
+    (original,) = spare_names(pages, "original")
+    judged = with_url_verdicts(pages.withColumn(original, F.struct("*")), model, **options)
+    return judged.where("verdict = 'allow'").select(f"{original}.*")
+
+
 def fit_contexts(urls: DataFrame, memory: Memory) -> DataFrame:
     """Both models as a stored table with one row per remembered `context`.
 
@@ -167,6 +209,12 @@ def _spelling() -> Column:
     return F.regexp_replace(F.translate(lowered, string.digits, "0" * 10), f"[^{ALPHABET}]", "*")
 
 
+def _spellings(pages: DataFrame, *aggregates: Column) -> DataFrame:
+    """A stored table of each spelling as `key`, with aggregates of the pages that have it."""
+    spellings = pages.groupBy(_spelling().alias("key")).agg(*aggregates)
+    return materialize(spellings.where(F.col("key") != ""))
+
+
 def _steps(urls: DataFrame, memory: Memory) -> DataFrame:
     """One row for each `character` of a spelling and for its end, with the `history` before it."""
     order = memory.max_order
@@ -202,28 +250,20 @@ def _refined(kind: str) -> Column:
     return seen + F.coalesce(model["escape"], F.lit(1.0)) * shorter
 
 
-def _calibrated(scored: DataFrame, held_back: Column) -> Column:
-    """The probability of the rejected kind, were both kinds equally common.
+def _calibration(held_back: DataFrame) -> tuple[float, float]:
+    """The `slope` and the `middle` of a model, from the scores of examples that it did not learn.
 
-    The held-back scores of either kind are taken as normal with one variance, which makes the log
-    odds a line in `log_ratio`. If they are too few to rank the kinds, the ratio itself is used.
+    The scores of either kind are taken as normal with one variance, which makes the log odds a
+    line in `log_ratio`. If they are too few to rank the kinds, the ratio itself is used.
     """
-    ratio = F.when(held_back, F.col("log_ratio"))
 
     def summary(kind: str) -> Column:
-        own = F.when(F.col(kind), ratio)
-        return F.struct(
-            F.count_if(F.col(kind) & ~held_back).alias("trained"),
-            F.count(own).alias("n"),
-            F.avg(own).alias("mean"),
-            F.var_samp(own).alias("variance"),
-        )
-
-    allowed, blocked = scored.agg(*map(summary, VERDICTS)).first()
-    if not (allowed.trained and blocked.trained):
-        return F.lit(None).cast("double")
-    slope, middle = 1.0, 0.0
-    if min(allowed.n, blocked.n) > 1 and blocked.mean > allowed.mean:
-        variance = max((allowed.variance + blocked.variance) / 2, 1e-6)
-        slope, middle = (blocked.mean - allowed.mean) / variance, (blocked.mean + allowed.mean) / 2
-    return 1 / (1 + F.exp(slope * (middle - F.col("log_ratio"))))
+        own = F.when(F.col(kind), F.col("log_ratio"))
+        figures = {"n": F.count(own), "mean": F.avg(own), "variance": F.var_samp(own)}
+        return F.struct(*named(figures))
+
+    allowed, blocked = held_back.agg(*map(summary, VERDICTS)).first()
+    if min(allowed.n, blocked.n) < 2 or blocked.mean <= allowed.mean:
+        return 1.0, 0.0
+    variance = max((allowed.variance + blocked.variance) / 2, 1e-6)
+    return (blocked.mean - allowed.mean) / variance, (blocked.mean + allowed.mean) / 2

@@ -13,12 +13,17 @@ from barloom.llm.url_filter import (
     ALPHABET,
     Memory,
     Rule,
+    drop_blocked,
     fit_contexts,
+    fit_url_model,
+    load_url_model,
     log_ratios,
+    save_url_model,
     with_rules,
     with_url_verdicts,
 )
-from tests.llm.support import column, plan_of, stated, table, with_clashes
+from barloom.sources.folders import Folder
+from tests.llm.support import bag, column, plan_of, stated, table, with_clashes
 from tests.support import assert_same_rows
 
 # All URLs here are made up for the test.
@@ -44,6 +49,16 @@ def made_up_url(number: int, spam: bool) -> str:
     return f"https://{'-'.join(draw.choices(words, k=3))}.example/{draw.choice(words)}/{number}"
 
 
+def spam_model(spark):
+    labelled = [(made_up_url(n, n % 2), "block" if n % 2 else "allow") for n in range(400)]
+    return fit_url_model(table(spark, "url string, verdict string", labelled))
+
+
+def judged_like_the_rules(pages):
+    model = fit_url_model(with_rules(pages, queries.URL_RULES))
+    return with_url_verdicts(pages, model, queries.URL_RULES)
+
+
 def test_the_longest_fitting_rule_wins(spark):
     pages = table(spark, "pages", [(number, case[0]) for number, case in enumerate(RULE_CASES)])
     found = with_rules(pages, queries.URL_RULES).orderBy("page_id")
@@ -85,27 +100,33 @@ def test_scores_are_those_of_witten_bell_models(spark):
 
 
 def test_unseen_urls_are_judged_like_the_examples_unless_a_rule_fits(split_spark):
-    labelled = [(made_up_url(n, n % 2), "block" if n % 2 else "allow") for n in range(400)]
-    examples = table(split_spark, "url string, verdict string", labelled)
     urls = [made_up_url(n, n % 2) for n in range(1000, 1100)] + [made_up_url(1, True)] * 300
     urls.append("http://casino-win.trusted.example/bets")
     pages = table(split_spark, "pages", enumerate(urls))
-    judged = with_url_verdicts(pages, [Rule("allow", "trusted.example")], examples)
+    judged = with_url_verdicts(pages, spam_model(split_spark), [Rule("allow", "trusted.example")])
     expected = ["allow", "block"] * 50 + ["block"] * 300 + ["allow"]
     assert column(judged, "verdict", "page_id") == expected
 
 
+def test_a_saved_model_filters_other_pages_and_leaves_their_columns(spark, tmp_path):
+    save_url_model(spam_model(spark), Folder(spark, tmp_path))
+    urls = [*(made_up_url(n, n % 2) for n in range(1000, 1040)), None]
+    pages = with_clashes(table(spark, "pages", enumerate(urls)))
+    kept = drop_blocked(pages, load_url_model(Folder(spark, tmp_path)))
+    assert kept.columns == pages.columns and bag(kept) == bag(pages.where("page_id % 2 = 0"))
+
+
 def test_odd_urls_are_allowed_when_one_kind_has_no_examples(spark):
     long_url = "http://a.org/" + "xé" * 50_000
     rows = [(1, "http://a.net/"), (1, "http://a.net/"), (2, long_url), (3, None), (None, "")]
     pages = with_clashes(table(spark, "pages", rows))
-    judged = with_url_verdicts(pages, queries.URL_RULES)
+    judged = judged_like_the_rules(pages)
     assert judged.columns == [*pages.columns, "path", "log_ratio", "block_probability"]
     assert column(judged, "verdict", "page_id") == ["allow", "block", "block", "allow", "allow"]
 
 
 def test_no_pages_give_no_rows(spark):
-    assert with_url_verdicts(table(spark, "pages", []), queries.URL_RULES).count() == 0
+    assert judged_like_the_rules(table(spark, "pages", [])).count() == 0
 
 
 def test_the_query_matches_the_rules_in_sql_without_python(spark, medium_dir):
