@@ -142,16 +142,12 @@ def save_katz(model: KatzModel, folder: Folder) -> None:
 
 def load_katz(folder: Folder) -> KatzModel:
     """The model that `save_katz` wrote. Its tables stay where they are."""
-
-    def read(name: str) -> DataFrame:
-        return folder.spark.read.parquet((folder / name).path)
-
-    discounts, *totals, parts = read("estimates").first()
+    discounts, *totals, parts = folder.table("estimates").first()
     widths = range(1, len(discounts) + 1)
     return KatzModel(
-        PackedTable(read("vocabulary"), Layout(parts, 1, 1)),
-        [PackedTable(read(f"counts_{n}"), Layout(parts, n, 1)) for n in widths],
-        [PackedTable(read(f"contexts_{n}"), Layout(parts, n, 2)) for n in widths[:-1]],
+        PackedTable(folder.table("vocabulary"), Layout(parts, 1, 1)),
+        [PackedTable(folder.table(f"counts_{n}"), Layout(parts, n, 1)) for n in widths],
+        [PackedTable(folder.table(f"contexts_{n}"), Layout(parts, n, 2)) for n in widths[:-1]],
         Estimates(np.array(discounts), *totals),
     )
 

@@ -30,6 +30,7 @@ from barloom.llm.texts import (
     slices,
 )
 from barloom.settings import require
+from barloom.sources.folders import Folder
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -104,6 +105,22 @@ def fit_language_models(examples: DataFrame) -> LanguageModels:
     return LanguageModels(tuple(languages.to_pylist()), counts)
 
 
+def save_language_models(models: LanguageModels, folder: Folder) -> None:
+    """Keep the models as the new table `language_models`, with one row for each language."""
+    columns = {
+        "lang": pa.array(models.languages, pa.string()),
+        "counts": pa.array(list(models.counts.T), pa.list_(pa.float32())),
+    }
+    folder.publish("language_models", folder.spark.createDataFrame(pa.table(columns)))
+
+
+def load_language_models(folder: Folder) -> LanguageModels:
+    """The models that `save_language_models` wrote, for texts that come without any language."""
+    stored = folder.table("language_models").toArrow().sort_by("lang")
+    counts = pc.list_flatten(stored["counts"]).to_numpy().reshape(-1, 1 << BUCKET_BITS)
+    return LanguageModels(tuple(stored["lang"].to_pylist()), counts.T.copy())
+
+
 def with_languages(docs: DataFrame, models: LanguageModels, penalty: float = 2.0) -> DataFrame:
     """Add the text's `languages` with their shares, and the main one as `lang_pred` and `score`.
 

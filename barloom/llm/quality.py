@@ -19,7 +19,7 @@ from barloom.llm.factorisation import FactorisationMachine, Fitting, SparseRows,
 from barloom.llm.frames import spare_names
 from barloom.llm.texts import Words, flat_bytes, offsets_of, owners_of, per_text
 from barloom.settings import is_count, require
-from barloom.sources.folders import temporary_table
+from barloom.sources.folders import Folder, temporary_table
 
 THRESHOLD = 0.7
 # The kinds of bytes whose shares are statistics. The remaining bytes make one more kind.
@@ -37,6 +37,9 @@ STATISTICS, METADATA_BUCKETS, WORD_BUCKETS = len(BYTE_KINDS) + 7, 1 << 10, 1 <<
 FEATURES = STATISTICS + METADATA_BUCKETS + WORD_BUCKETS
 # A statistic that varies by less than this among the examples is not magnified further.
 LEAST_SPREAD = 0.1
+MODEL_SCHEMA = """
+    bias double, parameters array<array<double>>, metadata array<string>,
+    centre array<float>, spread array<float>"""
 
 
 @dataclass(frozen=True)
@@ -106,6 +109,20 @@ def fit_quality_model(
     return replace(model, machine=machine)
 
 
+def save_quality_model(model: QualityModel, folder: Folder) -> None:
+    """Keep a model as the new table `quality_model`, to judge later corpora by one standard."""
+    machine, scales = model.machine, (model.centre.tolist(), model.spread.tolist())
+    record = (float(machine.bias), machine.parameters.tolist(), list(model.metadata), *scales)
+    folder.publish("quality_model", folder.spark.createDataFrame([record], MODEL_SCHEMA))
+
+
+def load_quality_model(folder: Folder) -> QualityModel:
+    """The model that `save_quality_model` wrote."""
+    bias, parameters, metadata, *scales = folder.table("quality_model").first()
+    machine = FactorisationMachine(bias, np.array(parameters))
+    return QualityModel(machine, tuple(metadata), *np.array(scales, np.float32))
+
+
 def with_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
     """Add the column `name`: the probability, from 0 to 1, that the text has the label 1.
 

@@ -7,9 +7,12 @@ from barloom.llm import queries
 from barloom.llm.language_id import (
     estimate_shares,
     fit_language_models,
+    load_language_models,
+    save_language_models,
     select_languages,
     with_languages,
 )
+from barloom.sources.folders import Folder
 from tests.llm.support import SYLLABLES, column, documents, given, prose, table
 
 
@@ -23,6 +26,13 @@ def test_only_labelled_letters_make_a_language(models):
     assert models.languages == ("aa", "bb", "cc")
 
 
+def test_saved_models_come_back_unchanged_even_without_a_language(spark, models, no_docs, tmp_path):
+    for name, saved in {"some": models, "none": fit_language_models(no_docs)}.items():
+        save_language_models(saved, Folder(spark, tmp_path / name))
+        loaded = load_language_models(Folder(spark, tmp_path / name))
+        assert loaded.languages == saved.languages and np.array_equal(loaded.counts, saved.counts)
+
+
 def test_proportions_of_a_mixed_text_are_recovered(spark, models):
     text = " ".join([prose(1, 100, "aa"), prose(1, 600, "bb"), prose(1, 300, "cc").upper()])
     (row,) = with_languages(documents(spark, [text]), models).collect()

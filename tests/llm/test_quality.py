@@ -7,7 +7,14 @@ import pytest
 
 from barloom.llm import queries
 from barloom.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
-from barloom.llm.quality import drop_low_quality, fit_quality_model, with_quality
+from barloom.llm.quality import (
+    drop_low_quality,
+    fit_quality_model,
+    load_quality_model,
+    save_quality_model,
+    with_quality,
+)
+from barloom.sources.folders import Folder
 from tests.llm.support import bag, column, documents, given, prose, table
 
 ROWS = SparseRows(np.array([3, 1, 4]), np.array([0, 2, 5, 1, 0, 1, 3, 4]), np.linspace(-1, 2, 8))
@@ -64,6 +71,15 @@ def test_metadata_can_decide(spark):
     assert column(drop_low_quality(docs, model), "doc_id") == list(range(1, 200, 2))
 
 
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path):
+    docs = documents(spark, [prose(n, 30) if n % 2 else junk(n) for n in range(40)])
+    labels = table(spark, "labels", [(n, n % 2) for n in range(20)])
+    model = fit_quality_model(docs, labels, metadata=["source"])
+    save_quality_model(model, Folder(spark, tmp_path))
+    scores = column(with_quality(docs, load_quality_model(Folder(spark, tmp_path))), "score")
+    assert scores == pytest.approx(column(with_quality(docs, model), "score"), abs=1e-6)
+
+
 def test_odd_rows_and_labels(spark, odd_docs):
     labels = table(spark, "labels", [(1, 1), (2, None), (3, 1), (6, 0), (6, 1), (7, 1), (None, 0)])
     model = fit_quality_model(odd_docs, labels, metadata=["n_chars"])
