@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from barloom.llm import queries
 from barloom.llm.sharding import rendezvous_shard, with_shards, write_shards
+from barloom.settings import SEGMENT_ROWS_SETTING
 from barloom.sources.folders import Folder
-from tests.llm.support import bag, documents, given
+from tests.llm.support import bag, documents, given, table
 from tests.support import stored
 
 
@@ -48,6 +49,15 @@ def test_slots_of_a_hot_key_do_not_depend_on_the_size_of_the_parts(spark, split_
     assert rows[rows.text == "hot"].shard.nunique() == 1
 
 
+def test_documents_without_ids_are_not_numbered_by_one_task(spark):
+    session = spark.newSession()
+    session.conf.set(SEGMENT_ROWS_SETTING, 16)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = table(session, "documents", [(None, str(number)) for number in range(1500)])
+    rows = with_shards(docs, [1]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert has_gapless_slots(rows) and rows.task.value_counts().max() < len(rows) / 2
+
+
 def test_odd_rows_survive_a_round_trip_through_the_files(spark, odd_docs, tmp_path):
     written = write_shards(with_shards(odd_docs, [1, 1]), Folder(spark, tmp_path))
     assert bag(written.drop("shard", "slot")) == bag(odd_docs)
