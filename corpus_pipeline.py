@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.llm import queries
+from barloom.llm import cli, queries
 from barloom.llm.decontamination import drop_contaminated
 from barloom.llm.frames import spare_names
 from barloom.llm.mixing import mix, with_topic
@@ -87,3 +87,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         with scratch_scope():
             docs = job.stage(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
