@@ -157,6 +157,27 @@ def look_up(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The stable order that sorts non-negative 64-bit integers.
+
+    NumPy sorts values far faster than it finds their order, so each value carries its place in its
+    low bits. Values too wide for that are sorted digit by digit, the lowest first.
+    """
+    place_bits, places = len(values).bit_length(), np.arange(len(values), dtype=np.uint64)
+
+    def by_low_digit(numbers: np.ndarray) -> np.ndarray:
+        marked = numbers.view(np.uint64) << place_bits
+        marked |= places
+        marked.sort()
+        marked &= (1 << place_bits) - 1
+        return marked.view(np.int64)
+
+    order, digit_bits = by_low_digit(values), 64 - place_bits
+    for shift in range(digit_bits, int(values.max(initial=0)).bit_length(), digit_bits):
+        order = order[by_low_digit(values[order] >> shift)]
+    return order
+
+
 def _folded(keys: np.ndarray) -> np.ndarray:
     """One integer for each row of non-negative keys, in the same order as the rows."""
     folded = keys[:, 0]
@@ -170,7 +191,7 @@ def _folded(keys: np.ndarray) -> np.ndarray:
 def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts the keys, and which of the sorted keys differ from the one before."""
     folded = _folded(keys)
-    order = np.argsort(folded)
+    order = stable_order(folded)
     return order, np.diff(folded[order], prepend=-1) != 0
 
 
