@@ -4,8 +4,12 @@ A corpus has about as many n-grams as words, and a Spark row for each would shuf
 size of the text. Here a task first combines the equal keys of its block, then sends each part of a
 table one packet of a few bytes per key. A hot key therefore costs one entry per block. Spark
 shuffles the packets, and every group is one part or one block, both of bounded size.
+
+A table has about as many parts as its corpus has blocks. Beyond `FAN_IN` of them, even one packet
+per block is too much for the part of a hot key, so its packets are shared among several groups.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -16,9 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.varints import pack, unpack
+from barloom.operators.skew import HotKeys, replicate, scatter
 from barloom.sources.folders import materialize
 
 PACKET_SCHEMA = "part long, entries binary"
+# About the most packets that one group receives.
+FAN_IN = 1 << 20
 # The golden ratio as a 64-bit fraction, the multiplier of Fibonacci hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -80,11 +87,17 @@ def store_table(
     """The reduce side. `finish` turns a part's reduced values into those that are stored."""
     incoming = Layout(aggregation.parts, aggregation.key_width, len(aggregation.reducers))
 
+    def relay(group: pa.Table) -> pa.Table:
+        return aggregation.packets(*incoming.entries(group))
+
     def merge(group: pa.Table) -> pa.Table:
         keys, values = aggregation.reduced(*incoming.entries(group))
         entries = np.hstack([keys, finish(group["part"][0].as_py(), values)])
         return pa.table({"part": group["part"][:1], "entries": pack(entries, ascending=True)})
 
+    if (salts := math.ceil(aggregation.parts / FAN_IN)) > 1:
+        salted = packets.withColumn("salt", F.spark_partition_id() % salts)
+        packets = salted.groupBy("part", "salt").applyInArrow(relay, PACKET_SCHEMA)
     rows = materialize(packets.groupBy("part").applyInArrow(merge, PACKET_SCHEMA))
     return PackedTable(rows, replace(incoming, value_width=value_width))
 
@@ -153,10 +166,21 @@ def look_up(
     numbered = (t.rows.withColumn("table", F.lit(n).cast("long")) for n, t in enumerate(tables))
     every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1)))
     parts = reduce(DataFrame.union, numbered).withColumn("lane", every_lane)
+    if any(layout.parts > FAN_IN for layout in layouts):
+        requests, parts = shared_out(materialize(requests), parts, route)
+        route = (*route, "share")
     answers = requests.groupBy(*route).cogroup(parts.groupBy(*route)).applyInArrow(answer, message)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
+def shared_out(
+    requests: DataFrame, parts: DataFrame, route: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add `share` to both sides. Only a part with over `FAN_IN` stored requests is copied."""
+    crowded = HotKeys.counted(requests, route, FAN_IN)
+    return scatter(requests, crowded, "share"), replicate(parts, crowded, "share")
+
+
 def stable_order(values: np.ndarray) -> np.ndarray:
     """The stable order that sorts non-negative 64-bit integers.
 

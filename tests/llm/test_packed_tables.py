@@ -1,9 +1,20 @@
-"""The sorting behind packed tables."""
+"""The sorting behind packed tables, and how they share out the packets of a hot key."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from barloom.llm.packed_tables import stable_order
+from barloom.llm import packed_tables
+from barloom.llm.packed_tables import (
+    PACKET_SCHEMA,
+    Aggregation,
+    look_up,
+    map_blocks,
+    shared_out,
+    stable_order,
+    store_table,
+)
+from tests.llm.support import column
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 4096, 50_000])
@@ -12,3 +23,30 @@ def test_the_order_is_that_of_a_stable_sort_at_any_width(count, bits):
     random = np.random.default_rng(bits)
     values = random.choice(random.integers(0, 2**bits, count // 2 + 1), count)
     assert np.array_equal(stable_order(values), np.argsort(values, kind="stable"))
+
+
+def test_only_a_crowded_part_is_copied_and_every_share_is_small(spark, monkeypatch):
+    monkeypatch.setattr(packed_tables, "FAN_IN", 100)
+    requests = spark.range(3000).selectExpr("id AS block", "IF(id < 1000, 0, 1 + id % 40) AS part")
+    requests, parts = shared_out(requests, spark.range(41).toDF("part"), ["part"])
+    sizes = {(p, s): n for p, s, n in requests.groupBy("part", "share").count().collect()}
+    assert max(sizes.values()) < 150
+    assert sorted(map(tuple, parts.collect())) == sorted(sizes) and len(sizes) == 10 + 40
+
+
+def test_a_key_of_every_block_is_counted_and_found_through_shared_groups(split_spark, monkeypatch):
+    monkeypatch.setattr(packed_tables, "FAN_IN", 4)
+    blocks, counting = split_spark.range(0, 30, 1, 5).toDF("block"), Aggregation(12, key_width=1)
+
+    def keys_of(block):
+        return [np.array([[0], [1 + block["block"][0].as_py() // 2], [0], [99]])]
+
+    def packets(block):
+        return counting.packets(keys_of(block)[0][:3], np.ones((3, 1), np.int64))
+
+    def listed(block, found):
+        return pa.table({"block": block["block"], "found": [found[0].ravel()]})
+
+    counts = store_table(map_blocks(blocks, packets, PACKET_SCHEMA), counting)
+    rows = look_up(blocks, [counts], keys_of, listed, "block long, found array<long>")
+    assert column(rows, "found", "block") == [[60, 2, 60, 0]] * 30
