@@ -165,14 +165,15 @@ def score_corpus(model: KatzModel, corpus: Corpus) -> DataFrame:
     """
     require(corpus.vocabulary is model.vocabulary, "encode the corpus with the model's vocabulary")
     order, estimates = len(model.counts), model.estimates
+    # For each table, the width of its keys and how many places before a token they end.
+    spans = [(width, back) for back in (0, 1) for width in range(1, order + 1 - back)]
 
-    def keys_of(row: pa.RecordBatch) -> Iterator[np.ndarray]:
-        ngrams = Block.of(row).ngrams(order)
-        yield from (ngrams[:, -words:] for words in range(1, order + 1))
-        yield from (ngrams[:, -words:-1] for words in range(2, order + 1))
+    def keys_of(block: Block) -> Iterator[np.ndarray]:
+        return (block.keys(*span) for span in spans)
 
-    def scores(row: pa.RecordBatch, found: list[np.ndarray]) -> pa.Table:
-        block, word_counts = Block.of(row), found[0].ravel()
+    def scores(block: Block, found: list[np.ndarray]) -> pa.Table:
+        found = [block.per_token(values, *span) for values, span in zip(found, spans)]
+        word_counts = found[0].ravel()
         smoothed_total = estimates.tokens + BASE_SMOOTHING * (estimates.words + 1)
         per_token = {
             "n_known": np.minimum(word_counts, 1),
@@ -186,7 +187,7 @@ def score_corpus(model: KatzModel, corpus: Corpus) -> DataFrame:
 
     tables = [*model.counts, *model.contexts]
     lanes = math.ceil(corpus.size / model.vocabulary.layout.parts)
-    return look_up(corpus.blocks, tables, keys_of, scores, SCORE_SCHEMA, lanes)
+    return look_up(corpus.blocks, tables, keys_of, scores, SCORE_SCHEMA, lanes, Block.of)
 
 
 def score_documents(model: KatzModel, docs: DataFrame, **options) -> DataFrame:
@@ -227,12 +228,12 @@ def _backoff_weights(
     layout, order = ngrams.layout, ngrams.layout.key_width
     summing = Aggregation(layout.parts, order - 1, (np.add, np.add, np.add, np.add, np.maximum))
 
-    def keys_of(part: pa.RecordBatch) -> list[np.ndarray]:
-        keys, _ = layout.entries(part)
+    def keys_of(entries: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+        keys, _ = entries
         return [keys[:, 1:], keys[:, 1:-1]]
 
-    def partial_sums(part: pa.RecordBatch, found: list[np.ndarray]) -> pa.Table:
-        (keys, counts), lower = layout.entries(part), found[0]
+    def partial_sums(entries: tuple[np.ndarray, np.ndarray], found: list[np.ndarray]) -> pa.Table:
+        (keys, counts), lower = entries, found[0]
         lower_total = found[1][:, :1] if order > 2 else np.zeros_like(counts)
         freed, lower_freed = estimates.discount(order, counts), estimates.discount(order - 1, lower)
         values = np.hstack([counts, freed, lower, lower_freed, lower_total])
@@ -246,5 +247,6 @@ def _backoff_weights(
         left_below = (lower_total - lower + lower_freed / UNIT) / lower_total
         return np.column_stack([total, np.log10(left_here / left_below).view(np.int64)])
 
-    packets = look_up(ngrams.as_blocks(), shorter, keys_of, partial_sums, PACKET_SCHEMA)
+    parts = ngrams.as_blocks()
+    packets = look_up(parts, shorter, keys_of, partial_sums, PACKET_SCHEMA, read=layout.entries)
     return store_table(packets, summing, weights, value_width=2)

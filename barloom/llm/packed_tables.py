@@ -13,6 +13,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ FAN_IN = 1 << 20
 # The golden ratio as a 64-bit fraction, the multiplier of Fibonacci hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+Content = TypeVar("Content")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -118,28 +121,30 @@ def map_blocks(
 def look_up(
     blocks: DataFrame,
     tables: Sequence[PackedTable],
-    keys_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
-    use: Callable[[pa.RecordBatch, list[np.ndarray]], pa.Table],
+    keys_of: Callable[[Content], Iterable[np.ndarray]],
+    use: Callable[[Content, list[np.ndarray]], pa.Table],
     schema: str,
     lanes: int = 1,
+    read: Callable[[pa.RecordBatch], Content] = lambda row: row,
 ) -> DataFrame:
     """Join stored blocks to tables: the rows that `use` makes of each block and what it found.
 
-    Each block has a number of its own in `block`. `keys_of` gives its keys for every table, and
-    `use` receives their values row by row, which are zero for a missing key. If the blocks ask for
-    far more than the tables hold, `lanes` copies of each part share the requests.
+    Each block has a number of its own in `block`, and `read` decodes its row. `keys_of` gives its
+    keys for every table, and `use` receives their values row by row, which are zero for a missing
+    key. If the blocks ask for far more than the tables hold, `lanes` copies of each part share the
+    requests.
     """
     layouts = [table.layout for table in tables]
 
     def ask(block: pa.RecordBatch) -> pa.Table:
         requests = []
-        for index, (layout, keys) in enumerate(zip(layouts, keys_of(block))):
-            distinct, parts, sizes, _ = _routed(keys, layout.parts)
+        for index, (layout, keys) in enumerate(zip(layouts, keys_of(read(block)))):
+            routing = _Routing(keys, layout.parts)
             columns = {
-                "block": pa.repeat(block["block"][0], len(parts)),
-                "table": np.full(len(parts), index),
-                "part": parts,
-                "packet": pack(distinct, sizes, ascending=True),
+                "block": pa.repeat(block["block"][0], len(routing.parts)),
+                "table": np.full(len(routing.parts), index),
+                "part": routing.parts,
+                "packet": routing.packets(),
             }
             requests.append(pa.table(columns))
         return pa.concat_tables(requests)
@@ -154,11 +159,12 @@ def look_up(
 
     def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
         (block,), found = group.combine_chunks().to_batches(), []
-        for index, (layout, keys) in enumerate(zip(layouts, keys_of(block))):
+        content = read(block)
+        for index, (layout, keys) in enumerate(zip(layouts, keys_of(content))):
             packets = answers.filter(answers["table"].to_numpy() == index).sort_by("part")
             values, _ = unpack(packets["packet"], layout.value_width)
-            found.append(values.take(_routed(keys, layout.parts)[-1], axis=0))
-        return use(block, found)
+            found.append(values.take(_Routing(keys, layout.parts).places(), axis=0))
+        return use(content, found)
 
     message, route = "block long, table long, part long, packet binary", ("table", "part", "lane")
     lane = F.pmod(F.xxhash64("block"), F.lit(lanes))
@@ -216,29 +222,44 @@ def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts the keys, and which of the sorted keys differ from the one before."""
     folded = _folded(keys)
     order = stable_order(folded)
-    return order, np.diff(folded[order], prepend=-1) != 0
+    folded, is_first = folded.take(order), np.ones(len(keys), bool)
+    np.not_equal(folded[1:], folded[:-1], out=is_first[1:])
+    return order, is_first
 
 
 def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stable order that sorts keys by their part, the parts that occur, and their sizes."""
     mixed = np.zeros(len(keys), np.uint64)
     for column in keys.T:
-        mixed = (mixed + column.view(np.uint64)) * GOLDEN
+        mixed += column.view(np.uint64)
+        mixed *= GOLDEN
         mixed ^= mixed >> 32
-    part = ((mixed * GOLDEN >> 32) * np.uint64(parts) >> 32).astype(np.min_scalar_type(parts))
-    sizes = np.bincount(part)
-    return np.argsort(part, kind="stable"), np.flatnonzero(sizes), sizes[sizes > 0]
-
-
-def _routed(keys: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
-    """The distinct keys by part, those parts and their sizes, and each key's place among them."""
-    order, is_first = _sorted_runs(keys)
-    distinct = keys.take(order[is_first], axis=0)
-    by_part, used, sizes = _by_part(distinct, parts)
-    sent_as, places = np.empty(len(distinct), np.int32), np.empty(len(keys), np.int32)
-    sent_as[by_part] = np.arange(len(distinct))
-    places[order] = sent_as[np.cumsum(is_first) - 1]
-    return distinct.take(by_part, axis=0), used, sizes, places
+    for factor in (GOLDEN, np.uint64(parts)):
+        mixed *= factor
+        mixed >>= 32
+    sizes = np.bincount(mixed.view(np.int64))
+    order = np.argsort(mixed.astype(np.min_scalar_type(parts)), kind="stable")
+    return order, np.flatnonzero(sizes), sizes[sizes > 0]
+
+
+class _Routing:
+    """How a block asks for its keys: each distinct one once, in a packet to one of `parts`."""
+
+    def __init__(self, keys: np.ndarray, all_parts: int):
+        self._order, self._is_first = _sorted_runs(keys)
+        self._distinct = keys.take(self._order.compress(self._is_first), axis=0)
+        self._by_part, self.parts, self._sizes = _by_part(self._distinct, all_parts)
+
+    def packets(self) -> pa.Array:
+        return pack(self._distinct.take(self._by_part, axis=0), self._sizes, ascending=True)
+
+    def places(self) -> np.ndarray:
+        """Where each key stands in the packets laid end to end, and its value in their answers."""
+        sent_as = np.empty(len(self._distinct), np.int32)
+        sent_as[self._by_part] = np.arange(len(sent_as), dtype=np.int32)
+        places = np.empty(len(self._order), np.int32)
+        places[self._order] = sent_as.take(np.cumsum(self._is_first) - 1)
+        return places
 
 
 def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:

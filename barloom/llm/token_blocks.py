@@ -25,7 +25,7 @@ from barloom.llm.packed_tables import (
     map_blocks,
     store_table,
 )
-from barloom.llm.texts import Words, byte_lengths, positions_of, readable_text, slices
+from barloom.llm.texts import Words, byte_lengths, offsets_of, readable_text, slices
 from barloom.llm.varints import pack, unpack
 from barloom.settings import is_count, require
 from barloom.sources.folders import materialize, temporary_table
@@ -35,9 +35,9 @@ UNKNOWN, BEFORE_START, FIRST_WORD = 0, 1, 2
 END_HASH = 0
 BLOCK_TOKENS = 1 << 20
 BYTES_PER_TOKEN = 6
-BLOCK_SCHEMA = (
-    "block long, doc_ids array<long>, learn array<boolean>, lengths array<long>, tokens binary"
-)
+BLOCK_SCHEMA = """
+    block long, doc_ids array<long>, learn array<boolean>, lengths array<long>, tokens binary,
+    words binary"""
 
 
 @dataclass(frozen=True)
@@ -51,31 +51,52 @@ class Corpus:
 
 @dataclass(frozen=True)
 class Block:
-    """The `tokens` of some whole documents, how many each has, and whether to `learn` from it."""
+    """The `tokens` of some whole documents, how many each has, and whether to `learn` from it.
+
+    A token is a place in the block's own `words`, so a single word is counted and looked up once,
+    however often it occurs. Those are hashes at first, and once `numbered` they are ascending word
+    numbers that begin with `UNKNOWN` and `BEFORE_START`.
+    """
 
     doc_ids: pa.Array
     learn: np.ndarray
     lengths: np.ndarray
     tokens: np.ndarray
+    words: np.ndarray
 
     @classmethod
-    def of(cls, row: pa.RecordBatch) -> "Block":
+    def of(cls, row: pa.RecordBatch, numbered: bool = True) -> "Block":
         doc_ids, learn, lengths = (row[name].flatten() for name in ("doc_ids", "learn", "lengths"))
         tokens = unpack(row["tokens"], 1)[0].ravel()
-        return cls(doc_ids, learn.to_numpy(zero_copy_only=False), lengths.to_numpy(), tokens)
-
-    def ngrams(self, order: int) -> np.ndarray:
-        """For each token a row of the `order` tokens that end with it."""
-        positions = positions_of(self.lengths)
-        columns = [
-            np.where(positions < back, BEFORE_START, np.roll(self.tokens, back))
-            for back in reversed(range(order))
-        ]
-        return np.column_stack(columns)
+        words = unpack(row["words"], 1, ascending=numbered)[0].ravel()
+        return cls(doc_ids, learn.to_numpy(zero_copy_only=False), lengths.to_numpy(), tokens, words)
+
+    def earlier(self, back: int) -> np.ndarray:
+        """For each token, the one that lies `back` places before it in its document."""
+        tokens = self.tokens
+        for _ in range(back):
+            tokens = np.roll(tokens, 1)
+            tokens[offsets_of(self.lengths)[:-1]] = BEFORE_START
+        return tokens
+
+    def keys(self, width: int, back: int = 0) -> np.ndarray:
+        """The runs of `width` words that end `back` places before each token; single words once."""
+        if width == 1:
+            return self.words[:, None]
+        steps = reversed(range(back, back + width))
+        return self.words.take(np.column_stack([self.earlier(step) for step in steps]))
+
+    def per_token(self, values: np.ndarray, width: int, back: int = 0) -> np.ndarray:
+        """The values of these `keys`, with one row for each token."""
+        return values.take(self.earlier(back), axis=0) if width == 1 else values
 
     def training_counts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams of the documents to learn from, each with the count 1."""
-        ngrams = self.ngrams(order).compress(np.repeat(self.learn, self.lengths), axis=0)
+        """The n-grams of the documents to learn from, with counts that remain to be added up."""
+        learnt = np.repeat(self.learn, self.lengths)
+        if order == 1:
+            counts = np.bincount(self.tokens[learnt], minlength=len(self.words))
+            return self.words[counts > 0, None], counts[counts > 0, None]
+        ngrams = self.keys(order).compress(learnt, axis=0)
         return ngrams, np.ones((len(ngrams), 1), np.int64)
 
 
@@ -128,7 +149,7 @@ def _split(rows: DataFrame, block_bytes: int) -> DataFrame:
                 }
                 yield pa.record_batch(columns)
 
-    return rows.mapInArrow(split, f"{BLOCK_SCHEMA}, words binary")
+    return rows.mapInArrow(split, BLOCK_SCHEMA)
 
 
 def _word_hashes(row: pa.RecordBatch) -> list[np.ndarray]:
@@ -140,10 +161,7 @@ def _vocabulary(blocks: DataFrame, parts: int) -> PackedTable:
     counting = Aggregation(parts, key_width=1)
 
     def word_counts(row: pa.RecordBatch) -> pa.Table:
-        block, (hashes,) = Block.of(row), _word_hashes(row)
-        learnt = block.tokens[np.repeat(block.learn, block.lengths)]
-        counts = np.bincount(learnt, minlength=len(hashes))
-        return counting.packets(hashes[counts > 0], counts[counts > 0, None])
+        return counting.packets(*Block.of(row, numbered=False).training_counts(1))
 
     def numbers(part: int, counts: np.ndarray) -> np.ndarray:
         ranks = np.argsort(np.argsort(-counts, axis=0, kind="stable"), axis=0)
@@ -153,6 +171,8 @@ def _vocabulary(blocks: DataFrame, parts: int) -> PackedTable:
 
 
 def _numbered(row: pa.RecordBatch, found: list[np.ndarray]) -> pa.Table:
-    (numbers,) = found
-    tokens = pack(numbers.take(Block.of(row).tokens, axis=0))
-    return pa.table(row.drop_columns(["tokens", "words"]).append_column("tokens", tokens))
+    numbers = np.append([UNKNOWN, BEFORE_START], found[0])
+    words, places = np.unique(numbers, return_inverse=True)
+    tokens = places[FIRST_WORD:].take(unpack(row["tokens"], 1)[0])
+    row = row.drop_columns(["tokens", "words"]).append_column("tokens", pack(tokens))
+    return pa.table(row.append_column("words", pack(words[:, None], ascending=True)))
