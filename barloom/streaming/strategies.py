@@ -68,8 +68,8 @@ def stream_signals(
     def on_step(messages: DataFrame, number: int) -> None:
         step = _Step(messages, trading, tails, version=number + 1)
         refused.commit(number, step.refused)
-        signals.commit(number, lambda: step.new_signals().stacked())
-        tails.commit(number + 1, step.new_tails)
+        signals.commit(number, lambda: step.stored_signals.stacked())
+        tails.commit(number + 1, lambda: step.stored_signals.segments.rows.where("in_tail"))
 
     follow_in_order(spark, data_dir, folder, on_step, pace)
     return signals.read()
@@ -152,12 +152,26 @@ class _Step:
         return others.withColumn("reason", reason)
 
     def new_signals(self, series: Series | None = None) -> Panel:
-        """The strategies on the extended series, with the old tails counting as warm-up."""
+        """The strategies on the extended series, with the old tails counting as warm-up.
+
+        `is_copy` tells the warm-up rows of a segment from those of a tail.
+        """
         strategies, windows = ONE_SYMBOL_STRATEGIES, self.trading.windows
         segments = _continued(panel_segments(series or self.extended, strategies, windows))
-        segments = segments.with_columns({"warm_up": F.expr("warm_up OR fetch_id IS NULL")})
+        segments = segments.with_columns(
+            {"is_copy": F.col("warm_up"), "warm_up": F.expr("warm_up OR fetch_id IS NULL")}
+        )
         return panel_over(segments, strategies, windows, known_ewm=F.col("known_ewm"))
 
+    @cached_property
+    def stored_signals(self) -> Panel:
+        """`new_signals` with the rows that are `in_tail`, so one pass of windows serves both."""
+        panel = self.new_signals()
+        uncopied = {"warm_up": F.col("is_copy"), "is_old": F.col("warm_up")}
+        rows = _marking_tails(panel.segments.with_columns(uncopied), self.trading.windows)
+        rows = rows.where("in_tail OR NOT is_old").withColumn("warm_up", F.col("is_old"))
+        return Panel(panel.segments.with_rows(materialize(rows)), panel.tracks)
+
     def new_tails(self) -> DataFrame:
         segments = _continued(self.extended.segmented(lookback=1))
         return _tails(segments, self.trading.windows, F.col("known_ewm"))
@@ -200,9 +214,12 @@ def _history_tails(bars: DataFrame, trading: Trading) -> DataFrame:
 
 
 def _tails(segments: Segments, windows: Windows, known_ewm: Column | None = None) -> DataFrame:
-    return (
-        indicators.with_exponential_mean(segments, "price", windows.long, "ewm", known_ewm)
-        .with_overall({"last_row": F.max("row_no")})
-        .own_rows()
-        .where(F.col("row_no") >= F.col("last_row") - max(windows.long, windows.short))
-    )
+    segments = indicators.with_exponential_mean(segments, "price", windows.long, "ewm", known_ewm)
+    return _marking_tails(segments, windows).where("in_tail")
+
+
+def _marking_tails(segments: Segments, windows: Windows) -> DataFrame:
+    """Each row of the series once, with whether it is `in_tail`."""
+    rows = segments.with_overall({"last_row": F.max("row_no")}).own_rows()
+    first_kept = F.col("last_row") - max(windows.long, windows.short)
+    return rows.withColumn("in_tail", F.col("row_no") >= first_kept)
