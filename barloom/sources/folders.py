@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -67,13 +67,19 @@ class Folder:
         return self.spark.read.parquet((self / name).path)
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet", **options) -> None:
-        """Write `rows` as the new child `name`, which appears whole or not at all.
+        """Write `rows` as the new child `name`, which appears whole or not at all."""
+        with self.drafting(name) as draft:
+            rows.write.save(draft.path, format=file_format, **options)
 
-        The files go to a hidden sibling that is renamed when they are complete. Nothing is ever
-        overwritten, and what a stopped attempt leaves behind is invisible to Spark's readers.
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[Folder]:
+        """A hidden folder to fill, which becomes the new child `name` when the context ends well.
+
+        Nothing is ever overwritten, and what a stopped attempt leaves behind is invisible to
+        Spark's readers.
         """
         draft, target = self.unused("_draft"), self / name
-        rows.write.save(draft.path, format=file_format, **options)
+        yield draft
         if target.exists() or not self._files.rename(draft._location, target._location):
             raise FileExistsError(f"another run has written {target.path}")
 
@@ -98,8 +104,8 @@ class _Scratch(Folder):
     def __init__(self, spark: SparkSession, prefix: str = "scratch"):
         super().__init__(spark, shared_folder(spark).unused(prefix).path)
 
-    def fill(self, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(self.path)
+    def fill(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+        rows.write.parquet(self.path, partitionBy=list(partitions) or None)
         self._files.deleteOnExit(self._location)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
@@ -119,26 +125,26 @@ def scratch_folder(spark: SparkSession, prefix: str) -> Folder:
     return Folder(spark, scratch.path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table.
+def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
+    """Compute `rows` once into a scratch table, in folders by any `partitions`, and return it.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells Spark the
     real size, so a join broadcasts the table only while it is small, and can otherwise split
     skewed keys. The table is removed when the application or the current `scratch_scope` ends.
     """
     scratch = _Scratch(rows.sparkSession)
-    stored = scratch.fill(rows)
+    stored = scratch.fill(rows, partitions)
     if (scope := _scoped_scratch.get()) is not None:
         scope.append(scratch)
     return stored
 
 
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+def temporary_table(rows: DataFrame, *partitions: str) -> Iterator[DataFrame]:
     """Like `materialize`, but this one table is removed as soon as the context ends."""
     scratch = _Scratch(rows.sparkSession)
     try:
-        yield scratch.fill(rows)
+        yield scratch.fill(rows, partitions)
     finally:
         scratch.remove()
 

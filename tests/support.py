@@ -1,6 +1,11 @@
 """Building small tables, running SQL definitions, and comparing results."""
 
+import json
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 from unittest import mock
 
@@ -73,6 +78,40 @@ def file_stamps(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
+@dataclass
+class Traffic:
+    shuffled_bytes: int = 0
+    shuffled_rows: int = 0
+    read_rows: int = 0
+
+
+@contextmanager
+def measured_traffic(spark: SparkSession, folder: Path) -> Iterator[Traffic]:
+    """What the tasks run inside have shuffled and read, by an event log written to `folder`."""
+    context, name, traffic = spark.sparkContext, uuid.uuid4().hex, Traffic()
+    engine, jvm = context._jsc.sc(), context._jvm
+    settings = engine.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    engine.listenerBus().waitUntilEmpty()
+    log.start()
+    engine.addSparkListener(log)
+    try:
+        yield traffic
+    finally:
+        engine.listenerBus().waitUntilEmpty()
+        engine.removeSparkListener(log)
+        log.stop()
+    for line in (folder / name).read_text().splitlines():
+        if line.startswith('{"Event":"SparkListenerTaskEnd"'):
+            if task := json.loads(line).get("Task Metrics"):
+                traffic.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                traffic.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                traffic.read_rows += task["Input Metrics"]["Records Read"]
+
+
 class Stopped(Exception):
     """A job was stopped on purpose."""
 

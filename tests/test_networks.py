@@ -28,6 +28,7 @@ from tests.support import (
     defined,
     file_stamps,
     local,
+    measured_traffic,
     random_walk,
     stopped_before,
     stored,
@@ -95,14 +96,16 @@ def test_a_stack_trains_each_network_exactly_as_if_it_were_alone(training):
 
 
 @pytest.mark.parametrize("batch_size", [1, 32, 700])
-@pytest.mark.parametrize("legs", [1, 2, 7, 500])
-def test_where_a_chain_is_cut_changes_no_bit(batch_size, legs):
+@pytest.mark.parametrize("tours, legs", [(1, 1), (1, 2), (2, 1), (3, 5), (7, 1), (1, 7), (2, 250)])
+def test_where_a_chain_is_cut_changes_no_bit(batch_size, tours, legs):
     rows = np.random.default_rng(0).normal(50, 1, (900, 7))
     shard = Shard(rows, rows[:9], Training(epochs=3, batch_size=batch_size, seed=5))
     progress = shard_training.first_progress(5)
-    for leg in range(legs):
-        stretch = [part.values() for part in shard_training.stretch_of(shard, leg, legs)]
-        progress = shard_training.train_stretch(shard.training, len(rows), progress, stretch)
+    for tour in range(tours):
+        schedule = shard_training.schedule_of(shard, tour, tours, legs)
+        for leg in range(legs):
+            stretch = [(part["epoch"], part["rows"]) for part in schedule if part["leg"] == leg]
+            progress = shard_training.train_stretch(shard.training, len(rows), progress, stretch)
     measured = shard_training.errors(shard, progress["snapshots"])
     np.testing.assert_equal(shard_training.fitted(progress, measured), train_whole([shard])[0])
 
@@ -118,6 +121,23 @@ def test_networks_do_not_depend_on_the_size_of_a_segment(spark, split_spark, odd
     np.testing.assert_allclose(np.stack(whole.val_loss), np.stack(cut.val_loss), rtol=1e-10)
 
 
+def test_four_times_the_rows_of_a_long_series_move_four_times_the_bytes(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("barloom.operators.training.FEWEST_LEG_ROWS", 1)
+    monkeypatch.setattr("barloom.operators.training.SEGMENTS_PER_LEG", 2)
+    cutting, training, moved = spark.newSession(), Training(epochs=3), []
+    cutting.conf.set(SEGMENT_ROWS_SETTING, 4_000)
+    for length in (16_000, 64_000):
+        data_dir = write_tables(tmp_path / str(length), bars=bars_of(HOT=random_walk(1, length)))
+        examples = examples_in(cutting, data_dir).stored()
+        with measured_traffic(cutting, tmp_path) as traffic:
+            cut = fit_networks(examples, training).first()
+        moved.append(traffic)
+    assert cut.weights == fit_networks(examples_in(spark, data_dir), training).first().weights
+    assert 3 < moved[1].shuffled_bytes / moved[0].shuffled_bytes < 4.5
+
+
 def test_the_pooled_network_does_not_depend_on_its_shards(spark, split_spark, odd_dir):
     whole, cut = (
         fit_pooled(examples_in(session, odd_dir).rows, PooledTraining(epochs=2)).first()
