@@ -28,6 +28,7 @@ SETTINGS = {
     "forecast_windows": TWO_SIZES,
     "capital": {"type": float},
     "order_size": {"type": int, "help": "shares per trade"},
+    "report_dir": {"help": "stored report of an earlier comparison, whose winners to enhance"},
     "split": {"type": float, "nargs": 2, "metavar": ("TRAIN", "VALIDATION")},
     **{field.name: {"type": type(field.default)} for field in fields(Training)},
 }

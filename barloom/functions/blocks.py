@@ -1,13 +1,22 @@
 """Calling NumPy on blocks: groups of rows that Spark has formed and bounded in size."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
+
+TASKS_PER_CORE = 2
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks blocks need. They are slow for their bytes, so Spark would use too few."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * cores)
 
 
 def per_group(function: Callable, result_type: str) -> Callable[..., Column]:
@@ -22,6 +31,26 @@ def per_group(function: Callable, result_type: str) -> Callable[..., Column]:
     return F.arrow_udf(on_group, result_type)
 
 
+def rows_per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    more_keys: Sequence[str],
+    function: Callable[[pa.Table], Iterable[dict]],
+    schema: str,
+) -> DataFrame:
+    """The records that `function` makes of each bounded group, after the group's first `keys`."""
+    fields, keys = StructType.fromDDL(schema), list(keys)
+    record_type = to_arrow_type(fields)
+
+    def on_group(group: pa.Table) -> pa.Table:
+        records = pa.array(list(function(group)), record_type)
+        names = group.select(keys).take(pa.repeat(0, len(records)))
+        return pa.table([*names.columns, *records.flatten()], [*keys, *fields.names])
+
+    result = StructType([*rows.select(keys).schema.toNullable(), *fields])
+    return rows.groupBy(*keys, *more_keys).applyInArrow(on_group, result)
+
+
 def packed(columns: Sequence[str | Column], where: Column | None = None) -> Column:
     """Aggregate: some numeric columns of a group as one flat array, row after row in any order."""
     row = F.array(*columns).cast("array<double>")

@@ -1,20 +1,78 @@
 """From bars as they were fetched to clean series of prices."""
 
+from __future__ import annotations
+
 import datetime
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import finite_or_null, is_finite, within_dates
+from barloom.functions.columns import finite_or_null, is_finite, named, within_dates
 from barloom.operators.series import Series
 from barloom.operators.skew import BROADCAST_KEYS, FILTER_KEYS
+from barloom.settings import MEASURE
 from barloom.sources.tables import MEASURES
 
 BAR_KEY = ["symbol", "ts"]
 HAS_BAR_KEY = "symbol IS NOT NULL AND ts IS NOT NULL"
 
 
+class History(ABC):
+    """The price history that a job reads, be it raw or prepared."""
+
+    @abstractmethod
+    def current(self) -> DataFrame:
+        """The latest version of every bar, for work that needs no order."""
+
+    @abstractmethod
+    def series(self) -> Series:
+        """Each symbol's current bars, ready for windows."""
+
+    @abstractmethod
+    def only(self, symbols: Sequence[str]) -> History:
+        """The history of some symbols."""
+
+    def times(self) -> DataFrame:
+        """The symbol and time of every bar, at least once."""
+        return self.current().select(BAR_KEY)
+
+    def narrowed(self, wanted: DataFrame, *columns: str) -> History:
+        """Skip the symbols that no column of `wanted` names, if they name only a few."""
+        symbols = few_symbols(wanted, *columns)
+        return self if symbols is None else self.only(symbols)
+
+    def prices(self, measure: str = MEASURE) -> Series:
+        """One measure of every symbol as its price, ready for windows."""
+        return self.series().row_by_row(price_column, measure)
+
+    def date_bounds(self, measure: str = MEASURE) -> DataFrame:
+        """The first and last time and price of each symbol, and its number of prices."""
+        return date_bounds(price_column(self.current(), measure))
+
+
+@dataclass(frozen=True)
+class RawBars(History):
+    """Bars as they were fetched, which every job counts and cleans for itself."""
+
+    versions: DataFrame
+
+    def current(self) -> DataFrame:
+        return current_bars(self.versions)
+
+    def series(self) -> Series:
+        return bar_series(self.versions)
+
+    def only(self, symbols: Sequence[str]) -> RawBars:
+        return RawBars(keep_symbols(self.versions, symbols))
+
+    def times(self) -> DataFrame:
+        return self.versions.select(BAR_KEY)
+
+
 def price_scan(
     bars: DataFrame,
     symbols: Sequence[str] | None = None,
@@ -34,13 +92,23 @@ def narrowed(bars: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
 
     This only saves work ahead of a shuffle. With too many symbols to broadcast, all bars stay.
     """
+    symbols = few_symbols(wanted, *columns)
+    return bars if symbols is None else keep_symbols(bars, symbols)
+
+
+def few_symbols(wanted: DataFrame, *columns: str) -> list[str] | None:
+    """The symbols that some columns name, or None if they are too many to broadcast."""
     symbols = wanted.select(F.explode(F.array(*columns)).alias("symbol")).dropna().distinct()
     found = symbols.limit(BROADCAST_KEYS + 1).toArrow()
-    if found.num_rows > BROADCAST_KEYS:
-        return bars
-    if found.num_rows <= FILTER_KEYS:
-        return price_scan(bars, found["symbol"].to_pylist())
-    return bars.join(F.broadcast(bars.sparkSession.createDataFrame(found)), "symbol", "left_semi")
+    return None if found.num_rows > BROADCAST_KEYS else found["symbol"].to_pylist()
+
+
+def keep_symbols(rows: DataFrame, symbols: Sequence[str], spell_out: int = 0) -> DataFrame:
+    """The rows of some symbols. A few, or up to `spell_out`, make a filter for the scan."""
+    if len(symbols) <= max(FILTER_KEYS, spell_out):
+        return price_scan(rows, symbols)
+    listed = rows.sparkSession.createDataFrame(pa.table({"symbol": list(symbols)}))
+    return rows.join(F.broadcast(listed), "symbol", "left_semi")
 
 
 def current_bars(bars: DataFrame) -> DataFrame:
@@ -63,6 +131,19 @@ def newer_bars(offered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def merged_bars(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """The current bars once a feed is merged in. A message replaces only a bar fetched earlier."""
+    versions = stored.withColumn("is_stored", F.lit(True))
+    versions = versions.unionByName(feed.select(*stored.columns, F.lit(False).alias("is_stored")))
+    old, new = (F.when(F.col("is_stored") == side, F.col("fetch_id")) for side in (True, False))
+    stays = F.max(new).isNull() | (F.max(old) >= F.max(new))
+    merged = {
+        name: F.when(stays, F.max_by(name, old)).otherwise(F.max_by(name, new))
+        for name in stored.drop(*BAR_KEY).columns
+    }
+    return versions.where(HAS_BAR_KEY).groupBy(BAR_KEY).agg(*named(merged))
+
+
 def bar_series(bars: DataFrame) -> Series:
     """Each symbol's current bars. Long series are found from the raw rows, by a mere scan.
 
@@ -74,14 +155,14 @@ def bar_series(bars: DataFrame) -> Series:
     return versions.transform(current_bars)
 
 
-def price_column(bars: DataFrame, measure: str = "adj_close") -> DataFrame:
+def price_column(bars: DataFrame, measure: str = MEASURE) -> DataFrame:
     """One measure of current bars as their `price`, without the bars that lack it."""
     return bars.where(is_finite(measure)).select(*BAR_KEY, F.col(measure).alias("price"))
 
 
-def price_series(bars: DataFrame, measure: str = "adj_close") -> Series:
+def price_series(bars: DataFrame, measure: str = MEASURE) -> Series:
     """Each symbol's clean prices. An older version never stands in for a missing price."""
-    return bar_series(bars).transform(price_column, measure)
+    return RawBars(bars).prices(measure)
 
 
 def finite_values(

@@ -93,12 +93,14 @@ def cointegration_test(legs: Series) -> DataFrame:
     fan_in = max(2, MERGE_BYTES // (8 * (most_lags + 2) ** 2))
     summaries = merge_blocks(parts, legs.keys, _merge, legs.most_segments, fan_in)
     test = per_block(_solve, unit_root.RESULT_TYPE)("summary")
-    return (
-        summaries.select(*legs.keys, "summary.line", test.alias("test"))
-        .select(*legs.keys, "line.*", "test.*")
-        .withColumn("p_value", F.when(_is_perfect_fit(), 0.0).otherwise(F.col("p_value")))
-        .withColumn("cointegrated", F.coalesce(F.col("p_value") <= SIGNIFICANCE, F.lit(False)))
-    )
+    tests = summaries.select(*legs.keys, "summary.line", test.alias("test"))
+    return decided(tests.select(*legs.keys, "line.*", "test.*"))
+
+
+def decided(tests: DataFrame) -> DataFrame:
+    """Add the verdict `cointegrated`. A perfect fit gets a `p_value` of 0."""
+    tests = tests.withColumn("p_value", F.when(_is_perfect_fit(), 0.0).otherwise(F.col("p_value")))
+    return tests.withColumn("cointegrated", (F.col("p_value") <= SIGNIFICANCE).eqNullSafe(True))
 
 
 def _summarise(

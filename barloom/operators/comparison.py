@@ -1,25 +1,28 @@
 """All five strategies on the same series, and their rerun on predicted prices."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import for_ranking
+from barloom.operators.balances import equity_summary
 from barloom.operators.cointegration import for_every_pair, with_verdict
 from barloom.operators.ledger import portfolio_ledger
-from barloom.operators.pairs import main_pairs, with_partner_price
+from barloom.operators.pairs import main_pairs, with_partner_price, with_partners
 from barloom.operators.panel import Panel
-from barloom.operators.reports import ACCOUNT, FIGURES, backtest_report, with_winners
+from barloom.operators.reports import ACCOUNT, FIGURES, backtest_report, is_best, with_winners
 from barloom.operators.series import Series
 from barloom.operators.strategies import (
     ALL_STRATEGIES,
     strategy_label,
-    strategy_ordinal,
     strategy_panel,
+    winner_panel,
 )
 from barloom.settings import FORECAST_WINDOWS, Money, Windows
+from barloom.sources.folders import materialize
 
 # The two valuations of a signal made from predictions, and the price that each uses.
 ARMS = {"enhanced": "predicted", "plain": "actual"}
@@ -27,17 +30,10 @@ ARMS = {"enhanced": "predicted", "plain": "actual"}
 
 @dataclass(frozen=True)
 class Comparison:
-    """The five strategies' signals, the test of every pair, and the stored `legs` behind both."""
+    """The strategies' signals, and the test of every pair."""
 
     panel: Panel
     tests: DataFrame
-    legs: DataFrame
-
-    def of_winners(self) -> "Comparison":
-        """The strategy that each series names as its `winner`, and the tests of those series."""
-        rerun = self.legs.select(*self.panel.segments.keys).distinct()
-        panel = self.panel.picked(strategy_ordinal("winner"))
-        return replace(self, panel=panel, tests=self.tests.join(rerun, rerun.columns, "left_semi"))
 
     def failed_pairs(self) -> DataFrame:
         return self.tests.where("NOT cointegrated")
@@ -46,6 +42,12 @@ class Comparison:
         """Each account's figures, with the winners among the strategies of its series."""
         return ranked_report(portfolio_ledger(self.panel, money), self.panel.segments.keys)
 
+    def winners(self, money: Money = Money()) -> DataFrame:
+        """Just the `strategy` that is best by value, with its `final_value`. Needs no ledger."""
+        keys = self.panel.segments.keys
+        ranked = equity_summary(self.panel, money).withColumn("wins", is_best("final_value", keys))
+        return ranked.where("wins").select(*keys, "strategy", "final_value")
+
 
 def ranked_report(ledger: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     return with_winners(backtest_report(ledger, [*keys, "strategy"]), keys)
@@ -57,7 +59,7 @@ def compare_legs(
     """Compare on series that carry their `partner_price`. `partners` lists those that have one."""
     legs, tests = with_verdict(legs)
     panel = strategy_panel(legs, ALL_STRATEGIES, windows, on_fail)
-    return Comparison(panel, for_every_pair(partners, tests), legs.rows)
+    return Comparison(panel, for_every_pair(partners, tests))
 
 
 def compare(
@@ -69,9 +71,7 @@ def compare(
 ) -> Comparison:
     """Compare on every symbol. One that leads no pair goes without the pairs strategy."""
     partners = main_pairs(pairs)
-    partner_prices = prices.rows if partner_prices is None else partner_prices
-    legs = prices.lookup(partners, "left").transform(with_partner_price, partner_prices)
-    return compare_legs(legs, partners, windows, on_fail)
+    return compare_legs(with_partners(prices, partners, partner_prices), partners, windows, on_fail)
 
 
 def predicted_prices(forecast: Series) -> Series:
@@ -85,17 +85,48 @@ def rerun_all(
     return compare(predicted_prices(forecast), pairs, windows, prices)
 
 
+def value_winners(report: DataFrame) -> DataFrame:
+    """The rows of a stored report that are `best_by_value`.
+
+    A report in which a symbol has no winner, several, or one of an unknown strategy is refused.
+    """
+    is_known = F.col("symbol").isNotNull() & F.col("strategy").isin(*ALL_STRATEGIES)
+    counts = report.groupBy("symbol").agg(
+        F.count_if("best_by_value").alias("winners"),
+        F.count_if(F.col("best_by_value") & is_known).alias("known"),
+    )
+    if flawed := counts.where("winners != 1 OR known != 1").first():
+        raise ValueError(
+            f"the report must give each symbol one winner by value among {ALL_STRATEGIES},"
+            f" but gives {flawed.symbol!r} {flawed.winners}, of which {flawed.known} among them"
+        )
+    return report.where("best_by_value")
+
+
 def rerun_winners(
     forecast: Series,
-    report: DataFrame,
+    winners: DataFrame,
     prices: DataFrame,
     pairs: DataFrame,
     windows: Windows = FORECAST_WINDOWS,
 ) -> Comparison:
-    """The strategy that is each symbol's best by value in `report`, on its predicted prices."""
-    winners = report.where("best_by_value").selectExpr("symbol", "strategy AS winner")
-    needed = pairs.join(winners.where("winner = 'pt'"), "symbol", "left_semi")
-    return rerun_all(forecast.lookup(winners), prices, needed, windows).of_winners()
+    """The one `strategy` that `winners` gives each symbol, on its predicted prices."""
+    routes = winners.join(main_pairs(pairs), "symbol", "left")
+    routed = forecast.lookup(routes.selectExpr("symbol", "strategy AS winner", "pair_symbol"))
+    return rerun_routed(routed, partial(with_partner_price, prices=prices), windows)
+
+
+def rerun_routed(
+    forecast: Series, add_partner_price: Callable[[DataFrame], DataFrame], windows: Windows
+) -> Comparison:
+    """Each series' own `winner` on its predicted prices. Only `pt` meets its `pair_symbol`."""
+    rows, trades_pair = materialize(predicted_prices(forecast).rows, "winner"), "winner = 'pt'"
+    legs, tests = with_verdict(forecast.with_rows(add_partner_price(rows.where(trades_pair))))
+    # Repeating the filter tells Spark that the other routes need not read the legs.
+    paired = legs.rows.where(trades_pair)
+    rows = rows.where(f"NOT {trades_pair}").unionByName(paired, allowMissingColumns=True)
+    tested = paired.select(*legs.keys, "pair_symbol").dropna().distinct()
+    return Comparison(winner_panel(legs.with_rows(rows), windows), for_every_pair(tested, tests))
 
 
 def enhanced_ledger(signals: Panel, money: Money = Money()) -> DataFrame:

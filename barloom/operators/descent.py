@@ -11,12 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.blocks import merge_blocks, per_block
+from barloom.functions.blocks import merge_blocks, per_block, task_count
 from barloom.functions.network import WEIGHT_COUNT, Optimiser
 from barloom.functions.shard_training import DESCENT_TYPE, as_examples, average, full_gradient
 from barloom.operators.scoring import usable_networks
 from barloom.operators.series import Series
-from barloom.operators.training import pack_shards, shard_list, spread, task_count
+from barloom.operators.training import pack_shards, shard_list, spread
 from barloom.settings import is_count, require
 from barloom.sources.folders import materialize
 

@@ -8,7 +8,7 @@ from barloom.operators.ledger import portfolio_ledger
 from barloom.operators.pairs import with_partner_price
 from barloom.operators.reports import backtest_report
 from barloom.operators.series import Series
-from barloom.operators.strategies import ALL_STRATEGIES, strategy_ordinal, strategy_panel
+from barloom.operators.strategies import winner_panel
 from barloom.settings import Money, Windows
 from barloom.sources.folders import materialize
 
@@ -37,12 +37,11 @@ def holdout_ledger(
     holdout: Series, winners: DataFrame, prices: DataFrame, windows: Windows, money: Money
 ) -> DataFrame:
     """An account for each of the `ARMS` of the `earlier_winners`, both at the real prices."""
-    rows = with_partner_price(holdout.lookup(winners).rows, prices)
+    rows = materialize(with_partner_price(holdout.lookup(winners).rows, prices), "winner")
     arms = (F.struct(F.lit(arm).alias("arm"), F.col(ARMS[arm]).alias("price")) for arm in ARMS)
     series = holdout.with_rows(rows.select("*", F.inline(F.array(*arms))), "arm")
-    panel = strategy_panel(series, ALL_STRATEGIES, windows, on_fail="flat")
-    real = panel.picked(strategy_ordinal("winner")).with_fields(price=lambda _: F.col("adj_close"))
-    return portfolio_ledger(real, money)
+    panel = winner_panel(series, windows, on_fail="flat")
+    return portfolio_ledger(panel.with_fields(price=lambda _: F.col("adj_close")), money)
 
 
 def holdout_verdicts(ledger: DataFrame, winners: DataFrame) -> DataFrame:

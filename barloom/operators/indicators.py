@@ -115,7 +115,7 @@ def with_exponential_mean(
         opened = {"impulse": F.coalesce("impulse", "outside.impulse")}
         segments = segments.combined_with(_opening_sums(segments), opened)
     segments = segments.tiled(_tile_rows(log_r))
-    rows = _with_decayed(segments.rows, [*segments.keys, "segment"], segments.order, log_r)
+    rows = _with_decayed(segments.rows, segments.segment_keys, segments.order, log_r)
     mean = F.col(value) - F.zeroifnull(F.col("decayed") / weight)
     return segments.with_rows(rows.withColumn(name, mean).drop("impulse", "log_r", "decayed"))
 

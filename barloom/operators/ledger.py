@@ -8,23 +8,23 @@ held on it are free.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import RANKING_PLACES
-from barloom.operators.panel import Panel, Rule, Track
+from barloom.functions.columns import choose
+from barloom.operators.panel import Panel, Track
 from barloom.settings import Money
 
 # An account worth no more than this, up or down, has no return.
 EMPTY_ACCOUNT = 1e-6
 
 
-def _shares(signal: Column, money: Money) -> Column:
+def shares_of(signal: Column, money: Money) -> Column:
     return signal * F.lit(money.order_size).cast("long")
 
 
-def _with_spending(panel: Panel, money: Money) -> Panel:
+def with_spending(panel: Panel, money: Money) -> Panel:
     """Add the signal and price of the row before, and what all trades so far have `spent`."""
 
     def cost(track: Track) -> Column:
-        traded = _shares(track["signal"] - track["signal_before"], money)
+        traded = shares_of(track["signal"] - track["signal_before"], money)
         return F.zeroifnull(traded * track["price"])
 
     panel = panel.with_previous("signal", "price")
@@ -37,7 +37,7 @@ def portfolio_ledger(panel: Panel, money: Money = Money()) -> DataFrame:
     Adds `shares`, `traded`, `holdings`, `cash`, `total`, the `gain` since the row before, and
     that gain as `returns`.
     """
-    shares, shares_before = (_shares(F.col(name), money) for name in ("signal", "signal_before"))
+    shares, shares_before = (shares_of(F.col(it), money) for it in ("signal", "signal_before"))
     holdings, cash = shares * F.col("price"), F.lit(money.capital) - F.col("spent")
     columns = {
         "shares": shares,
@@ -51,14 +51,18 @@ def portfolio_ledger(panel: Panel, money: Money = Money()) -> DataFrame:
     total_before = F.col("total") - F.col("gain")
     # Adding zero turns the negative zero of a flat account into a plain one.
     returns = F.when(F.abs(total_before) > EMPTY_ACCOUNT, F.col("gain") / total_before + 0.0)
-    rows = _with_spending(panel, money).stacked()
+    rows = with_spending(panel, money).stacked()
     return rows.withColumns(columns).withColumn("returns", returns)
 
 
+def trade_side() -> Column:
+    """`buy` or `sell` on the rows on which a strategy trades, else null."""
+    return choose(F.col("position"), {1: "buy", -1: "sell"})
+
+
 def trade_events(ledger: DataFrame) -> DataFrame:
     """The rows on which a strategy buys or sells, with their `side`."""
-    side = F.when(F.col("position") == 1, "buy").otherwise("sell")
-    return ledger.where("position IN (1, -1)").withColumn("side", side)
+    return ledger.where("position IN (1, -1)").withColumn("side", trade_side())
 
 
 def round_trips(panel: Panel, money: Money = Money()) -> DataFrame:
@@ -80,38 +84,3 @@ def round_trips(panel: Panel, money: Money = Money()) -> DataFrame:
             (F.max(F.lit(money.order_size)) * (exit_price - entry_price)).alias("profit"),
         )
     )
-
-
-def max_drawdown(panel: Panel, money: Money = Money()) -> DataFrame:
-    """Each account's worst fall from a peak, in money, and its most rows in a row below a peak."""
-    unit = 10.0**RANKING_PLACES
-
-    def profit(track: Track) -> Column:
-        return _shares(track["signal"], money) * track["price"] - track["spent"]
-
-    def at_peak(name: str) -> Rule:
-        return lambda track: F.when(track["drawdown"] == 0, F.col(name))
-
-    rows = (
-        _with_spending(panel, money)
-        .with_running_max(peak=profit)
-        .with_fields(drawdown=lambda track: F.rint((track["peak"] - profit(track)) * unit) / unit)
-        .with_running_max(peak_ts=at_peak("ts"), peak_row=at_peak("row_no"))
-        .stacked()
-    )
-    account = [*panel.segments.keys, "strategy"]
-    fall = F.struct("drawdown", (-F.col("row_no")).alias("earliest"), "peak_ts", "ts")
-    return (
-        rows.groupBy(account)
-        .agg(
-            F.max(F.when(F.col("drawdown") > 0, fall)).alias("worst"),
-            F.max(F.col("row_no") - F.col("peak_row")).alias("longest_underwater"),
-        )
-        .selectExpr(
-            *account,
-            "zeroifnull(worst.drawdown) AS max_drawdown",
-            "worst.peak_ts AS peak_ts",
-            "worst.ts AS trough_ts",
-            "longest_underwater",
-        )
-    )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.cointegration import cointegration_test, rank_partners
+from barloom.operators.cointegration import rank_partners
 from barloom.operators.ledger import portfolio_ledger
 from barloom.operators.pairs import PAIR, pair_legs
 from barloom.operators.panel import Panel
+from barloom.operators.peers import peer_tests
 from barloom.operators.reports import backtest_report
 from barloom.operators.series import Series
 from barloom.operators.strategies import strategy_panel
@@ -15,11 +16,10 @@ from barloom.settings import Money, Windows
 SYMBOL_YEAR = ["symbol", "calendar_year"]
 
 
-def yearly_partners(prices: Series, candidates: DataFrame) -> DataFrame:
-    """For each symbol and year, the best cointegrated of its candidates in the year before."""
-    legs = pair_legs(prices, candidates.select(PAIR), "inner").stored_if_long()
-    year_before = legs.rows.withColumn("calendar_year", F.year("ts") + 1)
-    tests = cointegration_test(legs.with_rows(year_before, "calendar_year"))
+def yearly_partners(prices: Series, listings: DataFrame) -> DataFrame:
+    """For each symbol and year, the best cointegrated of its peers in the year before."""
+    year_before = prices.rows.withColumn("calendar_year", F.year("ts") + 1)
+    tests = peer_tests(prices.with_rows(year_before, "calendar_year"), listings)
     best = rank_partners(tests, SYMBOL_YEAR).where("place = 1")
     return best.select(*SYMBOL_YEAR, "pair_symbol", "tau")
 

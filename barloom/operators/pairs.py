@@ -3,17 +3,18 @@
 In a pair, `symbol` is the primary leg, which is traded, and `pair_symbol` is its partner.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
-from barloom.operators import skew
 from barloom.operators.as_of import locate
 from barloom.operators.bars import date_bounds
 from barloom.operators.series import Series
 from barloom.sources.folders import materialize
 
 PAIR = ["symbol", "pair_symbol"]
+# The most pairs that are sent to every bucket of times.
+BROADCAST_PAIRS = 500_000
 
 
 def candidate_pairs(pairs: DataFrame) -> DataFrame:
@@ -26,19 +27,6 @@ def main_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("symbol").agg(F.min_by("pair_symbol", "pair_id").alias("pair_symbol"))
 
 
-def peer_pairs(listings: DataFrame) -> DataFrame:
-    """Each symbol with every other member of its peer group.
-
-    An exhaustive screen is quadratic in the size of a group, so a large group is spread over a
-    grid of tasks rather than expanded in one.
-    """
-    members = listings.where("peer_group_id IS NOT NULL").select("peer_group_id", "symbol")
-    partners = members.withColumnRenamed("symbol", "pair_symbol")
-    large = skew.HotKeys.counted(members, ["peer_group_id"], skew.FAN_OUT)
-    peers = skew.fan_out_join(members, partners, ["peer_group_id"], large)
-    return peers.where("symbol != pair_symbol")
-
-
 def with_partner_price(rows: DataFrame, prices: DataFrame, how: str = "left") -> DataFrame:
     """Add the price of `pair_symbol` at exactly the same time; nothing is carried forward.
 
@@ -50,8 +38,53 @@ def with_partner_price(rows: DataFrame, prices: DataFrame, how: str = "left") ->
 
 def pair_legs(prices: Series, pairs: DataFrame, how: str = "left") -> Series:
     """A series per pair, on the primary's times (`"left"`) or the common ones (`"inner"`)."""
-    more_keys = [name for name in pairs.columns if name != "symbol"]
-    return prices.fan_out(pairs, *more_keys).transform(with_partner_price, prices.rows, how)
+    more_keys = [name for name in pairs.columns if name not in prices.keys]
+    if not _can_align_in_place(prices, pairs):
+        return prices.fan_out(pairs, *more_keys).transform(with_partner_price, prices.rows, how)
+    legs = prices.with_rows(_aligned_in_place(prices.layout.by_time, pairs), *more_keys)
+    return legs if how == "left" else legs.where("partner_price IS NOT NULL")
+
+
+def with_partners(
+    prices: Series, partners: DataFrame, partner_prices: DataFrame | None = None
+) -> Series:
+    """Add the `pair_symbol` that `partners` gives a symbol, at most one, and its `partner_price`.
+
+    That comes from `partner_prices`, or else from the same series. A symbol without a partner goes
+    round the join of the legs, and has nulls for both.
+    """
+    if partner_prices is None and _can_align_in_place(prices, partners):
+        paired = _aligned_in_place(prices.layout.by_time, partners)
+    else:
+        offered = prices.rows if partner_prices is None else partner_prices
+        paired = with_partner_price(prices.lookup(partners).rows, offered)
+    alone = prices.lookup(partners, "anti").rows
+    return prices.with_rows(alone.unionByName(paired, allowMissingColumns=True))
+
+
+def _can_align_in_place(prices: Series, pairs: DataFrame) -> bool:
+    if prices.layout is None or prices.layout.by_time is None:
+        return False
+    return pairs.limit(BROADCAST_PAIRS + 1).count() <= BROADCAST_PAIRS
+
+
+def _aligned_in_place(by_time: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The legs of `pairs` from prices that are bucketed by time, without moving any price.
+
+    Each price is repeated for the pairs that it leads, and once if it is anybody's partner. Sorting
+    a bucket by time and partner then puts both legs together. That is a merge join, written as a
+    window because Spark shuffles a join unless its sides are partitioned by *all* its keys.
+    """
+    offers = pairs.selectExpr("pair_symbol AS symbol", "pair_symbol", "false AS is_primary")
+    roles = pairs.withColumn("is_primary", F.lit(True))
+    roles = roles.unionByName(offers.distinct(), allowMissingColumns=True)
+    offered = F.max(F.expr("IF(is_primary, NULL, price)"))
+    return (
+        by_time.join(F.broadcast(roles), "symbol")
+        .withColumn("partner_price", offered.over(Window.partitionBy("ts", "pair_symbol")))
+        .where("is_primary")
+        .drop("is_primary")
+    )
 
 
 def primary_spans(prices: DataFrame, pairs: DataFrame) -> DataFrame:

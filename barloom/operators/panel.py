@@ -8,7 +8,8 @@ end, where the rows stream straight into an aggregate or a writer.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,23 @@ class Panel:
         track = {"price": F.col("price"), "signal": F.col("signal")}
         return cls(signals.segmented(SIGNAL_LOOKBACK), [track])
 
+    @classmethod
+    def joining(cls, panels: Sequence[Panel], columns: Sequence[str]) -> Panel:
+        """Panels of one track each, over different series of the same segments, as one panel.
+
+        The rows keep the `columns` that they had in common. As all are partitioned alike, later
+        windows need no further shuffle.
+        """
+        fields = dict.fromkeys(field for panel in panels for field in panel.tracks[0])
+        parts = [
+            panel.segments.with_columns(track).rows.select(*dict.fromkeys([*columns, *track]))
+            for panel in panels
+            for track in panel.tracks
+        ]
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        segments = replace(panels[0].segments, rows=rows, is_tiled=False)
+        return cls(segments, [{field: F.col(field) for field in fields}])
+
     def with_fields(self, **rules: Rule) -> Panel:
         """Give every track more fields, each computed from that track's own."""
         return self._extended(Segments.with_columns, rules)
@@ -56,12 +74,6 @@ class Panel:
     def with_running_max(self, **rules: Rule) -> Panel:
         return self._extended(Segments.with_running_max, rules)
 
-    def picked(self, index: Column) -> Panel:
-        """A panel of the one track that `index` names, counting from 0, for each series."""
-        fields = self._fields_at(F.col("track"))
-        segments = self.segments.with_columns({"track": index}).with_columns(fields).drop("track")
-        return Panel(segments, [{field: F.col(field) for field in fields}])
-
     def stacked(self) -> DataFrame:
         """One row per series row and track, with the track's fields as columns."""
         rows = self.segments.own_rows()

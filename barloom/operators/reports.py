@@ -17,15 +17,6 @@ FIGURES = ("final_value", "max_value", "min_value", "sharpe")
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def equity_summary() -> dict[str, Column]:
-    """Aggregates: an account's last, highest and lowest total."""
-    return {
-        "final_value": F.max_by("total", "ts"),
-        "max_value": F.max("total"),
-        "min_value": F.min("total"),
-    }
-
-
 def trade_count(change: str = "traded") -> Column:
     """Aggregate: the rows on which an account traded."""
     return F.count_if(F.col(change) != 0)
@@ -35,8 +26,13 @@ def backtest_report(
     ledger: DataFrame, account: Sequence[str] = ACCOUNT, **more: Column
 ) -> DataFrame:
     """One row per account with its `FIGURES`, and any `more` aggregates."""
-    figures = {**equity_summary(), "sharpe": sharpe_ratio(), **more}
-    return ledger.groupBy(*account).agg(*named(figures))
+    figures = {
+        "final_value": F.max_by("total", "ts"),
+        "max_value": F.max("total"),
+        "min_value": F.min("total"),
+        "sharpe": sharpe_ratio(),
+    }
+    return ledger.groupBy(*account).agg(*named(figures | more))
 
 
 def with_winners(report: DataFrame, contest: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -44,15 +40,15 @@ def with_winners(report: DataFrame, contest: Sequence[str] = ("symbol",)) -> Dat
 
     Ties go to the earlier strategy, and a contest without any Sharpe ratio has no winner by it.
     """
+    flags = {"best_by_value": "final_value", "best_by_sharpe": "sharpe"}
+    return report.withColumns({flag: is_best(figure, contest) for flag, figure in flags.items()})
 
-    def is_best(figure: str) -> Column:
-        ranking = [for_ranking(figure).desc_nulls_last(), strategy_ordinal()]
-        place = F.row_number().over(Window.partitionBy(*contest).orderBy(*ranking))
-        return (place == 1) & F.col(figure).isNotNull()
 
-    return report.withColumns(
-        {"best_by_value": is_best("final_value"), "best_by_sharpe": is_best("sharpe")}
-    )
+def is_best(figure: str, contest: Sequence[str]) -> Column:
+    """Whether a strategy has the highest `figure` of its contest, or is the first of several."""
+    ranking = [for_ranking(figure).desc_nulls_last(), strategy_ordinal()]
+    place = F.row_number().over(Window.partitionBy(*contest).orderBy(*ranking))
+    return (place == 1) & F.col(figure).isNotNull()
 
 
 def top_by_sharpe(report: DataFrame, places: int) -> DataFrame:

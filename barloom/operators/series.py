@@ -9,7 +9,8 @@ partitioned by series and segment:
 * a running total sees across a cut by adding what the earlier segments came to.
 
 A series that fits in one segment is neither cut nor copied, and when every series fits, the plan
-is one shuffle followed by ordinary windows.
+is one shuffle followed by ordinary windows. Series that are stored in buckets need none at all,
+except those that must be cut.
 """
 
 from __future__ import annotations
@@ -26,18 +27,37 @@ from barloom.settings import require, segment_rows
 from barloom.sources.folders import materialize
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How stored series lie in their files, which can spare a job its shuffles.
+
+    `short` has series that fit in a segment, each whole in one of `buckets` buckets of its key, and
+    `long` has all the others, if any. `by_time` has the rows of both, bucketed by their time.
+    """
+
+    short: DataFrame
+    long: DataFrame | None
+    by_time: DataFrame | None
+    buckets: int
+
+    def mapped(self, operator: Callable[[DataFrame], DataFrame]) -> Layout:
+        tables = (self.short, self.long, self.by_time)
+        return Layout(*(None if rows is None else operator(rows) for rows in tables), self.buckets)
+
+
 @dataclass(frozen=True)
 class Series:
     """A table of many series: `keys` name a series, and `order` is unique within it.
 
     None of these columns may be null. `oversized` lists the series that may not fit in one
-    segment, and is None if there are none.
+    segment, and is None if there are none. Series from a store also know their `layout`.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: str
     oversized: skew.HotKeys | None
+    layout: Layout | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = ("symbol",), order: str = "ts") -> Series:
@@ -46,22 +66,40 @@ class Series:
 
     def with_rows(self, rows: DataFrame, *more_keys: str) -> Series:
         """Series derived from these ones and no longer than them, so not counted again."""
-        return replace(self, rows=rows, keys=(*self.keys, *more_keys))
+        return replace(self, rows=rows, keys=(*self.keys, *more_keys), layout=None)
 
     def transform(self, operator: Callable[..., DataFrame], *args) -> Series:
         """Apply a DataFrame operator that makes no series longer."""
         return self.with_rows(operator(self.rows, *args))
 
+    def row_by_row(self, operator: Callable[..., DataFrame], *args) -> Series:
+        """Apply an operator that only filters and projects, so that the layout still holds."""
+        layout = self.layout and self.layout.mapped(lambda rows: operator(rows, *args))
+        return replace(self.transform(operator, *args), layout=layout)
+
     def stored(self) -> Series:
         """The same series, computed once into a scratch table, for when they are read again."""
-        return self.transform(materialize)
+        return self.transform(materialize) if self.layout is None else self
 
     def stored_if_long(self) -> Series:
         """Store costly series only if some must be cut, which takes several passes over them."""
         return self if self.oversized is None else self.stored()
 
     def where(self, condition: str | Column) -> Series:
-        return self.with_rows(self.rows.where(condition))
+        return self.row_by_row(lambda rows: rows.where(condition))
+
+    def select(self, *columns: str) -> Series:
+        """The keys, the order and some more columns."""
+        return self.row_by_row(lambda rows: rows.select(*self.keys, self.order, *columns))
+
+    def by_length(self) -> tuple[DataFrame, DataFrame | None]:
+        """Series that fit in a segment, each gathered in one task, and any others as they lie."""
+        if self.layout is not None:
+            return self.layout.short, self.layout.long
+        if self.oversized is None:
+            return self.rows.repartition(*self.keys), None
+        short = self.oversized.without(self.rows).repartition(*self.keys)
+        return short, self.oversized.only(self.rows)
 
     @property
     def most_segments(self) -> int:
@@ -89,19 +127,38 @@ class Series:
         `lookback` may be a column that is constant within a series. A segment is at least that
         long, so windows of unknown width go through `wide_windows.segmented_for`.
         """
-        is_split = self.oversized is not None
-        if is_split:
-            rows = slots.assign_segments(
-                self.rows, self.keys, self.order, self.oversized, F.lit(lookback)
-            ).repartition(*self.keys, "segment")
+        is_split, has_lanes, reach = self.oversized is not None, False, F.lit(lookback)
+
+        def cut(rows: DataFrame) -> DataFrame:
+            if not is_split:
+                return slots.left_whole(rows)
+            return slots.assign_segments(rows, self.keys, self.order, self.oversized, reach)
+
+        if is_split and self.layout is None:
+            rows = cut(self.rows).repartition(*self.keys, "segment")
         else:
-            rows = slots.left_whole(self.rows.repartition(*self.keys))
+            short, long = self.by_length()
+            rows = slots.left_whole(short)
+            if has_lanes := long is not None:
+                rows = _in_lanes(rows, cut(long), *self.keys, self.layout.buckets)
         is_warm = isinstance(lookback, Column) or lookback > 0
-        segments = Segments(rows, self.keys, self.order, is_split, is_warm)
+        segments = Segments(rows, self.keys, self.order, is_split, is_warm, has_lanes=has_lanes)
         row_no = F.col("first_row") + F.row_number().over(segments.window) - 1
         return segments.with_columns({"row_no": row_no}).drop("first_row")
 
 
+def _in_lanes(bucketed: DataFrame, cut: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Deal the `cut` segments to the tasks that read the buckets, whose own rows do not move.
+
+    A union keeps a partitioning that all its sides have. So both get one hashed column, `lane`: the
+    key itself in a bucket, and else the key with the segment.
+    """
+    # Hiding the key behind an expression leaves `lane` as the only name of the partitioning.
+    resting = bucketed.withColumns({"lane": F.col(key), key: F.concat_ws("", key)})
+    moved = cut.withColumn("lane", F.concat_ws("/", key, "segment")).repartition(buckets, "lane")
+    return resting.unionByName(moved)
+
+
 @dataclass(frozen=True)
 class Segments:
     """Series that are partitioned for windows.
@@ -116,6 +173,12 @@ class Segments:
     is_split: bool
     is_warm: bool
     is_tiled: bool = False
+    has_lanes: bool = False
+
+    @property
+    def segment_keys(self) -> list[str]:
+        """The columns that name a segment, by which the rows group without another shuffle."""
+        return [*(["lane"] if self.has_lanes else []), *self.keys, "segment"]
 
     @property
     def window(self) -> WindowSpec:
@@ -130,7 +193,7 @@ class Segments:
 
     def partition(self, *more: str | Column) -> WindowSpec:
         """One segment, or a part of it. Neither needs another shuffle."""
-        return Window.partitionBy(*self.keys, "segment", *more)
+        return Window.partitionBy(*self.segment_keys, *more)
 
     def previous(self, value: str | Column, back: int | Column = 1) -> Column:
         """The value `back` rows earlier, null before the start of the series."""
@@ -157,6 +220,10 @@ class Segments:
         """The rows without the warm-up copies, so each row of a series exactly once."""
         return self.rows.where("NOT warm_up")
 
+    def apart(self) -> Segments:
+        """The same segments, but with running and overall figures that stop at each cut."""
+        return replace(self, is_split=False)
+
     def with_running_sum(self, values: Mapping[str, Column]) -> Segments:
         return self.with_running(sums=values, maxima={})
 

@@ -25,7 +25,12 @@ SLOTS_PER_SEGMENT = 16
 
 def find_oversized(rows: DataFrame, keys: Sequence[str], order: str) -> HotKeys | None:
     """The series longer than a segment, each with the range that it covers."""
-    return _crowded(_census(rows, keys, order), keys, order, segment_rows(rows.sparkSession))
+    return oversized_by_census(_census(rows, keys, order), keys, order)
+
+
+def oversized_by_census(census: DataFrame, keys: Sequence[str], order: str) -> HotKeys | None:
+    """`find_oversized` for series whose `size` and `low` and `high` end are known already."""
+    return _crowded(census, keys, order, segment_rows(census.sparkSession))
 
 
 def assign_segments(
@@ -69,14 +74,14 @@ def _as_number(rows: DataFrame, column: str) -> Column:
 
 def _census(rows: DataFrame, groups: Sequence[str], order: str, *more: Column) -> DataFrame:
     """The size of each group, and the range that it covers."""
-    census = rows.groupBy(*groups).agg(
+    return rows.groupBy(*groups).agg(
         F.count("*").alias("size"), F.min(order).alias("low"), F.max(order).alias("high"), *more
     )
-    return census.withColumns({bound: _as_number(census, bound) for bound in ("low", "high")})
 
 
 def _crowded(census: DataFrame, groups: Sequence[str], order: str, limit: int) -> HotKeys | None:
     """The groups of more than `limit` rows that span more than one point, with their `extent`."""
+    census = census.withColumns({bound: _as_number(census, bound) for bound in ("low", "high")})
     parts = F.ceil(F.col("size") / limit).alias("parts")
     extent = F.struct("size", "low", "high").alias("extent")
     divisible = census.where("low < high").select(*groups, parts, extent)

@@ -58,12 +58,31 @@ def strategy_panel(
     For `pt` the rows need `partner_price` and `cointegrated`, the latter null for a series that
     has no partner; `barloom.operators.cointegration.with_verdict` adds it.
     """
-    if "pt" in strategies:
-        spread = F.expr("CASE WHEN cointegrated THEN partner_price - price END")
-        prices = prices.with_rows(prices.rows.withColumn("spread", spread))
+    prices = _with_spread(prices) if "pt" in strategies else prices
     return panel_over(panel_segments(prices, strategies, windows), strategies, windows, on_fail)
 
 
+def winner_panel(prices: Series, windows: Windows = Windows(), on_fail: str = "hold") -> Panel:
+    """A panel of one track: for each series only the strategy that its column `winner` names.
+
+    Each strategy has a route of its own through the windows. As `winner` becomes a key, a route's
+    filter reaches the scan, so rows that are stored by winner are read and shuffled once.
+    """
+    routed = _with_spread(prices.with_rows(prices.rows, "winner"))
+    segments = panel_segments(routed, ALL_STRATEGIES, windows)
+
+    def route(code: str) -> Panel:
+        own = segments.with_rows(segments.rows.where(F.col("winner") == code))
+        return panel_over(own, [code], windows, on_fail)
+
+    return Panel.joining([route(code) for code in ALL_STRATEGIES], segments.rows.columns)
+
+
+def _with_spread(prices: Series) -> Series:
+    spread = F.expr("CASE WHEN cointegrated THEN partner_price - price END")
+    return prices.with_rows(prices.rows.withColumn("spread", spread))
+
+
 def panel_segments(prices: Series, strategies: Sequence[str], windows: Windows) -> Segments:
     """Bounded segments in which the strategies see their whole windows, however wide."""
     means = {name: ("price", size) for name, size in _means(strategies, windows).items()}

@@ -7,7 +7,7 @@ end of the earlier tile arrives by a join on the row number.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -58,7 +58,7 @@ def segmented_for(
             wide = _with_window(materialize(wide), series.keys, name, *window)
         narrow = hot.without(series.rows).unionByName(long_series.rows.where(widest <= limit))
         wide = materialize(wide.drop("segment", "warm_up", "row_no"))
-        series = replace(series, rows=narrow.unionByName(wide, allowMissingColumns=True))
+        series = series.with_rows(narrow.unionByName(wide, allowMissingColumns=True))
     return series.segmented(F.when(widest > limit, 0).otherwise(widest) + spare)
 
 

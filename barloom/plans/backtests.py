@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import for_ranking
-from barloom.operators import bars, ledger, reports
+from barloom.operators import balances, bars, ledger, reports
 from barloom.operators.comparison import compare, ranked_report
+from barloom.operators.luck import luck_test
 from barloom.operators.panel import Panel
 from barloom.operators.reports import ACCOUNT
 from barloom.operators.strategies import delayed, strategy_panel, window_grid
@@ -16,6 +17,7 @@ from barloom.plans.market_data import read_bars, read_prices
 from barloom.plans.strategies import read_comparison
 from barloom.settings import MEASURE, Money, Trading, Windows
 from barloom.sources.folders import scratch_scope
+from barloom.sources.history import pinned_history
 from barloom.sources.runs import Run
 from barloom.sources.tables import PRICE_MEASURES, read_table
 
@@ -56,8 +58,8 @@ def compare_strategies(
     Writes `failed_pairs`, `equity_curves`, `trade_events` and `report`.
     """
     run = Run(spark, "compare_strategies", out_dir, arguments=(measure, windows, money))
-    raw_bars, pairs = run.read_table(data_dir, "bars"), run.read_table(data_dir, "pairs")
-    comparison = cache(lambda: compare(bars.price_series(raw_bars, measure), pairs, windows))
+    history, pairs = pinned_history(run, data_dir), run.read_table(data_dir, "pairs")
+    comparison = cache(lambda: compare(history.prices(measure), pairs, windows))
 
     def equity_curves() -> DataFrame:
         accounts = ledger.portfolio_ledger(comparison().panel, money)
@@ -86,7 +88,7 @@ def backtest_report(spark: SparkSession, data_dir: str, trading: Trading = Tradi
 
 def equity_summary(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
     """The last, highest and lowest value of each one-symbol account."""
-    return reports.backtest_report(_four_accounts(spark, data_dir, trading)).drop("sharpe")
+    return balances.equity_summary(_four_strategies(spark, data_dir, trading), trading.money)
 
 
 def sharpe_ratio(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
@@ -141,6 +143,14 @@ def buy_and_hold_comparison(
     return reports.against_buy_and_hold(_five_accounts(spark, data_dir, trading), trading.money)
 
 
+def strategy_luck_test(
+    spark: SparkSession, data_dir: str, trading: Trading = Trading()
+) -> DataFrame:
+    """Tell timing from luck: rank each strategy's profit among all time shifts of its signal."""
+    compared = read_comparison(spark, data_dir, trading.measure, trading.windows)
+    return luck_test(compared.panel, trading.money.order_size)
+
+
 def window_grid_search(
     spark: SparkSession, data_dir: str, measure: str = MEASURE, money: Money = Money()
 ) -> DataFrame:
@@ -210,7 +220,7 @@ def round_trips(spark: SparkSession, data_dir: str, trading: Trading = Trading()
 
 def max_drawdown(spark: SparkSession, data_dir: str, trading: Trading = Trading()) -> DataFrame:
     """Each one-symbol account's worst fall from a peak, and its longest time below one."""
-    return ledger.max_drawdown(_four_strategies(spark, data_dir, trading), trading.money)
+    return balances.max_drawdown(_four_strategies(spark, data_dir, trading), trading.money)
 
 
 def yearly_performance(

@@ -1,29 +1,30 @@
 """Jobs that rerun strategies on what the stored networks predict."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators import comparison, holdout, scoring
-from barloom.operators.bars import bar_series, price_column
+from barloom.operators.bars import History, merged_bars, price_column
 from barloom.operators.comparison import Comparison
-from barloom.operators.features import feature_table
+from barloom.operators.features import FEATURES, feature_table
 from barloom.operators.ledger import trade_events
-from barloom.operators.reports import ACCOUNT, FIGURES, trade_count
+from barloom.operators.reports import ACCOUNT, trade_count
 from barloom.operators.series import Series
 from barloom.operators.strategies import SIGNAL_COLUMNS
 from barloom.operators.supplied import supplied_panel, valid_calls
 from barloom.plans.backtests import LEDGER_COLUMNS
 from barloom.settings import Money, Rerun
-from barloom.sources.folders import materialize, scratch_scope
+from barloom.sources.folders import Folder, materialize, scratch_scope
+from barloom.sources.history import open_history, pinned_history
 from barloom.sources.runs import Run
 from barloom.sources.stores import AppendTable
 from barloom.sources.tables import read_table
 
-INPUTS = ("bars", "pairs", "networks")
+INPUTS = ("pairs", "networks")
 LABELLED_REPORT_SCHEMA = """
     symbol string, stage string, label string,
     final_value double, max_value double, min_value double, sharpe double"""
@@ -33,51 +34,56 @@ LABELLED_REPORT_SCHEMA = """
 class _Enhancement:
     """The steps that these jobs share, each taken when it is first needed.
 
-    A rerun needs only the winners of the first run, so `report` has just the `figures` asked for.
+    Winners that are `known` already are not found again.
     """
 
-    raw_bars: DataFrame
+    history: History
     pairs: DataFrame
     networks: DataFrame
     settings: Rerun
-    figures: Sequence[str] = ()
+    known: DataFrame | None = None
 
     @cached_property
     def bars(self) -> Series:
-        return bar_series(self.raw_bars).stored()
+        needed = dict.fromkeys([*FEATURES, self.settings.measure])
+        return self.history.series().select(*needed).stored()
 
     @cached_property
     def prices(self) -> Series:
-        return self.bars.transform(price_column, self.settings.measure)
+        return self.bars.row_by_row(price_column, self.settings.measure)
 
     @cached_property
     def first_run(self) -> Comparison:
         return comparison.compare(self.prices, self.pairs, self.settings.windows)
 
-    @cached_property
-    def report(self) -> DataFrame:
-        report = self.first_run.report(self.settings.money)
-        return materialize(report.select(*ACCOUNT, "best_by_value", *self.figures))
-
     def forecast(self) -> Series:
         return scoring.forecast(feature_table(self.bars), self.networks)
 
     @cached_property
     def rerun(self) -> Comparison:
-        inputs = (self.forecast(), self.report, self.prices.rows, self.pairs)
+        winners = self.known
+        if winners is None:
+            winners = materialize(self.first_run.winners(self.settings.money))
+        inputs = (self.forecast(), winners, self.prices.rows, self.pairs)
         return comparison.rerun_winners(*inputs, self.settings.forecast_windows)
 
     def ledger(self) -> DataFrame:
-        accounts = comparison.enhanced_ledger(self.rerun.panel, self.settings.money)
-        return accounts.select("symbol", "arm", "ts", "strategy", *LEDGER_COLUMNS)
+        return _both_arms(self.rerun, self.settings.money)
+
+
+def _both_arms(rerun: Comparison, money: Money) -> DataFrame:
+    accounts = comparison.enhanced_ledger(rerun.panel, money)
+    return accounts.select("symbol", "arm", "ts", "strategy", *LEDGER_COLUMNS)
 
 
 def _read(spark: SparkSession, data_dir: str, rerun: Rerun) -> _Enhancement:
-    return _Enhancement(*(read_table(spark, data_dir, name) for name in INPUTS), rerun)
+    tables = (read_table(spark, data_dir, name) for name in INPUTS)
+    return _Enhancement(open_history(spark, data_dir), *tables, rerun)
 
 
 def _pinned(run: Run, data_dir: str, rerun: Rerun) -> _Enhancement:
-    return _Enhancement(*(run.read_table(data_dir, name) for name in INPUTS), rerun)
+    tables = (run.read_table(data_dir, name) for name in INPUTS)
+    return _Enhancement(pinned_history(run, data_dir), *tables, rerun)
 
 
 def winner_signals(spark: SparkSession, data_dir: str, rerun: Rerun = Rerun()) -> DataFrame:
@@ -113,17 +119,83 @@ def enhance_winner(
     """
     run = Run(spark, "enhance_winner", out_dir, rerun)
     steps = _pinned(run, data_dir, rerun)
-    offered = steps.raw_bars.select("symbol").distinct().join(steps.networks, "symbol", "left")
-    with (
-        run.aside("symbols_without_network", lambda: scoring.unusable_networks(offered)),
-        run.aside("failed_rerun_pairs", lambda: steps.rerun.failed_pairs()),
-    ):
-        curves = run.stage("equity_curves", steps.ledger)
+    symbols = steps.history.times().select("symbol").distinct()
+    offered = symbols.join(steps.networks, "symbol", "left")
+    with run.aside("symbols_without_network", lambda: scoring.unusable_networks(offered)):
+        return _verdicts(run, lambda: steps.rerun, rerun.money)
+
+
+def _verdicts(run: Run, rerun: Callable[[], Comparison], money: Money) -> DataFrame:
+    """The stages from a rerun's signals to its `verdicts`."""
+    with run.aside("failed_rerun_pairs", lambda: rerun().failed_pairs()):
+        curves = run.stage("equity_curves", lambda: _both_arms(rerun(), money))
     with run.aside("trade_events", lambda: trade_events(curves)):
         arm_report = run.stage("arm_report", lambda: comparison.enhanced_backtest(curves))
         return run.stage("verdicts", lambda: comparison.enhancement_verdict(arm_report))
 
 
+@scratch_scope()
+def enhance_stored_winners(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rerun: Rerun = Rerun(),
+    report_dir: str | None = None,
+) -> DataFrame:
+    """Take the winners from a stored report, and give each its verdict on the bars known by now.
+
+    `report_dir` is the `report` that an earlier `compare_strategies` wrote, and is only read.
+    Without it the job first writes such a `report` of the history. Then it merges the feed into
+    `merged_bars`, and goes on as `enhance_report` does.
+    """
+    run = Run(spark, "enhance_stored_winners", out_dir, (rerun, report_dir))
+    steps, feed = _pinned(run, data_dir, rerun), run.read_table(data_dir, "bar_feed")
+    if report_dir is None:
+        report = run.stage("report", lambda: steps.first_run.report(rerun.money))
+    else:
+        report = spark.read.parquet(report_dir)
+        run.pin("report", Folder(spark, report_dir).describe())
+    bars = run.stage("merged_bars", lambda: merged_bars(steps.history.current(), feed))
+    return enhance_report(run, report, Series.of(bars), steps.pairs, steps.networks, rerun)
+
+
+def enhance_report(
+    run: Run, report: DataFrame, bars: Series, pairs: DataFrame, networks: DataFrame, rerun: Rerun
+) -> DataFrame:
+    """Rerun just the winner that `report` gives each symbol, on a forecast of stored `bars`.
+
+    A report without exactly one winner by value per symbol is refused. Writes the stages of
+    `enhance_winner`, and `summary`: each symbol's verdict, or the `reason` why it has none.
+    """
+    winners = comparison.value_winners(report)
+
+    @cache
+    def signals() -> Comparison:
+        forecast = scoring.forecast(feature_table(bars), networks)
+        prices = price_column(bars.rows, rerun.measure)
+        return comparison.rerun_winners(forecast, winners, prices, pairs, rerun.forecast_windows)
+
+    def summary() -> DataFrame:
+        usable = scoring.usable_networks(networks).selectExpr("symbol", "'no_forecast' AS lack")
+        lengths = run.folder.table("equity_curves").where("arm = 'plain'").groupBy("symbol").count()
+        return (
+            winners.join(usable, "symbol", "left")
+            .join(lengths, "symbol", "left")
+            .join(verdicts, list(ACCOUNT), "left")
+            .selectExpr(
+                *ACCOUNT,
+                "final_value AS report_value",
+                "zeroifnull(count) AS predict_rows",
+                "IF(count IS NULL, coalesce(lack, 'no_network'), NULL) AS reason",
+                *(f"{arm}_{figure}" for arm in comparison.ARMS for figure in ("value", "sharpe")),
+                "verdict",
+            )
+        )
+
+    verdicts = _verdicts(run, signals, rerun.money)
+    return run.stage("summary", summary)
+
+
 @scratch_scope()
 def rerun_pair_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rerun: Rerun = Rerun()
@@ -163,13 +235,13 @@ def enhance_supplied_signals(
     Calls from before the predicted rows carry in, and shares held on the first row are free.
     """
     run = Run(spark, "enhance_supplied_signals", out_dir, money)
-    bars, networks = run.read_table(data_dir, "bars"), run.read_table(data_dir, "networks")
+    history, networks = pinned_history(run, data_dir), run.read_table(data_dir, "networks")
     calls = valid_calls(run.read_table(data_dir, "supplied_signals"))
     called = calls.select("symbol").distinct()
 
     @cache
     def forecast() -> Series:
-        wanted = bar_series(bars).lookup(called, "semi")
+        wanted = history.series().lookup(called, "semi")
         return scoring.forecast(feature_table(wanted), networks).stored()
 
     def equity_curves() -> DataFrame:
@@ -234,13 +306,15 @@ def combine_reports(
 ) -> DataFrame:
     """Append the comparison and the enhancement to one labelled `report`, each exactly once."""
     run = Run(spark, "combine_reports", out_dir, rerun)
-    steps = replace(_pinned(run, data_dir, rerun), figures=FIGURES)
+    steps = _pinned(run, data_dir, rerun)
+    compared = cache(lambda: materialize(steps.first_run.report(rerun.money)))
 
     def enhancement() -> DataFrame:
+        steps.known = compared().where("best_by_value")
         arm_report = comparison.enhanced_backtest(steps.ledger())
         return comparison.labelled_report(arm_report, "enhancement")
 
     report = AppendTable(run.folder / "report", LABELLED_REPORT_SCHEMA)
-    report.commit(0, lambda: comparison.labelled_report(steps.report, "comparison"))
+    report.commit(0, lambda: comparison.labelled_report(compared(), "comparison"))
     report.commit(1, enhancement)
     return report.read()

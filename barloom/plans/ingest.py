@@ -14,16 +14,20 @@ from barloom.operators.bars import (
     BAR_KEY,
     HAS_BAR_KEY,
     current_bars,
+    merged_bars,
     narrowed,
     newer_bars,
     price_column,
 )
 from barloom.operators.comparison import compare
+from barloom.operators.download_plan import planned_downloads
 from barloom.operators.pairs import main_pairs
 from barloom.operators.series import Series
+from barloom.settings import MEASURE
 from barloom.sources.bar_files import FILE_FORMATS, by_year, read_bar_files, write_bar_files
 from barloom.sources.downloads import downloaded_bars, rejected_lines
 from barloom.sources.folders import Folder, materialize, scratch_scope
+from barloom.sources.history import pinned_history
 from barloom.sources.runs import Run, output_folder
 from barloom.sources.stores import KeyedTable
 from barloom.sources.tables import MEASURES, SCHEMAS, read_table
@@ -97,6 +101,27 @@ def merge_bar_feed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return history.read().drop("merge_no")
 
 
+@scratch_scope()
+def plan_quote_downloads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measure: str = MEASURE
+) -> DataFrame:
+    """Plan the `requests` that fetch, once each, the market days that studies need and lack.
+
+    A day is there if the history with the feed merged in has a price for it, or a download has.
+    """
+    run = Run(spark, "plan_quote_downloads", out_dir, measure)
+    names = ("studies", "bar_feed", "downloads", "market_days")
+    studies, feed, downloads, market_days = (run.read_table(data_dir, name) for name in names)
+    history = pinned_history(run, data_dir)
+
+    def requests() -> DataFrame:
+        stored = history.narrowed(studies, "symbol", "pair_symbol").current()
+        held = merged_bars(stored, feed).unionByName(downloaded_bars(downloads))
+        return planned_downloads(studies, held, downloads, market_days, measure)
+
+    return run.stage("requests", requests)
+
+
 @scratch_scope()
 def refresh_backtests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed, and redo the stored strategy `report` for the affected symbols only.

@@ -6,22 +6,23 @@ from pyspark.sql import functions as F
 from barloom.operators import bars, profile, quality
 from barloom.operators.series import Series
 from barloom.settings import MEASURE
+from barloom.sources.history import open_history
 from barloom.sources.tables import read_table
 
 
 def read_bars(spark: SparkSession, data_dir: str) -> Series:
     """Every symbol's current bars, ready for windows."""
-    return bars.bar_series(read_table(spark, data_dir, "bars"))
+    return open_history(spark, data_dir).series()
 
 
 def read_prices(spark: SparkSession, data_dir: str, measure: str = MEASURE) -> Series:
     """One measure of every symbol as its price, ready for windows."""
-    return bars.price_series(read_table(spark, data_dir, "bars"), measure)
+    return open_history(spark, data_dir).prices(measure)
 
 
 def price_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finite adjusted close of every current bar, for work that needs no order."""
-    return bars.price_column(bars.current_bars(read_table(spark, data_dir, "bars")))
+    return bars.price_column(open_history(spark, data_dir).current())
 
 
 def price_series(spark: SparkSession, data_dir: str, measure: str = MEASURE) -> DataFrame:
@@ -41,14 +42,14 @@ def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.calendar_gaps(price_column(spark, data_dir), market_days)
 
 
-def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first and last time and price of every symbol."""
-    return bars.date_bounds(price_column(spark, data_dir))
+def date_bounds(spark: SparkSession, data_dir: str, measure: str = MEASURE) -> DataFrame:
+    """The first and last time and price of every symbol. A store has them in its catalogue."""
+    return open_history(spark, data_dir).date_bounds(measure)
 
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll intraday bars up to one a day, the frequency that the yearly Sharpe ratio assumes."""
-    current = bars.current_bars(read_table(spark, data_dir, "bars"))
+    current = open_history(spark, data_dir).current()
     return bars.roll_up(current, F.col("ts").cast("date").alias("bar_date"))
 
 

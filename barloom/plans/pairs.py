@@ -4,7 +4,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators import bars, cointegration, pairs
+from barloom.operators import cointegration, pairs
 from barloom.operators.clusters import connected_clusters
 from barloom.operators.cointegration import for_every_pair, with_verdict
 from barloom.operators.correlation import correlated_partners
@@ -12,12 +12,14 @@ from barloom.operators.ledger import portfolio_ledger
 from barloom.operators.pair_rotation import trade_yearly_partners, yearly_partners
 from barloom.operators.pairs import PAIR, candidate_pairs, pair_legs
 from barloom.operators.panel import Panel
+from barloom.operators.peers import peer_tests
 from barloom.operators.reports import FIGURES, backtest_report, trade_count
 from barloom.operators.series import Series
 from barloom.operators.strategies import strategy_panel
 from barloom.plans.market_data import price_column, read_prices
 from barloom.settings import MEASURE, Money, Windows
 from barloom.sources.folders import scratch_scope
+from barloom.sources.history import pinned_history
 from barloom.sources.runs import Run
 from barloom.sources.tables import read_table
 
@@ -30,8 +32,8 @@ def _legs(spark: SparkSession, data_dir: str, measure: str = MEASURE) -> Series:
     return pair_legs(read_prices(spark, data_dir, measure), _candidates(spark, data_dir))
 
 
-def _common_legs(spark: SparkSession, data_dir: str, listed: DataFrame | None = None) -> Series:
-    listed = _candidates(spark, data_dir) if listed is None else listed
+def _common_legs(spark: SparkSession, data_dir: str) -> Series:
+    listed = _candidates(spark, data_dir)
     return pair_legs(read_prices(spark, data_dir), listed, "inner").stored_if_long()
 
 
@@ -42,7 +44,7 @@ def pair_leg_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     run = Run(spark, "pair_leg_scan", out_dir)
     listed = candidate_pairs(run.read_table(data_dir, "pairs"))
-    prices = bars.price_series(run.read_table(data_dir, "bars"))
+    prices = pinned_history(run, data_dir).prices()
     spans = run.stage("pair_spans", lambda: pairs.primary_spans(prices.rows, listed))
     return pairs.pair_leg_scan(prices, spans)
 
@@ -98,8 +100,8 @@ def yearly_cointegration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_pair_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search every peer group for cointegrated partners, and rank each symbol's choices."""
-    peers = pairs.peer_pairs(read_table(spark, data_dir, "listings"))
-    tests = cointegration.cointegration_test(_common_legs(spark, data_dir, peers))
+    prices = read_prices(spark, data_dir).stored_if_long()
+    tests = peer_tests(prices, read_table(spark, data_dir, "listings"))
     return cointegration.rank_partners(tests).select(
         *PAIR, "peer_group_id", "n", "slope", "tau", "p_value", "place"
     )
@@ -129,7 +131,7 @@ def pairs_trading(
     """
     run = Run(spark, "pairs_trading", out_dir, (measure, windows))
     listed = candidate_pairs(run.read_table(data_dir, "pairs"))
-    prices = bars.price_series(run.read_table(data_dir, "bars"), measure)
+    prices = pinned_history(run, data_dir).prices(measure)
     legs, tests = with_verdict(pair_legs(prices, listed))
     run.stage("failed_pairs", lambda: for_every_pair(listed, tests).where("NOT cointegrated"))
     signals = strategy_panel(legs, ["pt"], windows).stacked()
@@ -177,9 +179,9 @@ def screen_and_trade_pairs(
     The spread is scored over the long window. Writes `partners` and `report`.
     """
     run = Run(spark, "screen_and_trade_pairs", out_dir, (measure, windows, money))
-    raw_bars, listings = run.read_table(data_dir, "bars"), run.read_table(data_dir, "listings")
-    prices = cache(lambda: bars.price_series(raw_bars, measure).stored())
-    partners = run.stage("partners", lambda: yearly_partners(prices(), pairs.peer_pairs(listings)))
+    history, listings = pinned_history(run, data_dir), run.read_table(data_dir, "listings")
+    prices = cache(lambda: history.prices(measure).stored())
+    partners = run.stage("partners", lambda: yearly_partners(prices(), listings))
 
     def report() -> DataFrame:
         years = trade_yearly_partners(prices(), partners, windows.long, money)

@@ -26,6 +26,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def address(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._location).toString()
+
     def unused(self, prefix: str) -> Folder:
         """A child folder whose name nothing has taken before."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
@@ -62,6 +67,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """A small file that `write_text` wrote."""
+        stream = self._files.open((self / name)._location)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def table(self, name: str) -> DataFrame:
         """The Parquet table that was published as `name`."""
         return self.spark.read.parquet((self / name).path)

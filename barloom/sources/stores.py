@@ -40,15 +40,15 @@ class AppendTable:
         """Store `rows` as the next version."""
         self.commit(self.next_version(), lambda: rows)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was `before` some version."""
+    def read(self, before: int | None = None, *, since: int = 0) -> DataFrame:
+        """The table as it is now or was `before` some version, or what it gained `since` one."""
         end = self.next_version() if before is None else before
-        return self._versions(range(end)).drop("version")
+        return self.versions(range(since, end)).drop("version")
 
     def _to_store(self, version: int, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _versions(self, numbers: Iterable[int]) -> DataFrame:
+    def versions(self, numbers: Iterable[int]) -> DataFrame:
         """The stored rows of some versions, with their `version`."""
         spark, schema = self.folder.spark, StructType([*self.schema]).add("version", "long")
         paths = [f"{self.folder.path}/version={number}" for number in numbers]
@@ -87,7 +87,7 @@ class KeyedTable(AppendTable):
         """
 
         def wanted(numbers: Iterable[int]) -> DataFrame:
-            rows = self._versions(numbers).where(F.lit(True) if where is None else where)
+            rows = self.versions(numbers).where(F.lit(True) if where is None else where)
             return rows if among is None else rows.join(among, among.columns, "left_semi")
 
         end = self.next_version() if before is None else before
@@ -97,10 +97,20 @@ class KeyedTable(AppendTable):
             rows = rows.join(changes, self.keys, "left_anti").unionByName(self._newest(changes))
         return rows.select(self.schema.names)
 
+    def read_each_before(self, ends: DataFrame) -> DataFrame:
+        """The rows that match each row of `ends`, as they were `before` that row's own version."""
+        numbers = {
+            number
+            for (end,) in ends.select("before").distinct().collect()
+            for number in (*range(min(end, 1)), *self._covering(1, end - 1))
+        }
+        rows = self.versions(sorted(numbers)).join(ends, ends.drop("before").columns)
+        return self._newest(rows.where("version < before")).select(self.schema.names)
+
     def _to_store(self, version: int, rows: DataFrame) -> DataFrame:
         if self._span(version) == 1:
             return rows
-        folded = self._versions(self._covering(version - self._span(version) + 1, version - 1))
+        folded = self.versions(self._covering(version - self._span(version) + 1, version - 1))
         changes = folded.unionByName(rows.withColumn("version", F.lit(version)))
         return self._newest(changes).drop("version")
 

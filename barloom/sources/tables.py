@@ -29,9 +29,14 @@ SCHEMAS = {
 }
 
 
+def table_name(name: str) -> str:
+    """What a table is called inside a data folder."""
+    return f"{name}.parquet"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{table_name(name)}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -3,12 +3,23 @@
 import pandas as pd
 import pytest
 
+from barloom.definitions import definition
+from barloom.operators.comparison import value_winners
 from barloom.operators.strategies import STRATEGY_LABELS
 from barloom.plans import enhancement
 from barloom.settings import Money, Rerun, Windows
 from tests import by_hand
 from tests.odd_market import ODD_SYMBOL
-from tests.support import Stopped, assert_same_rows, defined, stopped_before, stored
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    defined,
+    duck,
+    file_stamps,
+    stopped_before,
+    stored,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +76,66 @@ def test_the_enhancement_keeps_its_stages(spark, odd_dir, winner_ledgers, tmp_pa
     assert without == {"PAUSE", "ZERO", "UNPRICED", ODD_SYMBOL}
 
 
+def verdicts_on_merged_bars(winners: pd.DataFrame, tables: dict, data_dir: str, folder, **settings):
+    merged = duck(data_dir, definition("merge_bar_feed")).to_pylist()
+    merged_dir = write_tables(folder, bars=merged, networks=tables["networks"])
+    forecast = defined(merged_dir, "score_price_models")
+    partners = by_hand.main_partners(tables["pairs"], defined(merged_dir, "price_column"))
+    verdicts = by_hand.verdicts(by_hand.arm_ledgers(forecast, partners, **settings))
+    rows = winners.rename(columns={"final_value": "report_value"}).merge(verdicts, how="left")
+    rows["predict_rows"] = rows.symbol.map(forecast.symbol.value_counts()).fillna(0).astype(int)
+    lack = rows.symbol.map({"ONE": "no_forecast"}).fillna("no_network")
+    return rows.assign(reason=lack.where(rows.predict_rows == 0, None))
+
+
+def test_winners_of_the_history_get_their_verdict_on_the_merged_bars(
+    spark, odd_dir, odd_tables, report, tmp_path
+):
+    expected = verdicts_on_merged_bars(report[report.best_by_value], odd_tables, odd_dir, tmp_path)
+    with stopped_before("merged_bars"), pytest.raises(Stopped):
+        enhancement.enhance_stored_winners(spark, odd_dir, str(tmp_path / "out"))
+    assert_same_rows(stored(tmp_path / "out/report"), report)
+
+    actual = enhancement.enhance_stored_winners(spark, odd_dir, str(tmp_path / "out"))
+    assert expected.reason.nunique() == 2
+    assert_matches(actual, expected)
+    assert len(stored(tmp_path / "out/arm_report")) == 2 * expected.verdict.count()
+
+
+def test_a_stored_report_sends_each_symbol_to_its_own_strategy_without_comparing(
+    spark, odd_dir, odd_tables, report, tmp_path, monkeypatch
+):
+    chosen = {"LEAD": "mac", "TWIN": "pt", "DOUBLE": "dmac", "DEAR": "emac", "BUSY": "mr"}
+    report = report.assign(best_by_value=report.strategy == report.symbol.map(chosen).fillna("mac"))
+    (tmp_path / "report").mkdir()
+    report.to_parquet(tmp_path / "report/0.parquet")
+    stamps = file_stamps(tmp_path / "report")
+    monkeypatch.delattr("barloom.operators.comparison.compare")
+
+    rerun = Rerun(money=Money(700.0, 3), forecast_windows=Windows(20, 6))
+    actual = enhancement.enhance_stored_winners(spark, odd_dir, None, rerun, f"{tmp_path}/report")
+    settings = {"long": 20, "short": 6, "capital": 700.0, "order_size": 3}
+    inputs = (report[report.best_by_value], odd_tables, odd_dir, tmp_path / "merged")
+    assert_matches(actual, verdicts_on_merged_bars(*inputs, **settings))
+    assert file_stamps(tmp_path / "report") == stamps
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        "('B', 'mac', false), ('B', 'mr', NULL)",
+        "('B', 'mac', true), ('B', 'mr', true)",
+        "('B', 'hunch', true)",
+        "('B', NULL, true)",
+        "(NULL, 'mac', true)",
+    ],
+)
+def test_a_report_without_one_known_winner_per_symbol_is_refused(spark, rows):
+    report = spark.sql(f"VALUES ('A', 'pt', true), {rows} AS t (symbol, strategy, best_by_value)")
+    with pytest.raises(ValueError, match="one winner by value"):
+        value_winners(report)
+
+
 def test_both_reports_are_appended_once(spark, odd_dir, report, winner_ledgers, tmp_path):
     arms = by_hand.arm_report(winner_ledgers)
     prefix = arms.arm.map({"enhanced": "Enhanced ", "plain": ""})

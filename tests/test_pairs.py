@@ -1,20 +1,31 @@
 """Cointegration, clusters and correlated partners against brute force."""
 
+from functools import reduce
 from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from barloom.functions.unit_root import p_value
+from barloom.functions.cross_products import CrossProducts
+from barloom.functions.unit_root import most_lags, p_value, solve
 from barloom.operators import cointegration
 from barloom.operators.clusters import connected_clusters
 from barloom.operators.correlation import correlated_partners
 from barloom.operators.pairs import PAIR, pair_leg_scan, pair_legs, primary_spans
+from barloom.operators.peers import peer_tests
 from barloom.plans import pairs
 from barloom.settings import Money, Windows
 from tests import by_hand
-from tests.support import assert_same_rows, defined, local, price_frame, random_walk, series
+from tests.support import (
+    assert_same_rows,
+    defined,
+    local,
+    measured_traffic,
+    price_frame,
+    random_walk,
+    series,
+)
 
 
 def test_the_p_value_matches_the_published_critical_values():
@@ -25,11 +36,10 @@ def test_the_p_value_matches_the_published_critical_values():
     assert (p_value(-19), p_value(1)) == (0, 1)
 
 
-def test_every_kind_of_pair_is_tested_as_by_separate_fits(any_spark, monkeypatch):
-    monkeypatch.setattr(cointegration, "MERGE_BYTES", 20_000)
+def every_kind_of_series() -> pd.DataFrame:
     base = random_walk(1, 5_000)
     echo = np.convolve(np.random.default_rng(2).normal(0, 0.1, 5_000), [1, 0.8, 0.6, 0.4], "same")
-    frame = price_frame(
+    return price_frame(
         BASE=base,
         ECHO=base + 3 + echo,
         APART=random_walk(3, 700),
@@ -40,6 +50,50 @@ def test_every_kind_of_pair_is_tested_as_by_separate_fits(any_spark, monkeypatch
         STEP=[*[1.0] * 97, 2, 4, 3],
         OTHER_STEP=[*[5.0] * 97, 9, 6, 8],
     )
+
+
+def peer_group(spark, symbols):
+    return spark.createDataFrame([(it, 7) for it in symbols], "symbol string, peer_group_id long")
+
+
+@pytest.mark.parametrize("cuts", [[], [1], [3, 4, 9], [150], range(7, 300, 7)])
+def test_cross_products_merge_and_give_the_regression_of_the_residuals(cuts):
+    prices = np.column_stack([random_walk(seed, 300) for seed in range(3)])
+    parts = (CrossProducts.of(part, lags=20) for part in np.split(prices, cuts))
+    pair = reduce(CrossProducts.then, parts).pair(2, 0)
+    expected = by_hand.engle_granger(pd.Series(prices[:, 2]), pd.Series(prices[:, 0]))
+    test = solve(pair.residual_summary(expected["slope"], most_lags(300)), 300)
+    assert test == pytest.approx({name: expected[name] for name in test}, rel=1e-10)
+
+
+def test_peers_are_tested_as_by_separate_fits_in_panels_of_any_size(any_spark, monkeypatch):
+    monkeypatch.setattr("barloom.operators.peers.PANEL_SIZE", 4)
+    frame = every_kind_of_series()
+    base = frame[frame.symbol == "BASE"]
+    gappy = base.sample(900, random_state=1).assign(symbol="GAPPY", price=random_walk(6, 900))
+    close = base[:700].assign(symbol="CLOSE", price=lambda it: it.price + it.index % 7 * 0.004)
+    spike = base[:700].assign(symbol="SPIKE", price=lambda it: it.price.mask(it.index == 2, 1e7))
+    frame = pd.concat([frame, gappy, close, spike])
+    prices = by_hand.by_symbol(frame.sort_values("ts"))
+    expected = pd.DataFrame(
+        dict(zip(PAIR, pair)) | by_hand.engle_granger(*map(prices.get, pair))
+        for pair in permutations(prices, 2)
+    )
+    actual = peer_tests(series(any_spark, frame), peer_group(any_spark, prices))
+    assert_same_rows(actual, expected[expected.n > 0], rtol=1e-6)
+
+
+def test_a_screen_shuffles_each_price_once_however_many_peers_it_has(spark, tmp_path):
+    frame = price_frame(**{f"S{number}": random_walk(number, 500) for number in range(12)})
+    prices, listings = series(spark, frame).stored(), peer_group(spark, frame.symbol.unique())
+    with measured_traffic(spark, tmp_path) as traffic:
+        assert len(local(peer_tests(prices, listings))) == 12 * 11
+    assert len(frame) <= traffic.shuffled_rows < 1.02 * len(frame)
+
+
+def test_every_kind_of_pair_is_tested_as_by_separate_fits(any_spark, monkeypatch):
+    monkeypatch.setattr(cointegration, "MERGE_BYTES", 20_000)
+    frame = every_kind_of_series()
     listed = [(symbol, "BASE") for symbol in frame.symbol.unique()]
     listed += [("BASE", "ECHO"), ("BASE", "FLAT"), ("STEP", "OTHER_STEP")]
     legs = pair_legs(series(any_spark, frame), any_spark.createDataFrame(listed, PAIR))

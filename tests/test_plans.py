@@ -2,15 +2,19 @@
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
 
 from barloom.jobs import all_jobs
+from barloom.operators.balances import equity_summary, max_drawdown
 from barloom.operators.bars import current_bars, narrowed, price_column, price_scan
+from barloom.operators.ledger import portfolio_ledger
+from barloom.operators.strategies import ALL_STRATEGIES, strategy_panel, winner_panel
 from barloom.plans import backtests
+from barloom.sources.folders import materialize
 from barloom.sources.tables import read_table
-from tests.support import local
+from tests.support import local, measured_traffic, plan_of, price_frame, random_walk, series
 
 WINDOWED_JOBS = [
     "window_sweep",
@@ -25,11 +29,6 @@ WINDOWED_JOBS = [
 ]
 
 
-def plan_of(rows: DataFrame, capsys) -> str:
-    rows.explain("formatted")
-    return capsys.readouterr().out
-
-
 @pytest.mark.parametrize("name", WINDOWED_JOBS)
 def test_windows_over_time_are_partitioned_by_segment_and_stay_in_the_jvm(
     split_spark, odd_dir, capsys, name
@@ -54,6 +53,30 @@ def test_cutting_a_series_adds_no_windows_for_its_running_totals(
     assert whole < cut <= whole + 3
 
 
+@pytest.mark.parametrize("figures, passes", [(equity_summary, 1), (max_drawdown, 2)])
+def test_figures_of_cut_accounts_take_few_passes_over_the_signals(
+    split_spark, monkeypatch, figures, passes
+):
+    panel = strategy_panel(series(split_spark, price_frame(A=random_walk(1, 300))))
+    stored = mock.Mock(wraps=materialize)
+    monkeypatch.setattr("barloom.operators.series.materialize", stored)
+    assert len(local(figures(panel))) == 4
+    assert stored.call_count + 1 == passes
+
+
+def test_each_series_is_read_once_and_computes_only_its_winner(spark, tmp_path, capsys):
+    frame = price_frame(**{code: random_walk(1, 400) for code in ALL_STRATEGIES})
+    prices = series(spark, frame.assign(winner=frame.symbol, partner_price=1.0, cointegrated=True))
+    ledger = portfolio_ledger(winner_panel(prices.transform(materialize, "winner")))
+    plan = plan_of(ledger, capsys)
+    assert re.findall(r"PartitionFilters: .*winner#\d+ = (\w+)", plan) == list(ALL_STRATEGIES)
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == len(ALL_STRATEGIES)
+    with measured_traffic(spark, tmp_path) as traffic:
+        rows = local(ledger.select("symbol", "strategy", "total"))
+    assert (rows.symbol == rows.strategy).all()
+    assert traffic.read_rows == traffic.shuffled_rows == len(rows) == len(frame)
+
+
 def test_a_scan_reads_only_the_symbols_dates_and_columns_it_needs(spark, odd_dir, capsys):
     bars = read_table(spark, odd_dir, "bars")
     bars = price_scan(bars, ["A", "B"], date(2018, 1, 1), date(2018, 2, 1))

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from barloom.operators.comparison import ranked_report
-from barloom.operators.ledger import max_drawdown, portfolio_ledger, round_trips
+from barloom.operators.balances import max_drawdown
+from barloom.operators.ledger import portfolio_ledger, round_trips
 from barloom.operators.panel import Panel
 from barloom.operators.strategies import ALL_STRATEGIES, strategy_panel
 from barloom.settings import Money, Split, Training, Windows
