@@ -1,82 +1,173 @@
-"""Taking the feed's messages once each and in the order of `fetch_id`, whatever files hold them."""
+"""Taking the feed's messages once each and in the order of `fetch_id`, whatever files hold them.
+
+Files may interleave their ids, so a micro-batch takes all that have arrived and cuts them into
+*steps*, each a range of ids. The messages are written once to a `journal` with a folder per step,
+and every step reads only its own.
+
+A message is *late* if later ids have been taken before it. Its symbol is then *rewound*: a step of
+its own starts that symbol again from the state that it had before the message was due, and replays
+the symbol's journal from there. Other symbols are not touched, and the results are those of a feed
+that had arrived in order.
+"""
 
 import math
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.sources.folders import Folder, scratch_scope
-from barloom.sources.stores import KeyedTable
-from barloom.streaming.feed import Pace, follow, read_feed
+from barloom.sources.folders import Folder, materialize, scratch_scope
+from barloom.sources.stores import AppendTable, KeyedTable
+from barloom.sources.tables import SCHEMAS
+from barloom.streaming.feed import Pace, follow, priced_quotes, read_feed
+
+STEP_SCHEMA = "batch bigint, step bigint, last_id bigint, is_late boolean"
+REWIND_SCHEMA = "symbol string, to_step bigint, step bigint"
+
+
+@dataclass(frozen=True)
+class Step:
+    """Some messages to take, each once. A late step has `rewound` each of its symbols `to_step`."""
 
-STEP_SCHEMA = "batch bigint, step bigint, first_id bigint, last_id bigint"
+    number: int
+    messages: DataFrame
+    rewound: DataFrame | None = None
 
+    def state(self, table: KeyedTable, symbols: DataFrame, first_version: int = 0) -> DataFrame:
+        """The rows that `symbols` start from, in a table that step 0 gave its `first_version`."""
+        if self.rewound is None:
+            return table.read(self.number + first_version, among=symbols)
+        before = (F.col("to_step") + first_version).alias("before")
+        return table.read_each_before(self.rewound.select("symbol", before))
 
-def follow_in_order(
-    spark: SparkSession,
-    data_dir: str,
-    folder: Folder,
-    on_step: Callable[[DataFrame, int], None],
-    pace: Pace,
-) -> None:
-    """Pass consecutive ranges of `fetch_id` to `on_step`, with their numbers from 0.
 
-    Files may interleave their ids, so a micro-batch takes all that have arrived, and `max_files`
-    only says into how many steps to cut it. No id is in two steps, so a message that is delivered
-    again later is skipped. The ranges are recorded in `steps` first, so a replay cuts alike.
+class OrderedFeed:
+    """The tables `steps`, `journal` and `rewinds` of one output folder.
 
-    A new message with an id below those already taken stops the job: its place in the order has
-    passed, and the results that followed would have to be withdrawn.
+    Each is written before the steps that follow from it are taken, so a replay takes the same ones.
     """
-    steps = KeyedTable(folder / "steps", STEP_SCHEMA, ["step"])
-    taken = KeyedTable(folder / "taken", "fetch_id bigint", ["fetch_id"])
 
-    def planned(messages: DataFrame, batch: int) -> DataFrame:
-        done = 0
+    def __init__(self, folder: Folder):
+        self._folder, self._rewinds = folder, folder / "rewinds"
+        self._steps = KeyedTable(folder / "steps", STEP_SCHEMA, ["step"])
+        schema = f"{SCHEMAS['bar_feed']}, step bigint"
+        self._journal = AppendTable(folder / "journal", schema, partitions=["step"])
+
+    def follow(
+        self, data_dir: str, measure: str, on_step: Callable[[Step], None], pace: Pace
+    ) -> None:
+        """Pass the steps to `on_step`. `pace.max_files` says how many files' worth make one.
+
+        A late message that lacks a symbol, a time or a finite `measure` rewinds nothing.
+        """
+
+        def on_batch(messages: DataFrame, batch: int) -> None:
+            for number, is_late in self._record(messages, batch, pace):
+                with scratch_scope():
+                    own = self._journal.read(batch + 1, since=batch).where(F.col("step") == number)
+                    step = Step(number, own.drop("step"))
+                    on_step(self._rewinding(step, batch, measure) if is_late else step)
+
+        feed = read_feed(self._folder.spark, data_dir, replace(pace, max_files=None))
+        follow(feed.withColumn("file", F.col("_metadata.file_path")), self._folder, on_batch, pace)
+
+    def standing(self, table: AppendTable) -> DataFrame:
+        """The rows of a table with one version per step, without those that a rewind replaced."""
+        end = table.next_version()
+        if not self._rewinds.exists():
+            return table.read(end)
+        done = self._all_rewinds().where(F.col("step") < end)
+        replaced = done.selectExpr("symbol", "explode(sequence(to_step, step - 1)) AS version")
+        rows = table.versions(range(end)).join(replaced, ["symbol", "version"], "left_anti")
+        return rows.select(table.schema.names)
+
+    def _record(self, messages: DataFrame, batch: int, pace: Pace) -> list[tuple[int, bool]]:
+        """Plan a batch's steps and write its journal. Returns each step's number and lateness."""
+        done, last_id = 0, None
         if batch > 0:
-            done, last_id = steps.read(batch).agg(F.count("*"), F.max("last_id")).first()
-        if done > 0:
-            _require_taken(messages.where(F.col("fetch_id") <= last_id), taken, batch)
-            messages = messages.where(F.col("fetch_id") > last_id)
-        return _ranges(messages, pace.max_files).select(
-            F.lit(batch).alias("batch"), (F.col("pos") + done).alias("step"), "col.*"
+            done, last_id = self._steps.read(batch).agg(F.count("*"), F.max("last_id")).first()
+        unseen = cache(lambda: self._unseen(messages, batch, last_id))
+        numbers = {"batch": F.lit(batch), "step": F.col("pos") + done}
+        self._steps.commit(
+            batch, lambda: _ranges(unseen(), last_id, pace.max_files).withColumns(numbers)
         )
+        own = sorted(self._steps.read(batch + 1, where=F.col("batch") == batch).collect())
+        number = done + _place_among([row.last_id for row in own], F.col("fetch_id"))
+        self._journal.commit(
+            batch, lambda: unseen().drop("file").distinct().withColumn("step", number)
+        )
+        return [(row.step, row.is_late) for row in own]
+
+    def _unseen(self, messages: DataFrame, batch: int, last_id: int | None) -> DataFrame:
+        """The messages that no earlier batch had. Only steps that could hold them are opened."""
+        if last_id is None:
+            return messages
+        old = messages.where(F.col("fetch_id") <= last_id)
+        lowest, highest = old.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+        if lowest is None:
+            return messages
+        known = self._journal_since(F.col("last_id") >= lowest, batch)
+        known = known.where(F.col("fetch_id").between(lowest, highest))
+        return materialize(messages.distinct().join(known, "fetch_id", "left_anti"))
+
+    def _journal_since(self, is_wanted_step: Column, batch: int) -> DataFrame:
+        """The journal from the first wanted step on, up to but without `batch`."""
+        wanted = self._steps.read(batch).where(is_wanted_step)
+        since, first_step = wanted.agg(F.min("batch"), F.min("step")).first()
+        return self._journal.read(batch, since=since).where(F.col("step") >= first_step)
+
+    def _rewinding(self, late: Step, batch: int, measure: str) -> Step:
+        """The late messages, with all that their symbols have taken since those were due."""
+        name = f"step={late.number}"
+        if not (self._rewinds / name).exists():
+            self._rewinds.publish(name, self._targets(late, batch, measure))
+        rewound = self._rewinds.table(name)
+        if (earliest := rewound.agg(F.min("to_step")).first()[0]) is None:
+            return late
+        journal = self._journal_since(F.col("step") >= earliest, batch)
+        again = journal.join(rewound, "symbol").where("step >= to_step").drop("step", "to_step")
+        return Step(late.number, late.messages.unionByName(again), rewound)
+
+    def _targets(self, late: Step, batch: int, measure: str) -> DataFrame:
+        """For each symbol with a late price, the step `to_step` before which it starts again."""
+        quotes = priced_quotes(late.messages, measure)
+        lowest = F.lit(quotes.agg(F.min("fetch_id")).first()[0])
+        passed = self._steps.read(batch).where(F.col("last_id") >= lowest).collect()
+        place = _place_among([row.last_id for row in passed], F.col("first_id"))
+        due = quotes.groupBy("symbol").agg(F.min("fetch_id").alias("first_id"))
+        due = due.select("symbol", (place.cast("long") + late.number - len(passed)).alias("due"))
+        if not self._rewinds.exists():
+            return due.withColumnRenamed("due", "to_step")
+        # The states within an earlier rewind were never written again, so they are out of date.
+        sound = F.expr("IF(due > to_step AND due <= step, to_step, due)")
+        earlier = due.join(self._all_rewinds(), "symbol", "left")
+        return earlier.groupBy("symbol").agg(F.min(sound).alias("to_step"))
+
+    def _all_rewinds(self) -> DataFrame:
+        return self._folder.spark.read.schema(REWIND_SCHEMA).parquet(self._rewinds.path)
 
-    def on_batch(messages: DataFrame, batch: int) -> None:
-        steps.commit(batch, lambda: planned(messages, batch))
-        taken.commit(batch, lambda: messages.select("fetch_id").distinct())
-        own = steps.read(batch + 1, where=F.col("batch") == batch).drop("batch")
-        for step, first_id, last_id in sorted(own.collect()):
-            with scratch_scope():
-                chosen = messages.where(F.col("fetch_id").between(first_id, last_id))
-                on_step(chosen.drop("file"), step)
 
-    feed = read_feed(spark, data_dir, replace(pace, max_files=None))
-    follow(feed.withColumn("file", F.col("_metadata.file_path")), folder, on_batch, pace)
+def _place_among(last_ids: Sequence[int], fetch_id: Column) -> Column:
+    """How many of the ranges that end with `last_ids` end before an id."""
+    return F.size(F.filter(F.lit(list(last_ids)).cast("array<long>"), lambda end: end < fetch_id))
 
 
-def _ranges(messages: DataFrame, max_files: int | None) -> DataFrame:
-    """Numbered ranges of ids that each hold about as many messages as `max_files` files do."""
-    part = F.lit(0)
+def _ranges(messages: DataFrame, last_id: int | None, max_files: int | None) -> DataFrame:
+    """Ranges of ids by `pos`: any that are late, then those of about `max_files` files each."""
+    cuts = []
     if max_files is not None:
         parts = math.ceil(messages.select("file").distinct().count() / max_files)
         if parts > 1:
             shares = [number / parts for number in range(1, parts)]
             (cuts,) = messages.agg(F.percentile_approx("fetch_id", shares)).first()
-            part = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("fetch_id")))
-    span = F.struct(F.min("fetch_id").alias("first_id"), F.max("fetch_id").alias("last_id"))
-    spans = messages.groupBy(part.alias("part")).agg(span.alias("span"))
-    return spans.select(F.posexplode(F.sort_array(F.collect_list("span"))))
-
-
-def _require_taken(old: DataFrame, taken: KeyedTable, batch: int) -> None:
-    lowest, highest = old.agg(F.min("fetch_id"), F.max("fetch_id")).first()
-    if lowest is not None:
-        known = taken.read(batch, where=F.col("fetch_id").between(lowest, highest))
-        if stranger := old.join(known, "fetch_id", "left_anti").first():
-            raise ValueError(
-                f"message {stranger.fetch_id} in {stranger.file} arrived after later ones;"
-                " run the job into a new folder to take the whole feed in order"
-            )
+    is_late = F.lit(False)
+    if last_id is not None:
+        cuts = [last_id, *(cut for cut in cuts if cut > last_id)]
+        is_late = F.col("last_id") <= last_id
+    # The late range ends where the taken ones do, so that the ends of all steps never fall.
+    end = F.greatest(F.max("fetch_id"), F.lit(last_id)).alias("end")
+    ends = messages.groupBy(_place_among(cuts, F.col("fetch_id"))).agg(end)
+    ranges = ends.select(F.posexplode(F.sort_array(F.collect_list("end"))).alias("pos", "last_id"))
+    return ranges.withColumn("is_late", is_late)

@@ -1,11 +1,11 @@
 """Streaming jobs that continue the four one-symbol strategies as new bars arrive.
 
-A live signal is never revised. So a message is accepted only if its time is later than all of its
-symbol's series so far, with messages taken in the order of `fetch_id`.
+Messages are taken in the order of `fetch_id`, and one is accepted only if its time is later than
+all of its symbol's series so far. So corrections and late bars never revise a signal; for that see
+`stream_trade_revisions`. A message that merely *arrives* after later ones is put in its place.
 
-What is kept of a symbol's past is its *tail*: one row more than the wider window, each with its
-row number and exponential mean. That is all the indicators need in order to go on exactly. A tail
-serves only the settings that made it, so an output folder refuses any others.
+What is kept of a symbol's past is its tail after each step. A tail serves only the settings that
+made it, so an output folder refuses any others.
 """
 
 from dataclasses import dataclass
@@ -22,24 +22,25 @@ from barloom.functions.columns import (
     sharpe_from_moments,
 )
 from barloom.operators import indicators
-from barloom.operators.bars import HAS_BAR_KEY, price_series
-from barloom.operators.ledger import portfolio_ledger
+from barloom.operators.bars import HAS_BAR_KEY, History
 from barloom.operators.panel import Panel
 from barloom.operators.reports import ACCOUNT, FIGURES, backtest_report
 from barloom.operators.series import Segments, Series
-from barloom.operators.strategies import ONE_SYMBOL_STRATEGIES, panel_over, panel_segments
-from barloom.settings import MEASURE, Money, Trading, Windows
-from barloom.sources.folders import materialize
+from barloom.settings import MEASURE, Trading, Windows
+from barloom.sources.folders import Folder, materialize
+from barloom.sources.history import open_history
 from barloom.sources.runs import Run
 from barloom.sources.stores import AppendTable, KeyedTable
-from barloom.sources.tables import SCHEMAS, read_table
+from barloom.sources.tables import SCHEMAS
 from barloom.streaming.feed import Pace, priced_quotes
-from barloom.streaming.in_order import follow_in_order
+from barloom.streaming.in_order import OrderedFeed, Step
+from barloom.streaming.tails import continued_ledger, continued_panel, renumbered
 
 TAIL_SCHEMA = "symbol string, ts timestamp_ntz, price double, row_no bigint, ewm double"
 SIGNAL_SCHEMA = """
     symbol string, strategy string, ts timestamp_ntz, price double, avg double, signal int,
     position int"""
+REFUSED_SCHEMA = f"{SCHEMAS['bar_feed']}, reason string"
 ACCOUNT_SCHEMA = """
     symbol string, strategy string, n bigint, last_ts timestamp_ntz, shares bigint,
     final_value double, max_value double, min_value double, sharpe double,
@@ -56,23 +57,34 @@ def stream_signals(
 ) -> DataFrame:
     """Continue each symbol from its stored history, and append its new signals to `signals`.
 
-    Messages that extend no series go to `refused`, with the reason.
+    Messages that extend no series go to `refused`, with the reason. A rewind replaces rows of both
+    tables, so read them with `read_signals` and `read_refused`.
     """
     trading = Trading(measure, windows)
     folder = Run(spark, "stream_signals", out_dir, (measure, windows)).folder
     signals = AppendTable(folder / "signals", SIGNAL_SCHEMA)
-    refused = AppendTable(folder / "refused", f"{SCHEMAS['bar_feed']}, reason string")
+    refused = AppendTable(folder / "refused", REFUSED_SCHEMA)
     tails = KeyedTable(folder / "tails", TAIL_SCHEMA, ["symbol"])
-    tails.commit(0, lambda: _history_tails(read_table(spark, data_dir, "bars"), trading))
+    tails.commit(0, lambda: _history_tails(open_history(spark, data_dir), trading))
 
-    def on_step(messages: DataFrame, number: int) -> None:
-        step = _Step(messages, trading, tails, version=number + 1)
+    def on_step(taken: Step) -> None:
+        step, number = _Step(taken, trading, tails, first_version=1), taken.number
         refused.commit(number, step.refused)
         signals.commit(number, lambda: step.stored_signals.stacked())
         tails.commit(number + 1, lambda: step.stored_signals.segments.rows.where("in_tail"))
 
-    follow_in_order(spark, data_dir, folder, on_step, pace)
-    return signals.read()
+    OrderedFeed(folder).follow(data_dir, measure, on_step, pace)
+    return read_signals(folder)
+
+
+def read_signals(folder: Folder) -> DataFrame:
+    """The signals that stand in an output folder of `stream_signals`."""
+    return OrderedFeed(folder).standing(AppendTable(folder / "signals", SIGNAL_SCHEMA))
+
+
+def read_refused(folder: Folder) -> DataFrame:
+    """The messages that stand refused in an output folder of `stream_signals`."""
+    return OrderedFeed(folder).standing(AppendTable(folder / "refused", REFUSED_SCHEMA))
 
 
 def stream_portfolio_value(
@@ -87,27 +99,27 @@ def stream_portfolio_value(
     accounts = KeyedTable(folder / "accounts", ACCOUNT_SCHEMA, ACCOUNT)
     tails = KeyedTable(folder / "tails", TAIL_SCHEMA, ["symbol"])
 
-    def on_step(messages: DataFrame, number: int) -> None:
-        step = _Step(messages, trading, tails, version=number)
-        accounts.commit(number, lambda: step.updated_accounts(accounts.read(number, step.symbols)))
+    def on_step(taken: Step) -> None:
+        step, number = _Step(taken, trading, tails, first_version=0), taken.number
+        accounts.commit(number, lambda: step.updated_accounts(taken.state(accounts, step.symbols)))
         tails.commit(number, step.new_tails)
 
-    follow_in_order(spark, data_dir, folder, on_step, pace)
+    OrderedFeed(folder).follow(data_dir, trading.measure, on_step, pace)
     return accounts.read().select(*ACCOUNT, "n", "last_ts", "shares", *FIGURES)
 
 
 @dataclass
 class _Step:
-    """One range of messages, which leads to `version` of the tails."""
+    """The work of one step of the feed. Step 0 leads to the `first_version` of the tails."""
 
-    messages: DataFrame
+    taken: Step
     trading: Trading
     tails: KeyedTable
-    version: int
+    first_version: int
 
     @property
     def quotes(self) -> DataFrame:
-        return priced_quotes(self.messages, self.trading.measure)
+        return priced_quotes(self.taken.messages, self.trading.measure)
 
     @cached_property
     def symbols(self) -> DataFrame:
@@ -120,7 +132,7 @@ class _Step:
         Rows of a tail have a `known_ewm`, and new rows a `fetch_id`. `rows_gone` counts the rows
         of the series that came before the tail.
         """
-        quotes, tails = self.quotes, self.tails.read(self.version, among=self.symbols)
+        quotes, tails = self.quotes, self.taken.state(self.tails, self.symbols, self.first_version)
         ends = tails.groupBy("symbol").agg(
             F.max("ts").alias("last_ts"), F.min("row_no").alias("rows_gone")
         )
@@ -128,7 +140,6 @@ class _Step:
         claim = F.struct("ts", F.bitwise_not("fetch_id").alias("earliest"))
         accepted = (
             Series.of(quotes, order="fetch_id")
-            .with_rows(quotes.distinct())
             .lookup(ends, "left")
             .where("last_ts IS NULL OR ts > last_ts")
             .segmented()
@@ -148,20 +159,13 @@ class _Step:
             .otherwise("not_later")
         )
         accepted = self.extended.rows.where("fetch_id IS NOT NULL")
-        others = self.messages.dropDuplicates(["fetch_id"]).join(accepted, "fetch_id", "left_anti")
+        others = self.taken.messages.join(accepted, "fetch_id", "left_anti")
         return others.withColumn("reason", reason)
 
     def new_signals(self, series: Series | None = None) -> Panel:
-        """The strategies on the extended series, with the old tails counting as warm-up.
-
-        `is_copy` tells the warm-up rows of a segment from those of a tail.
-        """
-        strategies, windows = ONE_SYMBOL_STRATEGIES, self.trading.windows
-        segments = _continued(panel_segments(series or self.extended, strategies, windows))
-        segments = segments.with_columns(
-            {"is_copy": F.col("warm_up"), "warm_up": F.expr("warm_up OR fetch_id IS NULL")}
-        )
-        return panel_over(segments, strategies, windows, known_ewm=F.col("known_ewm"))
+        """The strategies on the extended series, with the old tails counting as warm-up."""
+        is_old = F.col("fetch_id").isNull()
+        return continued_panel(series or self.extended, self.trading.windows, is_old)
 
     @cached_property
     def stored_signals(self) -> Panel:
@@ -173,7 +177,7 @@ class _Step:
         return Panel(panel.segments.with_rows(materialize(rows)), panel.tracks)
 
     def new_tails(self) -> DataFrame:
-        segments = _continued(self.extended.segmented(lookback=1))
+        segments = renumbered(self.extended.segmented(lookback=1))
         return _tails(segments, self.trading.windows, F.col("known_ewm"))
 
     def updated_accounts(self, accounts: DataFrame) -> DataFrame:
@@ -181,11 +185,9 @@ class _Step:
         balances = accounts.groupBy("symbol").agg(
             F.map_from_entries(F.collect_list(F.struct("strategy", "cash"))).alias("balances")
         )
-        money = self.trading.money
-        opening = F.coalesce(F.try_element_at("balances", "strategy"), F.lit(money.capital))
         signals = self.new_signals(self.extended.lookup(balances, "left"))
         recent = backtest_report(
-            portfolio_ledger(signals, Money(opening, money.order_size)),
+            continued_ledger(signals, self.trading.money),
             n=F.count("*"),
             last_ts=F.max("ts"),
             shares=F.max_by("shares", "ts"),
@@ -204,13 +206,8 @@ class _Step:
         return merged.withColumn("sharpe", sharpe)
 
 
-def _continued(extended: Segments) -> Segments:
-    """The segments with row numbers that count from the true start of each series."""
-    return extended.with_columns({"row_no": F.expr("row_no + rows_gone")})
-
-
-def _history_tails(bars: DataFrame, trading: Trading) -> DataFrame:
-    return _tails(price_series(bars, trading.measure).segmented(lookback=1), trading.windows)
+def _history_tails(history: History, trading: Trading) -> DataFrame:
+    return _tails(history.prices(trading.measure).segmented(lookback=1), trading.windows)
 
 
 def _tails(segments: Segments, windows: Windows, known_ewm: Column | None = None) -> DataFrame:

@@ -1,23 +1,29 @@
 """Streams end the same however they are cut into batches, stopped and restarted."""
 
 import os
+from itertools import count
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barloom.definitions import definition
 from barloom.jobs import all_jobs
 from barloom.settings import Money, Trading, Windows
+from barloom.sources.folders import Folder
 from barloom.streaming.bars import stream_bar_store
 from barloom.streaming.feed import Pace
-from barloom.streaming.strategies import stream_portfolio_value, stream_signals
+from barloom.streaming.revisions import stream_trade_revisions
+from barloom.streaming.strategies import read_refused, stream_portfolio_value, stream_signals
 from tests import by_hand
 from tests.odd_market import bar
 from tests.support import (
     assert_same_rows,
     days,
     defined,
+    duck,
     local,
     random_walk,
     stopped_after,
@@ -147,9 +153,84 @@ def test_interleaved_files_and_repeats_give_the_results_of_one_batch(spark, tmp_
     accounts = stream_portfolio_value(spark, str(tmp_path), pace=Pace(max_files=1))
     assert_same_rows(accounts, defined(str(tmp_path), "stream_portfolio_value"))
 
+    # Had this one come first, it would have shut all the others out.
     deliver(tmp_path, [bar("A", days(9)[-1], 20.0, 0)])
-    with pytest.raises(StreamingQueryException, match="message 0 .* arrived after later ones"):
-        stream_signals(spark, str(tmp_path), str(tmp_path / "out"))
+    signals = stream_signals(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(signals, defined(str(tmp_path), "stream_signals"))
+    assert sorted(local(read_refused(Folder(spark, tmp_path / "out"))).fetch_id) == [*range(1, 8)]
+
+
+@pytest.mark.parametrize("name", ["stream_signals", "stream_portfolio_value"])
+def test_late_ids_rewind_only_their_symbol_and_the_stream_goes_on(spark, tmp_path, name):
+    walks = {"A": random_walk(1, 420), "B": random_walk(2, 420)}
+    ids = count(10, 10)
+    feed = [bar(s, ts, walks[s][n], next(ids)) for n, ts in enumerate(days(420)) for s in walks]
+    keyless = bar(None, days(1)[0], 1.0, 25)
+    data_dir, out = write_tables(tmp_path / "data", bars=[]), tmp_path / "out"
+
+    def run(*messages: dict):
+        deliver(tmp_path / "data", list(messages))
+        return all_jobs()[name](spark, data_dir, str(out))
+
+    run(*feed[:400])
+    run(*feed[400:500], *feed[501:600], keyless)
+    run(*feed[600:700], *feed[701:800])
+    with stopped_after("rewinds/step=4"), pytest.raises(StreamingQueryException, match="Stopped"):
+        run(feed[500], feed[3])
+    # This one was due within the steps that have just been replayed.
+    actual = run(feed[700], *feed[800:])
+
+    assert_same_rows(actual, defined(data_dir, name))
+    rewinds = stored(out / "rewinds")
+    assert sorted(rewinds.itertuples(index=False, name=None)) == [("A", 2, 4), ("A", 2, 5)]
+    if name == "stream_signals":
+        assert list(local(read_refused(Folder(spark, out))).fetch_id) == [25]
+        assert len(stored(out / "signals/version=5")) == 4 * 200
+
+
+def trades_over(folder: Path, bars: list[dict]) -> pd.DataFrame:
+    ledger = defined(write_tables(folder, bars=bars), "one_symbol_ledger")
+    trades = ledger.assign(side=ledger.position.map({1: "buy", -1: "sell"})).dropna(subset="side")
+    return trades[["symbol", "strategy", "ts", "side", "price", "total"]]
+
+
+def expected_revisions(folder: Path, data_dir: str, history: list[dict]) -> pd.DataFrame:
+    old = trades_over(folder / "old", history).drop(columns="total")
+    new = trades_over(folder / "new", duck(data_dir, definition("merge_bar_feed")).to_pylist())
+    both = old.rename(columns={"side": "old_side", "price": "old_price"}).merge(new, how="outer")
+    differs = (both.side != both.old_side) | (both.price != both.old_price)
+    cases = {"added": both.old_side.isna(), "withdrawn": both.side.isna(), "changed": differs}
+    return both.assign(outcome=np.select(list(cases.values()), list(cases), "kept"))
+
+
+def test_trades_are_revised_whatever_order_the_messages_come_in(any_spark, odd_tables, tmp_path):
+    history, out = odd_tables["bars"], str(tmp_path / "out")
+    trade = trades_over(tmp_path / "first", history).query("symbol == 'TWIN'").iloc[-1]
+    feed = [*odd_tables["bar_feed"], bar("TWIN", trade.ts, trade.price + 1e-4, 10**8)]
+    data_dir = write_tables(tmp_path / "data", bars=history)
+    deliver(tmp_path / "data", feed[1::2], feed[::2] + feed[:30])
+    with stopped_before("chapters/version=2"), pytest.raises(StreamingQueryException):
+        stream_trade_revisions(any_spark, data_dir, out, Pace(max_files=1))
+
+    expected = expected_revisions(tmp_path, data_dir, history)
+    assert expected.outcome.nunique() == 4
+    assert_same_rows(stream_trade_revisions(any_spark, data_dir, out), expected)
+    assert stored(tmp_path / "out/quarantine").fetch_id.nunique() == 2
+
+
+def test_a_correction_redoes_only_the_later_chapters_of_its_symbol(spark, tmp_path):
+    walks = {"A": random_walk(1, 3 * 181 + 1), "B": random_walk(2, 400), "GONE": [1, 2, 1, 2]}
+    walks["A"][-2:] = 1, 1000
+    history = [bar(s, ts, price, 1) for s in walks for ts, price in zip(days(999), walks[s])]
+    removed = [("A", days(999)[400]), *(("GONE", ts) for ts in days(4))]
+    unchanged, tied = history[600] | {"fetch_id": 99}, history[601] | {"adj_close": 1.0}
+    feed = [bar(*key, 1.0, 2 + n, adj_close=None) for n, key in enumerate(removed)]
+    data_dir = write_tables(tmp_path / "data", bars=history, bar_feed=[*feed, unchanged, tied])
+
+    actual = stream_trade_revisions(spark, data_dir, str(tmp_path / "out"))
+    assert_same_rows(actual, expected_revisions(tmp_path, data_dir, history))
+    redone = stored(tmp_path / "out/chapters/version=1")
+    assert set(zip(redone.symbol, redone.chapter)) == {("A", 2), ("A", 3), ("GONE", 0)}
 
 
 @pytest.mark.parametrize("name", ["stream_bar_store", "stream_weekly_bars", "stream_pair_spread"])
