@@ -1,8 +1,9 @@
 """Each corpus operator applied to the whole tables of a folder, with its usual settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.llm.conversations import repair_conversations
 from barloom.llm.decontamination import with_benchmark_matches
 from barloom.llm.exact_dedup import exact_groups
 from barloom.llm.frames import text_or_empty
@@ -10,8 +11,11 @@ from barloom.llm.katz import fit_katz, score_corpus
 from barloom.llm.language_id import fit_language_models, with_languages
 from barloom.llm.mixing import Target, with_mix, with_topic
 from barloom.llm.quality import THRESHOLD, QualityModel, fit_quality_model, with_quality
+from barloom.llm.secret_samples import bootstrap_samples
+from barloom.llm.secret_scan import FORMS, RANDOM, fit_secret_model, span_list, with_secrets
 from barloom.llm.sharding import rendezvous_shard, with_shards, write_shards
 from barloom.llm.simhash import near_duplicate_groups
+from barloom.llm.spelling import Variants, group_variants, word_occurrences
 from barloom.llm.tables import in_fold, read_table
 from barloom.llm.token_blocks import encode_corpus
 from barloom.llm.token_counts import ByteLevelBpe, with_token_counts
@@ -154,6 +158,38 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets, by their known forms and by how random they look.
+
+    `base_sha256` digests the spans of the known forms, which do not depend on the models.
+    """
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    docs, known = read_table(spark, data_dir, "documents"), [form.kind for form in FORMS]
+    model = fit_secret_model(bootstrap_samples(docs))
+    return with_secrets(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in known),
+        F.sha2(span_list(of_kind(*known)), 256).alias("base_sha256"),
+        span_list(F.col("secrets")).alias("spans"),
+        F.size(of_kind(RANDOM)).cast("long").alias("n_random"),
+        F.array_max("secrets.log_ratio").alias("max_log_ratio"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's longer words, each with the much commoner spelling that is one edit away."""
+    docs = read_table(spark, data_dir, "documents")
+    return group_variants(word_occurrences(docs, Variants().min_length))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations, after the cheapest edits that make their structure legal."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns()
+
+
 def labelled_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
     """A model of the folder's labels. Its only metadata is the length, lest it favour a source."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(*CLASSIFIER_HOLDOUT))

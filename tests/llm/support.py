@@ -25,6 +25,7 @@ CLASHING_NAMES = (
     *("own_key", "their_key", "hot_entry", "listed_key", "row_key", "original", "metadata"),
     *("Score", "kept", "matches", "topic", "weight", "copies", "fingerprint", "content", "a.b"),
     *("quality", "n_tokens", "block", "learn", "host", "rule", "verdict", "lang_pred"),
+    *("secrets", "phrase", "word", "n", "conversation", "piece", "is_repeat", "terms"),
 )
 
 
