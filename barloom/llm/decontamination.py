@@ -3,9 +3,10 @@
 import math
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from barloom.llm.texts import SLICE_BYTES, per_text, readable_text
 from barloom.settings import is_count, require
 from barloom.sources.folders import materialize
 
+# What an item takes in memory beside its text, in characters.
+ITEM_OVERHEAD = 32
 MATCH_FIELDS = ("distance", "item_id", "start", "end")
 MATCHES_TYPE = "array<struct<distance: int, item_id: long, start: int, end: int>>"
 
@@ -24,14 +27,16 @@ class Search:
     """What counts as a leak, and how much of a benchmark a task holds.
 
     A passage matches an item if at most `error_rate` of the item's characters must be inserted,
-    deleted or replaced, ignoring case, punctuation and spacing. An item of fewer than `min_chars`
-    such characters proves nothing and matches nowhere. The items travel to the tasks in slabs of
-    about `slab_chars` characters, and the corpus is read once for each slab.
+    deleted or replaced, ignoring case, punctuation and spacing. So a short item must occur exactly,
+    and one without a letter or digit matches nowhere. Raising `min_chars` skips short items.
+
+    The items travel to the tasks in slabs of about `slab_chars` characters, which bounds a task's
+    memory. A benchmark larger than that takes one more pass over the corpus for each further slab.
     """
 
     error_rate: float = 0.1
-    min_chars: int = 20
-    slab_chars: int = 2_000_000
+    min_chars: int = 1
+    slab_chars: int = 32_000_000
 
     def __post_init__(self):
         require(0 <= self.error_rate < 0.5, "error_rate must be at least 0 and below 0.5")
@@ -53,12 +58,14 @@ def with_benchmark_matches(
     """
     items = benchmark.select(F.col("item_id").cast("long"), readable_text().alias("text"))
     items = materialize(items.distinct())
-    characters = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
+    characters = items.agg(F.sum(F.length("text") + ITEM_OVERHEAD)).first()[0] or 1
     slabs = math.ceil(characters / search.slab_chars)
 
     def matches_in(slab: int) -> Column:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slabs)) == slab).collect()
-        return per_text(_SlabSearch(rows, search), MATCHES_TYPE, slice_bytes=SLICE_BYTES // 2)
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slabs)) == slab).toArrow()
+        shared = docs.sparkSession.sparkContext.broadcast(rows.to_pydict())
+        find = partial(_find_matches, shared, search)
+        return per_text(find, MATCHES_TYPE, slice_bytes=SLICE_BYTES // 2)
 
     if slabs == 1:
         return docs.withColumn(name, F.sort_array(matches_in(0)))
@@ -84,21 +91,22 @@ def drop_contaminated(
     return searched.where(F.size(matches) == 0).drop(matches)
 
 
-class _SlabSearch:
-    """Searches arrays of texts for one slab of items. Each task builds its own index of them."""
-
-    def __init__(self, items: list, search: Search):
-        normalise, self._ids = Normaliser(), defaultdict(set)
-        for item_id, text in items:
-            if len(item := normalise.item(text)) >= search.min_chars:
-                self._ids[item].add(item_id)
-        self._error_rate, self._matcher = search.error_rate, None
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        found, ids = [set() for _ in range(len(texts))], list(self._ids.values())
-        if ids:
-            self._matcher = self._matcher or EditMatcher(list(self._ids), self._error_rate)
-            for text, item, distance, start, end in self._matcher.matches(texts.to_pylist()):
-                found[text].update((distance, item_id, start, end) for item_id in ids[item])
-        fields = pa.struct((field, pa.int64()) for field in MATCH_FIELDS)
-        return pa.array([list(matches) for matches in found], pa.list_(fields))
+def _find_matches(slab: Broadcast, search: Search, texts: pa.Array) -> pa.Array:
+    # A worker keeps a broadcast value between its tasks, and so builds the index only once.
+    items = slab.value
+    if "index" not in items:
+        items["index"] = _indexed(items["item_id"], items["text"], search)
+    (matcher, ids), found = items["index"], [set() for _ in range(len(texts))]
+    for text, item, distance, start, end in matcher.matches(texts.to_pylist()) if ids else ():
+        found[text].update((distance, item_id, start, end) for item_id in ids[item])
+    fields = pa.struct((field, pa.int64()) for field in MATCH_FIELDS)
+    return pa.array([list(matches) for matches in found], pa.list_(fields))
+
+
+def _indexed(item_ids: list, texts: list[str], search: Search) -> tuple[EditMatcher | None, list]:
+    """A matcher of the different normalised items, and the ids that each of them has."""
+    normalise, ids = Normaliser(), defaultdict(list)
+    for item_id, text in zip(item_ids, texts):
+        if len(item := normalise.item(text)) >= search.min_chars:
+            ids[item].append(item_id)
+    return EditMatcher(list(ids), search.error_rate) if ids else None, list(ids.values())

@@ -4,24 +4,27 @@ An item that may have k errors is split into k + 1 pieces, one of which must occ
 pieces also occur by chance, so a hit is first checked on its stretch of a few neighbouring pieces:
 some stretch of j pieces must have fewer than j errors (Navarro and Baeza-Yates, 1999). Both that
 check and the one of the whole item use the bit-parallel algorithm of Myers (1999).
+
+Pieces are looked up by a rolling hash in flat arrays, which take about ten bytes per character of
+the items. So one task holds a large benchmark whole. A collision only adds a hit to be checked.
 """
 
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import chain, islice, pairwise
 
-import ahocorasick
 import numpy as np
 
-from barloom.llm.texts import offsets_of, positions_of, slices
+from barloom.llm.texts import offsets_of, owners_of, positions_of, slices
 
 STRETCH_PIECES = 3
-# Stretches are compared by so many characters at most, which are folded into so many classes.
-# Both can only lower a distance, so no match is lost.
-STRETCH_LENGTH, CLASSES = 62, 64
-HITS_AT_ONCE = 1 << 14
+# Pieces are hashed and stretches compared by so many characters at most, and the latter are folded
+# into so many classes. All three can only add hits, so no match is lost.
+KEY_LENGTH, STRETCH_LENGTH, CLASSES = 16, 30, 32
+# The golden ratio as a 32-bit fraction, the multiplier of the rolling hash.
+GOLDEN = np.uint32(0x9E3779B1)
+HITS_AT_ONCE, CHARACTERS_AT_ONCE = 1 << 14, 1 << 20
 SPACE = ord(" ")
 
 
@@ -80,28 +83,42 @@ class EditMatcher:
 
     def __init__(self, items: Sequence[str], error_rate: float):
         self._items, self._normalise = items, Normaliser()
-        self._budgets = [int(error_rate * len(item) + 1e-9) for item in items]
-        uses, stretches = defaultdict(list), []
-        for number, (item, budget) in enumerate(zip(items, self._budgets)):
-            cuts = [len(item) * piece // (budget + 1) for piece in range(budget + 2)]
-            for first in range(0, budget + 1, STRETCH_PIECES):
-                own = cuts[first : first + STRETCH_PIECES + 1]
-                for start, end in pairwise(own):
-                    uses[item[start:end]].append((len(stretches), end - 1 - own[0]))
-                length, errors = min(own[-1] - own[0], STRETCH_LENGTH), len(own) - 2
-                stretches.append((number, own[0], length, errors))
-
-        self._pieces = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, piece in enumerate(uses):
-            self._pieces.add_word(piece, number)
-        self._pieces.make_automaton()
-        self._use_offsets = offsets_of([len(places) for places in uses.values()])
-        self._uses = np.array(list(chain.from_iterable(uses.values())))
-        self._stretches = np.array(stretches)
-        self._masks = np.zeros(len(stretches) * CLASSES, np.int64)
-        for stretch, (number, start, length, _) in enumerate(stretches):
-            classes = _points(items[number][start : start + length]) % CLASSES
-            np.bitwise_or.at(self._masks, stretch * CLASSES + classes, 1 << np.arange(length))
+        lengths = np.fromiter(map(len, items), np.int64, len(items))
+        self._budgets = (error_rate * lengths + 1e-9).astype(np.int64)
+        parts = [self._indexed(some, lengths[some]) for some in slices(lengths, CHARACTERS_AT_ONCE)]
+        keys, key_lengths, leads, self._stretches, self._masks = map(np.concatenate, zip(*parts))
+        order = np.argsort(keys)
+        self._keys, self._key_lengths = keys[order], set(np.unique(key_lengths).tolist())
+        self._uses = np.column_stack([np.cumsum(leads == 0, dtype=np.int32) - 1, leads])[order]
+        # Most hashes of a text are turned away by their leading bits, without a search.
+        self._shift = 32 - int(np.clip(len(keys).bit_length() + 6, 16, 25))
+        self._is_used = np.zeros(1 << 32 - self._shift, bool)
+        self._is_used[keys >> self._shift] = True
+
+    def _indexed(self, some: slice, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Some items' pieces, each with its hash, hashed length and place in its stretch.
+
+        Also their stretches, each with its item, start, length and budget, and their Myers masks.
+        """
+        points, pieces = _points("".join(self._items[some])), self._budgets[some] + 1
+        item, number = owners_of(pieces), positions_of(pieces)
+        first, origin = number - number % STRETCH_PIECES, offsets_of(lengths)[item]
+        last = np.minimum(first + STRETCH_PIECES, pieces[item])
+        cuts = (lengths[item] * cut // pieces[item] for cut in (number, number + 1, first, last))
+        start, end, stretch_start, stretch_end = cuts
+
+        key_lengths, keys = np.minimum(end - start, KEY_LENGTH), np.ones(len(item), np.uint32)
+        for step in range(key_lengths.max()):
+            longer = (keys + points.take(origin + start + step, mode="clip")) * GOLDEN
+            keys = np.where(step < key_lengths, longer, keys)
+
+        length, opens = np.minimum(stretch_end - stretch_start, STRETCH_LENGTH), number == first
+        stretches = np.column_stack([item + some.start, stretch_start, length, last - first - 1])
+        stretch, step = owners_of(length[opens]), positions_of(length[opens])
+        classes = points[(origin + stretch_start)[opens][stretch] + step] % CLASSES
+        masks = np.bincount(stretch * CLASSES + classes, 1 << step, opens.sum() * CLASSES)
+        numbers = (key_lengths, start - stretch_start, stretches[opens], masks)
+        return keys, *(values.astype(np.int32) for values in numbers)
 
     def matches(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, int, int]]:
         """For each text and item in it: their numbers, the least distance, and the span."""
@@ -109,7 +126,7 @@ class EditMatcher:
         starts = offsets_of([len(text) for text in texts])
         bounds, joined = np.searchsorted(places, starts), _string(points)
         windows = defaultdict(list)
-        for text, item, start in self._candidates(points, joined, bounds):
+        for text, item, start in self._candidates(points, bounds):
             slack, length = self._budgets[item], len(self._items[item])
             window = max(start - slack, bounds[text]), min(start + length + slack, bounds[text + 1])
             windows[text, item].append(window)
@@ -119,25 +136,35 @@ class EditMatcher:
                 first, last = places[[start, end - 1]] - starts[text]
                 yield text, item, distance, int(first), int(last) + 1
 
-    def _candidates(self, points: np.ndarray, joined: str, bounds: np.ndarray) -> set[tuple]:
+    def _hits(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where pieces start in the text and which they are, a bounded number at a time."""
+        hashes = np.ones(len(points), np.uint32)
+        for length in range(1, min(max(self._key_lengths), len(points)) + 1):
+            hashes = hashes[: len(points) - length + 1]
+            hashes += points[length - 1 :]
+            hashes *= GOLDEN
+            if length in self._key_lengths:
+                places = np.flatnonzero(self._is_used.take(hashes >> self._shift))
+                firsts = np.searchsorted(self._keys, hashes[places])
+                counts = np.searchsorted(self._keys, hashes[places], side="right") - firsts
+                places, firsts, counts = (it[counts > 0] for it in (places, firsts, counts))
+                for some in slices(counts, HITS_AT_ONCE):
+                    uses = np.repeat(firsts[some], counts[some]) + positions_of(counts[some])
+                    yield np.repeat(places[some], counts[some]), uses
+
+    def _candidates(self, points: np.ndarray, bounds: np.ndarray) -> set[tuple]:
         """The text, the item and about where it would start, for the hits whose stretch matches."""
-        found, candidates = chain.from_iterable(self._pieces.iter(joined)), set()
-        classes = (points % CLASSES).astype(np.uint8)
-        while len(hits := np.fromiter(islice(found, 2 * HITS_AT_ONCE), np.int64).reshape(-1, 2)):
-            firsts = self._use_offsets[hits[:, 1]]
-            counts = self._use_offsets[hits[:, 1] + 1] - firsts
-            for some in slices(counts, HITS_AT_ONCE):
-                ends = np.repeat(hits[some, 0], counts[some])
-                uses = np.repeat(firsts[some], counts[some]) + positions_of(counts[some])
-                stretch, lead = self._uses[uses].T
-                item, offset, length, budget = self._stretches[stretch].T.copy()
-                row, first = stretch * CLASSES, ends - lead - budget
-                steps = range((length + 2 * budget).max())
-                masks = (self._masks[row + classes.take(first + n, mode="clip")] for n in steps)
-                close = reduce(np.minimum, myers_distances(masks, length)) <= budget
-                text = np.searchsorted(bounds, ends[close], side="right") - 1
-                start = (ends - lead - offset)[close]
-                candidates.update(zip(text.tolist(), item[close].tolist(), start.tolist()))
+        classes, candidates = (points % CLASSES).astype(np.uint8), set()
+        for places, uses in self._hits(points):
+            stretch, lead = self._uses[uses].T
+            item, offset, length, budget = self._stretches[stretch].T.copy()
+            row, first = stretch.astype(np.int64) * CLASSES, places - lead - budget
+            steps = range((length + 2 * budget).max())
+            masks = (self._masks[row + classes.take(first + n, mode="clip")] for n in steps)
+            close = reduce(np.minimum, myers_distances(masks, length)) <= budget
+            text = np.searchsorted(bounds, places[close], side="right") - 1
+            start = (places - lead - offset)[close]
+            candidates.update(zip(text.tolist(), item[close].tolist(), start.tolist()))
         return candidates
 
     def _verified(self, item: int, joined: str, spans: list[list[int]]) -> tuple | None:
