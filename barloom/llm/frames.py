@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share. All of them stay in the JVM."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,15 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` worked out once, however often the body's lambdas use it."""
+    return F.get(F.transform(F.array(value), lambda it: body(it)), 0)
+
+
+def array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def spare_names(rows: DataFrame, *names: str) -> list[str]:
     """Names for working columns, lengthened until none clashes with a column of `rows`."""
     taken = {name.lower() for name in rows.columns}

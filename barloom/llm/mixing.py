@@ -1,32 +1,29 @@
 """Mixing a corpus to target shares of tokens by iterative proportional fitting.
 
 Documents fall into cells, one per combination of values such as source, language and topic.
-Raking (Deming and Stephan, 1940) scales the cells' weights to one dimension's targets after the
-other until all hold at once. Only DataFrame functions are used, and the cells stay in Spark, so a
-dimension may have any number of values.
+Raking scales the cells' weights until the targets of all dimensions hold at once, and a document's
+chance of being drawn follows from its cell's weight. Only DataFrame functions are used, and the
+cells stay in Spark, so a dimension may have any number of values.
 """
 
 import logging
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import choose
 from barloom.llm.frames import spare_names, text_or_empty, with_lookup
-from barloom.settings import is_count, require, segment_rows
+from barloom.llm.raking import rake
+from barloom.settings import require
 from barloom.sources.folders import materialize
 
 log = logging.getLogger(__name__)
 
-# Lower-case phrases that mark a topic, for corpora that come without one.
-TOPIC_PHRASES = {
-    "legal": ("copyright", "license", "rights reserved"),
-    "technical": ("://", "token", "password"),
-    "contact": ("@", "phone"),
-}
-NO_TOPIC = "general"
+# Weights are told apart to about one part in so many when the size of a mix is chosen.
+WEIGHT_STEPS = 1024
 
 
 @dataclass(frozen=True)
@@ -35,8 +32,8 @@ class Target:
 
     Values named in `shares` get those. All others, null among them, divide what is left in
     proportion to their tokens raised to `exponent`: 1 keeps their proportions and 0 evens them
-    out. Rare values gain at most `max_boost` times as much as a value of average size. The shares
-    of named values that the corpus lacks go to the rest in proportion.
+    out. Rare values gain at most `max_boost` times as much as the value of a typical token. The
+    shares of named values that the corpus lacks go to the rest in proportion.
     """
 
     shares: Mapping[str, float] = field(default_factory=dict)
@@ -50,150 +47,192 @@ class Target:
         require(self.max_boost >= 1, "max_boost must be at least 1")
 
 
+@dataclass(frozen=True)
+class MixPlan:
+    """The stored `cells` with their `weight` and `expected_copies`, by some `columns`.
+
+    `margins` has a row for each `column` and `value`: its `tokens`, and its `natural`, `target` and
+    `achieved` share. `shortfall` is null if the target is met. It is `conflict` if no mix of these
+    cells could meet all targets, and `max_copies` if only a smaller one could.
+    """
+
+    columns: tuple[str, ...]
+    cells: DataFrame
+    margins: DataFrame
+
+
 def word_count() -> Column:
     """The number of runs of characters other than ASCII white space in the text."""
     return F.regexp_count(text_or_empty(), F.lit(r"\S+")).cast("long")
 
 
-def with_topic(
-    docs: DataFrame, name: str = "topic", phrases: Mapping[str, Sequence[str]] = TOPIC_PHRASES
-) -> DataFrame:
-    """Add the column `name`: the first topic with a phrase in the text, else `NO_TOPIC`."""
-    topics = [
-        F.when(F.col(name).contains(phrase), topic)
-        for topic, marks in phrases.items()
-        for phrase in marks
-    ]
-    lowered = docs.withColumn(name, F.lower(text_or_empty()))
-    return lowered.withColumn(name, F.coalesce(*topics, F.lit(NO_TOPIC)))
-
-
-def with_mix(
+def plan_mix(
     docs: DataFrame,
     targets: Mapping[str, Target],
     tokens: Column | None = None,
     token_budget: float | None = None,
     max_copies: float = 1.0,
-    seed: int = 0,
-) -> DataFrame:
-    """Add `n_tokens`, the raked `weight`, the `expected_copies` and the `copies` that were drawn.
-
-    `targets` maps column names to their marginals. The mix is as large as it can be without any
-    document being expected more than `max_copies` times, but no larger than `token_budget`. With
-    one copy at most, `expected_copies` is the probability of being drawn.
-
-    The draw is a hash of `seed` and `doc_id`, or of the text if the id is null, so it survives
-    retries and repeated rows are drawn alike. Null is a value like any other. Null and empty
-    texts have no tokens and share the fate of their cell; a cell without tokens gets weight 0.
-    Long texts count in full. An empty table gives an empty result.
+    rare_share: float = 0.001,
+    tolerance: float = 1e-4,
+) -> MixPlan:
+    """Rake the cells to `targets`, which maps column names to their marginals, and size the mix.
+
+    No document is expected more than `max_copies` times. Within that, the mix is as large as its
+    heaviest cell and every named share allow, but no larger than `token_budget`. Cells that
+    together would make up no more than `rare_share` of the mix have no say in its size. They are
+    held at `max_copies`, and the others are raked on to make up for them.
+
+    Targets that cannot all be met to within `tolerance` are logged and marked in the plan's
+    `margins`. Of those in conflict the last holds, and the others as nearly as raking gets them.
     """
     require(bool(targets), "name at least one target")
     require(max_copies > 0, "max_copies must be positive")
     require(token_budget is None or token_budget >= 0, "token_budget must not be negative")
-    n_tokens = word_count() if tokens is None else F.greatest(tokens.cast("long"), F.lit(0))
-    cell = F.array(*(F.col(name).cast("string") for name in targets))
-    cells = docs.groupBy(cell.alias("key")).agg(
-        F.count("*").alias("rows"), F.sum(n_tokens).alias("tokens")
+    require(0 <= rare_share < 1 and tolerance > 0, "rare_share is from 0 to 1, tolerance above 0")
+    cells = docs.groupBy(_cell(targets).alias("key")).agg(
+        F.count("*").alias("rows"), F.sum(_token_count(tokens)).alias("tokens")
     )
-    raked = rake(materialize(cells.where("tokens > 0")), list(targets.values()))
-    mass, heaviest = raked.agg(F.sum(F.col("weight") * F.col("tokens")), F.max("weight")).first()
-    scale = max_copies / heaviest if heaviest else 0.0
-    if token_budget is not None and mass:
-        scale = min(scale, token_budget / mass)
-
-    identity = F.coalesce(F.col("doc_id").cast("string"), text_or_empty())
+    cells, dimensions = materialize(cells.where("tokens > 0")), range(len(targets))
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    wanted, natural = _wanted_shares(cells, list(targets.values()), total), F.col("tokens") / total
+    unbounded = cells.withColumns({"share": natural, "limit": F.lit(math.inf)})
+    raked = rake(_with_wanted(unbounded, wanted, dimensions), dimensions, tolerance)
+    raked = raked.withColumns({"ideal": F.col("share"), "weight": F.col("share") / natural})
+
+    heaviest, ceiling = _weight_ceiling(raked, wanted, total, rare_share)
+    if token_budget is not None:
+        ceiling = max(ceiling, max_copies * total / token_budget if token_budget else math.inf)
+    if ceiling < heaviest:
+        limit = natural * ceiling
+        held = raked.withColumns({"limit": limit, "share": F.least("share", limit)})
+        raked = rake(rake(held, dimensions, tolerance), dimensions[-1:], tolerance * 1e-6)
+
+    weight = F.col("share") / natural
+    expected = F.least(weight / ceiling, F.lit(1.0)) * max_copies
+    planned = raked.select("key", "rows", weight.alias("weight"), expected.alias("expected_copies"))
+    margins = _margins(raked, wanted, list(targets), tolerance)
+    missed = margins.where("shortfall IS NOT NULL")
+    if worst := missed.orderBy(F.expr("-abs(achieved - target)")).first():
+        log.warning("the mix misses some targets, and most of all %s", worst)
+    return MixPlan(tuple(targets), planned, margins)
+
+
+def with_draw(docs: DataFrame, plan: MixPlan, seed: int = 0) -> DataFrame:
+    """Add or replace the raked `weight`, the `expected_copies` and the `copies` that were drawn.
+
+    With one copy at most, `expected_copies` is the probability of being drawn. The draw is a hash
+    of `seed` and `doc_id`, or of the content if the id is null, so it survives retries and repeated
+    rows are drawn alike. Null is a value like any other. Null and empty texts share the fate of
+    their cell, and a cell without tokens gets weight 0. An empty table gives an empty result.
+    """
+    text = text_or_empty() if "text" in docs.columns else F.to_json(F.struct(*docs))
+    identity = F.coalesce(F.col("doc_id").cast("string"), text)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.lit(seed), identity), 11) / 2.0**53
     (entry,) = spare_names(docs, "cell")
-    weight = F.coalesce(F.col(entry)["weight"], F.lit(0.0))
-    expected = F.least(weight * scale, F.lit(float(max_copies)))
-    columns = {
-        "n_tokens": n_tokens,
-        "weight": weight,
-        "expected_copies": expected,
-        "copies": F.ceil(expected - draw).cast("int"),
-    }
-    return with_lookup(docs, entry, cell, raked, identity).withColumns(columns).drop(entry)
-
-
-def mix(docs: DataFrame, targets: Mapping[str, Target], **options) -> DataFrame:
-    """The documents that `with_mix` draws, with their own columns, once for each copy."""
+    columns = {name: F.zeroifnull(F.col(entry)[name]) for name in ("weight", "expected_copies")}
+    columns["copies"] = F.ceil(columns["expected_copies"] - draw).cast("int")
+    placed = with_lookup(docs, entry, _cell(plan.columns), plan.cells, identity)
+    return placed.withColumns(columns).drop(entry)
+
+
+def drawn(docs: DataFrame, plan: MixPlan, seed: int = 0) -> DataFrame:
+    """The documents that `with_draw` draws, with their own columns, once for each copy."""
     (original,) = spare_names(docs, "original")
-    drawn = with_mix(docs.withColumn(original, F.struct("*")), targets, **options)
-    return drawn.select(F.inline(F.array_repeat(original, F.col("copies"))))
+    rows = with_draw(docs.withColumn(original, F.struct("*")), plan, seed)
+    return rows.select(F.inline(F.array_repeat(original, F.col("copies"))))
 
 
-def rake(
-    cells: DataFrame, targets: Sequence[Target], tolerance: float = 1e-3, max_sweeps: int = 30
-) -> DataFrame:
-    """Give each stored cell a `weight` per token, so that the weighted tokens meet the targets.
+def with_mix(docs: DataFrame, targets: Mapping[str, Target], seed: int = 0, **options) -> DataFrame:
+    """`plan_mix` and `with_draw` in one, which also adds or replaces `n_tokens`."""
+    counted = docs.withColumn("n_tokens", _token_count(options.get("tokens")))
+    return with_draw(counted, plan_mix(docs, targets, **options), seed)
 
-    A cell has `rows`, positive `tokens` and a `key` with one value per target. Raking ends with the
-    first sweep that changes no weight by more than `tolerance`. Targets that empty cells make
-    impossible are logged; the last one then holds, and the others as nearly as raking gets them.
-    """
-    require(is_count(max_sweeps), "max_sweeps must be at least 1")
-    fitted, count = cells.withColumn("weight", F.lit(1.0)), cells.count()
-    if count == 0:
-        return fitted
-    wanted, are_few = _wanted_tokens(cells, targets), count <= segment_rows(cells.sparkSession)
-    for index in range(len(targets)):
-        own = wanted.where(F.col("index") == index).selectExpr("value", f"wanted AS wanted_{index}")
-        fitted = _beside(fitted, index, own)
-    for _ in range(max_sweeps):
-        fitted = fitted.withColumns({"before": F.col("weight"), "miss": F.lit(0.0)})
-        for index in range(len(targets)):
-            fitted = _scaled_to_target(_with_margin(fitted, index, are_few), index)
-        fitted = materialize(fitted)
-        moved = F.abs(F.try_divide("weight", "before") - 1)
-        change, miss = fitted.agg(F.max(moved), F.max("miss")).fillna(0).first()
-        if change <= tolerance:
-            break
-    if miss > 10 * tolerance:
-        log.warning("the targets cannot all be met: a margin is off by %.2g of its size", miss)
-    return fitted.select("key", "rows", "tokens", "weight")
-
-
-def _wanted_tokens(cells: DataFrame, targets: Sequence[Target]) -> DataFrame:
-    """For each target's `index` and each `value`, its tokens in a mix of the corpus's size."""
-    values = cells.select(F.posexplode("key").alias("index", "value"), "tokens")
-    margins = materialize(values.groupBy("index", "value").agg(F.sum("tokens").alias("tokens")))
+
+def mix(docs: DataFrame, targets: Mapping[str, Target], seed: int = 0, **options) -> DataFrame:
+    """`plan_mix` and `drawn` in one."""
+    return drawn(docs, plan_mix(docs, targets, **options), seed)
+
+
+def _cell(columns: Iterable[str]) -> Column:
+    return F.array(*(F.col(name).cast("string") for name in columns))
+
+
+def _token_count(tokens: Column | None) -> Column:
+    return word_count() if tokens is None else F.greatest(tokens.cast("long"), F.lit(0))
+
+
+def _by_value(cells: DataFrame, *amounts: str) -> DataFrame:
+    values = cells.select(F.posexplode("key").alias("index", "value"), *amounts)
+    return values.groupBy("index", "value").agg(*(F.sum(name).alias(name) for name in amounts))
+
+
+def _wanted_shares(cells: DataFrame, targets: Sequence[Target], total: int) -> DataFrame:
+    """For each target's `index` and each `value`, its `tokens` and `natural` and `target` share."""
+    margins = materialize(_by_value(cells, "tokens"))
 
     def own(options: Iterable) -> Column:
         return choose(F.col("index"), dict(enumerate(options))).cast("double")
 
     def per_target(*aggregates: Column) -> list[Column]:
         rows = margins.groupBy("index").agg(*aggregates).fillna(0).collect()
-        return [own(column) for column in zip(*sorted(rows))][1:]
+        return [own(column) for column in zip(*sorted(rows) or [range(1 + len(aggregates))])][1:]
 
-    total, average = per_target(F.sum("tokens"), F.avg("tokens"))
+    # Weighted by tokens, the typical size is not moved by any number of tiny values.
+    (typical,) = per_target(F.exp(F.sum(F.col("tokens") * F.log("tokens")) / total))
     named = own(choose(F.col("value"), t.shares) if t.shares else None for t in targets)
-    boost = F.pow(F.col("tokens") / average, own(t.exponent - 1 for t in targets))
+    boost = F.pow(F.col("tokens") / typical, own(t.exponent - 1 for t in targets))
     boost = F.least(boost, own(t.max_boost for t in targets))
     claim = F.when(named.isNull(), F.col("tokens") * boost)
     named_share, claims = per_target(F.sum(named), F.sum(claim))
     left_over = own(max(1 - sum(t.shares.values()), 0) for t in targets) * F.sign(claims)
-    share = F.try_divide(F.coalesce(named, claim / claims * left_over), named_share + left_over)
-    return margins.select("index", "value", (F.zeroifnull(share) * total).alias("wanted"))
-
-
-def _beside(cells: DataFrame, index: int, by_value: DataFrame) -> DataFrame:
-    return cells.join(by_value, F.col("key")[index].eqNullSafe(F.col("value"))).drop("value")
-
-
-def _with_margin(cells: DataFrame, index: int, are_few: bool) -> DataFrame:
-    """Add `margin`: the weighted tokens of all cells that share a cell's value of one target.
-
-    A window would gather those in one task, so many cells are stored, summed and joined instead.
-    """
-    value, margin = F.col("key")[index], F.sum(F.col("weight") * F.col("tokens"))
-    if are_few:
-        return cells.withColumn("margin", margin.over(Window.partitionBy(value)))
-    cells = materialize(cells)
-    return _beside(cells, index, cells.groupBy(value.alias("value")).agg(margin.alias("margin")))
-
-
-def _scaled_to_target(cells: DataFrame, index: int) -> DataFrame:
-    """One raking step. `miss` keeps the largest correction that a cell has needed."""
-    ratio = F.coalesce(F.try_divide(f"wanted_{index}", "margin"), F.lit(1.0))
-    scaled = {"weight": F.col("weight") * ratio, "miss": F.greatest("miss", F.abs(ratio - 1))}
-    return cells.withColumns(scaled).drop("margin")
+    claimed = F.try_divide(claim, claims) * left_over
+    share = F.zeroifnull(F.try_divide(F.coalesce(named, claimed), named_share + left_over))
+    natural = F.col("tokens") / total
+    return margins.withColumns({"natural": natural, "target": share, "is_named": named.isNotNull()})
+
+
+def _with_wanted(cells: DataFrame, wanted: DataFrame, dimensions: range) -> DataFrame:
+    names = [f"wanted_{index}" for index in dimensions]
+    for index, name in zip(dimensions, names):
+        own = wanted.where(F.col("index") == index).selectExpr("value", f"target AS {name}")
+        cells = cells.join(own, F.col("key")[index].eqNullSafe(F.col("value"))).drop("value")
+    return cells.withColumn("wanted", F.array(*names)).drop(*names)
+
+
+def _weight_ceiling(
+    cells: DataFrame, wanted: DataFrame, total: int, rare_share: float
+) -> tuple[float, float]:
+    """The heaviest cell's weight, and the least that only rare cells and no named value exceed."""
+    needed = F.greatest(F.max(F.col("target") / F.col("natural")), F.lit(1.0))
+    (scarcest,) = wanted.where("is_named").agg(needed).first()
+    steps = cells.where(F.col("weight") > scarcest).groupBy(F.ceil(F.log("weight") * WEIGHT_STEPS))
+    heavy = steps.agg(F.max("weight").alias("weight"), F.sum("tokens").alias("tokens"))
+    heavy = [*sorted(heavy.select("weight", "tokens").collect(), reverse=True), (scarcest, 0)]
+    heavier = 0
+    for weight, tokens in heavy:
+        if weight * heavier / total <= rare_share:
+            ceiling = weight
+        heavier += tokens
+    return heavy[0][0], ceiling
+
+
+def _margins(
+    cells: DataFrame, wanted: DataFrame, columns: Sequence[str], tolerance: float
+) -> DataFrame:
+    mass = F.lit(cells.agg(F.sum("share")).first()[0])
+    cells = cells.withColumn("share", F.zeroifnull(F.try_divide("share", mass)))
+    reached = _by_value(cells, "share", "ideal").withColumnsRenamed({"index": "own", "value": "it"})
+    shortfall = (
+        F.when(F.abs(F.col("share") - F.col("target")) <= tolerance, None)
+        .when(F.abs(F.col("ideal") - F.col("target")) <= tolerance, "max_copies")
+        .otherwise("conflict")
+    )
+    return wanted.join(reached, F.expr("index = own AND value <=> it")).select(
+        F.lit(list(columns))[F.col("index")].alias("column"),
+        "value",
+        "tokens",
+        "natural",
+        "target",
+        F.col("share").alias("achieved"),
+        shortfall.alias("shortfall"),
+    )

@@ -9,7 +9,7 @@ from barloom.llm.exact_dedup import exact_groups
 from barloom.llm.frames import text_or_empty
 from barloom.llm.katz import fit_katz, score_corpus
 from barloom.llm.language_id import fit_language_models, with_languages
-from barloom.llm.mixing import Target, with_mix, with_topic
+from barloom.llm.mixing import MixPlan, Target, plan_mix, with_draw
 from barloom.llm.quality import THRESHOLD, QualityModel, fit_quality_model, with_quality
 from barloom.llm.secret_samples import bootstrap_samples
 from barloom.llm.secret_scan import FORMS, RANDOM, fit_secret_model, span_list, with_secrets
@@ -19,13 +19,17 @@ from barloom.llm.spelling import Variants, group_variants, word_occurrences
 from barloom.llm.tables import in_fold, read_table
 from barloom.llm.token_blocks import encode_corpus
 from barloom.llm.token_counts import ByteLevelBpe, with_token_counts
+from barloom.llm.topics import fit_topics, hashed_terms, with_topic
 from barloom.llm.url_filter import Rule, fit_url_model, with_rules, with_url_verdicts
+from barloom.sources.folders import materialize
 from barloom.sources.runs import output_folder
 
-# Large sources are damped, the smaller languages and the marked topics are raised a little.
+# Large sources are damped, the smaller languages and the rarer topics are raised a little.
 SOURCE_TARGET = Target(exponent=0.5, max_boost=1.5)
 LANGUAGE_TARGET = Target(exponent=0.8, max_boost=1.25)
 TOPIC_TARGET = Target(exponent=0.95, max_boost=1.05)
+# The share of a mix that may come from cells too scarce to be given their full weight.
+RARE_SHARE = 0.01
 URL_RULES = (
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -43,20 +47,34 @@ CLASSIFIER_HOLDOUT, LANGUAGE_MODEL_HOLDOUT = (2, 4), (0, 10)
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being in a mix balanced by source, language and topic."""
-    docs = with_topic(read_table(spark, data_dir, "documents"))
-    targets = {"topic": TOPIC_TARGET, "lang": LANGUAGE_TARGET, "source": SOURCE_TARGET}
-    return with_mix(docs, targets).select(
+    described, _, plan = balanced_mix(read_table(spark, data_dir, "documents"))
+    return with_draw(described, plan).select(
         "doc_id",
         "source",
         "lang",
         "topic",
-        "n_tokens",
+        F.col("terms.words").alias("n_tokens"),
         "weight",
         F.col("expected_copies").alias("probability"),
         (F.col("copies") > 0).alias("kept"),
     )
 
 
+def mix_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The natural, target and achieved share of every source, language and topic in that mix."""
+    return balanced_mix(read_table(spark, data_dir, "documents"))[2].margins
+
+
+def balanced_mix(docs: DataFrame, topic: str = "topic") -> tuple[DataFrame, DataFrame, MixPlan]:
+    """From one pass over the texts: what mixing needs of each, a model of topics, and the plan."""
+    described = materialize(docs.select("doc_id", "source", "lang", hashed_terms().alias("terms")))
+    topics = fit_topics(described, F.col("terms"))
+    described = with_topic(described, topics, F.col("terms"), name=topic)
+    targets = {topic: TOPIC_TARGET, "lang": LANGUAGE_TARGET, "source": SOURCE_TARGET}
+    plan = plan_mix(described, targets, F.col("terms.words"), rare_share=RARE_SHARE)
+    return described, topics, plan
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the rules, or else by what the decided URLs look like."""
     pages = read_table(spark, data_dir, "pages")

@@ -3,11 +3,13 @@
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.llm import queries
-from barloom.llm.mixing import Target, mix, with_mix, with_topic
+from barloom.llm.mixing import Target, mix, plan_mix, with_mix
+from barloom.llm.tables import read_table
 from barloom.sources.folders import materialize
 from tests.llm.support import bag, column, documents, given, plan_of, table
 
@@ -94,9 +96,45 @@ def test_without_tokens_nothing_is_drawn(spark, no_docs):
     assert column(blank, "copies") == [0, 0, 0]
 
 
-def test_the_first_topic_with_a_phrase_wins(spark):
-    docs = documents(spark, ["Mail a@b.example about the LICENSE", "a@b.example", "plain", None])
-    assert column(with_topic(docs), "topic") == ["legal", "contact", "general", "general"]
+def as_cells(spark, cells: list[tuple]):
+    schema = "source string, lang string, topic string, size long, doc_id long, text string"
+    return table(spark, schema, cells)
+
+
+def test_slow_but_feasible_targets_are_met(spark):
+    # In a staircase of cells, a correction travels only one step per sweep.
+    cells = [(f"s{n // 2}", f"l{(n + 1) // 2}", "t", 1000) for n in range(34)]
+    ideal = pd.DataFrame(cells, columns=[*WANTED, "size"]).assign(size=np.geomspace(1, 9, 34))
+    targets = {name: Target(shares(ideal, name, ideal["size"]).to_dict()) for name in WANTED}
+    margins = plan_mix(as_cells(spark, cells), targets, F.col("size")).margins.toPandas()
+    assert len(margins) == 36 and margins.shortfall.isna().all()
+    wanted = [targets[name].shares[value] for name, value in zip(margins.column, margins.value)]
+    np.testing.assert_allclose(margins.achieved, wanted, atol=1e-4)
+
+
+@pytest.mark.parametrize(
+    "bridge, shortfall", [([], "conflict"), ([("web", "bb", "t", 1)], "max_copies")]
+)
+def test_unmet_targets_are_reported_and_spare_the_mix(spark, bridge, shortfall, caplog):
+    cells = as_cells(spark, [("web", "aa", "t", 10**6), ("news", "bb", "t", 10**6), *bridge])
+    targets = {"lang": Target({"aa": 0.5}), "source": Target({"web": 0.6})}
+    plan = plan_mix(cells, targets, F.col("size"))
+    margins = {row.value: (row.achieved, row.shortfall) for row in plan.margins.collect()}
+    assert margins["web"] == (pytest.approx(0.6), None) and "misses" in caplog.text
+    assert margins["aa"] == (pytest.approx(0.6, abs=1e-4), shortfall)
+    assert min(column(plan.cells, "expected_copies", "key")) == pytest.approx(2 / 3, abs=1e-3)
+
+
+def test_stray_documents_hardly_change_the_size_of_the_mix(spark, data_root):
+    docs = read_table(spark, data_root / "sf0.1", "documents")
+    strays = [(-1, "wort " * 3000, "xx", "stray"), (-2, "hello", "en", "stray")]
+    strays += [(-3 - n, "hi", "en", f"site {n}") for n in range(300)]
+    targets = {"lang": queries.LANGUAGE_TARGET, "source": queries.SOURCE_TARGET}
+    usual, with_strays = (
+        mix(rows, targets).where("doc_id >= 0").count()
+        for rows in (docs, docs.union(table(spark, "documents", strays)))
+    )
+    assert with_strays == pytest.approx(usual, rel=0.01) and usual > 6000
 
 
 def test_the_query_covers_every_document_without_python(spark, medium_dir):
