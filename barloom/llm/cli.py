@@ -12,7 +12,9 @@ from barloom.llm import queries
 # The option for each argument that a job may have.
 OPTIONS = {
     "data_dir": ("--data", {"required": True, "help": "folder of the input tables"}),
+    "sf_dir": ("--data", {"required": True, "help": "folder of the input tables"}),
     "out_dir": ("--out", {"help": "folder that keeps the tables which the job writes"}),
+    "model_dir": ("--model", {"help": "folder of a stored quality model"}),
     "order": ("--order", {"type": int, "help": "most words of an n-gram"}),
     "tokenizer_dir": ("--tokenizers", {"help": "folder of tokenizer files, or $TOKENIZER_DIR"}),
 }

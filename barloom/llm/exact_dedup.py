@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from barloom.llm.frames import hottest, keep_rows, row_key
-from barloom.llm.texts import offsets_of, readable_text
+from barloom.llm.frames import hottest, keep_rows, row_key, text_or_empty
+from barloom.llm.texts import offsets_of
 from barloom.settings import is_count, require
 from barloom.sources.folders import materialize
 
@@ -30,11 +30,11 @@ def exact_groups(
     Texts are equal if they are identical once each run of ASCII white space is one space. Of equal
     texts exactly one row is kept: that of the smallest `doc_id`, where null comes last, and only
     one of several rows with that id. A null text counts as empty, and long texts are compared in
-    full. Other columns are ignored, and an empty table gives an empty result.
+    full, byte by byte, be they valid UTF-8 or not. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     require(is_count(salts), "salts must be at least 1")
-    content = F.regexp_replace(readable_text(), UNEVEN_SPACE, " ")
-    rows = docs.select(content.alias("content"), row_key().alias("row_key"))
+    rows = docs.select(_content().alias("content"), row_key().alias("row_key"))
     counts = rows.groupBy(digest(F.col("content")).alias("key")).agg(F.count("*").alias("rows"))
     hot = materialize(hottest(counts, least_rows=2)).withColumnRenamed("key", "digest")
 
@@ -61,6 +61,15 @@ def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
     return keep_rows(docs, exact_groups(docs, **options))
 
 
+def _content() -> Column:
+    """The bytes of the text, with each run of ASCII white space as one space."""
+    text, latin = text_or_empty(), "ISO-8859-1"
+    # A regular expression would repair invalid UTF-8, but in Latin-1 every byte is a character.
+    bytewise = F.regexp_replace(F.decode(text.cast("binary"), latin), UNEVEN_SPACE, " ")
+    valid = F.regexp_replace(text, UNEVEN_SPACE, " ").cast("binary")
+    return F.when(F.is_valid_utf8(text), valid).otherwise(F.encode(bytewise, latin))
+
+
 def _combine_batches(rows: DataFrame) -> DataFrame:
     """Without a shuffle: each content once per Arrow batch, with its `members` and the `first`."""
 
@@ -73,7 +82,7 @@ def _combine_batches(rows: DataFrame) -> DataFrame:
             yield pa.record_batch({"content": contents.dictionary, "members": members})
 
     members = ArrayType(rows.schema["row_key"].dataType)
-    schema = StructType().add("content", "string").add("members", members)
+    schema = StructType().add("content", "binary").add("members", members)
     combined = rows.mapInArrow(combine, schema).withColumn("members", F.sort_array("members"))
     return combined.withColumn("first", F.col("members")[0])
 

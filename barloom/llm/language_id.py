@@ -36,16 +36,15 @@ UNDETERMINED = "und"
 ORDER = 4
 # Longer runs without white space, as some scripts have, are read as several words.
 WORD_CHARACTERS = 32
-# N-grams are hashed into 2^17 buckets, so a model takes 0.5 MB for each of at most 256 languages.
+# N-grams are hashed into 2^17 buckets, so a model takes 0.5 MB for each language.
 BUCKET_BITS = 17
-MAX_LANGUAGES = 256
 # The golden ratio as a 32-bit fraction, the multiplier of Fibonacci hashing.
 GOLDEN = 0x9E3779B1
 # The weight, in counts, of the next shorter context.
 SMOOTHING = 4.0
 # The share of words, such as names, that any language may borrow from the others.
 BORROWED = 0.02
-EM_TOLERANCE, EM_STEPS = 1e-3, 100
+EM_TOLERANCE = 1e-3
 RESULT_TYPE = """struct<
     lang_pred: string, score: double, languages: array<struct<lang: string, share: double>>>"""
 
@@ -88,14 +87,15 @@ class LanguageModels:
             yield {"lang_pred": main["lang"], "score": main["share"], "languages": mixture}
 
 
-def fit_language_models(examples: DataFrame) -> LanguageModels:
+def fit_language_models(examples: DataFrame, max_languages: int = 256) -> LanguageModels:
     """Count the n-grams of every whole `text` for its `lang`, in one pass over all examples.
 
     Rows with a null language or without a letter teach nothing, and repeated rows count each time.
+    The models travel to every task, so more than `max_languages` labels are refused.
     """
     rows = examples.select(F.col("lang").cast("string"), readable_text().alias("text")).dropna()
-    labels = rows.select("lang").distinct().limit(MAX_LANGUAGES + 1).count()
-    require(labels <= MAX_LANGUAGES, f"there are more than {MAX_LANGUAGES} languages")
+    labels = rows.select("lang").distinct().limit(max_languages + 1).count()
+    require(labels <= max_languages, f"there are more than {max_languages} languages")
     partial = rows.mapInArrow(_count_ngrams, "lang string, bucket long, n long")
     totals = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = totals["lang"].unique().sort()
@@ -129,7 +129,7 @@ def with_languages(docs: DataFrame, models: LanguageModels, penalty: float = 2.0
     is `und` with the score 0, as is every text if no language was learnt.
 
     Only the text is read, and long texts in full. There is no shuffle, so ids may be null or
-    repeated. An empty table gives an empty result.
+    repeated. Columns of the same names are replaced. An empty table gives an empty result.
     """
     require(penalty >= 0, "penalty must not be negative")
 
@@ -144,11 +144,10 @@ def estimate_shares(likelihoods: np.ndarray) -> np.ndarray:
     """The mixture proportions of greatest likelihood, by expectation-maximisation."""
     words, languages = likelihoods.shape
     shares = np.full(languages, 1 / languages)
-    for _ in range(EM_STEPS):
+    while True:
         before, shares = shares, shares * ((1 / words) / (likelihoods @ shares) @ likelihoods)
         if abs(shares - before).max() < EM_TOLERANCE:
-            break
-    return shares / shares.sum()
+            return shares / shares.sum()
 
 
 def select_languages(likelihoods: np.ndarray, penalty: float) -> list[tuple[int, float]]:

@@ -4,6 +4,7 @@ Its features are a text's hashed words, statistics of its structure, and any met
 machine weighs all their pairs, so it can learn, say, that repeated words are worse in a short text.
 """
 
+import logging
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -21,6 +22,8 @@ from barloom.llm.texts import Words, flat_bytes, offsets_of, owners_of, per_text
 from barloom.settings import is_count, require
 from barloom.sources.folders import Folder, temporary_table
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.7
 # The kinds of bytes whose shares are statistics. The remaining bytes make one more kind.
 BYTE_KINDS = (
@@ -76,7 +79,8 @@ def fit_quality_model(
     at most `FEATURES` numbers each, and only those reach the process that fits the machine.
 
     Null ids and other labels are ignored. An id with both labels counts as 0, and one that several
-    documents have counts once. A model without any example accepts every text that has a word.
+    documents have counts once. Examples of only one label, or none, are warned of. A model
+    without any example accepts every text that has a word.
     """
     require(is_count(max_examples), "max_examples must be at least 1")
     chosen = (
@@ -96,6 +100,13 @@ def fit_quality_model(
     with temporary_table(examples) as stored:
         sample = stored.select("doc_id", "quality", "row.*").toArrow().sort_by("doc_id")
 
+    if (kinds := len(sample["quality"].unique())) < 2:
+        log.warning(
+            "the %d labelled documents have %d of the two labels, so the quality model can tell"
+            " nothing apart; label more of them, or use a stored model",
+            sample.num_rows,
+            kinds,
+        )
     accepting = FactorisationMachine(np.inf, np.zeros((1, FEATURES)))
     model = QualityModel(accepting, tuple(metadata), np.zeros(STATISTICS), np.ones(STATISTICS))
     if sample.num_rows == 0:

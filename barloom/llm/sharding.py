@@ -40,24 +40,26 @@ def with_shards(docs: DataFrame, weights: Sequence[float], key: Column | None =
     """Add each row's `shard`, and its `slot` there: gapless from 0, in a repeatable shuffled order.
 
     `key` is `doc_id` unless given; use the text to keep equal texts together. Slots are numbered
-    in parts of about `spark.barloom.segmentRows` rows, so no task holds a shard or a hot key whole.
+    in parts of about `spark.barloom.segmentRows` rows, so no task holds a shard whole.
 
-    Rows with equal or null keys share a shard. The order is drawn from the id, or from the text if
-    the id is null, and rows equal in that take neighbouring slots in the order of their texts.
-    Texts may be null, empty or long. An empty table gives an empty result.
+    Rows with equal or null keys share a shard. The order is drawn from the id, and also from the
+    text if any id is null or repeated. Rows equal in both take neighbouring slots, in one task.
+    Texts may be null, empty or long. Columns `shard` and `slot` are replaced, and an empty table
+    gives an empty result.
     """
     shard = rendezvous_shard(F.col("doc_id") if key is None else key, weights)
     placed = docs.withColumn("shard", shard)
-    census = placed.groupBy("shard").agg(F.count("*").alias("rows"), F.count("doc_id").alias("ids"))
+    counts = (F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids"))
+    census = placed.groupBy("shard").agg(*counts)
     largest, lacks_ids = census.selectExpr("zeroifnull(max(rows))", "bool_or(ids < rows)").first()
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = math.ceil(max(largest / segment_rows(spark), 2 * tasks / len(weights)))
 
-    # While every row has an id, counting the parts need not read the texts.
-    identity = F.coalesce(F.col("doc_id").cast("string"), "text" if lacks_ids else F.lit(None))
+    # While every row has an id of its own, counting the parts need not read the texts.
+    identity = [F.col("doc_id").cast("string"), *(["text"] if lacks_ids else [])]
     # Parts are ranges of the draw, so the slots do not depend on how many there are.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), identity), 32)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), *identity), 32)
     part, counted, offset = spare_names(placed, "part", "counted_part", "offset")
     number = F.col("shard").cast("long") * parts + F.shiftright(draw * parts, 32)
     placed = placed.withColumn(part, number)

@@ -61,7 +61,7 @@ class ByteLevelBpe:
 
 
 def with_token_counts(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
-    """Add `n_tokens`: how many tokens the whole text has, with nothing added or cut off.
+    """Add or replace `n_tokens`: how many tokens the whole text has, with nothing added or cut off.
 
     A special string within a text is one token. Null and empty texts have none, and long texts are
     counted in full. Each row is counted by itself, without a shuffle, so ids may be null or

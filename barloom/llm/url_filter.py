@@ -5,6 +5,7 @@ is the difference of its log-likelihoods per character, and examples held back f
 that into a probability. Only DataFrame functions are used.
 """
 
+import logging
 import string
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
@@ -22,10 +23,12 @@ AFTER_SCHEME = r"://([^/?#]*)([^?#]*)([^#]*)"
 # The models read these characters. Every digit is read as 0, and anything else as the asterisk.
 ALPHABET = string.ascii_lowercase + "0./?&=%:_*-"
 START, END = "^", "$"
-# One example in so many calibrates the score instead of training the models.
+# One host in so many calibrates the score instead of training the models.
 CALIBRATION_FOLDS = 4
 CALIBRATION_SCHEMA = "max_order int, min_share double, slope double, middle double"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -102,13 +105,23 @@ def fit_url_model(examples: DataFrame, memory: Memory = Memory()) -> UrlModel:
 
     URLs that read alike count once, so a hot URL cannot dominate, and one with both verdicts counts
     for both. Other verdicts, null among them, and URLs without `://` teach nothing.
+
+    The models will judge hosts that they have not seen, so whole hosts are held back to calibrate
+    them. If the hosts are too few for that, or one kind has no example, a warning says so.
     """
     kinds = [F.max(F.col("verdict") == kind).alias(kind) for kind in VERDICTS]
     urls = _spellings(examples.where(F.col("verdict").isin(*VERDICTS)), *kinds)
-    held_back = F.pmod(F.xxhash64("key"), F.lit(CALIBRATION_FOLDS)) == 0
+    host = F.regexp_extract("key", "^[^/?]*", 0)
+    held_back = F.pmod(F.xxhash64(host), F.lit(CALIBRATION_FOLDS)) == 0
+
+    def has_both(rows: DataFrame) -> bool:
+        return all(rows.agg(*map(F.max, VERDICTS)).first())
+
+    if not has_both(urls.where(~held_back)):
+        slope = 1.0 if has_both(urls) else None
+        log.warning("too few URLs: the model %s", "is not calibrated" if slope else "blocks none")
+        return UrlModel(fit_contexts(urls, memory), memory, slope, middle=0.0)
     contexts = fit_contexts(urls.where(~held_back), memory)
-    if not all(urls.where(~held_back).agg(*map(F.max, VERDICTS)).first()):
-        return UrlModel(contexts, memory, slope=None, middle=0.0)
     scored = log_ratios(urls.where(held_back), contexts, memory)
     return UrlModel(contexts, memory, *_calibration(scored))
 
@@ -132,7 +145,8 @@ def with_url_verdicts(
     """Add `host`, `path`, `rule`, `verdict`, `log_ratio` and `block_probability` for each `url`.
 
     A fitting rule decides. Any other URL is blocked if its probability of being of the rejected
-    kind exceeds `block_above`. URLs that read alike are scored once.
+    kind exceeds `block_above`. URLs that read alike are scored once. Columns of the same names are
+    replaced.
 
     A null or empty URL, or one without `://`, has an empty host and path, no score, and is allowed.
     So is every undecided URL unless the model had examples of both kinds. Long URLs are read in
@@ -264,6 +278,7 @@ def _calibration(held_back: DataFrame) -> tuple[float, float]:
 
     allowed, blocked = held_back.agg(*map(summary, VERDICTS)).first()
     if min(allowed.n, blocked.n) < 2 or blocked.mean <= allowed.mean:
+        log.warning("the held-back URLs do not rank the two kinds: the model is not calibrated")
         return 1.0, 0.0
     variance = max((allowed.variance + blocked.variance) / 2, 1e-6)
     return (blocked.mean - allowed.mean) / variance, (blocked.mean + allowed.mean) / 2

@@ -1,10 +1,16 @@
 """Each stage of the pipeline works on what the one before it kept, and its decisions hold."""
 
+from unittest import mock
+
 import pytest
 
 import corpus_pipeline
-from barloom.llm.tables import SCHEMAS
-from barloom.sources.folders import materialize
+from barloom.llm import queries
+from barloom.llm.cli import main
+from barloom.llm.mixing import Target
+from barloom.llm.quality import save_quality_model
+from barloom.llm.tables import SCHEMAS, read_table
+from barloom.sources.folders import Folder, materialize
 from tests.llm.support import bag, prose, table
 from tests.support import file_stamps, stored
 
@@ -40,10 +46,30 @@ def test_planted_documents_go_at_their_stage_and_a_second_run_resumes(spark, cor
     assert sorted(sharded.doc_id) == sorted(mixed.doc_id)
     columns = table(spark, SCHEMAS["documents"], []).columns
     assert all(list(rows) == columns for rows in (good, distinct, clean, mixed))
+    counts = stored(tmp_path / "stage_counts")
+    assert list(counts.rows_out) == [203, 201, 200, len(mixed), len(mixed)]
+    assert list(counts.rows_in) == [263, *counts.rows_out[:-1]]
 
     before = file_stamps(tmp_path)
     assert bag(corpus_pipeline.run(spark, corpus_dir, str(tmp_path))) == bag(result)
     assert file_stamps(tmp_path) == before
+    other_target = mock.patch.object(queries, "SOURCE_TARGET", Target())
+    with other_target, pytest.raises(ValueError, match="other arguments"):
+        main(["run", "--data", corpus_dir, "--out", str(tmp_path)], {"run": corpus_pipeline.run})
+
+
+def test_unlabelled_documents_are_warned_of_or_judged_by_a_stored_model(
+    spark, corpus_dir, tmp_path, caplog
+):
+    docs = read_table(spark, corpus_dir, "documents")
+    unlabelled = docs.withColumn("doc_id", docs.doc_id + 1000)
+    corpus_pipeline.keep_good_quality(spark, unlabelled, corpus_dir)
+    assert "can tell nothing apart" in caplog.text
+
+    model = queries.labelled_quality_model(spark, docs, corpus_dir)
+    save_quality_model(model, Folder(spark, tmp_path))
+    kept = corpus_pipeline.keep_good_quality(spark, unlabelled, corpus_dir, str(tmp_path))
+    assert kept.count() == docs.count() - len(JUNK)
 
 
 def test_odd_rows_pass_through_all_stages_unchanged(spark, corpus_dir, odd_docs):

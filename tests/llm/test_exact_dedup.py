@@ -57,3 +57,12 @@ def test_no_documents_give_no_groups(no_docs):
 def test_the_query_matches_its_sql(spark, medium_dir):
     expected = stated(medium_dir, EXACT_DUPLICATES)
     assert_same_rows(queries.exact_duplicates(spark, medium_dir), expected)
+
+
+def test_invalid_utf8_is_compared_byte_by_byte(spark):
+    # Deliberately broken bytes, made up for the test.
+    contents = [b"a\xff b", b"a\xfe b", b"a\xff\t\nb", "a\ufffd b".encode()]
+    docs = documents(spark, [content.hex() for content in contents])
+    rows = sorted(exact_groups(docs.withColumn("text", F.unhex("text").cast("string"))).collect())
+    assert [row.keep_id for row in rows] == [0, 1, 0, 3]
+    assert rows[2].text_sha256 == hashlib.sha256(contents[0]).hexdigest()

@@ -1,6 +1,11 @@
 """Languages and their proportions are recovered from held-out and mixed texts."""
 
+import math
+from collections import Counter
+from itertools import combinations, product
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barloom.llm import queries
@@ -92,3 +97,42 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
     right = rows.lang_pred == given(medium_dir, "documents").lang
     assert 0.2 < rows.held_out.mean() < 0.3 and right[rows.held_out].mean() > 0.98
     assert rows.score.between(0, 1).all()
+
+
+def test_likelihoods_are_those_of_counting_ngrams_in_a_dictionary(spark):
+    texts = {"aa": "kalo mika kalo ten", "bb": "zügr öst ich", "cc": "дано ви"}
+    models = fit_language_models(table(spark, "lang string, text string", texts.items()))
+
+    def steps(word: str) -> list[bytes]:
+        padded = f"   {word} ".encode()
+        return [padded[end - 4 : end] for end in range(4, len(padded) + 1)]
+
+    def likelihood(word: str, text: str) -> float:
+        seen = [step[-size:] for it in text.split() for step in steps(it) for size in range(1, 5)]
+        ngrams, contexts, chances = Counter(seen), Counter(it[:-1] for it in seen), []
+        for step in steps(word):
+            chance = 1 / 256
+            for ngram in (step[-size:] for size in range(1, 5)):
+                chance = (ngrams[ngram] + 4 * chance) / (contexts[ngram[:-1]] + 4)
+            chances.append(chance)
+        return math.prod(chances)
+
+    words = ["kaich", "t", "вист", "q"]
+    expected = np.array([[likelihood(word, text) for text in texts.values()] for word in words])
+    expected /= expected.max(axis=1, keepdims=True)
+    expected = 0.98 * expected + 0.02 * expected.mean(axis=1, keepdims=True)
+    np.testing.assert_allclose(models.likelihoods(pa.array(words)), expected, rtol=1e-4)
+
+
+@pytest.mark.parametrize("words", [(90, 0, 0), (60, 30, 0), (0, 89, 1), (40, 25, 25), (3, 80, 7)])
+def test_the_chosen_languages_are_the_best_of_all_sets(models, words):
+    text = " ".join(prose(1, count, lang) for count, lang in zip(words, SYLLABLES))
+    likelihoods = models.likelihoods(pa.array(text.replace(".", "").split()))
+
+    def penalised(chosen: tuple) -> float:
+        grid = np.array(list(product(range(1, 40), repeat=len(chosen))))
+        fits = np.log(likelihoods[:, chosen] @ (grid.T / grid.sum(axis=1))).sum(axis=0)
+        return fits.max() - 2 * math.log1p(len(likelihoods)) * len(chosen)
+
+    best = max((it for size in (1, 2, 3) for it in combinations(range(3), size)), key=penalised)
+    assert sorted(language for language, _ in select_languages(likelihoods, 2)) == list(best)

@@ -1,11 +1,14 @@
 """The machine weighs all pairs of features, and tells held-out junk from prose."""
 
-from itertools import combinations
+import math
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from barloom.llm import queries
+from barloom.llm import quality, queries
 from barloom.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
 from barloom.llm.quality import (
     drop_low_quality,
@@ -100,3 +103,36 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     unseen = rows[rows.held_out].merge(given(medium_dir, "labels"))
     assert (unseen.predicted == unseen.quality).mean() > 0.93
     assert unseen.predicted[unseen.quality == 1].mean() > 0.98
+
+
+def features_by_hand(text: str) -> dict[int, float]:
+    data, words = text.encode(), text.encode().lower().split()
+    kinds = [sum(byte in members for byte in data) for members in quality.BYTE_KINDS]
+    counts, pairs, n = Counter(words), list(pairwise(words)), len(words)
+    statistics = [
+        *(math.sqrt(count / len(data)) for count in (len(data) - sum(kinds), *kinds)),
+        math.log(n) / 10,
+        math.log1p(sum(len(word.decode()) for word in words) / n) / 2,
+        (n - len(counts)) / n,
+        (len(pairs) - len(set(pairs))) / n,
+        sum(first == second for first, second in pairs) / n,
+        (max(counts.values()) - 1) / n,
+    ]
+    buckets = Counter((xxh3_64_intdigest(word) >> 1) % quality.WORD_BUCKETS for word in words)
+    first = quality.FEATURES - quality.WORD_BUCKETS
+    hashed = {first + bucket: math.sqrt(count / n) for bucket, count in buckets.items()}
+    return dict(enumerate(statistics)) | hashed
+
+
+def test_scores_are_those_of_plain_features_and_all_their_pairs(spark):
+    texts = [prose(n, 30, "bb") if n % 2 else junk(n) for n in range(12)]
+    docs, labels = documents(spark, texts), table(spark, "labels", [(n, n % 2) for n in range(6)])
+    model = fit_quality_model(docs, labels)
+    for text, score in zip(texts, column(with_quality(docs, model), "score")):
+        features = features_by_hand(text)
+        values, statistics = np.array(list(features.values())), slice(quality.STATISTICS)
+        values[statistics] = (values[statistics] - model.centre) / model.spread
+        weights, *factors = model.machine.parameters[:, list(features)] * values
+        pairs = sum(own @ other for own, other in combinations(np.transpose(factors), 2))
+        log_odds = model.machine.bias + weights.sum() + pairs
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)), abs=1e-5)

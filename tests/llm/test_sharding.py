@@ -1,10 +1,12 @@
 """Shards follow their weights, change little when one is added, and hold every row once."""
 
+import math
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from barloom.llm import queries
 from barloom.llm.sharding import rendezvous_shard, with_shards, write_shards
@@ -83,3 +85,36 @@ def test_the_manifest_lists_every_whole_text(spark, small_dir):
     assert rows.text_crc32.tolist() == [zlib.crc32(text) for text in texts]
     assert rows.shard.between(0, 39).all() and has_gapless_slots(rows)
     assert set(rows.grown_shard[rows.grown_shard != rows.shard]) <= {40}
+
+
+def spark_hash(*values: bytes) -> int:
+    """Spark's XXH64 of several values, unsigned. Each value's hash seeds the next one's."""
+    seed = 42
+    for value in values:
+        seed = xxh64_intdigest(value, seed)
+    return seed
+
+
+def test_shards_and_slots_are_those_of_the_highest_bids_and_sorted_draws(split_spark):
+    weights, members = [1.0, 3.0, 0.0, 0.5], {}
+    for doc_id in range(700):
+        key = str(doc_id).encode()
+        draws = (spark_hash(key, shard.to_bytes(4, "little")) >> 12 for shard in range(4))
+        bids = [-weight / math.log((draw + 0.5) / 2**52) for weight, draw in zip(weights, draws)]
+        members.setdefault(bids.index(max(bids)), []).append((spark_hash(b"slot", key), doc_id))
+    expected = [
+        (doc_id, shard, slot)
+        for shard, drawn in members.items()
+        for slot, (_, doc_id) in enumerate(sorted(drawn))
+    ]
+    actual = with_shards(documents(split_spark, ["text"] * 700), weights)
+    assert sorted(actual.select("doc_id", "shard", "slot").collect()) == sorted(expected)
+
+
+def test_many_texts_under_one_id_are_numbered_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(SEGMENT_ROWS_SETTING, 100)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = table(session, "documents", [(7, f"text {number}") for number in range(3000)])
+    rows = with_shards(docs, [1.0, 1.0]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(rows.slot) == list(range(3000)) and rows.task.value_counts().max() < 1500

@@ -108,6 +108,23 @@ def test_unseen_urls_are_judged_like_the_examples_unless_a_rule_fits(split_spark
     assert column(judged, "verdict", "page_id") == expected
 
 
+def test_the_calibration_is_the_ratio_of_two_normal_densities_on_unseen_hosts(spark):
+    model = spam_model(spark)
+    pages = table(spark, "pages", [(n, made_up_url(n, n % 2)) for n in range(400)])
+    rows = with_url_verdicts(pages, model).where("pmod(xxhash64(host), 4) = 0").toPandas()
+    rows = rows[~rows.url.str.replace(r"\d", "0", regex=True).duplicated()]
+    kinds = rows.groupby(rows.page_id % 2).log_ratio
+    allowed, blocked = (-((rows.log_ratio - it) ** 2) / kinds.var().sum() for it in kinds.mean())
+    log_odds = model.slope * (rows.log_ratio - model.middle)
+    assert list(log_odds) == pytest.approx(list(blocked - allowed)) and len(rows) > 40
+
+
+def test_a_model_that_cannot_be_calibrated_says_so(spark, caplog):
+    labelled = [(made_up_url(0, False), "allow"), (made_up_url(1, True), "block")]
+    assert fit_url_model(table(spark, "url string, verdict string", labelled)).slope == 1
+    assert "not calibrated" in caplog.text
+
+
 def test_a_saved_model_filters_other_pages_and_leaves_their_columns(spark, tmp_path):
     save_url_model(spam_model(spark), Folder(spark, tmp_path))
     urls = [*(made_up_url(n, n % 2) for n in range(1000, 1040)), None]
