@@ -5,28 +5,40 @@ All but the last return rows of their input unchanged, with any extra columns wh
 An empty input gives an empty result. The operators' docstrings say more about odd rows.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.llm import cli, queries
-from barloom.llm.decontamination import drop_contaminated
+from barloom.llm.decontamination import Search, drop_contaminated
 from barloom.llm.frames import spare_names
-from barloom.llm.mixing import mix, with_topic
-from barloom.llm.quality import drop_low_quality
+from barloom.llm.mixing import drawn
+from barloom.llm.quality import THRESHOLD, drop_low_quality, load_quality_model
 from barloom.llm.sharding import with_shards
 from barloom.llm.simhash import drop_near_duplicates
 from barloom.llm.tables import read_table
+from barloom.llm.topics import with_topic
 from barloom.sources.folders import Folder, scratch_scope
 from barloom.sources.runs import Run
 from barloom.sources.tables import table_path
 
+log = logging.getLogger("barloom.llm.pipeline")
 
-def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier of the labelled documents rejects, and texts without a word.
+COUNTS_SCHEMA = "stage string, rows_in bigint, rows_out bigint"
 
-    Rows are judged one by one and in full, so repeated rows stay or go together.
+
+def keep_good_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Drop what the classifier rejects, and texts without a word.
+
+    The classifier is the one stored in `model_dir`, or else learnt from the labelled documents
+    among these, with a warning if there are none. Rows are judged one by one and in full, so
+    repeated rows stay or go together.
     """
+    if model_dir is not None:
+        return drop_low_quality(docs, load_quality_model(Folder(spark, model_dir)))
     return drop_low_quality(docs, queries.labelled_quality_model(spark, docs, sf_dir))
 
 
@@ -47,17 +59,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the largest sample that has the target shares of source, language and topic.
+    """Draw the largest sample that has the target shares of source, language and learnt topic.
 
     A null source or language is a value of its own, and repeated rows stay or go together.
     """
     (topic,) = spare_names(docs, "topic")
-    targets = {
-        topic: queries.TOPIC_TARGET,
-        "lang": queries.LANGUAGE_TARGET,
-        "source": queries.SOURCE_TARGET,
-    }
-    return mix(with_topic(docs, topic), targets).drop(topic)
+    _, topics, plan = queries.balanced_mix(docs, topic)
+    return drawn(with_topic(docs, topics, name=topic), plan).drop(topic)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,18 +82,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Apply the stages to `documents`. Each is written as Parquet, and read again for the next.
 
-    Running again with the same `out_dir` resumes after the last stage that was written.
+    `stage_counts` has the rows that went into and came out of each. `model_dir` may name a stored
+    quality model. Running again with the same `out_dir` resumes after the last stage that was
+    written, and is refused if the inputs, the model or the settings have changed.
     """
-    job = Run(spark, "corpus_pipeline", out_dir)
+    targets = (queries.SOURCE_TARGET, queries.LANGUAGE_TARGET, queries.TOPIC_TARGET)
+    settings = (THRESHOLD, Search(), targets, queries.RARE_SHARE, queries.SHARD_WEIGHTS)
+    job = Run(spark, "corpus_pipeline", out_dir, settings)
     for table in ("documents", "labels", "benchmark"):
         job.pin(table, Folder(spark, table_path(sf_dir, table)).describe())
+    job.pin("model", "" if model_dir is None else Folder(spark, model_dir).describe())
+
+    options = {keep_good_quality: {"model_dir": model_dir}}
     docs = read_table(spark, sf_dir, "documents")
+    rows, counts = docs.count(), []
     for name, stage in STAGES:
         with scratch_scope():
-            docs = job.stage(name, partial(stage, spark, docs, sf_dir))
+            docs = job.stage(name, partial(stage, spark, docs, sf_dir, **options.get(stage, {})))
+        counts.append((name, rows, rows := docs.count()))
+        log.info("%s: %d rows in, %d out", *counts[-1])
+    job.stage("stage_counts", lambda: spark.createDataFrame(counts, COUNTS_SCHEMA).coalesce(1))
     return docs
 
 
