@@ -1,8 +1,8 @@
 """The Engle-Granger (1987) test of whether two prices move together, for many pairs at once.
 
-Step one fits `price = intercept + slope * partner_price` over the common times of a pair, with
-Spark's own aggregates. Step two tests the residuals for a unit root. The order of the legs
-matters. The operators take *legs*: series with `price` and a nullable `partner_price`.
+Step one fits `price = intercept + slope * partner_price` over the common times of a pair. Step two
+tests the residuals for a unit root. The order of the legs matters. The operators take *legs*:
+series with `price` and a nullable `partner_price`.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions import unit_root
 from barloom.functions.blocks import merge_blocks, per_block, per_group
-from barloom.functions.columns import TOLERANCE, for_ranking, named
+from barloom.functions.columns import TOLERANCE, for_ranking, microseconds, named
+from barloom.functions.cross_products import CrossProducts
 from barloom.operators.series import Segments, Series
 from barloom.sources.folders import materialize
 
@@ -26,6 +27,9 @@ TOO_FEW_ROWS = 20
 PERFECT_FIT = 0.99999851
 
 LINE_COLUMNS = ("n", "slope", "intercept", "r_squared")
+TEST_FIELDS = """
+    n bigint, slope double, intercept double, r_squared double, lags int, tau double,
+    p_value double"""
 SUMMARY_TYPE = f"""struct<
     line: struct<n: bigint, slope: double, intercept: double, r_squared: double>,
     lagged: {unit_root.SUMMARY_TYPE}>"""
@@ -78,9 +82,47 @@ def quick_screen(legs: Series) -> DataFrame:
 def cointegration_test(legs: Series) -> DataFrame:
     """The line, `lags`, `tau`, `p_value` and verdict of each pair with common times.
 
-    The lag count is chosen by Akaike's criterion. Each segment of residuals is reduced to a small
-    triangular matrix, so that no task holds a long pair whole.
+    The lag count is chosen by Akaike's criterion. A pair that fits in a segment is tested by one
+    task, straight from its prices.
     """
+    whole, long = _common(legs).select("price", "partner_price").by_length()
+    time = microseconds(F.col(legs.order))
+    test = per_group(_test_whole, f"struct<{TEST_FIELDS}>")(time, "price", "partner_price")
+    tests = whole.groupBy(*legs.keys).agg(test.alias("test")).select(*legs.keys, "test.*")
+    if long is not None:
+        tests = tests.unionByName(_test_in_segments(legs.with_rows(long)))
+    return decided(tests)
+
+
+def pair_test(pair: CrossProducts, prices: np.ndarray | None = None) -> dict:
+    """The `TEST_FIELDS` of one pair, from its summary.
+
+    A nearly singular regression takes the residuals themselves. Without the `prices` from which to
+    work those out, the result is marked as `unsettled`.
+    """
+    (own, shared), (_, other) = pair.scatter.tolist()
+    if (pair.high - pair.low).min() <= TOLERANCE:
+        return {"n": pair.n}
+    slope, r_squared = shared / other, shared / other * (shared / own)
+    intercept = pair.mean[0] - slope * pair.mean[1]
+    line = {"n": pair.n, "slope": slope, "intercept": intercept, "r_squared": r_squared}
+    if not (pair.n > TOO_FEW_ROWS and r_squared < PERFECT_FIT):
+        return line
+    if (summary := pair.residual_summary(slope, unit_root.most_lags(pair.n))) is None:
+        if prices is None:
+            return line | {"unsettled": True}
+        residuals = prices[:, 0] - (intercept + slope * prices[:, 1])
+        summary = unit_root.summarise(np.arange(pair.n), residuals, 0, pair.n)
+    return line | (unit_root.solve(summary, pair.n) or {})
+
+
+def _test_whole(times: np.ndarray, *legs: np.ndarray) -> dict:
+    prices = np.column_stack(legs)[np.argsort(times)]
+    return pair_test(CrossProducts.of(prices, unit_root.most_lags(len(prices))), prices)
+
+
+def _test_in_segments(legs: Series) -> DataFrame:
+    """Each segment of residuals is reduced to a small triangular matrix, and those are merged."""
     most_lags = unit_root.most_lags(legs.most_rows)
     summary = per_group(_summarise, SUMMARY_TYPE)("row_no", "warm_up", "residual", *LINE_COLUMNS)
     parts = (

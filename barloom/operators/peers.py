@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions import unit_root
 from barloom.functions.blocks import merge_blocks, per_block, rows_per_group, task_count
-from barloom.functions.columns import TOLERANCE
 from barloom.functions.cross_products import PAIR_TYPE, CrossProducts
-from barloom.operators.cointegration import PERFECT_FIT, TOO_FEW_ROWS, cointegration_test, decided
+from barloom.operators.cointegration import TEST_FIELDS, cointegration_test, decided, pair_test
 from barloom.operators.pairs import PAIR, pair_legs
 from barloom.operators.series import Series
 from barloom.sources.folders import materialize
@@ -30,9 +29,7 @@ from barloom.sources.folders import materialize
 # A panel has about so many members, each with no more rows in a task than a segment has.
 PANEL_SIZE = 32
 MEETING = ["low_panel", "high_panel"]
-TEST_SCHEMA = """
-    symbol string, pair_symbol string, n bigint, slope double, intercept double, r_squared double,
-    lags int, tau double, p_value double, unsettled boolean"""
+TEST_SCHEMA = f"symbol string, pair_symbol string, {TEST_FIELDS}, unsettled boolean"
 SUMMARY_SCHEMA = f"symbol string, pair_symbol string, summary {PAIR_TYPE}"
 
 # Symbols, their prices at the times that they share, and which two columns make each pair.
@@ -97,11 +94,7 @@ def _tests(meeting: pa.Table) -> Iterator[dict]:
     for symbols, prices, pairs in _aligned(meeting):
         shared = CrossProducts.of(prices, unit_root.most_lags(len(prices)))
         for own, other in (*pairs, *map(reversed, pairs)):
-            test = _test(shared.pair(own, other))
-            if test.pop("unsettled", False):
-                residuals = prices[:, own] - (test["intercept"] + test["slope"] * prices[:, other])
-                summary = unit_root.summarise(np.arange(shared.n), residuals, 0, shared.n)
-                test |= unit_root.solve(summary, shared.n) or {}
+            test = pair_test(shared.pair(own, other), prices[:, [own, other]])
             yield {"symbol": symbols[own], "pair_symbol": symbols[other]} | test
 
 
@@ -121,25 +114,11 @@ def _merged(records: list[dict]) -> dict:
 def _merged_tests(symbol: str, partner: str, record: dict) -> list[dict]:
     pair = CrossProducts.from_record(record)
     return [
-        {"symbol": symbol, "pair_symbol": partner} | _test(pair),
-        {"symbol": partner, "pair_symbol": symbol} | _test(pair.pair(1, 0)),
+        {"symbol": symbol, "pair_symbol": partner} | pair_test(pair),
+        {"symbol": partner, "pair_symbol": symbol} | pair_test(pair.pair(1, 0)),
     ]
 
 
-def _test(pair: CrossProducts) -> dict:
-    """One pair's line and test. It is `unsettled` if that takes the residuals themselves."""
-    (own, shared), (_, other) = pair.scatter.tolist()
-    if (pair.high - pair.low).min() <= TOLERANCE:
-        return {"n": pair.n}
-    slope, r_squared = shared / other, shared / other * (shared / own)
-    intercept = pair.mean[0] - slope * pair.mean[1]
-    line = {"n": pair.n, "slope": slope, "intercept": intercept, "r_squared": r_squared}
-    if not (pair.n > TOO_FEW_ROWS and r_squared < PERFECT_FIT):
-        return line
-    summary = pair.residual_summary(slope, unit_root.most_lags(pair.n))
-    return line | ({"unsettled": True} if summary is None else unit_root.solve(summary, pair.n))
-
-
 def _aligned(meeting: pa.Table) -> Iterator[Aligned]:
     """Each pair of a meeting that has common times once. Members with equal times go together."""
     members = meeting["symbol"].combine_chunks().dictionary_encode()
