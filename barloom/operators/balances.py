@@ -73,7 +73,7 @@ def max_drawdown(panel: Panel, money: Money = Money()) -> DataFrame:
 
 
 def _account(panel: Panel) -> list[str]:
-    return [*panel.segments.keys, "strategy"]
+    return list(dict.fromkeys([*panel.segments.keys, "strategy"]))
 
 
 def _earlier_segments(account: Sequence[str]) -> WindowSpec:

@@ -136,7 +136,7 @@ def _test_in_segments(legs: Series) -> DataFrame:
     summaries = merge_blocks(parts, legs.keys, _merge, legs.most_segments, fan_in)
     test = per_block(_solve, unit_root.RESULT_TYPE)("summary")
     tests = summaries.select(*legs.keys, "summary.line", test.alias("test"))
-    return decided(tests.select(*legs.keys, "line.*", "test.*"))
+    return tests.select(*legs.keys, "line.*", "test.*")
 
 
 def decided(tests: DataFrame) -> DataFrame:
