@@ -27,7 +27,7 @@ from barloom.settings import MEASURE
 from barloom.sources.bar_files import FILE_FORMATS, by_year, read_bar_files, write_bar_files
 from barloom.sources.downloads import downloaded_bars, rejected_lines
 from barloom.sources.folders import Folder, materialize, scratch_scope
-from barloom.sources.history import pinned_history
+from barloom.sources.history import open_history, pinned_history
 from barloom.sources.runs import Run, output_folder
 from barloom.sources.stores import KeyedTable
 from barloom.sources.tables import MEASURES, SCHEMAS, read_table
@@ -44,7 +44,7 @@ REPORT_SCHEMA = """
 def scan_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the current bars as `csv`, `json` and `parquet`, and total a date range from each."""
     run = Run(spark, "scan_bar_files", out_dir)
-    current = by_year(current_bars(run.read_table(data_dir, "bars")))
+    current = by_year(pinned_history(run, data_dir).current())
 
     def keep(bars: DataFrame, file_format: str) -> str:
         if not (run.folder / file_format).exists():
@@ -96,7 +96,7 @@ def merge_bar_feed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Messages without a symbol or a time go to `quarantine`.
     """
     folder = output_folder(spark, "merge_bar_feed", out_dir)
-    history = _started_history(folder, read_table(spark, data_dir, "bars"))
+    history = _started_history(folder, data_dir)
     _merge_feed(folder, history, read_table(spark, data_dir, "bar_feed"))
     return history.read().drop("merge_no")
 
@@ -131,7 +131,7 @@ def refresh_backtests(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     run = Run(spark, "refresh_backtests", out_dir)
     pairs = run.read_table(data_dir, "pairs")
-    history = _started_history(run.folder, read_table(spark, data_dir, "bars"))
+    history = _started_history(run.folder, data_dir)
     report = KeyedTable(run.folder / "report", REPORT_SCHEMA, ["symbol"])
 
     def first_report() -> DataFrame:
@@ -146,10 +146,10 @@ def refresh_backtests(spark: SparkSession, data_dir: str, out_dir: str | None =
     return report.read().where("strategy IS NOT NULL")
 
 
-def _started_history(folder: Folder, raw_bars: DataFrame) -> KeyedTable:
+def _started_history(folder: Folder, data_dir: str) -> KeyedTable:
     history = KeyedTable(folder / "bars", HISTORY_SCHEMA, BAR_KEY)
     start = {"outcome": F.lit("kept"), "merge_no": F.lit(0)}
-    history.commit(0, lambda: current_bars(raw_bars).withColumns(start))
+    history.commit(0, lambda: open_history(folder.spark, data_dir).current().withColumns(start))
     return history
 
 
