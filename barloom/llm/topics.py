@@ -6,6 +6,8 @@ such vectors would cluster by language. So each language is clustered apart, by
 commonest subject, and higher numbers are its rarer ones.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,15 @@ BUCKETS = 64
 CANDIDATES_PER_TOPIC = 32
 
 
+@dataclass(frozen=True)
+class TopicModel:
+    """A stored table of up to `topics` unit `centres` for each value of the column `within`."""
+
+    groups: DataFrame
+    topics: int
+    within: str
+
+
 def hashed_terms() -> Column:
     """A text's number of `words` between ASCII white space, and its `vector`.
 
@@ -45,8 +56,8 @@ def hashed_terms() -> Column:
 
 def fit_topics(
     docs: DataFrame, terms: Column, topics: int = 6, within: str = "lang", min_gain: float = 0.03
-) -> DataFrame:
-    """The stored centres of up to `topics` topics for each value of `within`, null among them.
+) -> TopicModel:
+    """Learn up to `topics` topics for each value of `within`, null among them.
 
     `terms` are the documents' `hashed_terms`, best from a stored table, since every pass reads them
     all. Passes end with the first that improves the fit by no more than the share `min_gain`. Texts
@@ -56,36 +67,32 @@ def fit_topics(
     require(min_gain > 0, "min_gain must be positive")
     points = docs.select(_group(within).alias("key"), terms.alias("terms"))
     points = points.select("key", "terms.*").where("words > 0")
-    model, fit = _first_centres(points, topics), 0.0
+    groups, fit = _first_centres(points, topics), 0.0
     while True:
-        placed = with_lookup(points, "model", F.col("key"), model, F.col("vector"))
-        topic = _nearest(F.col("vector"), F.col("model.centres"))
-        model, before = _centres(placed, topic), fit
-        fit = model.agg(F.sum("fit")).first()[0] or 0.0
+        placed = with_lookup(points, "entry", F.col("key"), groups, F.col("vector"))
+        placed = placed.withColumn("scores", _scores("vector", "entry.centres", topics))
+        groups, before = _centres(placed, _highest("scores")), fit
+        fit = groups.agg(F.sum("fit")).first()[0] or 0.0
         if fit - before <= abs(before) * min_gain:
-            return model
+            return TopicModel(groups, topics, within)
 
 
 def with_topic(
-    docs: DataFrame,
-    model: DataFrame,
-    terms: Column | None = None,
-    within: str = "lang",
-    name: str = "topic",
+    docs: DataFrame, model: TopicModel, terms: Column | None = None, name: str = "topic"
 ) -> DataFrame:
     """Add or replace the column `name`: the number of the centre nearest to the whole text.
 
-    It is null for a text without a word, and for a value of `within` that the model has not seen.
-    Of equally near centres the first wins. An empty table gives an empty result.
+    It is null for a text without a word, and for a language that the model has not seen. Of equally
+    near centres the first wins. An empty table gives an empty result.
     """
-    (entry,) = spare_names(docs, "topic_model")
-
-    def nearest(terms: Column) -> Column:
-        return F.when(terms["words"] > 0, _nearest(terms["vector"], F.col(entry)["centres"]))
-
-    topic = bound(hashed_terms() if terms is None else terms, nearest)
-    placed = with_lookup(docs, entry, _group(within), model, F.col("doc_id"))
-    return placed.withColumn(name, topic).drop(entry)
+    entry, own, scores = spare_names(docs, "topic_model", "topic_terms", "topic_scores")
+    return (
+        with_lookup(docs, entry, _group(model.within), model.groups, F.col("doc_id"))
+        .withColumn(own, hashed_terms() if terms is None else terms)
+        .withColumn(scores, _scores(f"{own}.vector", f"{entry}.centres", model.topics))
+        .withColumn(name, F.when(F.col(own)["words"] > 0, _highest(scores)))
+        .drop(entry, own, scores)
+    )
 
 
 def _group(within: str) -> Column:
@@ -96,9 +103,23 @@ def _dot(left: Column, right: Column) -> Column:
     return array_sum(F.zip_with(left, right, lambda a, b: a * b))
 
 
-def _nearest(vector: Column, centres: Column) -> Column:
-    scores = F.transform(centres, lambda it, n: F.struct(-_dot(it, vector), n.alias("number")))
-    return F.array_min(scores)["number"]
+def _scores(vector: str, centres: str, topics: int) -> Column:
+    """The product of a vector with each centre, spelled out because lambdas are only interpreted.
+
+    The one empty lambda keeps the sums out of whole-stage code, which could not split them into
+    methods small enough for the JVM to compile.
+    """
+
+    def product(topic: int) -> str:
+        terms = [f"{vector}[{at}] * get({centres}, {topic})[{at}]" for at in range(BUCKETS)]
+        return " + ".join(f"({' + '.join(terms[at : at + 8])})" for at in range(0, BUCKETS, 8))
+
+    products = F.expr(f"array({', '.join(map(product, range(topics)))})")
+    return F.concat(products, F.transform(F.slice(centres, 1, 0), lambda _: F.lit(0.0)))
+
+
+def _highest(scores: str) -> Column:
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
 def _length(vector: Column) -> Column:
