@@ -16,32 +16,28 @@ from barloom.settings import is_count, require
 from barloom.sources.folders import materialize
 
 BUCKETS = 64
+# Vectors are whole numbers of about this length, so that a product of two fits in a lane of so many
+# bits. One multiplication of 64-bit numbers then serves several centres.
+UNIT, LANE_BITS, LANES = 1024, 21, 3
 # The first centres are the most different among so many documents for each.
 CANDIDATES_PER_TOPIC = 32
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A stored table of up to `topics` unit `centres` for each value of the column `within`."""
+    """A stored table of the packed `centres` for each value of the column `within`."""
 
     groups: DataFrame
-    topics: int
     within: str
 
 
 def hashed_terms() -> Column:
-    """A text's number of `words` between ASCII white space, and its `vector`.
-
-    Entries lie on a grid of 1/256, so that their sums do not depend on the order of the rows.
-    """
-
-    def root(count: Column) -> Column:
-        return (F.rint(F.sqrt(count) * 256) / 256).cast("float")
+    """A text's number of `words` between ASCII white space, and its `vector` of length `UNIT`."""
 
     def from_marks(marks: Column) -> Column:
         counts = F.transform(marks, lambda at, n: at - F.zeroifnull(F.get(marks, n - 1) + 1))
         words = marks[BUCKETS - 1] - (BUCKETS - 1)
-        vector = F.transform(counts, root)
+        vector = F.transform(counts, lambda it: _whole(F.sqrt(it / F.greatest(words, F.lit(1)))))
         return F.struct(words.cast("long").alias("words"), vector.alias("vector"))
 
     def marks_in(codes: Column) -> Column:
@@ -70,11 +66,11 @@ def fit_topics(
     groups, fit = _first_centres(points, topics), 0.0
     while True:
         placed = with_lookup(points, "entry", F.col("key"), groups, F.col("vector"))
-        placed = placed.withColumn("scores", _scores("vector", "entry.centres", topics))
-        groups, before = _centres(placed, _highest("scores")), fit
+        topic = _nearest(F.col("vector"), F.col("entry.centres"))
+        groups, before = _centres(placed, topic), fit
         fit = groups.agg(F.sum("fit")).first()[0] or 0.0
         if fit - before <= abs(before) * min_gain:
-            return TopicModel(groups, topics, within)
+            return TopicModel(groups, within)
 
 
 def with_topic(
@@ -85,41 +81,52 @@ def with_topic(
     It is null for a text without a word, and for a language that the model has not seen. Of equally
     near centres the first wins. An empty table gives an empty result.
     """
-    entry, own, scores = spare_names(docs, "topic_model", "topic_terms", "topic_scores")
-    return (
-        with_lookup(docs, entry, _group(model.within), model.groups, F.col("doc_id"))
-        .withColumn(own, hashed_terms() if terms is None else terms)
-        .withColumn(scores, _scores(f"{own}.vector", f"{entry}.centres", model.topics))
-        .withColumn(name, F.when(F.col(own)["words"] > 0, _highest(scores)))
-        .drop(entry, own, scores)
-    )
+    (entry,) = spare_names(docs, "topic_model")
+
+    def nearest(terms: Column) -> Column:
+        return F.when(terms["words"] > 0, _nearest(terms["vector"], F.col(entry)["centres"]))
+
+    topic = bound(hashed_terms() if terms is None else terms, nearest)
+    placed = with_lookup(docs, entry, _group(model.within), model.groups, F.col("doc_id"))
+    return placed.withColumn(name, topic).drop(entry)
 
 
 def _group(within: str) -> Column:
     return F.array(F.col(within).cast("string"))
 
 
+def _whole(share: Column) -> Column:
+    return F.rint(share * UNIT).cast("long")
+
+
 def _dot(left: Column, right: Column) -> Column:
-    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0).cast("long"), lambda a, b: a + b)
 
 
-def _scores(vector: str, centres: str, topics: int) -> Column:
-    """The product of a vector with each centre, spelled out because lambdas are only interpreted.
+def _packed(centres: Column) -> Column:
+    """Each `LANES` centres as one vector. Lanes that are left over stay zero, and so never win."""
 
-    The one empty lambda keeps the sums out of whole-stage code, which could not split them into
-    methods small enough for the JVM to compile.
-    """
+    def pack(own: Column, first: Column) -> Column:
+        def entry(place: Column) -> Column:
+            lanes = (F.zeroifnull(F.get(own, first + lane)[place]) for lane in range(LANES))
+            return sum(F.shiftleft(value, LANE_BITS * lane) for lane, value in enumerate(lanes))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), entry)
+
+    def packs(own: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.size(own) - 1, F.lit(LANES))
+        return F.transform(firsts, lambda first: pack(own, first))
 
-    def product(topic: int) -> str:
-        terms = [f"{vector}[{at}] * get({centres}, {topic})[{at}]" for at in range(BUCKETS)]
-        return " + ".join(f"({' + '.join(terms[at : at + 8])})" for at in range(0, BUCKETS, 8))
+    return bound(centres, packs).alias("centres")
 
-    products = F.expr(f"array({', '.join(map(product, range(topics)))})")
-    return F.concat(products, F.transform(F.slice(centres, 1, 0), lambda _: F.lit(0.0)))
 
+def _nearest(vector: Column, packs: Column) -> Column:
+    def lanes(sums: Column) -> Column:
+        return F.array(*(F.shiftright(sums, LANE_BITS * n) % 2**LANE_BITS for n in range(LANES)))
 
-def _highest(scores: str) -> Column:
-    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+    scores = F.flatten(F.transform(F.transform(packs, lambda it: _dot(it, vector)), lanes))
+    return bound(scores, lambda it: F.array_position(it, F.array_max(it)) - 1).cast("int")
 
 
 def _length(vector: Column) -> Column:
@@ -127,7 +134,7 @@ def _length(vector: Column) -> Column:
 
 
 def _unit(vector: Column) -> Column:
-    return bound(_length(vector), lambda length: F.transform(vector, lambda it: it / length))
+    return bound(_length(vector), lambda size: F.transform(vector, lambda it: _whole(it / size)))
 
 
 def _per_group(parts: DataFrame, order: Column) -> DataFrame:
@@ -138,7 +145,9 @@ def _per_group(parts: DataFrame, order: Column) -> DataFrame:
 
 def _centres(points: DataFrame, topic: Column) -> DataFrame:
     """The direction of each cluster, and by how much they `fit` better than a single one would."""
-    total = F.array(*(F.expr(f"sum(vector[{place}])") for place in range(BUCKETS)))
+    # A text weighs the root of its words. Sums of whole numbers do not depend on the rows' order.
+    points = points.withColumn("weight", F.rint(F.sqrt("words")).cast("long"))
+    total = F.array(*(F.expr(f"double(sum(weight * vector[{at}]))") for at in range(BUCKETS)))
     clusters = points.groupBy("key", topic.alias("topic")).agg(
         F.count("*").alias("rows"), F.sum("words").alias("words"), total.alias("vector")
     )
@@ -148,7 +157,7 @@ def _centres(points: DataFrame, topic: Column) -> DataFrame:
         lambda left, right: F.zip_with(left, right, lambda a, b: a + b),
     )
     fit = (array_sum(F.transform("vectors", _length)) - _length(as_one)).alias("fit")
-    centres = F.transform("vectors", _unit).alias("centres")
+    centres = _packed(F.transform("vectors", _unit))
     return materialize(_per_group(clusters, -F.col("words")).select("key", "rows", centres, fit))
 
 
@@ -172,5 +181,5 @@ def _first_centres(points: DataFrame, topics: int) -> DataFrame:
 
         return F.aggregate(F.array_repeat(F.lit(0), topics), F.slice(directions, 1, 0), with_next)
 
-    centres = bound(F.transform("vectors", _unit), spread_out).alias("centres")
+    centres = _packed(bound(F.transform("vectors", _unit), spread_out))
     return materialize(_per_group(candidates, F.col("slot")).select("key", "rows", centres))

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from barloom.llm.topics import BUCKETS, fit_topics, hashed_terms, with_topic
+from barloom.llm.topics import BUCKETS, UNIT, fit_topics, hashed_terms, with_topic
 from barloom.sources.folders import materialize
 from tests.llm.support import column, documents, plan_of, prose, table
 
@@ -20,7 +20,7 @@ def test_a_vector_has_the_root_of_the_words_in_each_bucket(spark):
     for doc_id, terms in docs.select("doc_id", hashed_terms()).collect():
         counts = np.bincount(buckets.bucket[buckets.doc_id == doc_id], minlength=BUCKETS)
         assert terms.words == counts.sum()
-        np.testing.assert_allclose(terms.vector, np.sqrt(counts), atol=1 / 512)
+        assert terms.vector == list(np.rint(UNIT * np.sqrt(counts / max(counts.sum(), 1))))
 
 
 def test_planted_topics_are_recovered_and_numbered_by_size_without_python(spark):
