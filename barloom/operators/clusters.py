@@ -3,47 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.contraction import both_ways, component_roots
 from barloom.sources.folders import materialize
 
 
 def connected_clusters(pairs: DataFrame) -> DataFrame:
-    """Each linked symbol with its cluster's smallest symbol and size, and its own `links`.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
-    neighbour of lowest hash, which removes a constant share of the nodes per pass, however long
-    the chains are. Every join reads stored tables, so adaptive execution can split a hub's rows.
-    """
-    links = edges = _both_ways(pairs.selectExpr("symbol AS node", "pair_symbol AS neighbour"))
-    merges = []
-    while not edges.isEmpty():
-        own, other = (
-            F.struct(F.xxhash64(end, F.lit(len(merges))).alias("draw"), F.col(end).alias("node"))
-            for end in ("node", "neighbour")
-        )
-        into = F.min(F.least(own, other))["node"]
-        merges.append(materialize(edges.groupBy("node").agg(into.alias("into"))))
-        edges = _both_ways(_renamed(_renamed(edges, "node", merges[-1]), "neighbour", merges[-1]))
-
-    members = links.groupBy(F.col("node").alias("symbol")).agg(F.count("*").alias("links"))
-    members = members.withColumn("cluster", F.col("symbol"))
-    for merge in merges:
-        members = _renamed(members, "cluster", merge)
-    members = materialize(members)
-    clusters = members.groupBy("cluster").agg(
-        F.min("symbol").alias("cluster_symbol"), F.count("*").alias("cluster_size")
+    """Each linked symbol with its cluster's smallest symbol and size, and its own `links`."""
+    edges = both_ways(pairs.selectExpr("symbol AS node", "pair_symbol AS neighbour"))
+    links = edges.groupBy("node").agg(F.count("*").alias("links"))
+    members = materialize(component_roots(edges).join(links, "node"))
+    clusters = members.groupBy("root").agg(
+        F.min("node").alias("cluster_symbol"), F.count("*").alias("cluster_size")
     )
-    return members.join(materialize(clusters), "cluster").select(
-        "symbol", "cluster_symbol", "cluster_size", "links"
+    return members.join(materialize(clusters), "root").selectExpr(
+        "node AS symbol", "cluster_symbol", "cluster_size", "links"
     )
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Store each edge between two different nodes once in either direction."""
-    directed = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    return materialize(edges.where("node != neighbour").selectExpr(directed).distinct())
-
-
-def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by what they merged into, if anything."""
-    merged = rows.join(merge.withColumnRenamed("node", column), column, "left")
-    return merged.withColumn(column, F.coalesce("into", column)).drop("into")
