@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.frames import with_lookup
+from barloom.operators.contraction import both_ways, component_roots
 from barloom.settings import segment_rows
-from barloom.sources.folders import materialize
 
 LINK_SCHEMA = "node long, neighbour long"
 
@@ -31,45 +31,19 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with a `root`, which is one node of its component and the same for all.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges every node
-    into its neighbour of lowest hash, which removes a constant share of the nodes however long the
-    chains are. Once no more than a segment of links is left, one task resolves that remainder.
+    The graph is contracted in Spark, with the edges of hubs scattered. Once no more than a segment
+    of links is left, one task resolves that remainder.
     """
-    edges, merges = _both_ways(links), []
-    while True:
-        merges.append(_lowest_neighbours(edges, seed=len(merges)))
-        edges = _both_ways(_renamed(_renamed(edges, merges[-1]), merges[-1]))
-        if edges.count() <= segment_rows(links.sparkSession):
-            break
-    roots = edges.coalesce(1).mapInArrow(_resolve, LINK_SCHEMA).toDF("node", "root")
-    for merge in reversed(merges):
-        # Both sides are stored, so adaptive execution can split the rows of a hub.
-        later = materialize(roots).withColumnRenamed("node", "into")
-        roots = merge.join(later, "into", "left").select(
-            F.col("key").alias("node"), F.coalesce("root", "into").alias("root")
-        )
-    return roots
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    directed = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    return materialize(links.where("node != neighbour").selectExpr(directed).distinct())
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = (
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("node"))
-        for end in ("node", "neighbour")
+    return component_roots(
+        both_ways(links),
+        with_merge=_with_merge,
+        remainder=segment_rows(links.sparkSession),
+        resolve=lambda edges: edges.coalesce(1).mapInArrow(_resolve, LINK_SCHEMA),
     )
-    into = F.min(F.least(own, other))["node"].alias("into")
-    nodes = edges.groupBy(F.col("node").alias("key"))
-    return materialize(nodes.agg(F.count("*").alias("rows"), into))
 
 
-def _renamed(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """Replace each `node` by what it merged into, and turn the edge round."""
-    merged = with_lookup(edges, "merge", F.col("node"), merge, F.col("neighbour"))
-    return merged.selectExpr("neighbour AS node", "merge.into AS neighbour")
+def _with_merge(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    return with_lookup(edges, "merge", F.col("node"), merges, spread_by=F.col("neighbour"))
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
