@@ -3,8 +3,9 @@
 import hashlib
 import logging
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,19 @@ def output_folder(spark: SparkSession, job: str, out_dir: str | None) -> Folder:
     return folder
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable, *args) -> Iterator[Future]:
+    """Take a `step` while the context runs, so that their Spark jobs share the cluster.
+
+    The context ends only when the step has, and fails if that did. The step's jobs belong to the
+    caller's job group, and its scratch tables to the caller's `scratch_scope`.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        result = pool.submit(copy_context().run, inheritable_thread_target(spark)(step), *args)
+        yield result
+    result.result()
+
+
 class Run:
     """One run of a job. Each stage is a Parquet table that is written once and appears whole.
 
@@ -56,6 +70,10 @@ class Run:
     def read_table(self, data_dir: str, name: str) -> DataFrame:
         return self.read(name, table_path(data_dir, name))
 
+    def has(self, *stages: str) -> bool:
+        """Whether all these stages have been written."""
+        return all((self.folder / name).exists() for name in stages)
+
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table `name`. `build` is called only if it has not been written yet."""
         table, reader = self.folder / name, self.spark.read
@@ -72,11 +90,8 @@ class Run:
         A side table seldom fills the cluster, so the main work need not wait for it. The context
         ends only when the write has, and fails if that did.
         """
-        if (self.folder / name).exists():
+        if self.has(name):
             yield
             return
-        publish = inheritable_thread_target(self.spark)(self.folder.publish)
-        with ThreadPoolExecutor(max_workers=1) as writer:
-            written = writer.submit(publish, name, build())
+        with meanwhile(self.spark, self.folder.publish, name, build()):
             yield
-        written.result()

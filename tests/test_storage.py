@@ -10,7 +10,7 @@ from barloom.operators.bars import price_scan
 from barloom.plans import ingest
 from barloom.sources.bar_files import FILE_FORMATS, read_bar_files, write_bar_files
 from barloom.sources.folders import Folder, materialize, scratch_scope, shared_folder
-from barloom.sources.runs import Run
+from barloom.sources.runs import Run, meanwhile
 from barloom.sources.stores import KeyedTable
 from barloom.sources.tables import read_table
 from tests.odd_market import CALENDAR, bar
@@ -57,6 +57,15 @@ def test_a_side_table_is_written_or_has_failed_when_its_context_ends(spark, tmp_
         assert (len(stored(tmp_path / "side")), len(stored(tmp_path / "main"))) == (3, 4)
 
 
+def test_scratch_tables_of_a_concurrent_step_end_with_the_callers_scope(spark):
+    with scratch_scope():
+        with meanwhile(spark, materialize, spark.range(3)) as step:
+            assert spark.range(2).count() == 2
+        assert step.result().count() == 3
+        file = Folder(spark, step.result().inputFiles()[0])
+    assert not file.exists()
+
+
 def test_a_run_refuses_another_job_or_changed_input(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", bars=[bar("A", CALENDAR[0], 1, 1)])
     Run(spark, "job", str(tmp_path / "out")).read_table(data_dir, "bars")

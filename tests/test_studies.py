@@ -57,6 +57,14 @@ def test_every_study_runs_on_its_own_arguments(any_spark, odd_dir, accepted, tmp
     assert sorted(stored(tmp_path / "failed_pairs").study_id) == failed
 
 
+def test_no_study_is_reported_before_the_validation_is_stored(spark, odd_dir, accepted, tmp_path):
+    with stopped_before("validation"), pytest.raises(Stopped):
+        studies.run_studies(spark, odd_dir, str(tmp_path))
+    assert not list(tmp_path.glob("[a-z]*"))
+    resumed = local(studies.run_studies(spark, odd_dir, str(tmp_path)))
+    assert set(resumed.study_id) == {study["study_id"] for study, *_ in accepted}
+
+
 def test_every_study_gets_a_verdict_or_a_reason(any_spark, odd_dir, accepted, tmp_path):
     verdicts = local(studies.enhance_studies(any_spark, odd_dir, str(tmp_path), Training(epochs=8)))
 
