@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share. All of them stay in the JVM."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,12 +113,24 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return single.union(matched(repeated, "semi").groupBy(row_key()).agg(first).select("first.*"))
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files as it ends. For queries whose results are stored."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def stored_without_shuffles(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but Spark drops the query's shuffle files as soon as the rows are stored.
+
+    That takes a setting of the session. The query runs in a session of its own, with the caller's
+    settings, so that the caller's other queries keep their shuffles.
+    """
+    spark = rows.sparkSession
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    return _in_session(materialize(_in_session(rows, own)), spark)
+
+
+def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    database, view = session.conf.get("spark.sql.globalTempDatabase"), f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return session.table(f"{database}.{view}").select("*")
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        session.catalog.dropGlobalTempView(view)

@@ -5,32 +5,50 @@ size of the text. Here a task first combines the equal keys of its block, then s
 table one packet of a few bytes per key. A hot key therefore costs one entry per block. Spark
 shuffles the packets, and every group is one part or one block, both of bounded size.
 
-A table has about as many parts as its corpus has blocks. Beyond `FAN_IN` of them, even one packet
-per block is too much for the part of a hot key, so its packets are shared among several groups.
+A table has about as many parts as its corpus has blocks, so a packet from every block to every part
+would grow with the square of the corpus. Beyond `FAN_OUT` parts, packets go through *relays*. A
+relay serves some senders and a range of parts: it combines their keys, about a block's worth, and
+passes them on to narrower ranges. Every hop then has at most `FAN_OUT` packets per sender.
+
+The most frequent entries of a table, its *head*, are broadcast, and no block has to ask for them.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import count
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.frames import stored_without_shuffles
 from barloom.llm.varints import pack, unpack
-from barloom.operators.skew import HotKeys, replicate, scatter
-from barloom.sources.folders import materialize
+from barloom.settings import require
 
 PACKET_SCHEMA = "part long, entries binary"
-# About the most packets that one group receives.
-FAN_IN = 1 << 20
+PART_SCHEMA = f"{PACKET_SCHEMA}, head binary"
+# A request of `block` to one `part` of a table, or to a range of parts, or the answer to it.
+MESSAGE_SCHEMA = "block long, table long, part long, packet binary"
+# The most packets that a block or a relay sends to one table.
+FAN_OUT = 1 << 11
+# The most entries in the head of a table.
+HEAD_ENTRIES = 1 << 18
 # The golden ratio as a 64-bit fraction, the multiplier of Fibonacci hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 Content = TypeVar("Content")
+Entries = tuple[np.ndarray, np.ndarray]
+
+
+def strides(parts: int) -> list[int]:
+    """How many parts lie behind each receiver, hop by hop. The last receivers are the parts."""
+    hops = next(n for n in count(1) if FAN_OUT**n >= parts)
+    fan_out = next(n for n in count(1) if n**hops >= parts)
+    return [fan_out**later for later in reversed(range(hops))]
 
 
 @dataclass(frozen=True)
@@ -41,9 +59,9 @@ class Layout:
     key_width: int
     value_width: int
 
-    def entries(self, packets: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def entries(self, packets: pa.Table | pa.RecordBatch, column: str = "entries") -> Entries:
         """The keys and the values in some packets or stored parts."""
-        rows, _ = unpack(packets["entries"], self.key_width + self.value_width, ascending=True)
+        rows, _ = unpack(packets[column], self.key_width + self.value_width, ascending=True)
         return rows[:, : self.key_width], rows[:, self.key_width :]
 
 
@@ -55,25 +73,36 @@ class PackedTable:
     layout: Layout
 
     def as_blocks(self) -> DataFrame:
-        return self.rows.withColumnRenamed("part", "block")
+        return self.rows.selectExpr("part AS block", "entries")
+
+    @cached_property
+    def head(self) -> Broadcast:
+        """The most frequent `Entries` of all parts, `HEAD_ENTRIES` at most, sorted by key."""
+        heads = self.rows.select("head").where("length(head) > 0").toArrow()
+        keys, values = self.layout.entries(heads, "head")
+        order, _ = _sorted_runs(keys)
+        return self.rows.sparkSession.sparkContext.broadcast((keys[order], values[order]))
 
 
 @dataclass(frozen=True)
 class Aggregation:
-    """Builds a table by reducing the values of equal keys, each column with its own function."""
+    """Builds a table by reducing the values of equal keys, each column with its own function.
+
+    The first column says how frequent a key is.
+    """
 
     parts: int
     key_width: int
     reducers: Sequence[np.ufunc] = (np.add,)
 
-    def packets(self, keys: np.ndarray, values: np.ndarray) -> pa.Table:
-        """The map side: reduce one block's entries, and pack them by part."""
+    def packets(self, keys: np.ndarray, values: np.ndarray, hop: int = 0) -> pa.Table:
+        """The map side: reduce one block's entries, and pack them by receiver."""
         keys, values = self.reduced(keys, values)
-        order, parts, sizes = _by_part(keys, self.parts)
+        order, parts, sizes = _by_receiver(keys, self.parts, hop)
         entries = np.hstack([keys, values]).take(order, axis=0)
         return pa.table({"part": parts, "entries": pack(entries, sizes, ascending=True)})
 
-    def reduced(self, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def reduced(self, keys: np.ndarray, values: np.ndarray) -> Entries:
         """The distinct keys in ascending order, with their reduced values."""
         order, is_first = _sorted_runs(keys)
         firsts = np.flatnonzero(is_first)
@@ -90,18 +119,25 @@ def store_table(
     """The reduce side. `finish` turns a part's reduced values into those that are stored."""
     incoming = Layout(aggregation.parts, aggregation.key_width, len(aggregation.reducers))
 
-    def relay(group: pa.Table) -> pa.Table:
-        return aggregation.packets(*incoming.entries(group))
+    def relayed(packets: DataFrame, hop: int, relays: int) -> DataFrame:
+        def forward(group: pa.Table) -> pa.Table:
+            return aggregation.packets(*incoming.entries(group), hop + 1)
+
+        relay = F.pmod(F.xxhash64(F.spark_partition_id(), "entries"), F.lit(relays))
+        received = packets.withColumn("relay", relay).groupBy("part", "relay")
+        return received.applyInArrow(forward, PACKET_SCHEMA)
 
     def merge(group: pa.Table) -> pa.Table:
+        part = group["part"][0].as_py()
         keys, values = aggregation.reduced(*incoming.entries(group))
-        entries = np.hstack([keys, finish(group["part"][0].as_py(), values)])
-        return pa.table({"part": group["part"][:1], "entries": pack(entries, ascending=True)})
-
-    if (salts := math.ceil(aggregation.parts / FAN_IN)) > 1:
-        salted = packets.withColumn("salt", F.spark_partition_id() % salts)
-        packets = salted.groupBy("part", "salt").applyInArrow(relay, PACKET_SCHEMA)
-    rows = materialize(packets.groupBy("part").applyInArrow(merge, PACKET_SCHEMA))
+        entries = np.hstack([keys, finish(part, values)])
+        head = entries[_largest(values[:, 0], len(range(part, HEAD_ENTRIES, aggregation.parts)))]
+        packed = {"entries": pack(entries, ascending=True), "head": pack(head, ascending=True)}
+        return pa.table({"part": [part]} | packed)
+
+    for hop, stride in enumerate(strides(aggregation.parts)[:-1]):
+        packets = relayed(packets, hop, relays=stride)
+    rows = stored_without_shuffles(packets.groupBy("part").applyInArrow(merge, PART_SCHEMA))
     return PackedTable(rows, replace(incoming, value_width=value_width))
 
 
@@ -132,59 +168,78 @@ def look_up(
     Each block has a number of its own in `block`, and `read` decodes its row. `keys_of` gives its
     keys for every table, and `use` receives their values row by row, which are zero for a missing
     key. If the blocks ask for far more than the tables hold, `lanes` copies of each part share the
-    requests.
+    requests. The answers are stored at once, so their shuffles are gone before the blocks move.
     """
-    layouts = [table.layout for table in tables]
+    layouts, heads = [table.layout for table in tables], [table.head for table in tables]
+    require(len({layout.parts for layout in layouts}) == 1, "the tables must have the same parts")
+
+    def routings(content: Content) -> Iterator[_Routing]:
+        for table, (layout, head, keys) in enumerate(zip(layouts, heads, keys_of(content))):
+            yield _Routing(keys, table, layout, hop=0, head=head.value)
 
     def ask(block: pa.RecordBatch) -> pa.Table:
-        requests = []
-        for index, (layout, keys) in enumerate(zip(layouts, keys_of(read(block)))):
-            routing = _Routing(keys, layout.parts)
-            columns = {
-                "block": pa.repeat(block["block"][0], len(routing.parts)),
-                "table": np.full(len(routing.parts), index),
-                "part": routing.parts,
-                "packet": routing.packets(),
-            }
-            requests.append(pa.table(columns))
-        return pa.concat_tables(requests)
-
-    def answer(requests: pa.Table, part: pa.Table) -> pa.Table:
-        answers = requests.select(["block", "table", "part", "packet"])
-        if requests.num_rows == 0:
-            return answers
-        layout = layouts[requests["table"][0].as_py()]
-        wanted, sizes = unpack(requests["packet"], layout.key_width, ascending=True)
-        return answers.set_column(3, "packet", pack(_found(*layout.entries(part), wanted), sizes))
+        sender = block["block"][0].as_py()
+        return pa.concat_tables(routing.requests(sender) for routing in routings(read(block)))
 
     def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
-        (block,), found = group.combine_chunks().to_batches(), []
+        (block,) = group.combine_chunks().to_batches()
         content = read(block)
-        for index, (layout, keys) in enumerate(zip(layouts, keys_of(content))):
-            packets = answers.filter(answers["table"].to_numpy() == index).sort_by("part")
-            values, _ = unpack(packets["packet"], layout.value_width)
-            found.append(values.take(_Routing(keys, layout.parts).places(), axis=0))
-        return use(content, found)
-
-    message, route = "block long, table long, part long, packet binary", ("table", "part", "lane")
-    lane = F.pmod(F.xxhash64("block"), F.lit(lanes))
-    requests = map_blocks(blocks, ask, message).withColumn("lane", lane)
-    numbered = (t.rows.withColumn("table", F.lit(n).cast("long")) for n, t in enumerate(tables))
-    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1)))
-    parts = reduce(DataFrame.union, numbered).withColumn("lane", every_lane)
-    if any(layout.parts > FAN_IN for layout in layouts):
-        requests, parts = shared_out(materialize(requests), parts, route)
-        route = (*route, "share")
-    answers = requests.groupBy(*route).cogroup(parts.groupBy(*route)).applyInArrow(answer, message)
+        return use(content, [routing.values(answers) for routing in routings(content)])
+
+    answers = _answers(map_blocks(blocks, ask, MESSAGE_SCHEMA), tables, lanes, hop=0)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
-def shared_out(
-    requests: DataFrame, parts: DataFrame, route: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add `share` to both sides. Only a part with over `FAN_IN` stored requests is copied."""
-    crowded = HotKeys.counted(requests, route, FAN_IN)
-    return scatter(requests, crowded, "share"), replicate(parts, crowded, "share")
+def _answers(requests: DataFrame, tables: Sequence[PackedTable], lanes: int, hop: int) -> DataFrame:
+    """The stored answers to the requests of one hop, from the parts or through relays."""
+    layouts = [table.layout for table in tables]
+    stride = strides(layouts[0].parts)[hop]
+    lane = F.pmod(F.xxhash64("block"), F.lit(stride * lanes))
+    if stride == 1:
+        answers = _from_parts(requests.withColumn("lane", lane), tables, lanes)
+        return stored_without_shuffles(answers)
+
+    def combined(group: pa.Table) -> tuple[_Routing, np.ndarray]:
+        table = group["table"][0].as_py()
+        wanted, sizes = unpack(group["packet"], layouts[table].key_width, ascending=True)
+        return _Routing(wanted, table, layouts[table], hop + 1), sizes
+
+    def forward(group: pa.Table) -> pa.Table:
+        return combined(group)[0].requests(sender=group["relay"][0].as_py())
+
+    def reply(group: pa.Table, answers: pa.Table) -> pa.Table:
+        routing, sizes = combined(group)
+        return _replies(group, pack(routing.values(answers), sizes))
+
+    addressed = requests.withColumn("relay", F.col("part") * (stride * lanes) + lane)
+    received = stored_without_shuffles(addressed).groupBy("table", "relay")
+    onward = _answers(received.applyInArrow(forward, MESSAGE_SCHEMA), tables, lanes, hop + 1)
+    returned = received.cogroup(onward.groupBy("table", "block"))
+    return stored_without_shuffles(returned.applyInArrow(reply, MESSAGE_SCHEMA))
+
+
+def _from_parts(requests: DataFrame, tables: Sequence[PackedTable], lanes: int) -> DataFrame:
+    layouts, route = [table.layout for table in tables], ("table", "part", "lane")
+
+    def answer(group: pa.Table, part: pa.Table) -> pa.Table:
+        if group.num_rows == 0:
+            return _replies(group, group["packet"])
+        layout = layouts[group["table"][0].as_py()]
+        wanted, sizes = unpack(group["packet"], layout.key_width, ascending=True)
+        values, _ = _found(*layout.entries(part), wanted, is_sorted=False)
+        return _replies(group, pack(values, sizes))
+
+    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1))).alias("lane")
+    numbered = (
+        table.rows.select("part", "entries", F.lit(n).cast("long").alias("table"), every_lane)
+        for n, table in enumerate(tables)
+    )
+    parts = reduce(DataFrame.union, numbered).groupBy(*route)
+    return requests.groupBy(*route).cogroup(parts).applyInArrow(answer, MESSAGE_SCHEMA)
+
+
+def _replies(requests: pa.Table, packets: pa.Array) -> pa.Table:
+    return requests.select(["block", "table", "part"]).append_column("packet", packets)
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:
@@ -227,8 +282,8 @@ def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, is_first
 
 
-def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stable order that sorts keys by their part, the parts that occur, and their sizes."""
+def _by_receiver(keys: np.ndarray, parts: int, hop: int) -> tuple[np.ndarray, ...]:
+    """The stable order that sorts keys by receiver, the receivers that occur, and their sizes."""
     mixed = np.zeros(len(keys), np.uint64)
     for column in keys.T:
         mixed += column.view(np.uint64)
@@ -237,35 +292,62 @@ def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.n
     for factor in (GOLDEN, np.uint64(parts)):
         mixed *= factor
         mixed >>= 32
-    sizes = np.bincount(mixed.view(np.int64))
-    order = np.argsort(mixed.astype(np.min_scalar_type(parts)), kind="stable")
-    return order, np.flatnonzero(sizes), sizes[sizes > 0]
+    mixed //= strides(parts)[hop]
+    sizes = np.bincount(mixed.view(np.int64) - (lowest := int(mixed.min(initial=parts))))
+    order = np.argsort((mixed - lowest).astype(np.min_scalar_type(len(sizes))), kind="stable")
+    return order, lowest + np.flatnonzero(sizes), sizes[sizes > 0]
 
 
-class _Routing:
-    """How a block asks for its keys: each distinct one once, in a packet to one of `parts`."""
+def _largest(values: np.ndarray, most: int) -> np.ndarray:
+    """The places of the `most` largest values, in ascending order."""
+    if len(values) <= most:
+        return np.arange(len(values))
+    return np.flatnonzero(values > np.partition(values, -most - 1)[-most - 1])
 
-    def __init__(self, keys: np.ndarray, all_parts: int):
-        self._order, self._is_first = _sorted_runs(keys)
-        self._distinct = keys.take(self._order.compress(self._is_first), axis=0)
-        self._by_part, self.parts, self._sizes = _by_part(self._distinct, all_parts)
 
-    def packets(self) -> pa.Array:
-        return pack(self._distinct.take(self._by_part, axis=0), self._sizes, ascending=True)
+class _Routing:
+    """How a block or a relay asks a table for keys: each distinct one once, unless in the head."""
 
-    def places(self) -> np.ndarray:
-        """Where each key stands in the packets laid end to end, and its value in their answers."""
-        sent_as = np.empty(len(self._distinct), np.int32)
-        sent_as[self._by_part] = np.arange(len(sent_as), dtype=np.int32)
+    def __init__(
+        self, keys: np.ndarray, table: int, layout: Layout, hop: int, head: Entries | None = None
+    ):
+        self._table, self._layout = table, layout
+        self._order, self._is_first = _sorted_runs(keys)
+        distinct = keys.take(self._order.compress(self._is_first), axis=0)
+        head = head or (distinct[:0], np.zeros((0, layout.value_width), np.int64))
+        self._values, is_known = _found(*head, distinct, is_sorted=True)
+        self._missing = np.flatnonzero(~is_known)
+        self._asked = distinct.take(self._missing, axis=0)
+        self._sent, self._receivers, self._sizes = _by_receiver(self._asked, layout.parts, hop)
+
+    def requests(self, sender: int) -> pa.Table:
+        packets = pack(self._asked.take(self._sent, axis=0), self._sizes, ascending=True)
+        address = {"block": sender, "table": self._table}
+        columns = {name: np.full(len(packets), value) for name, value in address.items()}
+        return pa.table(columns | {"part": self._receivers, "packet": packets})
+
+    def values(self, answers: pa.Table) -> np.ndarray:
+        """The values of all the keys, in their order, given the answers to the `requests`."""
+        own = answers.filter(answers["table"].to_numpy() == self._table).sort_by("part")
+        answered, _ = unpack(own["packet"], self._layout.value_width)
+        self._values[self._missing.take(self._sent)] = answered
         places = np.empty(len(self._order), np.int32)
-        places[self._order] = sent_as.take(np.cumsum(self._is_first) - 1)
-        return places
+        places[self._order] = np.cumsum(self._is_first, dtype=np.int32) - 1
+        return self._values.take(places, axis=0)
+
 
+def _found(
+    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, is_sorted: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the `wanted` keys among sorted `keys`, or zeros, and which of them are there.
 
-def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The values of the `wanted` keys among sorted `keys`, or zeros."""
+    Searching in ascending order stays in the processor's cache, which more than pays for a sort.
+    """
     if len(keys) == 0:
-        return np.zeros((len(wanted), values.shape[1]), np.int64)
+        return np.zeros((len(wanted), values.shape[1]), np.int64), np.zeros(len(wanted), bool)
     known, asked = np.split(_folded(np.concatenate([keys, wanted])), [len(keys)])
-    places = np.searchsorted(known, asked).clip(max=len(known) - 1)
-    return values.take(places, axis=0) * (known[places] == asked)[:, None]
+    order = slice(None) if is_sorted else stable_order(asked)
+    places = np.empty(len(asked), np.int64)
+    places[order] = np.searchsorted(known[:-1], asked[order])
+    is_there = known.take(places) == asked
+    return values.take(places, axis=0) * is_there[:, None], is_there

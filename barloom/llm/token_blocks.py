@@ -16,7 +16,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.frames import freeing_shuffles
 from barloom.llm.packed_tables import (
     PACKET_SCHEMA,
     Aggregation,
@@ -117,7 +116,7 @@ def encode_corpus(
     rows = docs.select(F.col("doc_id").cast("long"), learn, readable_text())
     spark = docs.sparkSession
     split = _split(rows.toDF("doc_id", "learn", "text"), block_tokens * BYTES_PER_TOKEN)
-    with freeing_shuffles(spark), temporary_table(split) as blocks:
+    with temporary_table(split) as blocks:
         tokens = blocks.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 1
         size = math.ceil(tokens / block_tokens)
         if vocabulary is None:

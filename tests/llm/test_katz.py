@@ -11,7 +11,7 @@ from hypothesis import given as for_all
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barloom.llm import queries
+from barloom.llm import packed_tables, queries
 from barloom.llm.katz import (
     UNIT,
     fit_katz,
@@ -89,6 +89,15 @@ def test_scores_from_many_parts_equal_the_definition(trigrams):
     assert column(score_corpus(model, corpus), "score") == pytest.approx(expected, rel=1e-9)
 
 
+def test_relays_and_a_small_head_change_no_score(split_spark, trigrams, monkeypatch):
+    direct = column(score_corpus(trigrams[1], trigrams[0]), "score")
+    monkeypatch.setattr(packed_tables, "FAN_OUT", 4)
+    monkeypatch.setattr(packed_tables, "HEAD_ENTRIES", 50)
+    corpus = encode_corpus(documents(split_spark, TEXTS), F.col("doc_id") % 5 > 0, block_tokens=700)
+    assert len(packed_tables.strides(corpus.vocabulary.layout.parts)) > 1
+    assert column(score_corpus(fit_katz(corpus, order=3), corpus), "score") == direct
+
+
 @pytest.mark.parametrize("history", ["", "ka lo", "only", "lo unknown", "unknown ka"])
 def test_the_definition_adds_up_to_one_after_any_history(history):
     plain = PlainKatz(TEXTS, order=3)

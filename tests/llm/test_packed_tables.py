@@ -1,18 +1,21 @@
-"""The sorting behind packed tables, and how they share out the packets of a hot key."""
+"""Packed tables count and find like dictionaries, through any number of relays and any head."""
+
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from barloom.llm import packed_tables
+from barloom.llm.frames import SHUFFLE_CLEANUP_SETTING, stored_without_shuffles
 from barloom.llm.packed_tables import (
     PACKET_SCHEMA,
     Aggregation,
     look_up,
     map_blocks,
-    shared_out,
     stable_order,
     store_table,
+    strides,
 )
 from tests.llm.support import column
 
@@ -25,28 +28,56 @@ def test_the_order_is_that_of_a_stable_sort_at_any_width(count, bits):
     assert np.array_equal(stable_order(values), np.argsort(values, kind="stable"))
 
 
-def test_only_a_crowded_part_is_copied_and_every_share_is_small(spark, monkeypatch):
-    monkeypatch.setattr(packed_tables, "FAN_IN", 100)
-    requests = spark.range(3000).selectExpr("id AS block", "IF(id < 1000, 0, 1 + id % 40) AS part")
-    requests, parts = shared_out(requests, spark.range(41).toDF("part"), ["part"])
-    sizes = {(p, s): n for p, s, n in requests.groupBy("part", "share").count().collect()}
-    assert max(sizes.values()) < 150
-    assert sorted(map(tuple, parts.collect())) == sorted(sizes) and len(sizes) == 10 + 40
+@pytest.mark.parametrize("parts", [1, 128, 2048, 2049, 7500, 25_000_000])
+def test_a_block_sends_a_bounded_number_of_packets_to_any_number_of_parts(parts):
+    keys = np.arange(200_000)[:, None]
+    assert len(Aggregation(parts, 1).packets(keys, keys)) <= packed_tables.FAN_OUT
+    behind = np.array([parts, *strides(parts)])
+    assert behind[-1] == 1 and (behind[:-1] <= packed_tables.FAN_OUT * behind[1:]).all()
 
 
-def test_a_key_of_every_block_is_counted_and_found_through_shared_groups(split_spark, monkeypatch):
-    monkeypatch.setattr(packed_tables, "FAN_IN", 4)
-    blocks, counting = split_spark.range(0, 30, 1, 5).toDF("block"), Aggregation(12, key_width=1)
+@pytest.mark.parametrize("fan_out, head, lanes", [(64, 0, 1), (5, 30, 2), (3, 7, 1), (5, 9999, 1)])
+def test_keys_are_counted_and_found_as_in_a_dictionary(
+    split_spark, monkeypatch, fan_out, head, lanes
+):
+    monkeypatch.setattr(packed_tables, "FAN_OUT", fan_out)
+    monkeypatch.setattr(packed_tables, "HEAD_ENTRIES", head)
+    blocks, counting = split_spark.range(0, 30, 1, 5).toDF("block"), Aggregation(23, key_width=2)
 
-    def keys_of(block):
-        return [np.array([[0], [1 + block["block"][0].as_py() // 2], [0], [99]])]
+    def counted(number):
+        drawn = np.random.default_rng(number).integers(20, size=(40, 2))
+        return [(0, 0), (0, 0), *map(tuple, drawn)]
+
+    def asked(number):
+        return counted(number) + [(99, 2**62)] * (number % 2)
 
     def packets(block):
-        return counting.packets(keys_of(block)[0][:3], np.ones((3, 1), np.int64))
+        keys = np.array(counted(block["block"][0].as_py()))
+        return counting.packets(keys, np.ones((len(keys), 1), np.int64))
+
+    def keys_of(block):
+        return [np.array(asked(block["block"][0].as_py()))]
 
     def listed(block, found):
         return pa.table({"block": block["block"], "found": [found[0].ravel()]})
 
     counts = store_table(map_blocks(blocks, packets, PACKET_SCHEMA), counting)
-    rows = look_up(blocks, [counts], keys_of, listed, "block long, found array<long>")
-    assert column(rows, "found", "block") == [[60, 2, 60, 0]] * 30
+    rows = look_up(blocks, [counts], keys_of, listed, "block long, found array<long>", lanes)
+    plain = Counter(key for number in range(30) for key in counted(number))
+    assert column(rows, "found", "block") == [[plain[key] for key in asked(n)] for n in range(30)]
+    head_keys = counts.head.value[0].tolist()
+    assert len(head_keys) <= head and ([0, 0] in head_keys) == (head > 0)
+
+
+def test_storing_drops_its_own_shuffles_and_leaves_the_session_alone(split_spark):
+    def shuffles():
+        tracker = split_spark.sparkContext._jsc.sc().env().mapOutputTracker()
+        return set(tracker.shuffleStatuses().keys().mkString(" ").split())
+
+    settings, before = split_spark.conf.getAll, shuffles()
+    rows = split_spark.range(100).repartition(3).selectExpr("id", "current_timezone() AS zone")
+    stored = stored_without_shuffles(rows)
+    assert shuffles() <= before
+    assert stored.sparkSession is split_spark and split_spark.conf.getAll == settings
+    assert split_spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+    assert sorted(stored.collect()) == sorted(rows.collect())
