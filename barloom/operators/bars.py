@@ -117,10 +117,14 @@ def current_bars(bars: DataFrame) -> DataFrame:
     An aggregate, unlike a ranking window, folds copies of a bar together before the shuffle, and
     lets Spark prune the measures that are not used.
     """
-    values = [name for name in bars.columns if name not in (*BAR_KEY, "fetch_id")]
+    return latest_versions(bars.where(HAS_BAR_KEY), BAR_KEY)
+
+
+def latest_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row with the highest `fetch_id` for each `key`."""
+    values = [name for name in versions.columns if name not in (*key, "fetch_id")]
     latest = [F.max_by(name, "fetch_id").alias(name) for name in values]
-    versions = bars.where(HAS_BAR_KEY).groupBy(BAR_KEY)
-    return versions.agg(*latest, F.max("fetch_id").alias("fetch_id"))
+    return versions.groupBy(*key).agg(*latest, F.max("fetch_id").alias("fetch_id"))
 
 
 def newer_bars(offered: DataFrame, stored: DataFrame) -> DataFrame:

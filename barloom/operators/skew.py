@@ -15,6 +15,8 @@ BROADCAST_KEYS = 10_000
 FILTER_KEYS = 100
 # How many lookup rows of one key a task may multiply its share of the rows by.
 FAN_OUT = 256
+# The 64-bit words of the largest bitmap of hashed keys.
+BITMAP_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -116,3 +118,17 @@ def fan_out_join(
         return salted_join(rows, lookup, on, hot)
     rows, lookup = replicate(rows, popular, "share"), scatter(lookup, popular, "share")
     return salted_join(rows, lookup, [*on, "share"], hot).drop("share")
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin out `rows` ahead of a join with far fewer `wanted` ones, without losing any match.
+
+    The wanted keys are hashed into a bitmap, which is broadcast and has a fixed bound. The more
+    keys there are, the more other rows slip through, for the join to turn away.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
+    is_marked = (word == F.col("bitmap_word")) & (bit.bitwiseAND(F.col("bitmap_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")

@@ -1,13 +1,14 @@
-"""The job that prepares the bars once, for all later questions."""
+"""The jobs that prepare the bars once, for all later questions, and keep them up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.operators.comparison import compare
 from barloom.operators.profile import summary_stats
-from barloom.settings import Trading, require
+from barloom.settings import MEASURE, Trading, require
 from barloom.sources.bar_store import BarStore
 from barloom.sources.folders import Folder
-from barloom.sources.history import is_up_to_date, raw_files
+from barloom.sources.history import is_up_to_date, raw_files, refreshed
 from barloom.sources.runs import output_folder
 from barloom.sources.tables import read_table, table_name
 
@@ -48,11 +49,45 @@ def prepare_bar_store(
     )
 
 
+def refresh_bar_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, measure: str = MEASURE
+) -> DataFrame:
+    """Take new, late and corrected bars into a bar store, without rebuilding it.
+
+    Reads just those files of `bars` and `bar_feed` that the `bar_store` in `out_dir` has not seen,
+    and writes its next edition; without such files it writes nothing. If there is no store yet, it
+    starts one from the raw bars.
+
+    Returns each symbol's entry in the catalogue, with the first and last price of `measure`, and
+    how many of its bars the latest edition `inserted` and `updated`.
+    """
+    folder = output_folder(spark, "refresh_bar_store", out_dir)
+    if (store := BarStore.within(folder)) is None:
+        source = raw_files(spark, data_dir)
+        store = BarStore.write(read_table(spark, data_dir, "bars"), folder, source)
+    store = refreshed(store, data_dir)
+    is_new = F.col("replaces").isNull()
+    outcomes = F.count_if(is_new).alias("inserted"), F.count_if(~is_new).alias("updated")
+    counts = store.changes().groupBy("symbol").agg(*outcomes)
+    return store.catalogue.join(counts, "symbol", "left").selectExpr(
+        "symbol",
+        "stored_bars",
+        "first_ts",
+        "last_ts",
+        "last_fetch_id",
+        f"{measure}.n AS priced_bars",
+        f"{measure}.first_price",
+        f"{measure}.last_price",
+        "zeroifnull(inserted) AS inserted",
+        "zeroifnull(updated) AS updated",
+    )
+
+
 def _store_in(folder: Folder, data_dir: str) -> BarStore:
     """The store in `folder`, written if need be. Without raw bars, that of the data folder."""
     spark = folder.spark
     if (store := BarStore.within(folder)) is not None:
-        problem = f"{store.folder.path} holds other bars than {data_dir}; use a new folder"
+        problem = f"{store.folder.path} holds other bars than {data_dir}; refresh it first"
         require(is_up_to_date(store, data_dir), problem)
         return store
     source = raw_files(spark, data_dir)

@@ -7,6 +7,11 @@ A store is a folder of four Parquet tables and a manifest, and appears whole or
 * `long` has the other symbols in ranges of symbol and time, so that none is in one file or task.
 * `by_time` has all bars again, bucketed by time. The two legs of every pair lie together there.
 * `catalogue` has the counts and bounds of each symbol, so that no job scans the bars for them.
+
+New bars make a new *edition*, in `editions/<n>`, which also keeps the `changes` that led to it. Its
+tables are usually an *overlay*: just the bars that differ from the last whole edition, in the same
+buckets, so that a reader merges the two without a shuffle. No edition is ever changed or removed,
+and a job that has opened one can finish on it.
 """
 
 from __future__ import annotations
@@ -15,51 +20,77 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import is_finite, named
 from barloom.operators import slots
-from barloom.operators.bars import History, current_bars, keep_symbols
+from barloom.operators.bars import (
+    BAR_KEY,
+    History,
+    current_bars,
+    few_symbols,
+    keep_symbols,
+    latest_versions,
+    newer_bars,
+)
+from barloom.operators.catalogue import catalogue_of, revised_catalogue
 from barloom.operators.series import Layout, Series
-from barloom.operators.skew import HotKeys
-from barloom.settings import MEASURE, segment_rows
+from barloom.operators.skew import BROADCAST_KEYS, HotKeys, possible_matches
+from barloom.settings import MEASURE, require, segment_rows
 from barloom.sources.buckets import Bucketing
-from barloom.sources.folders import Folder, temporary_table
-from barloom.sources.tables import MEASURES, SCHEMAS
+from barloom.sources.folders import Folder, materialize, scratch_scope, temporary_table
+from barloom.sources.tables import SCHEMAS
 
 STORE_NAME = "bar_store"
 MANIFEST_NAME = "manifest.json"
+EDITIONS_NAME = "editions"
 # A bucket holds about so many segments' worth of rows, which is one file and one task.
 SEGMENTS_PER_BUCKET = 64
+# An overlay may hold this share of all bars. Beyond it, an edition is written whole.
+OVERLAY_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """What a store was made from, and the settings that its layout depends on."""
+    """What an edition was made from, and the settings that its layout depends on.
+
+    `source` and `feed` describe the files taken in. `base` is the last whole edition, and the
+    `outgrown` symbols have become long since then, so that the overlay has all their bars.
+    """
 
     source: str
     buckets: int
     segment_rows: int
+    feed: str = ""
+    edition: int = 0
+    base: int = 0
+    outgrown: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class BarStore(History):
-    """An opened store, or the part of it that belongs to some `symbols`."""
+    """An opened edition of a store, or the part of it that belongs to some `symbols`."""
 
     folder: Folder
     manifest: Manifest
     symbols: frozenset[str] | None = None
 
     @classmethod
-    def within(cls, parent: Folder) -> BarStore | None:
-        """The store of a data folder, if it has one. Opening it reads only the manifest."""
+    def within(cls, parent: Folder, edition: int | None = None) -> BarStore | None:
+        """The store of a data folder, if it has one, in its latest or an earlier `edition`.
+
+        Opening it reads only the manifest.
+        """
         folder = parent / STORE_NAME
         if not folder.exists():
             return None
-        return cls(folder, Manifest(**json.loads(folder.read_text(MANIFEST_NAME))))
+        numbers = [0, *(int(name) for name in (folder / EDITIONS_NAME).names() if name.isdigit())]
+        edition = max(numbers) if edition is None else edition
+        require(edition in numbers, f"{folder.path} has no edition {edition}")
+        manifest = _edition_folder(folder, edition).read_text(MANIFEST_NAME)
+        return cls(folder, Manifest(**json.loads(manifest)))
 
     @classmethod
     def write(cls, raw_bars: DataFrame, parent: Folder, source: str = "") -> BarStore:
@@ -67,24 +98,41 @@ class BarStore(History):
 
         `source` describes the raw files, so that a reader can tell whether the store is behind.
         """
-        limit = segment_rows(parent.spark)
         with parent.drafting(STORE_NAME) as draft, temporary_table(current_bars(raw_bars)) as bars:
-            draft.publish("catalogue", _catalogue_of(bars))
-            catalogue = draft.table("catalogue")
-            total = catalogue.agg(F.sum("stored_bars")).first()[0] or 0
-            manifest = Manifest(source, _bucket_count(bars, total), limit)
-            _write_by_symbol(bars, catalogue, draft, manifest.buckets)
-            _write_by_time(bars, total, draft, manifest.buckets)
-            draft.write_text(MANIFEST_NAME, json.dumps(asdict(manifest)))
+            catalogue, total = _write_catalogue(catalogue_of(bars), draft)
+            manifest = Manifest(source, _bucket_count(bars, total), segment_rows(parent.spark))
+            _write_tables(bars, catalogue, total, draft, manifest)
         return cls(parent / STORE_NAME, manifest)
 
+    def updated(self, offered: DataFrame, **files: str) -> BarStore:
+        """Write the next edition, with the `offered` bars that are new or were fetched later.
+
+        `files` may give the manifest's new `source` and `feed`. Offered bars may repeat, come in
+        any order and be stored already. Those without a symbol or a time are left out.
+        """
+        require(self.symbols is None, "only a whole store can take in bars")
+        number = self.manifest.edition + 1
+        with scratch_scope(), (self.folder / EDITIONS_NAME).drafting(str(number)) as draft:
+            draft.publish("changes", self._changes_by(offered))
+            changes = draft.table("changes")
+            revised = revised_catalogue(self.catalogue, self, changes)
+            catalogue, total = _write_catalogue(revised, draft)
+            manifest = replace(self.manifest, edition=number, **files)
+            bars, manifest = self._next_tables(changes.drop("replaces"), catalogue, total, manifest)
+            _write_tables(materialize(current_bars(bars)), catalogue, total, draft, manifest)
+        return BarStore(self.folder, manifest)
+
     @cached_property
     def catalogue(self) -> DataFrame:
-        """Each symbol's `stored_bars`, `first_ts`, `last_ts` and `last_fetch_id`.
+        """The stored `catalogue_of` the bars."""
+        return self._own(self._layers[-1].table("catalogue"))
 
-        Under the name of each measure it also has the `date_bounds` of that measure's prices.
-        """
-        return self._own(self.folder.table("catalogue"))
+    def changes(self) -> DataFrame:
+        """The bars that this edition changed, each with the one it `replaces`, if any."""
+        if self.manifest.edition == 0:
+            nothing = self.folder.spark.createDataFrame([], SCHEMAS["bars"]).limit(0)
+            return newer_bars(nothing, nothing)
+        return self._own(self._layers[-1].table("changes"))
 
     def only(self, symbols: Sequence[str]) -> BarStore:
         wanted = frozenset(symbols)
@@ -101,26 +149,71 @@ class BarStore(History):
             long = outgrown if long is None else long.unionByName(outgrown)
         # Every bucket of times has every symbol, so for a few symbols it is too much to read.
         by_time = None
-        if self.symbols is None and (self.folder / "by_time").exists():
-            by_time = _times(self.manifest.buckets).read(self.folder / "by_time", SCHEMAS["bars"])
+        if self.symbols is None and all((it / "by_time").exists() for it in self._layers):
+            by_time = self._merged("by_time", _times(self.manifest.buckets))
         layout = Layout(short, long, by_time, self.manifest.buckets)
         return Series(self.current(), ("symbol",), "ts", oversized, layout)
 
     def date_bounds(self, measure: str = MEASURE) -> DataFrame:
         return self.catalogue.select("symbol", f"{measure}.*").where("n > 0")
 
+    @cached_property
+    def _layers(self) -> list[Folder]:
+        """The folder of the last whole edition, and then that of any overlay."""
+        numbers = sorted({self.manifest.base, self.manifest.edition})
+        return [_edition_folder(self.folder, number) for number in numbers]
+
     @cached_property
     def _by_symbol(self) -> tuple[DataFrame, DataFrame | None]:
         """The short symbols' bars, and the long ones' unless none of those is wanted."""
-        short = _symbols(self.manifest.buckets).read(self.folder / "short", SCHEMAS["bars"])
-        has_long = (self.folder / "long").exists()
-        if has_long and self.symbols is not None:
-            is_long = F.col("stored_bars") > self.manifest.segment_rows
-            has_long = not self.catalogue.where(is_long).isEmpty()
-        if not has_long:
+        short = self._merged("short", _symbols(self.manifest.buckets))
+        if self.manifest.outgrown:
+            short = short.where(~F.col("symbol").isin(list(self.manifest.outgrown)))
+        long = [rows for layer in self._layers for rows in _plain_tables(layer, "long")]
+        is_long = F.col("stored_bars") > self.manifest.segment_rows
+        if not long or (self.symbols is not None and self.catalogue.where(is_long).isEmpty()):
             return self._own(short), None
-        long = self.folder.spark.read.schema(SCHEMAS["bars"]).parquet((self.folder / "long").path)
-        return self._own(short), self._own(long)
+        return self._own(short), self._own(reduce(_overlaid, long))
+
+    def _merged(self, name: str, bucketing: Bucketing) -> DataFrame:
+        """The current bars of a bucketed table. Its layers meet bucket by bucket, so none moves."""
+        layers = [bucketing.read(layer / name, SCHEMAS["bars"]) for layer in self._layers]
+        if len(layers) == 1:
+            return layers[0]
+        # Spark sees that a union of filtered scans keeps their buckets only if the key is an alias.
+        base, overlay = (rows.withColumnRenamed(bucketing.key, "lane") for rows in layers)
+        merged = latest_versions(base.unionByName(overlay), ["lane", bucketing.then_by])
+        return merged.withColumnRenamed("lane", bucketing.key).select(layers[0].columns)
+
+    def _changes_by(self, offered: DataFrame) -> DataFrame:
+        """The `newer_bars` among those offered. Bars that only extend a series read no others."""
+        offered = materialize(current_bars(offered.select(self.current().columns)))
+        starts = offered.groupBy("symbol").agg(F.min("ts").alias("since"))
+        revisited = materialize(
+            starts.join(self.catalogue, "symbol").where("since <= last_ts").select(starts.columns)
+        )
+        since = F.lit(revisited.agg(F.min("since").cast("string")).first()[0]).cast("timestamp_ntz")
+        stored = self.narrowed(revisited, "symbol").current().where(F.col("ts") >= since)
+        return newer_bars(offered, possible_matches(stored, offered, BAR_KEY))
+
+    def _next_tables(
+        self, changed: DataFrame, catalogue: DataFrame, total: int, manifest: Manifest
+    ) -> tuple[DataFrame, Manifest]:
+        """The versions that the next edition's tables are made of, and its manifest with that."""
+        limit = segment_rows(self.folder.spark)
+        is_long = F.col("stored_bars") > limit
+        grown = catalogue.where(is_long).join(self.catalogue.where(~is_long), "symbol", "left_semi")
+        moving = few_symbols(grown, "symbol")
+        is_few = moving is not None and len(moving) + len(manifest.outgrown) <= BROADCAST_KEYS
+        if is_few and limit == manifest.segment_rows:
+            kept = [rows for it in self._layers[1:] for rows in _plain_tables(it, "short", "long")]
+            moved = [self.only(moving).current()] if moving else []
+            overlay = reduce(DataFrame.unionByName, [changed, *kept, *moved])
+            if overlay.count() <= OVERLAY_SHARE * total:
+                return overlay, replace(manifest, outgrown=sorted([*manifest.outgrown, *moving]))
+        whole = {"buckets": _bucket_count(changed, total), "segment_rows": limit, "outgrown": ()}
+        manifest = replace(manifest, base=manifest.edition, **whole)
+        return self.current().unionByName(changed), manifest
 
     def _own(self, rows: DataFrame) -> DataFrame:
         if self.symbols is None:
@@ -137,25 +230,18 @@ def _times(buckets: int) -> Bucketing:
     return Bucketing("ts", "symbol", buckets)
 
 
-def _catalogue_of(bars: DataFrame) -> DataFrame:
-    def bounds(measure: str) -> Column:
-        priced_at = F.when(is_finite(measure), F.col("ts"))
-        figures = {
-            "first_ts": F.min(priced_at),
-            "last_ts": F.max(priced_at),
-            "first_price": F.min_by(measure, priced_at),
-            "last_price": F.max_by(measure, priced_at),
-            "n": F.count(priced_at),
-        }
-        return F.struct(*named(figures)).alias(measure)
+def _edition_folder(store: Folder, number: int) -> Folder:
+    return store / EDITIONS_NAME / str(number) if number else store
+
+
+def _plain_tables(layer: Folder, *names: str) -> list[DataFrame]:
+    """Those of the named tables that a layer has, read without regard to buckets."""
+    reader = layer.spark.read.schema(SCHEMAS["bars"])
+    return [reader.parquet((layer / name).path) for name in names if (layer / name).exists()]
+
 
-    return bars.groupBy("symbol").agg(
-        F.count("*").alias("stored_bars"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.max("fetch_id").alias("last_fetch_id"),
-        *map(bounds, MEASURES),
-    )
+def _overlaid(base: DataFrame, overlay: DataFrame) -> DataFrame:
+    return base.join(overlay, BAR_KEY, "left_anti").unionByName(overlay)
 
 
 def _oversized(catalogue: DataFrame) -> HotKeys | None:
@@ -171,6 +257,21 @@ def _bucket_count(bars: DataFrame, rows: int) -> int:
     return min(max(needed, spark.sparkContext.defaultParallelism), allowed)
 
 
+def _write_catalogue(entries: DataFrame, draft: Folder) -> tuple[DataFrame, int]:
+    """The catalogue as written, and the number of bars that it counts."""
+    draft.publish("catalogue", entries)
+    catalogue = draft.table("catalogue")
+    return catalogue, catalogue.agg(F.sum("stored_bars")).first()[0] or 0
+
+
+def _write_tables(
+    bars: DataFrame, catalogue: DataFrame, total: int, draft: Folder, manifest: Manifest
+) -> None:
+    _write_by_symbol(bars, catalogue, draft, manifest.buckets)
+    _write_by_time(bars, total, draft, manifest.buckets)
+    draft.write_text(MANIFEST_NAME, json.dumps(asdict(manifest)))
+
+
 def _write_by_symbol(bars: DataFrame, catalogue: DataFrame, draft: Folder, buckets: int) -> None:
     if (oversized := _oversized(catalogue)) is not None:
         rows = oversized.table.agg(F.sum("extent.size")).first()[0]

@@ -1,14 +1,17 @@
 """Opening the price history of a data folder: its bar store if it has one, else the raw table."""
 
 import logging
+import re
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.bars import History, RawBars
+from barloom.settings import require
 from barloom.sources.bar_store import BarStore
 from barloom.sources.folders import Folder
 from barloom.sources.runs import Run
-from barloom.sources.tables import read_table, table_path
+from barloom.sources.tables import SCHEMAS, read_table, table_name, table_path
 
 log = logging.getLogger(__name__)
 
@@ -19,18 +22,43 @@ def open_history(spark: SparkSession, data_dir: str) -> History:
     if store is not None:
         if is_up_to_date(store, data_dir):
             return store
-        log.warning("%s was made from other raw bars, and is not used", store.folder.path)
+        log.warning("%s is behind the raw bars, and unused until refreshed", store.folder.path)
     return RawBars(read_table(spark, data_dir, "bars"))
 
 
 def pinned_history(run: Run, data_dir: str) -> History:
-    """`open_history` for a run. A store counts as the raw files that it was made from."""
+    """`open_history` for a run. A store's first edition counts as the raw files behind it."""
     history = open_history(run.spark, data_dir)
-    is_store = isinstance(history, BarStore)
-    run.pin("bars", history.manifest.source if is_store else raw_files(run.spark, data_dir))
+    if isinstance(history, BarStore):
+        made = history.manifest
+        later = f"\n{made.feed}\nedition {made.edition}" if made.edition else ""
+        run.pin("bars", made.source + later)
+    else:
+        run.pin("bars", raw_files(run.spark, data_dir))
     return history
 
 
+def refreshed(store: BarStore, data_dir: str) -> BarStore:
+    """The store once it has taken in the new files of a data folder's `bars` and `bar_feed`.
+
+    Either table may be absent, and files of the feed may come and go. But a store cannot forget
+    bars, so it refuses a raw table in which a file that it took in has changed or is gone.
+    """
+    spark, taken = store.folder.spark, store.manifest
+    source = raw_files(spark, data_dir) or taken.source
+    feed = Folder(spark, table_path(data_dir, "bar_feed")).describe()
+    problem = f"{store.folder.path} holds bars that {data_dir} no longer has; use a new folder"
+    require(_data_files(taken.source) <= _data_files(source), problem)
+    unseen = {
+        "bars": _data_files(source) - _data_files(taken.source),
+        "bar_feed": _data_files(feed) - _data_files(taken.feed),
+    }
+    offered = [_bars_in(spark, data_dir, name, files) for name, files in unseen.items() if files]
+    if not offered:
+        return store
+    return store.updated(reduce(DataFrame.unionByName, offered), source=source, feed=feed)
+
+
 def raw_files(spark: SparkSession, data_dir: str) -> str:
     """A description of the files of the raw bars, which is empty if the folder has none."""
     return Folder(spark, table_path(data_dir, "bars")).describe()
@@ -38,4 +66,21 @@ def raw_files(spark: SparkSession, data_dir: str) -> str:
 
 def is_up_to_date(store: BarStore, data_dir: str) -> bool:
     """Whether a data folder has the raw bars that a store was made from, or none at all."""
-    return raw_files(store.folder.spark, data_dir) in ("", store.manifest.source)
+    source = raw_files(store.folder.spark, data_dir)
+    return not source or _data_files(source) == _data_files(store.manifest.source)
+
+
+def _data_files(description: str) -> set[str]:
+    """The lines of a description of files, without markers and drafts that Spark would skip."""
+    hidden = re.compile(r"/(\.|_[^/=]*(/|$))")
+    return {line for line in description.splitlines() if not hidden.search(line)}
+
+
+def _bars_in(spark: SparkSession, data_dir: str, table: str, files: set[str]) -> DataFrame:
+    """The bars in some of a table's `_data_files`."""
+    # Spark reads paths as patterns, so their special characters are escaped.
+    names = sorted(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", line.rsplit(" ", 2)[0]) for line in files)
+    reader = spark.read.schema(SCHEMAS["bars"])
+    if names != [table_name(table)]:
+        reader = reader.option("basePath", table_path(data_dir, table))
+    return reader.parquet(*(f"{str(data_dir).rstrip('/')}/{name}" for name in names))
