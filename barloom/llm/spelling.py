@@ -11,9 +11,10 @@ never listed, and the work grows with the vocabulary and not with its square.
 """
 
 import math
+import re
 import string
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.blocks import task_count
-from barloom.llm.frames import text_or_empty, with_lookup
+from barloom.llm.frames import row_key, spare_names, text_or_empty, with_lookup
 from barloom.llm.position_index import PositionIndex
+from barloom.llm.texts import per_text
+from barloom.operators.skew import possible_matches
 from barloom.settings import is_count, require, segment_rows
 from barloom.sources.folders import materialize
 
@@ -91,6 +94,29 @@ def group_variants(occurrences: DataFrame, variants: Variants = Variants()) -> D
     return rooted.selectExpr("word", "form", "coalesce(root, word) root", "n", "n_near", "form_n")
 
 
+def respell(docs: DataFrame, groups: DataFrame, letters: str = LETTERS) -> DataFrame:
+    """The documents with each `word` of `group_variants` replaced by its `root`.
+
+    A word in capitals, or with a first one, keeps that style. A rare word may be near a common one
+    without being a misspelling, so filter `groups` first where that matters. They may be of any
+    size: each text is sent just the variants that it has.
+
+    Texts without a variant, null and empty among them, and all other columns stay as they are.
+    Long texts are rewritten in full, rows and ids may repeat, and either table may be empty.
+    """
+    variants = groups.where("word != root").selectExpr("word AS key", "root", "n AS rows")
+    variants, word = materialize(variants), F.col("key")
+    words = word_occurrences(docs.select(row_key().alias("doc_id"), "text"), letters=letters)
+    likely = possible_matches(words.toDF("owner", "key"), variants, ["key"])
+    found = with_lookup(likely, "variant", word, variants, F.col("owner"))
+    pairs = F.collect_set(F.struct(word, "variant.root")).alias("changes")
+    by_text = materialize(found.where("variant IS NOT NULL").groupBy("owner").agg(pairs))
+    owner, changes = spare_names(docs, *by_text.columns)
+    rewritten = per_text(partial(_respelt, re.compile(f"[{letters}]+")), "string", F.col(changes))
+    joined = docs.join(by_text.toDF(owner, changes), row_key() == F.col(owner), "left")
+    return joined.withColumn("text", F.coalesce(rewritten, "text")).drop(owner, changes)
+
+
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """Each `word` that has near words, with their number `n_near` and the `best` by its `n`."""
     entries = _blocks(vocabulary)
@@ -108,6 +134,26 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     )
 
 
+def _respelt(runs: re.Pattern, texts: pa.Array, changes: pa.Array) -> pa.Array:
+    """Each text with its changes made, or null if it has none."""
+
+    def root_of(roots: dict[bytes, bytes], run: re.Match) -> str:
+        # Bytes change case only from A to Z, as the words did when they were counted.
+        spelt = run[0].encode()
+        if (root := roots.get(spelt.lower())) is None:
+            return run[0]
+        if spelt.isupper():
+            return root.upper().decode()
+        return (root.capitalize() if spelt[:1].isupper() else root).decode()
+
+    def rewritten(text: pa.Scalar, pairs: list[dict]) -> str:
+        roots = {pair["key"].encode(): pair["root"].encode() for pair in pairs}
+        return runs.sub(partial(root_of, roots), text.as_py())
+
+    rows = zip(texts, changes.to_pylist())
+    return pa.array([pairs and rewritten(text, pairs) for text, pairs in rows], pa.string())
+
+
 def _blocks(vocabulary: DataFrame) -> DataFrame:
     """Each word in every block that it shares with another, by `SHAPE` and `key`.
 

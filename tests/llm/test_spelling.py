@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 
 from barloom.llm import spelling
 from barloom.llm.position_index import PositionIndex
-from barloom.llm.spelling import Variants, group_variants, word_occurrences
+from barloom.llm.spelling import Variants, group_variants, respell, word_occurrences
 from tests.llm import by_hand
-from tests.llm.support import column, documents, odd_rows, table
+from tests.llm.support import bag, column, documents, odd_rows, table
 
 
 def occurrences(spark, counts: dict):
@@ -80,3 +80,24 @@ def test_odd_rows_count_in_full_and_no_rows_give_no_words(odd_docs, no_docs):
     expected = by_hand.variants(Counter(re.findall("[A-Za-zÀ-ÿ]+", texts)))
     assert rows_of(group_variants(word_occurrences(odd_docs))) == expected != []
     assert group_variants(word_occurrences(no_docs)).collect() == []
+
+
+def test_whole_words_are_respelt_in_their_own_style(spark):
+    counts = {"garden": 700, "gardn": 130, "gardnn": 5, "écoles": 50, "écolles": 5}
+    groups = group_variants(occurrences(spark, counts), Variants(min_length=5))
+    texts = ["Gardnn, GARDN:\ngardn9 gardns GarDen", "😀 écolles Écolles", "none", "", None]
+    expected = ["Garden, GARDEN:\ngarden9 gardns GarDen", "😀 écoles Écolles", *texts[2:]]
+    assert column(respell(documents(spark, texts), groups), "text") == expected
+
+
+def test_odd_rows_are_respelt_as_by_hand_and_keep_their_other_columns(odd_docs, no_docs):
+    groups = group_variants(word_occurrences(odd_docs), Variants(2, 1, 1.2))
+    roots = {row.word: row.root for row in groups.collect()}
+
+    def respelt(text: str | None) -> str | None:
+        return text and re.sub("[A-Za-zÀ-ÿ]+", lambda run: roots.get(run[0], run[0]), text)
+
+    expected = [(doc_id, respelt(text), *rest) for doc_id, text, *rest in bag(odd_docs)]
+    assert bag(respell(odd_docs, groups)) == sorted(expected, key=repr) != bag(odd_docs)
+    assert bag(respell(odd_docs, groups.limit(0))) == bag(odd_docs)
+    assert respell(no_docs, groups).collect() == []
