@@ -12,7 +12,7 @@ from barloom.llm.language_id import fit_language_models, with_languages
 from barloom.llm.mixing import MixPlan, Target, plan_mix, with_draw
 from barloom.llm.quality import THRESHOLD, QualityModel, fit_quality_model, with_quality
 from barloom.llm.secret_samples import bootstrap_samples
-from barloom.llm.secret_scan import FORMS, RANDOM, fit_secret_model, span_list, with_secrets
+from barloom.llm.secret_scan import FORMS, RANDOM, Scan, fit_secret_model, span_list, with_secrets
 from barloom.llm.sharding import rendezvous_shard, with_shards, write_shards
 from barloom.llm.simhash import near_duplicate_groups
 from barloom.llm.spelling import Variants, group_variants, word_occurrences
@@ -179,15 +179,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has secrets, by their known forms and by how random they look.
 
-    `base_sha256` digests the spans of the known forms, which do not depend on the models.
+    `base_sha256` digests the spans of the known forms, which do not depend on the models. Such a
+    span is the whole match, so that of an assignment includes its name.
     """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     docs, known = read_table(spark, data_dir, "documents"), [form.kind for form in FORMS]
-    model = fit_secret_model(bootstrap_samples(docs))
-    return with_secrets(docs.select("doc_id", "text"), model).select(
+    model, scan = fit_secret_model(bootstrap_samples(docs)), Scan(whole_matches=True)
+    return with_secrets(docs.select("doc_id", "text"), model, scan).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in known),
         F.sha2(span_list(of_kind(*known)), 256).alias("base_sha256"),

@@ -72,12 +72,16 @@ class Scan:
     A run of at least `min_length` key characters does if the natural logarithm of its likelihood
     ratio reaches `threshold`. So does one in which some `window` characters in a row reach it, such
     as a path with a key in the middle.
+
+    With `whole_matches`, a span is all that its form matched, so that of an assignment starts at
+    the name. Otherwise it is just the secret value. Only the value is scored either way.
     """
 
     forms: tuple[Form, ...] = FORMS
     min_length: int = 16
     window: int = 24
     threshold: float = 12.0
+    whole_matches: bool = False
 
     def __post_init__(self):
         require(is_count(self.min_length) and self.min_length <= 1000, "min_length is 1 to 1000")
@@ -183,28 +187,28 @@ def find_secrets(texts: pa.Array, model: SecretModel, scan: Scan) -> list[list[t
     """For each text, the kind, start, end and log ratio of its secrets."""
     forms, found = (*scan.forms, scan.runs), [[] for _ in range(len(texts))]
     matches = sorted(
-        (row, start, number, value)
+        (row, start, number, end, value)
         for number, form in enumerate(forms)
-        for row, start, value in _matches(texts, form)
+        for row, start, end, value in _matches(texts, form, scan.whole_matches)
     )
     if not matches:
         return found
     scores = model.scores(pa.array([value for *_, value in matches]), scan.window).tolist()
     covered = np.zeros(len(texts), int)
-    for (row, start, number, value), score in zip(matches, scores):
-        end, is_form = start + len(value), number < len(scan.forms)
+    for (row, start, number, end, _), score in zip(matches, scores):
+        is_form = number < len(scan.forms)
         if is_form or (score >= scan.threshold and end > covered[row]):
             found[row].append((forms[number].kind, start, end, score))
             covered[row] = max(covered[row], end)
     return found
 
 
-def _matches(texts: pa.Array, form: Form) -> Iterator[tuple[int, int, str]]:
+def _matches(texts: pa.Array, form: Form, whole: bool) -> Iterator[tuple[int, int, int, str]]:
     pattern = re.compile(form.pattern, re.ASCII)
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, form.hint)).to_pylist():
         for match in pattern.finditer(texts[row].as_py()):
             if len(match[1]) >= form.min_length:
-                yield row, match.start(1), match[1]
+                yield row, *match.span(0 if whole else 1), match[1]
 
 
 def _masked(text: str, spans: list[tuple], mask: str) -> str:

@@ -11,14 +11,14 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 CHAT_FOLLOWERS = {"": "su", "s": "u", "u": "a", "a": "u"}
 
 
-def known_secrets(text: str) -> list[tuple[str, int, int]]:
+def known_secrets(text: str, whole: bool = False) -> list[tuple[str, int, int]]:
     forms = [
         ("assign", re.finditer(ASSIGNMENT, text, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.finditer("AKIA[A-Z0-9]+", text), 0, 20),
         ("hex", re.finditer("[0-9a-f]+", text), 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, matches, group, length in forms
         for match in matches
         if len(match[group]) >= length

@@ -3,6 +3,7 @@
 Every key and password here is made up for the test, and opens nothing.
 """
 
+import hashlib
 import math
 import random
 import string
@@ -115,7 +116,16 @@ def test_a_stored_model_scores_alike(spark, model, tmp_path):
 
 def test_the_query_finds_the_known_forms_and_leaves_prose_alone(spark, medium_dir):
     rows = queries.secret_spans(spark, medium_dir).orderBy("doc_id").toPandas()
-    known = given(medium_dir, "documents").text.map(by_hand.known_secrets)
+    known = given(medium_dir, "documents").text.apply(by_hand.known_secrets, whole=True)
     spans = known.map(lambda found: ",".join("%s:%d:%d" % span for span in found))
     assert (rows.spans == spans)[rows.n_random == 0].all() and (rows.n_random > 0).mean() < 0.003
     assert (rows.n_assign + rows.n_access + rows.n_hex).equals(known.map(len)) and known.any()
+
+
+def test_the_query_spans_an_assignment_from_its_name(spark, tmp_path):
+    texts = [f"😀 Token = '{'a1' * 12}'", "my_password: short", f"apikey=AKIA{'Z' * 16}", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").toPandas()
+    spans = ["assign:2:35,hex:11:35", "", "assign:0:27,access:7:27", ""]
+    assert list(rows.spans) == spans and list(rows.n_assign) == [1, 0, 1, 0]
+    assert list(rows.base_sha256) == [hashlib.sha256(it.encode()).hexdigest() for it in spans]
