@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.columns import finite_or_null, is_finite, named, within_dates
 from barloom.operators.series import Series
+from barloom.operators.shuffles import gathered, stretch, tasks_for
 from barloom.operators.skew import BROADCAST_KEYS, FILTER_KEYS
 from barloom.settings import MEASURE
 from barloom.sources.tables import MEASURES
@@ -61,7 +62,8 @@ class RawBars(History):
     versions: DataFrame
 
     def current(self) -> DataFrame:
-        return current_bars(self.versions)
+        tasks = tasks_for(self.versions.sparkSession, self.versions.count())
+        return current_bars(self.versions, tasks)
 
     def series(self) -> Series:
         return bar_series(self.versions)
@@ -111,13 +113,17 @@ def keep_symbols(rows: DataFrame, symbols: Sequence[str], spell_out: int = 0) ->
     return rows.join(F.broadcast(listed), "symbol", "left_semi")
 
 
-def current_bars(bars: DataFrame) -> DataFrame:
+def current_bars(bars: DataFrame, tasks: int | None = None) -> DataFrame:
     """The latest fetched version of every bar that has a symbol and a time.
 
-    An aggregate, unlike a ranking window, folds copies of a bar together before the shuffle, and
-    lets Spark prune the measures that are not used.
+    An aggregate, unlike a ranking window, holds one row however many copies a bar has, and lets
+    Spark prune the measures that are not used. Many bars need a number of `tasks`.
     """
-    return latest_versions(bars.where(HAS_BAR_KEY), BAR_KEY)
+    bars = bars.where(HAS_BAR_KEY)
+    if tasks is None:
+        return latest_versions(bars, BAR_KEY)
+    bars = gathered(bars.withColumn("stretch", stretch()), tasks, "symbol", "stretch")
+    return latest_versions(bars, [*BAR_KEY, "stretch"]).drop("stretch")
 
 
 def latest_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -155,8 +161,8 @@ def bar_series(bars: DataFrame) -> Series:
     """
     versions = Series.of(bars)
     if versions.oversized is None:
-        versions = versions.with_rows(bars.repartition("symbol"))
-    return versions.transform(current_bars)
+        return versions.with_rows(current_bars(gathered(bars, versions.tasks, "symbol")))
+    return versions.transform(current_bars, versions.tasks)
 
 
 def price_column(bars: DataFrame, measure: str = MEASURE) -> DataFrame:
@@ -178,7 +184,8 @@ def finite_values(
 
 def measure_series(bars: Series, measures: Sequence[str], name: str) -> Series:
     """A series of its own for the finite values of each measure."""
-    return bars.with_rows(finite_values(bars.rows, [*bars.keys, "ts"], measures, name), "measure")
+    values = finite_values(bars.rows, [*bars.keys, "ts"], measures, name)
+    return bars.with_rows(values, "measure").grown_to(bars.size * len(measures))
 
 
 def roll_up(bars: DataFrame, period: Column) -> DataFrame:

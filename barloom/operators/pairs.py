@@ -10,6 +10,7 @@ from barloom.functions.columns import named
 from barloom.operators.as_of import locate
 from barloom.operators.bars import date_bounds
 from barloom.operators.series import Series
+from barloom.operators.shuffles import gathered, stretch
 from barloom.sources.folders import materialize
 
 PAIR = ["symbol", "pair_symbol"]
@@ -27,20 +28,40 @@ def main_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("symbol").agg(F.min_by("pair_symbol", "pair_id").alias("pair_symbol"))
 
 
-def with_partner_price(rows: DataFrame, prices: DataFrame, how: str = "left") -> DataFrame:
-    """Add the price of `pair_symbol` at exactly the same time; nothing is carried forward.
+def with_partner_price(
+    rows: DataFrame, prices: DataFrame, how: str = "left", tasks: int | None = None
+) -> DataFrame:
+    """Add the price of `pair_symbol` at exactly the same time; nothing is carried forward."""
+    partners = prices.selectExpr("symbol AS pair_symbol", "ts", "price AS partner_price")
+    return join_partners(rows, partners, how, tasks)
+
+
+def join_partners(rows: DataFrame, partners: DataFrame, how: str, tasks: int | None) -> DataFrame:
+    """A left or inner join on `pair_symbol` and `ts`, in so many `tasks` if the rows are many.
 
-    The time is part of the join key, so a partner that many pairs share is no hot key.
+    The time or its `stretch` is part of the key, so a partner that many pairs share is no hot key.
     """
-    partners = prices.selectExpr("symbol AS pair_symbol", "ts", "price AS partner_price")
-    return rows.join(partners, ["pair_symbol", "ts"], how)
+    if tasks is None:
+        return rows.join(partners, ["pair_symbol", "ts"], how)
+    own, other = (
+        gathered(side.withColumn("stretch", stretch()), tasks, "pair_symbol", "stretch")
+        for side in (rows, partners)
+    )
+    names = {name: f"offered_{name}" for name in ("pair_symbol", "stretch", "ts")}
+    # An equality of the times would become a key, and Spark would shuffle both sides again.
+    matches = F.expr(
+        "pair_symbol = offered_pair_symbol AND stretch = offered_stretch"
+        " AND ts >= offered_ts AND ts <= offered_ts"
+    )
+    return own.join(other.withColumnsRenamed(names), matches, how).drop("stretch", *names.values())
 
 
 def pair_legs(prices: Series, pairs: DataFrame, how: str = "left") -> Series:
     """A series per pair, on the primary's times (`"left"`) or the common ones (`"inner"`)."""
     more_keys = [name for name in pairs.columns if name not in prices.keys]
     if not _can_align_in_place(prices, pairs):
-        return prices.fan_out(pairs, *more_keys).transform(with_partner_price, prices.rows, how)
+        primaries = prices.fan_out(pairs, *more_keys)
+        return primaries.transform(with_partner_price, prices.rows, how, primaries.tasks)
     legs = prices.with_rows(_aligned_in_place(prices.layout.by_time, pairs), *more_keys)
     return legs if how == "left" else legs.where("partner_price IS NOT NULL")
 
@@ -57,7 +78,7 @@ def with_partners(
         paired = _aligned_in_place(prices.layout.by_time, partners)
     else:
         offered = prices.rows if partner_prices is None else partner_prices
-        paired = with_partner_price(prices.lookup(partners).rows, offered)
+        paired = with_partner_price(prices.lookup(partners).rows, offered, tasks=prices.tasks)
     alone = prices.lookup(partners, "anti").rows
     return prices.with_rows(alone.unionByName(paired, allowMissingColumns=True))
 

@@ -10,11 +10,12 @@ partitioned by series and segment:
 
 A series that fits in one segment is neither cut nor copied, and when every series fits, the plan
 is one shuffle followed by ordinary windows. Series that are stored in buckets need none at all,
-except those that must be cut.
+except those that must be cut. The more rows there are, the more tasks share the segments.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.columns import named
 from barloom.operators import skew, slots
+from barloom.operators.shuffles import gathered, tasks_for
 from barloom.settings import require, segment_rows
 from barloom.sources.folders import materialize
 
@@ -51,6 +53,7 @@ class Series:
 
     None of these columns may be null. `oversized` lists the series that may not fit in one
     segment, and is None if there are none. Series from a store also know their `layout`.
+    `size` is about how many rows there are at most, which only decides the number of tasks.
     """
 
     rows: DataFrame
@@ -58,11 +61,22 @@ class Series:
     order: str
     oversized: skew.HotKeys | None
     layout: Layout | None = None
+    size: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = ("symbol",), order: str = "ts") -> Series:
-        """Wrap a DataFrame. This runs one counting job over its key and order columns."""
-        return cls(rows, tuple(keys), order, slots.find_oversized(rows, keys, order))
+        """Wrap a DataFrame. This counts its rows, and scans its key and order columns."""
+        oversized = slots.find_oversized(rows, keys, order)
+        return cls(rows, tuple(keys), order, oversized, size=rows.count())
+
+    @property
+    def tasks(self) -> int | None:
+        """How many tasks a shuffle of these rows needs, or None if Spark may choose."""
+        return tasks_for(self.rows.sparkSession, self.size)
+
+    def grown_to(self, size: int) -> Series:
+        """The same series, known to have up to so many rows together."""
+        return replace(self, size=max(self.size, size))
 
     def with_rows(self, rows: DataFrame, *more_keys: str) -> Series:
         """Series derived from these ones and no longer than them, so not counted again."""
@@ -97,8 +111,8 @@ class Series:
         if self.layout is not None:
             return self.layout.short, self.layout.long
         if self.oversized is None:
-            return self.rows.repartition(*self.keys), None
-        short = self.oversized.without(self.rows).repartition(*self.keys)
+            return gathered(self.rows, self.tasks, *self.keys), None
+        short = gathered(self.oversized.without(self.rows), self.tasks, *self.keys)
         return short, self.oversized.only(self.rows)
 
     @property
@@ -112,14 +126,28 @@ class Series:
         return self.most_segments * segment_rows(self.rows.sparkSession)
 
     def lookup(self, table: DataFrame, how: str = "inner") -> Series:
-        """Join a table of at most one row per series, without gathering a long series."""
+        """Join a narrow table of at most one row per series, without gathering a long series."""
         on = [key for key in self.keys if key in table.columns]
-        return self.with_rows(skew.salted_join(self.rows, table, on, self.oversized, how))
+        rows = skew.salted_join(self.rows, table, on, self.oversized, how, self.tasks)
+        return self.with_rows(rows)
 
     def fan_out(self, table: DataFrame, *more_keys: str) -> Series:
         """One copy of a series per row of `table` that matches on all their common columns."""
         on = [name for name in table.columns if name in self.rows.columns]
-        return self.with_rows(skew.fan_out_join(self.rows, table, on, self.oversized), *more_keys)
+        grown = self.grown_to(self._copied_size(table, on))
+        rows = skew.fan_out_join(self.rows, table, on, self.oversized, grown.tasks)
+        return grown.with_rows(rows, *more_keys)
+
+    def _copied_size(self, table: DataFrame, on: Sequence[str]) -> int:
+        """Estimate a `fan_out` by the mean number of copies, and for long series by their own."""
+        copies, hot = table.groupBy(*on).agg(F.count("*").alias("copies")), self.oversized
+        long_parts = F.lit(0)
+        if hot is not None:
+            most = copies.groupBy(*hot.keys).agg(F.max("copies").alias("copies"))
+            copies, long_parts = hot.attach(most, "parts"), F.expr("copies * zeroifnull(parts)")
+        mean, parts = copies.agg(F.avg("copies"), F.sum(long_parts)).first()
+        long_rows = (parts or 0) * segment_rows(self.rows.sparkSession)
+        return math.ceil(self.size * (mean or 0)) + long_rows
 
     def segmented(self, lookback: int | Column = 0) -> Segments:
         """Cut the series so that every row finds `lookback` earlier rows in its own segment.
@@ -128,14 +156,15 @@ class Series:
         long, so windows of unknown width go through `wide_windows.segmented_for`.
         """
         is_split, has_lanes, reach = self.oversized is not None, False, F.lit(lookback)
+        tasks = self.tasks
 
         def cut(rows: DataFrame) -> DataFrame:
             if not is_split:
                 return slots.left_whole(rows)
-            return slots.assign_segments(rows, self.keys, self.order, self.oversized, reach)
+            return slots.assign_segments(rows, self.keys, self.order, self.oversized, reach, tasks)
 
         if is_split and self.layout is None:
-            rows = cut(self.rows).repartition(*self.keys, "segment")
+            rows = gathered(cut(self.rows), tasks, *self.keys, "segment")
         else:
             short, long = self.by_length()
             rows = slots.left_whole(short)

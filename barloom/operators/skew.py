@@ -8,11 +8,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.shuffles import dealt
 from barloom.sources.folders import materialize
 
 # The most keys that are broadcast, and the most that are spelled out in a filter.
 BROADCAST_KEYS = 10_000
 FILTER_KEYS = 100
+# The most rows of a narrow lookup that are broadcast to spare a large table its shuffle.
+BROADCAST_ROWS = 500_000
 # How many lookup rows of one key a task may multiply its share of the rows by.
 FAN_OUT = 256
 # The 64-bit words of the largest bitmap of hashed keys.
@@ -97,17 +100,32 @@ def replicate(lookup: DataFrame, hot: HotKeys | None, salt: str) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys | None, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    hot: HotKeys | None,
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads the rows of each `hot` key over its parts."""
+    """An inner, left, semi or anti join that spreads the rows of each `hot` key over its parts.
+
+    Rows that need a number of `tasks` get those, or stay where they are if the lookup proves short.
+    """
+    on = list(on)
+    if tasks is not None and lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), on, how)
     if hot is None:
-        return rows.join(lookup, list(on), how)
-    salted = scatter(rows, hot, "salt")
+        return dealt(rows, tasks, *on).join(lookup, on, how)
+    salted = dealt(scatter(rows, hot, "salt"), tasks, *on, "salt")
     return salted.join(replicate(lookup, hot, "salt"), [*on, "salt"], how).drop("salt")
 
 
 def fan_out_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys | None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    hot: HotKeys | None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner `salted_join` in which a key may also have very many rows in the lookup.
 
@@ -115,9 +133,9 @@ def fan_out_join(
     """
     popular = HotKeys.counted(lookup, on, FAN_OUT)
     if popular is None:
-        return salted_join(rows, lookup, on, hot)
+        return salted_join(rows, lookup, on, hot, tasks=tasks)
     rows, lookup = replicate(rows, popular, "share"), scatter(lookup, popular, "share")
-    return salted_join(rows, lookup, [*on, "share"], hot).drop("share")
+    return salted_join(rows, lookup, [*on, "share"], hot, tasks=tasks).drop("share")
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from barloom.functions.columns import microseconds
-from barloom.operators.skew import HotKeys
+from barloom.operators.skew import HotKeys, salted_join
 from barloom.settings import segment_rows
 from barloom.sources.folders import materialize
 
@@ -34,7 +34,12 @@ def oversized_by_census(census: DataFrame, keys: Sequence[str], order: str) -> H
 
 
 def assign_segments(
-    rows: DataFrame, keys: Sequence[str], order: str, oversized: HotKeys, lookback: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    oversized: HotKeys,
+    lookback: Column,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add `segment` and its `first_row`, and copy rows as `warm_up` to the segments after them.
 
@@ -52,7 +57,7 @@ def assign_segments(
             break
         divisions.append(crowded)
     layout = _slot_segments(census, keys, slots, limit)
-    cut = slotted.join(layout, [*keys, *slots]).drop(*slots)
+    cut = salted_join(slotted, layout, [*keys, *slots], None, tasks=tasks).drop(*slots)
     return left_whole(oversized.without(rows)).unionByName(cut)
 
 

@@ -12,6 +12,8 @@ from barloom.sources.tables import MEASURES
 
 SEGMENT_ROWS_SETTING = "spark.barloom.segmentRows"
 DEFAULT_SEGMENT_ROWS = 65_536
+TASK_ROWS_SETTING = "spark.barloom.taskRows"
+DEFAULT_TASK_ROWS = 6 * DEFAULT_SEGMENT_ROWS
 
 # The measure that serves as the price.
 MEASURE = "adj_close"
@@ -24,6 +26,11 @@ def segment_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows, of however many series, a shuffle sends to one task."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def require(condition: bool, message: str) -> None:
     """Refuse an impossible argument."""
     if not condition:

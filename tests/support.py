@@ -88,6 +88,7 @@ class Traffic:
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     read_rows: int = 0
+    most_received_rows: int = 0
 
 
 @contextmanager
@@ -115,6 +116,8 @@ def measured_traffic(spark: SparkSession, folder: Path) -> Iterator[Traffic]:
                 traffic.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 traffic.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 traffic.read_rows += task["Input Metrics"]["Records Read"]
+                received = task["Shuffle Read Metrics"]["Total Records Read"]
+                traffic.most_received_rows = max(traffic.most_received_rows, received)
 
 
 class Stopped(Exception):
