@@ -107,9 +107,9 @@ def _first_outcome(weights: np.ndarray) -> dict:
 
 def _next_outcome(outcome: dict, measured: dict, move: bool) -> dict:
     """Record what was measured under the current weights, and take a step if asked to."""
-    optimiser = Optimiser(np.array([outcome["state"]]))
+    optimiser = Optimiser(outcome["state"])
     if move:
-        optimiser.step(np.array([measured["gradient"]]))
+        optimiser.step(np.array(measured["gradient"]))
     is_first = outcome["mse_before"] is None
     return {
         "train_rows": measured["train_rows"],
@@ -117,5 +117,5 @@ def _next_outcome(outcome: dict, measured: dict, move: bool) -> dict:
         "mse_after": measured["train_mse"],
         "validation_rows": measured["validation_rows"],
         "validation_mse": measured["validation_mse"],
-        "state": optimiser.states()[0],
+        "state": optimiser.state(),
     }

@@ -78,8 +78,8 @@ def fit_pooled(examples: DataFrame, training: PooledTraining = PooledTraining())
 
 def _descend(shards: DataFrame, blocks: int, training: PooledTraining) -> dict:
     start = Optimiser.first_state(initial_weights(np.random.default_rng(training.seed)))
-    optimiser = Optimiser(start[np.newaxis], rate=training.learning_rate)
-    (weights,) = optimiser.weights
+    optimiser = Optimiser(start, rate=training.learning_rate)
+    weights = optimiser.weights
 
     def measured(epoch: int, batch: int, batches: int) -> Row:
         """The first batch of an epoch also validates the weights of the epoch before."""
@@ -98,7 +98,7 @@ def _descend(shards: DataFrame, blocks: int, training: PooledTraining) -> dict:
         steps = []
         for batch in range(training.batches):
             steps.append(measured(epoch, batch, training.batches))
-            optimiser.step(np.array([steps[-1].gradient]))
+            optimiser.step(np.array(steps[-1].gradient))
         squares = sum(step.train_mse * step.train_rows for step in steps)
         loss.append(squares / sum(step.train_rows for step in steps))
         val_loss.append(steps[0].validation_mse)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from barloom.functions import shard_training
-from barloom.functions.network import ACTIVATIONS, LOSSES, Network, initial_weights
+from barloom.functions.network import ACTIVATIONS, LOSSES, Network, Optimiser, initial_weights
 from barloom.functions.shard_training import Shard, train_whole
 from barloom.operators.bars import bar_series
 from barloom.operators.descent import continue_training
@@ -333,3 +333,13 @@ def test_sharded_steps_are_exact_and_resume_where_they_stopped(
     finished = file_stamps(tmp_path)
     assert_same_rows(train(), descended_by_hand(odd_dir, odd_tables, 3))
     assert finished.items() < file_stamps(tmp_path).items()
+
+
+@pytest.mark.parametrize("name", ["adam", "rmsprop"])
+def test_the_sums_of_dead_units_never_become_subnormal(name):
+    optimiser = Optimiser(Optimiser.first_state(np.ones(2941)), name)
+    optimiser.step(np.ones(2941))
+    for _ in range(8_000):
+        optimiser.step(np.zeros(2941))
+    sizes = np.abs(optimiser.state())
+    assert sizes[sizes > 0].min() >= np.finfo(float).smallest_normal
