@@ -7,13 +7,13 @@ again on the same `out_dir` whenever there are new downloads or messages.
 import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.bars import (
     BAR_KEY,
     HAS_BAR_KEY,
-    current_bars,
+    RawBars,
     merged_bars,
     narrowed,
     newer_bars,
@@ -23,10 +23,11 @@ from barloom.operators.comparison import compare
 from barloom.operators.download_plan import planned_downloads
 from barloom.operators.pairs import main_pairs
 from barloom.operators.series import Series
+from barloom.operators.skew import possible_matches
 from barloom.settings import MEASURE
 from barloom.sources.bar_files import FILE_FORMATS, by_year, read_bar_files, write_bar_files
 from barloom.sources.downloads import downloaded_bars, rejected_lines
-from barloom.sources.folders import Folder, materialize, scratch_scope
+from barloom.sources.folders import Folder, materialize, scratch_scope, temporary_table
 from barloom.sources.history import open_history, pinned_history
 from barloom.sources.runs import Run, output_folder
 from barloom.sources.stores import KeyedTable
@@ -138,11 +139,11 @@ def refresh_backtests(spark: SparkSession, data_dir: str, out_dir: str | None =
         prices = Series.of(price_column(history.read(before=1)))
         return compare(prices, pairs).report().withColumn("refreshed", F.lit(False))
 
-    report.commit(0, first_report)
+    with scratch_scope():
+        report.commit(0, first_report)
     _merge_feed(run.folder, history, read_table(spark, data_dir, "bar_feed"))
     for version in range(report.next_version(), history.next_version()):
-        bars = history.read(before=version + 1)
-        report.commit(version, partial(_refreshed_rows, bars, pairs, version))
+        report.commit(version, partial(_refreshed_rows, history, pairs, version))
     return report.read().where("strategy IS NOT NULL")
 
 
@@ -156,23 +157,39 @@ def _started_history(folder: Folder, data_dir: str) -> KeyedTable:
 def _merge_feed(folder: Folder, history: KeyedTable, feed: DataFrame) -> None:
     quarantine = KeyedTable(folder / "quarantine", SCHEMAS["bar_feed"], ["fetch_id"])
     quarantine.add_missing(feed.where(f"NOT ({HAS_BAR_KEY})").dropDuplicates(["fetch_id"]))
-    changes = newer_bars(current_bars(feed), history.read())
     was_there = F.col("replaces.outcome").isin("kept", "updated")
     outcome = F.when(was_there, "updated").otherwise("inserted")
     merge_no = F.lit(history.next_version())
-    history.add(changes.withColumns({"outcome": outcome, "merge_no": merge_no}))
+    with temporary_table(RawBars(feed.drop("fetched_at")).current()) as offered:
+        touched = partial(possible_matches, wanted=offered, keys=BAR_KEY)
+        stored = history.read(where=F.col("ts") >= _earliest(offered), thinned=touched)
+        changes = newer_bars(offered, stored)
+        history.add(changes.withColumns({"outcome": outcome, "merge_no": merge_no}))
 
 
-def _refreshed_rows(bars: DataFrame, pairs: DataFrame, merge_no: int) -> DataFrame:
+def _earliest(bars: DataFrame) -> Column:
+    """The first time of some bars as a constant, which is null if there are none."""
+    return F.lit(bars.agg(F.min("ts").cast("string")).first()[0]).cast("timestamp_ntz")
+
+
+def _bars_after(history: KeyedTable, merge_no: int) -> DataFrame:
+    """The bars as one merge left them. Those older than any change go round the join."""
+    since = _earliest(history.versions(range(1, merge_no + 1)))
+    settled = history.read(before=1, where=since.isNull() | (F.col("ts") < since))
+    return settled.unionByName(history.read(before=merge_no + 1, where=F.col("ts") >= since))
+
+
+def _refreshed_rows(history: KeyedTable, pairs: DataFrame, merge_no: int) -> DataFrame:
     """The new report rows of the symbols that one merge affects.
 
     A symbol left without prices gets one row with no strategy, which displaces its old rows.
     """
-    changed = bars.where(F.col("merge_no") == merge_no).select("symbol").distinct()
+    bars, written = _bars_after(history, merge_no), history.versions([merge_no])
+    changed = written.where(F.col("merge_no") == merge_no).select("symbol").distinct()
     partners = main_pairs(pairs)
     followers = partners.join(changed.toDF("pair_symbol"), "pair_symbol", "left_semi")
     affected = materialize(changed.union(followers.select("symbol")).distinct())
     legs = affected.join(partners, "symbol", "left")
-    prices = price_column(narrowed(bars, legs, "symbol", "pair_symbol"))
+    prices = materialize(price_column(narrowed(bars, legs, "symbol", "pair_symbol")))
     report = compare(Series.of(prices).lookup(affected), pairs, partner_prices=prices).report()
     return affected.join(report, "symbol", "left").withColumn("refreshed", F.lit(True))

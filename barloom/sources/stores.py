@@ -78,16 +78,20 @@ class KeyedTable(AppendTable):
         self.add(rows.join(self.read(), self.keys, "left_anti"))
 
     def read(
-        self, before: int | None = None, among: DataFrame | None = None, where: Column | None = None
+        self,
+        before: int | None = None,
+        among: DataFrame | None = None,
+        where: Column | None = None,
+        thinned: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The table as it is now, or as it was `before` some version.
 
-        `among` and `where` restrict the rows before versions are compared, by columns that a key
-        determines. Partitions that `where` rules out are not opened.
+        `among`, `where` and `thinned` restrict the rows before versions are compared, by columns
+        that a key determines. Partitions that `where` rules out are not opened.
         """
 
         def wanted(numbers: Iterable[int]) -> DataFrame:
-            rows = self.versions(numbers).where(F.lit(True) if where is None else where)
+            rows = thinned(self.versions(numbers).where(F.lit(True) if where is None else where))
             return rows if among is None else rows.join(among, among.columns, "left_semi")
 
         end = self.next_version() if before is None else before

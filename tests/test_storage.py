@@ -17,9 +17,11 @@ from tests.odd_market import CALENDAR, bar
 from tests.support import (
     Stopped,
     assert_same_rows,
+    days,
     defined,
     file_stamps,
     local,
+    measured_traffic,
     stopped_before,
     stored,
     write_tables,
@@ -165,3 +167,16 @@ def test_a_refreshed_report_equals_a_fresh_one(any_spark, odd_dir, odd_tables, t
     assert refreshed == {"LEAD", "TWIN", "DOUBLE", "DEAR", "BUSY", "NEW", "FLAT"}
     without_prices = {"ONE", "UNKNOWN", "TWIN "}
     assert set(stored(tmp_path / "out/report/version=1").symbol) == refreshed | without_prices
+
+
+def test_a_merge_shuffles_only_the_stored_bars_that_the_feed_may_touch(split_spark, tmp_path):
+    times, out_dir = days(3000), str(tmp_path / "out")
+    history = [bar("A", ts, 1.0, 1) for ts in times]
+    data_dir = write_tables(tmp_path / "data", bars=history, bar_feed=[])
+    ingest.merge_bar_feed(split_spark, data_dir, out_dir)
+
+    write_tables(tmp_path / "data", bar_feed=[bar("A", times[5], 2.0, 2)])
+    with measured_traffic(split_spark, tmp_path) as traffic:
+        merged = ingest.merge_bar_feed(split_spark, data_dir, out_dir)
+    assert traffic.shuffled_rows < 100
+    assert local(merged).outcome.value_counts().to_dict() == {"kept": 2999, "updated": 1}
