@@ -18,6 +18,7 @@ from barloom.functions.columns import choose
 from barloom.functions.shifts import COUNTS_TYPE, PACKETS_TYPE
 from barloom.operators.panel import Panel
 from barloom.operators.series import Series
+from barloom.operators.shuffles import tasks_for
 from barloom.settings import segment_rows
 from barloom.sources.folders import materialize
 
@@ -116,16 +117,19 @@ def _counted_in_blocks(steps: Series, signals: int) -> DataFrame:
         .rows.withColumn("place", F.expr("explode(array(step, step + shifts))"))
         .withColumn("part", F.expr(f"place DIV {size}"))
     )
-    packs = _gathered(unrolled, series, packed(step))
+    # Every step is sent twice, and then takes a place in the spectrum of each signal.
+    tasks = max(task_count(totals), tasks_for(totals.sparkSession, 2 * signals * steps.size) or 0)
+    packs = _gathered(unrolled, series, packed(step), tasks)
     spectra = per_block(shifts.block_spectra, PACKETS_TYPE)
-    bands = _transposed(packs, series, spectra("received", F.lit(signals), F.lit(size), blocks))
+    packets = spectra("received", F.lit(signals), F.lit(size), blocks)
+    bands = _transposed(packs, series, packets, tasks)
     correlated = per_block(shifts.correlate_band, PACKETS_TYPE)("received", F.lit(signals), blocks)
     length = F.least(F.lit(size), F.col("shifts") - F.col("part") * size)
     counts = per_block(count_block, COUNTS_TYPE)("received", length, *_standards())
 
     # Each block gets its own copy of the totals, so that the join gathers no series.
     by_block = totals.withColumn("part", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    counted = _transposed(bands, series, correlated).join(by_block, [*series, "part"])
+    counted = _transposed(bands, series, correlated, tasks).join(by_block, [*series, "part"])
     sums = [
         F.struct(*(F.sum(F.col("counts")[n][name]).alias(name) for name in ("own", "by_any")))
         for n in range(signals)
@@ -134,13 +138,13 @@ def _counted_in_blocks(steps: Series, signals: int) -> DataFrame:
     return totals.join(summed, keys)
 
 
-def _transposed(parts: DataFrame, series: Sequence[str], packets: Column) -> DataFrame:
+def _transposed(parts: DataFrame, series: Sequence[str], packets: Column, tasks: int) -> DataFrame:
     """Send the `packets` of each part of a series, and gather them as the parts that they name."""
     sent = parts.select(*series, F.col("part").alias("sender"), packets.alias("packets"))
     sent = sent.select(*series, "sender", F.inline("packets")).withColumnRenamed("receiver", "part")
-    return _gathered(sent, series, F.collect_list(F.struct("sender", "values")))
+    return _gathered(sent, series, F.collect_list(F.struct("sender", "values")), tasks)
 
 
-def _gathered(rows: DataFrame, series: Sequence[str], received: Column) -> DataFrame:
-    parts = rows.repartition(task_count(rows), *series, "part").groupBy(*series, "part")
+def _gathered(rows: DataFrame, series: Sequence[str], received: Column, tasks: int) -> DataFrame:
+    parts = rows.repartition(tasks, *series, "part").groupBy(*series, "part")
     return parts.agg(received.alias("received"))
