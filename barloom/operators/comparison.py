@@ -113,7 +113,8 @@ def rerun_winners(
     """The one `strategy` that `winners` gives each symbol, on its predicted prices."""
     routes = winners.join(main_pairs(pairs), "symbol", "left")
     routed = forecast.lookup(routes.selectExpr("symbol", "strategy AS winner", "pair_symbol"))
-    return rerun_routed(routed, partial(with_partner_price, prices=prices), windows)
+    add_partner_price = partial(with_partner_price, prices=prices, tasks=routed.tasks)
+    return rerun_routed(routed, add_partner_price, windows)
 
 
 def rerun_routed(

@@ -11,6 +11,7 @@ from barloom.functions.network import WEIGHT_COUNT, Network
 from barloom.operators import skew
 from barloom.operators.features import FEATURES
 from barloom.operators.series import Series
+from barloom.operators.shuffles import dealt
 
 FORECAST_ROWS = "split = 'predict' AND label IS NOT NULL"
 
@@ -57,6 +58,7 @@ def with_predictions(examples: Series, networks: DataFrame) -> Series:
     usable = usable_networks(networks).select(*keys, "weights", "activation")
     usable = skew.replicate(usable, examples.oversized, "part")
     schema = examples.rows.schema.toNullable().add("predicted", "double")
+    rows, usable = (dealt(side, examples.tasks, *keys, "part") for side in (rows, usable))
     groups = rows.groupBy(*keys, "part").cogroup(usable.groupBy(*keys, "part"))
     return examples.with_rows(groups.applyInArrow(score, schema))
 
