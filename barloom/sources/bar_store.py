@@ -29,6 +29,7 @@ from barloom.operators import slots
 from barloom.operators.bars import (
     BAR_KEY,
     History,
+    RawBars,
     current_bars,
     few_symbols,
     keep_symbols,
@@ -38,7 +39,7 @@ from barloom.operators.bars import (
 from barloom.operators.catalogue import catalogue_of, revised_catalogue
 from barloom.operators.series import Layout, Series
 from barloom.operators.skew import BROADCAST_KEYS, HotKeys, possible_matches
-from barloom.settings import MEASURE, require, segment_rows
+from barloom.settings import MEASURE, require, segment_rows, task_rows
 from barloom.sources.buckets import Bucketing
 from barloom.sources.folders import Folder, materialize, scratch_scope, temporary_table
 from barloom.sources.tables import SCHEMAS
@@ -46,7 +47,7 @@ from barloom.sources.tables import SCHEMAS
 STORE_NAME = "bar_store"
 MANIFEST_NAME = "manifest.json"
 EDITIONS_NAME = "editions"
-# A bucket holds about so many segments' worth of rows, which is one file and one task.
+# A bucket is one file and one task. It has a task's rows, and at most so many segments' worth.
 SEGMENTS_PER_BUCKET = 64
 # An overlay may hold this share of all bars. Beyond it, an edition is written whole.
 OVERLAY_SHARE = 0.2
@@ -58,6 +59,7 @@ class Manifest:
 
     `source` and `feed` describe the files taken in. `base` is the last whole edition, and the
     `outgrown` symbols have become long since then, so that the overlay has all their bars.
+    `bars` counts the bars of all symbols; a manifest without it leaves that to the catalogue.
     """
 
     source: str
@@ -67,6 +69,7 @@ class Manifest:
     edition: int = 0
     base: int = 0
     outgrown: Sequence[str] = ()
+    bars: int | None = None
 
 
 @dataclass(frozen=True)
@@ -98,9 +101,11 @@ class BarStore(History):
 
         `source` describes the raw files, so that a reader can tell whether the store is behind.
         """
-        with parent.drafting(STORE_NAME) as draft, temporary_table(current_bars(raw_bars)) as bars:
+        current = RawBars(raw_bars).current()
+        with parent.drafting(STORE_NAME) as draft, temporary_table(current) as bars:
             catalogue, total = _write_catalogue(catalogue_of(bars), draft)
-            manifest = Manifest(source, _bucket_count(bars, total), segment_rows(parent.spark))
+            buckets = _bucket_count(bars, total)
+            manifest = Manifest(source, buckets, segment_rows(parent.spark), bars=total)
             _write_tables(bars, catalogue, total, draft, manifest)
         return cls(parent / STORE_NAME, manifest)
 
@@ -117,7 +122,7 @@ class BarStore(History):
             changes = draft.table("changes")
             revised = revised_catalogue(self.catalogue, self, changes)
             catalogue, total = _write_catalogue(revised, draft)
-            manifest = replace(self.manifest, edition=number, **files)
+            manifest = replace(self.manifest, edition=number, bars=total, **files)
             bars, manifest = self._next_tables(changes.drop("replaces"), catalogue, total, manifest)
             _write_tables(materialize(current_bars(bars)), catalogue, total, draft, manifest)
         return BarStore(self.folder, manifest)
@@ -152,7 +157,9 @@ class BarStore(History):
         if self.symbols is None and all((it / "by_time").exists() for it in self._layers):
             by_time = self._merged("by_time", _times(self.manifest.buckets))
         layout = Layout(short, long, by_time, self.manifest.buckets)
-        return Series(self.current(), ("symbol",), "ts", oversized, layout)
+        is_counted = self.symbols is None and self.manifest.bars is not None
+        size = self.manifest.bars if is_counted else _bar_count(self.catalogue)
+        return Series(self.current(), ("symbol",), "ts", oversized, layout, size)
 
     def date_bounds(self, measure: str = MEASURE) -> DataFrame:
         return self.catalogue.select("symbol", f"{measure}.*").where("n > 0")
@@ -252,7 +259,7 @@ def _oversized(catalogue: DataFrame) -> HotKeys | None:
 def _bucket_count(bars: DataFrame, rows: int) -> int:
     """Enough buckets to keep each small and every core busy, within Spark's limit."""
     spark = bars.sparkSession
-    needed = math.ceil(rows / (SEGMENTS_PER_BUCKET * segment_rows(spark)))
+    needed = math.ceil(rows / min(SEGMENTS_PER_BUCKET * segment_rows(spark), task_rows(spark)))
     allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     return min(max(needed, spark.sparkContext.defaultParallelism), allowed)
 
@@ -261,7 +268,11 @@ def _write_catalogue(entries: DataFrame, draft: Folder) -> tuple[DataFrame, int]
     """The catalogue as written, and the number of bars that it counts."""
     draft.publish("catalogue", entries)
     catalogue = draft.table("catalogue")
-    return catalogue, catalogue.agg(F.sum("stored_bars")).first()[0] or 0
+    return catalogue, _bar_count(catalogue)
+
+
+def _bar_count(catalogue: DataFrame) -> int:
+    return catalogue.agg(F.sum("stored_bars")).first()[0] or 0
 
 
 def _write_tables(
