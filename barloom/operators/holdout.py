@@ -37,7 +37,8 @@ def holdout_ledger(
     holdout: Series, winners: DataFrame, prices: DataFrame, windows: Windows, money: Money
 ) -> DataFrame:
     """An account for each of the `ARMS` of the `earlier_winners`, both at the real prices."""
-    rows = with_partner_price(holdout.lookup(winners).rows, prices, tasks=holdout.tasks)
+    rows = holdout.lookup(winners).rows
+    rows = with_partner_price(rows, prices, tasks=holdout.tasks, pairs=winners)
     rows = materialize(rows, "winner")
     arms = (F.struct(F.lit(arm).alias("arm"), F.col(ARMS[arm]).alias("price")) for arm in ARMS)
     series = holdout.with_rows(rows.select("*", F.inline(F.array(*arms))), "arm")
