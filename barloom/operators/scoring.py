@@ -30,9 +30,17 @@ def usable_networks(networks: DataFrame) -> DataFrame:
     return networks.where(network_flaw().isNull())
 
 
-def unusable_networks(networks: DataFrame) -> DataFrame:
-    """The symbols whose network cannot be used, with the `reason`."""
-    return networks.select("symbol", network_flaw().alias("reason")).where("reason IS NOT NULL")
+def unusable_networks(networks: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
+    """The symbols whose network cannot be used, with the `reason`.
+
+    Given `symbols`, those are judged instead, and one without a network counts as `missing`. The
+    weights are checked where they lie, so only the reasons are shuffled.
+    """
+    flaws = networks.select("symbol", network_flaw().alias("reason"))
+    if symbols is not None:
+        offered = symbols.join(flaws.withColumn("is_stored", F.lit(True)), "symbol", "left")
+        flaws = offered.selectExpr("symbol", "IF(is_stored, reason, 'missing') AS reason")
+    return flaws.where("reason IS NOT NULL")
 
 
 def with_predictions(examples: Series, networks: DataFrame) -> Series:

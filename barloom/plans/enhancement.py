@@ -120,8 +120,8 @@ def enhance_winner(
     run = Run(spark, "enhance_winner", out_dir, rerun)
     steps = _pinned(run, data_dir, rerun)
     symbols = steps.history.times().select("symbol").distinct()
-    offered = symbols.join(steps.networks, "symbol", "left")
-    with run.aside("symbols_without_network", lambda: scoring.unusable_networks(offered)):
+    unusable = scoring.unusable_networks(steps.networks, symbols)
+    with run.aside("symbols_without_network", lambda: unusable):
         return _verdicts(run, lambda: steps.rerun, rerun.money)
 
 
